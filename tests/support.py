@@ -1,12 +1,11 @@
 """Helpers shared by the tests: input tables from plain rows, and comparing results with SQL."""
 
-import importlib
-import inspect
 import math
 import os
-import pkgutil
 from collections.abc import Callable, Iterable
 from datetime import UTC, datetime, timedelta
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 from uuid import uuid4
 
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillflow import plans
+from tillflow.plans.catalog import QUERIES
 from tillflow.schemas import INPUTS
 
 START_MS = 1_704_067_200_000
@@ -68,13 +67,10 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 def queries_with_sql() -> dict[str, tuple[Callable[..., DataFrame], str]]:
     """Each ready-made query that has a statement of the same name in the ``*_sql`` module beside it."""
     found = {}
-    for entry in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        if entry.name.endswith("_sql"):
-            statements = importlib.import_module(entry.name)
-            module = importlib.import_module(entry.name.removesuffix("_sql"))
-            for name, query in inspect.getmembers(module, inspect.isfunction):
-                if hasattr(statements, name.upper()):
-                    found[name] = (query, getattr(statements, name.upper()))
+    for name, query in QUERIES.items():
+        beside = f"{query.__module__}_sql"
+        if find_spec(beside) and (statement := getattr(import_module(beside), name.upper(), None)):
+            found[name] = (query, statement)
     return found
 
 

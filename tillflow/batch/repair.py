@@ -1,7 +1,5 @@
 """Bringing late messages into tables that the live jobs have stored."""
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from tillflow import layouts
 from tillflow.operators.activity import dated_startups
 from tillflow.operators.coupons import CouponRule, compare_alerts, find_alerts
 from tillflow.sources.files import Folder
+from tillflow.sources.tables import new_batch_name
 
 
 def merge_startups(store: Folder, startups: DataFrame) -> DataFrame:
@@ -19,7 +18,7 @@ def merge_startups(store: Folder, startups: DataFrame) -> DataFrame:
     table = layouts.DAILY_ACTIVE.at(store)
     key = ["log_date", "mid"]
     before = table.read().select(*key, F.col("msg_id").alias("old_msg_id"), F.col("ts").alias("old_ts"))
-    table.upsert(dated_startups(startups), f"merge_{uuid4().hex}")
+    table.upsert(dated_startups(startups), new_batch_name())
     action = (
         F.when(F.col("old_msg_id").isNull(), "inserted")
         .when(F.col("old_msg_id") == F.col("msg_id"), "kept")

@@ -35,6 +35,7 @@ def model_quality(model: str) -> Layout:
 
 ARCHIVE = FamilyLayout("archive", "value string, log_date date", format="text", split_by="log_date")
 FORWARDED_ENTRIES = Layout("forwarded_entries", "seq bigint")
+TOPIC_TRAFFIC = Layout("topic_traffic", "topic string, messages bigint, first_ts bigint, last_ts bigint")
 
 # Devices
 
@@ -46,6 +47,7 @@ DAILY_ACTIVE = KeyedLayout(
     version=("ts", "msg_id"),
     pick=first_per_key,
 )
+DAILY_ACTIVE_INTAKE = Layout("daily_active_intake", "batch string, received bigint, unseen bigint, stored bigint")
 DEVICES = KeyedLayout(
     "devices",
     "mid string, first_date date, first_ts bigint, uid string, area string, os string, ch string, vs string, "
@@ -178,12 +180,16 @@ SALE_TOKENS = Layout(
     day="dt",
 )
 
-# What the models learn
+# What the models learn, and what they predict
 
 LEARNED_WORDS = Layout("models/learned_words", "word string, occurrences bigint, entropy double")
 SEGMENT_CENTRES = Layout(
     "models/buyer_segments", "segment int, centre array<double>, means array<double>, deviations array<double>"
 )
+BUYER_SEGMENTS = Layout("buyer_segments", "user_id string, segment int")
+ABUSE_SCORES = Layout("abuse_scores", "mid string, score double")
+RETURN_CHANCES = Layout("return_chances", "mid string, p_return double")
+LAUNCH_FORECAST = Layout("launch_forecast", "area string, log_date date, log_hour string, forecast double")
 RECOMMENDATIONS = Layout("recommendations", "user_id string, pos int, sku_id string, score double")
 
 # Published answers, one JSON document per line

@@ -125,9 +125,9 @@ def _with_batch(startups: DataFrame, batch_seconds: int) -> DataFrame:
 
 
 def exclude_seen(startups: DataFrame, seen: DataFrame) -> DataFrame:
-    """The startups whose day and device are not in ``seen``, such as the stored daily-active table."""
+    """The dated startups whose day and device are not in ``seen``, such as the stored daily-active table."""
     key = ["log_date", "mid"]
-    return lookup(dated_startups(startups), seen.select(*key), key, "left_anti")
+    return lookup(startups, seen.select(*key), key, "left_anti")
 
 
 def unseen_on_arrival(startups: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataFrame:

@@ -59,8 +59,8 @@ def sold_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return lookup(details, headers, ["order_id"])
 
 
-def with_buyer(sales: DataFrame, users: DataFrame, ages_on: date) -> DataFrame:
-    """Add the buyer's gender, level and age. A sale by an unknown buyer stays, with age 0."""
+def with_buyer(sales: DataFrame, users: DataFrame, ages_on: date, unknown_age: int | None = 0) -> DataFrame:
+    """Add the buyer's gender, level and age. A sale by an unknown buyer stays, with ``unknown_age``."""
     buyers = users.select(
         F.col("id").alias("user_id"),
         F.col("gender").alias("user_gender"),
@@ -68,7 +68,7 @@ def with_buyer(sales: DataFrame, users: DataFrame, ages_on: date) -> DataFrame:
         "user_level",
         message_version(users).alias("user_version"),
     )
-    age = F.when(F.col("user_version").isNull(), 0).otherwise(F.col("user_age"))
+    age = F.when(F.col("user_version").isNull(), unknown_age).otherwise(F.col("user_age"))
     bare = sales.drop(*[name for name in buyers.columns if name != "user_id"])
     return lookup(bare, buyers, ["user_id"], "left").withColumn("user_age", age)
 

@@ -14,6 +14,11 @@ from tillflow.streaming.flows import logs_to_daily_active
 from tillflow.streaming.replay import replay
 
 
+def dau_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's active devices, in all and by the hour of their first startup."""
+    return activity.active_by_hour(active_in(spark, data_dir))
+
+
 def dau_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily-active table that the live job leaves: each device's first startup of each day."""
     store = replay(spark, data_dir, keep_daily_active, "startup_log")

@@ -2,6 +2,13 @@
 
 from tillflow.plans.common_sql import HOURS, ON_TIME, REQUESTS, STARTUPS, arrival
 
+DAU_HOURLY = f"""
+WITH {STARTUPS}
+SELECT log_date, log_hour, count(*) AS devices,
+    (SELECT count(DISTINCT mid) FROM startups s WHERE s.log_date = a.log_date) AS day_devices
+FROM active a GROUP BY log_date, log_hour
+"""
+
 DAU_TABLE_STREAM = f"""
 WITH {STARTUPS} SELECT log_date, mid, uid, appid, area, os, ch, log_type, vs, log_hour, ts FROM active
 """

@@ -4,15 +4,20 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.batch.backfill import backfill_sale_details
 from tillflow.operators.activity import daily_active
 from tillflow.operators.orders import current_lines, current_orders
 from tillflow.operators.sales import sold_lines, with_buyer
 from tillflow.operators.users import current_users
-from tillflow.sources.inputs import read_input
+from tillflow.sources.files import Folder
+from tillflow.sources.inputs import read_input, read_inputs
+from tillflow.sources.scratch import new_scratch_folder
 
 # The day on which the ready-made queries take buyers' ages, fixed so that reruns agree.
 AGES_ON = date(2024, 2, 1)
 
+SALE_INPUTS = ("order_info", "order_detail", "user_info")
+
 
 def active_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's first startup of each day."""
@@ -37,3 +42,10 @@ def sales_in(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_with_buyers_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current lines with their orders and buyers."""
     return with_buyer(sales_in(spark, data_dir), current_users(read_input(spark, data_dir, "user_info")), AGES_ON)
+
+
+def backfilled_sale_store(spark: SparkSession, data_dir: str) -> Folder:
+    """A new store whose sale-detail table is built from all history."""
+    store = new_scratch_folder(spark, "sale_details")
+    backfill_sale_details(store, *read_inputs(spark, data_dir, *SALE_INPUTS), AGES_ON)
+    return store

@@ -1,20 +1,26 @@
 """Queries about the raw feeds: ingesting, decoding, archiving and auditing them."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow import layouts
 from tillflow.batch.feeds import decode_logs, rebuild_archive, split_rejects
 from tillflow.functions.json_text import parse_object
+from tillflow.functions.numbers import or_zero
 from tillflow.functions.times import day_of
 from tillflow.operators import changes, logs
 from tillflow.operators.monitoring import arrival_lags
 from tillflow.operators.sketches import frequent_values
+from tillflow.plans.common import AGES_ON
 from tillflow.schemas import MESSAGES
+from tillflow.session import KAFKA_SERVERS
 from tillflow.sources.inputs import read_input
 from tillflow.sources.scratch import new_scratch_folder
-from tillflow.sources.topics import FolderTopics
+from tillflow.sources.topics import FolderTopics, KafkaTopics
 from tillflow.streaming.events import ACTION_COLUMNS, keep_distinct_actions
+from tillflow.streaming.flows import relay_feeds
 from tillflow.streaming.ingest import forward_changes, ingest_logs
 from tillflow.streaming.replay import replay
 
@@ -40,6 +46,35 @@ def change_fanout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def live_topic_relay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both raw feeds relayed to the four serving jobs: per job and topic, messages delivered and rows stored.
+
+    The topics are on the Kafka broker that ``spark.tillflow.kafkaServers`` names, or else in folders.
+    """
+    servers = spark.conf.get(KAFKA_SERVERS, None)
+    topics = KafkaTopics(spark, servers) if servers else None
+    store = replay(spark, data_dir, relay_feeds, "collector_log", "change_log", topics=topics, ages_on=AGES_ON)
+    subscriptions = {
+        layouts.DAILY_ACTIVE: [logs.STARTUP_TOPIC],
+        layouts.ALERTS: [logs.EVENT_TOPIC],
+        layouts.ORDERS: ["order_info"],
+        layouts.SALE_DETAILS: ["order_info", "order_detail", "user_info"],
+    }
+    jobs = [
+        layout.at(store)
+        .read()
+        .agg(F.count("*").alias("stored_rows"))
+        .select(F.lit(layout.name).alias("job"), F.explode(F.lit(names)).alias("topic"), "stored_rows")
+        for layout, names in subscriptions.items()
+    ]
+    traffic = layouts.TOPIC_TRAFFIC.at(store).read().groupBy("topic").agg(F.sum("messages").alias("messages"))
+    return (
+        reduce(DataFrame.union, jobs)
+        .join(traffic, "topic", "left")
+        .select("job", "topic", or_zero("messages").alias("messages"), "stored_rows")
+    )
+
+
 def startup_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw startup logs as typed records with date and hour."""
     store = new_scratch_folder(spark, "startup_decode")

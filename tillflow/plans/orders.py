@@ -15,6 +15,11 @@ from tillflow.streaming.orders import hourly_revenue, keep_first_orders, keep_ho
 from tillflow.streaming.replay import replay
 
 
+def revenue_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's order amount, in all and by hour."""
+    return orders.revenue_by_hour(orders_in(spark, data_dir))
+
+
 def order_table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order table that the live job leaves: each order's newest valid version, phone number masked."""
     return layouts.ORDERS.at(replay(spark, data_dir, keep_orders, "order_info")).read().drop("msg_id", "row_pos")

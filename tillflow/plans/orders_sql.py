@@ -11,6 +11,14 @@ def _order_changes(operations: str) -> str:
 _INSERTS = _order_changes("'INSERT'")
 _ALL_CHANGES = _order_changes("'INSERT', 'UPDATE', 'DELETE'")
 
+_REVENUE_BY_HOUR = """
+SELECT dt AS create_date, create_hour, count(*) AS order_count, sum(total_amount)::DECIMAL(28,2) AS order_amount,
+    (sum(sum(total_amount)) OVER (PARTITION BY dt))::DECIMAL(28,2) AS day_amount
+FROM placed GROUP BY dt, create_hour
+"""
+
+REVENUE_HOURLY = f"WITH {ORDERS} {_REVENUE_BY_HOUR}"
+
 ORDER_TABLE_STREAM = f"""
 WITH {ORDERS}
 SELECT id, province_id, consignee, order_comment,
@@ -21,10 +29,7 @@ FROM placed
 """
 
 CHANGES_TO_REVENUE_STREAM = f"""
-WITH {_INSERTS}, {valid_headers('changes')}, {newest('placed', 'headers')}
-SELECT dt AS create_date, create_hour, count(*) AS order_count, sum(total_amount)::DECIMAL(28,2) AS order_amount,
-    (sum(sum(total_amount)) OVER (PARTITION BY dt))::DECIMAL(28,2) AS day_amount
-FROM placed GROUP BY dt, create_hour
+WITH {_INSERTS}, {valid_headers('changes')}, {newest('placed', 'headers')} {_REVENUE_BY_HOUR}
 """
 
 LIVE_REVENUE_STREAM = f"""

@@ -3,28 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import layouts
-from tillflow.batch.backfill import backfill_sale_details
 from tillflow.operators import sales
 from tillflow.operators.baskets import bought_together
 from tillflow.operators.orders import clean_headers, clean_lines
 from tillflow.operators.sales import SALE_COLUMNS
-from tillflow.plans.common import AGES_ON, lines_in, sales_in, sales_with_buyers_in
+from tillflow.plans.common import AGES_ON, SALE_INPUTS, backfilled_sale_store, lines_in, sales_in, sales_with_buyers_in
 from tillflow.sources.files import Folder
 from tillflow.sources.inputs import read_inputs
-from tillflow.sources.scratch import new_scratch_folder
 from tillflow.streaming.flows import changes_to_sale_details
 from tillflow.streaming.replay import replay
 from tillflow.streaming.sales import keep_expired_messages, keep_sale_details
 
-_SALE_INPUTS = ("order_info", "order_detail", "user_info")
-
-
-def backfilled_sale_store(spark: SparkSession, data_dir: str) -> Folder:
-    """A new store whose sale-detail table is built from all history."""
-    store = new_scratch_folder(spark, "sale_details")
-    backfill_sale_details(store, *read_inputs(spark, data_dir, *_SALE_INPUTS), AGES_ON)
-    return store
-
 
 def _stored_sales(store: Folder) -> DataFrame:
     return layouts.SALE_DETAILS.at(store).read().select(*SALE_COLUMNS)
@@ -32,7 +21,7 @@ def _stored_sales(store: Folder) -> DataFrame:
 
 def sale_detail_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sale details that the live job leaves: lines that arrived within five minutes of their header."""
-    return _stored_sales(replay(spark, data_dir, keep_sale_details, *_SALE_INPUTS, ages_on=AGES_ON))
+    return _stored_sales(replay(spark, data_dir, keep_sale_details, *SALE_INPUTS, ages_on=AGES_ON))
 
 
 def changes_to_sale_detail_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,7 @@ from tillflow.batch.answers import publish_search_answers
 from tillflow.batch.backfill import reindex_sales
 from tillflow.operators import search, vocabulary
 from tillflow.operators.vocabulary import WordList
-from tillflow.plans.common import sales_in, sales_with_buyers_in
-from tillflow.plans.sales import backfilled_sale_store
+from tillflow.plans.common import backfilled_sale_store, sales_in, sales_with_buyers_in
 from tillflow.sources.inputs import read_input
 from tillflow.sources.scratch import new_scratch_folder
 

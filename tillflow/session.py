@@ -8,6 +8,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+KAFKA_SERVERS = "spark.tillflow.kafkaServers"
 PIECE_ROWS = "spark.tillflow.pieceRows"
 REPLAY_BATCH_BYTES = "spark.tillflow.replayBatchBytes"
 

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -117,9 +117,10 @@ class KeyedTable(Table):
         marker = f", {_MOVED} boolean" if self.layout.day_can_change else ""
         return StructType.fromDDL(self.layout.schema + marker)
 
-    def _file_columns(self, rows: DataFrame) -> list[Column | str]:
-        marker = _MOVED if _MOVED in rows.columns else F.lit(None).cast("boolean").alias(_MOVED)
-        return [marker if name == _MOVED else name for name in self._file_schema.names]
+    def _conformed(self, rows: DataFrame, *extra: str) -> DataFrame:
+        if self.layout.day_can_change and _MOVED not in rows.columns:
+            rows = rows.withColumn(_MOVED, F.lit(None))
+        return super()._conformed(rows, *extra)
 
     def _file_order(self) -> Sequence[str]:
         return [name for name in self.layout.key if name != self.layout.day]

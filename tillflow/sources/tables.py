@@ -13,8 +13,9 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,6 +26,11 @@ MERGE_WIDTH = 16
 LARGEST_MERGE = MERGE_WIDTH**2
 
 
+def new_batch_name() -> str:
+    """A batch name for a write that no checkpoint will replay."""
+    return f"load_{uuid4().hex}"
+
+
 class Commit(NamedTuple):
     """One published folder, holding the writes numbered ``first`` to ``last``."""
 
@@ -143,8 +149,9 @@ class Table:
     def _file_schema(self) -> StructType:
         return StructType.fromDDL(self.layout.schema)
 
-    def _file_columns(self, rows: DataFrame) -> list[Column | str]:
-        return self._file_schema.names
+    def _conformed(self, rows: DataFrame, *extra: str) -> DataFrame:
+        declared = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._file_schema]
+        return rows.selectExpr(*declared, *extra)
 
     def _file_order(self) -> Sequence[str]:
         return ()
@@ -172,7 +179,7 @@ class Table:
         folders = [name for name in dict.fromkeys([split_by, self.layout.day]) if name]
         extra = [name for name in folders if name not in self._file_schema.names]
         # Rebalancing gathers a quiet day into one file and spreads a busy one over many tasks.
-        arranged = rows.select(*self._file_columns(rows), *extra).hint("rebalance", *folders)
+        arranged = self._conformed(rows, *extra).hint("rebalance", *folders)
         if order := [*folders, *self._file_order()]:
             arranged = arranged.sortWithinPartitions(*order)
         written = Observation()

@@ -4,6 +4,7 @@ A message is its JSON text ``value``, its place in the sender's order (``msg_id`
 and the time ``ts`` at which it was received. Publishing also needs the column ``topic``.
 """
 
+import time
 from collections.abc import Mapping
 from typing import Protocol
 
@@ -29,6 +30,14 @@ class Topics(Protocol):
         """A topic as a stream. With ``from_latest``, a new subscriber skips what was published before."""
 
 
+def _subscribed_at(progress: Folder, topic: str, now: int) -> int:
+    """Where a subscriber began: ``now`` the first time, and the same again in every later run."""
+    note = progress / f"subscriptions/{topic}"
+    if not note.names():
+        (note / str(now)).create()
+    return int(note.names()[0])
+
+
 class FolderTopics:
     """Topics as folders of JSON lines inside a store. A batch that is published twice is delivered once."""
 
@@ -40,14 +49,9 @@ class FolderTopics:
         self._files.append(messages, batch)
 
     def subscribe(self, topic: str, progress: Folder, from_latest: bool = False) -> DataFrame:
-        """A topic as a stream. Where a subscriber began is noted in its ``progress`` folder."""
+        """A topic's folder as a stream."""
         table = self._files.member(topic)
-        if not from_latest:
-            return table.stream()
-        start = progress / f"subscriptions/{topic}"
-        if not start.names():
-            (start / str(table.last_write())).create()
-        return table.stream(after=int(start.names()[0]))
+        return table.stream(after=_subscribed_at(progress, topic, table.last_write()) if from_latest else 0)
 
     def read(self) -> DataFrame:
         """All messages published so far, with their ``topic``."""
@@ -93,5 +97,8 @@ class KafkaTopics:
 
     def subscribe(self, topic: str, progress: Folder, from_latest: bool = False) -> DataFrame:
         """A topic as a stream. Offsets are kept in each query's own checkpoint, so every query sees every message."""
-        reader = self._spark.readStream.format("kafka").options(**self._options)
-        return from_kafka_records(reader.load(subscribe=topic, startingOffsets="latest" if from_latest else "earliest"))
+        start = {"startingOffsets": "earliest"}
+        if from_latest:
+            since = _subscribed_at(progress, topic, time.time_ns() // 1_000_000)
+            start = {"startingTimestamp": str(since), "startingOffsetsByTimestampStrategy": "latest"}
+        return from_kafka_records(self._spark.readStream.load(format="kafka", subscribe=topic, **start, **self._options))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import layouts
-from tillflow.operators.activity import dated_startups
+from tillflow.operators.activity import dated_startups, exclude_seen
 from tillflow.operators.coupons import is_claim
 from tillflow.operators.screening import LATE_AFTER_SECONDS, is_late
 from tillflow.operators.sketches import estimated_activity
@@ -15,15 +15,29 @@ from tillflow.streaming.job import Job
 _MERGE_SESSIONS_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
-def keep_daily_active(job: Job, startups: DataFrame) -> None:
-    """Keep each device's first startup of each day.
+def keep_daily_active(job: Job, startups: DataFrame, zone: str | None = None, count_stages: bool = False) -> None:
+    """Keep each device's first startup of each day, by the days of ``zone`` or of UTC.
 
-    The stored table decides which is first, so the job has no state and no message is too late.
+    The stored table decides which is first, so the job has no state and no message is too late. With
+    ``count_stages`` it also records each batch's startups received, not yet seen and newly stored,
+    at the cost of reading the devices of the batch's days.
     """
     table = layouts.DAILY_ACTIVE.at(job.store)
+    intake = layouts.DAILY_ACTIVE_INTAKE.at(job.store)
+
+    def count(messages: DataFrame, dated: DataFrame, batch: str) -> None:
+        first_day, last_day = dated.agg(F.min("log_date"), F.max("log_date")).first()
+        seen = table.read().where(F.col("log_date").between(first_day, last_day))
+        counts = exclude_seen(dated, seen).agg(
+            F.count("*").alias("unseen"), F.count_distinct("log_date", "mid").alias("stored")
+        )
+        intake.append(counts.withColumns({"batch": F.lit(batch), "received": F.lit(messages.count())}), batch)
 
     def upsert(messages: DataFrame, batch: str) -> None:
-        table.upsert(dated_startups(messages), batch)
+        dated = dated_startups(messages, zone)
+        if count_stages:
+            count(messages, dated, batch)
+        table.upsert(dated, batch)
 
     job.start("daily_active", startups, job.quarantine("startup_log"), upsert)
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 
 from tillflow.operators.changes import Routing
 from tillflow.operators.coupons import CouponRule
+from tillflow.session import side_by_side
 from tillflow.streaming.activity import keep_daily_active
 from tillflow.streaming.alerts import keep_coupon_alerts
-from tillflow.streaming.ingest import forward_changes, ingest_logs
+from tillflow.streaming.ingest import count_topic_traffic, forward_changes, ingest_logs
 from tillflow.streaming.job import Job
 from tillflow.streaming.orders import keep_orders
 from tillflow.streaming.sales import WAIT_SECONDS, keep_sale_details
@@ -45,3 +46,22 @@ def changes_to_sale_details(
     forward_changes(job, entries, routing)
     streams = map(job.subscribe, ("order_info", "order_detail", "user_info"))
     keep_sale_details(job, *streams, ages_on, wait_seconds, in_arrival_order=False)
+
+
+def relay_feeds(job: Job, requests: DataFrame, entries: DataFrame, ages_on: date) -> None:
+    """Publish both raw feeds to the job's topics, and run the four serving jobs as their subscribers.
+
+    The topics may be shared and hold older messages, so the subscribers start at the latest one.
+    Two of them read the order topic, and each sees every order.
+    """
+    names = ("startup_log", "event_log", "order_info", "order_detail", "user_info")
+    startups, events, headers, lines, users = [job.subscribe(name, from_latest=True) for name in names]
+    side_by_side(job.spark, lambda: ingest_logs(job, requests), lambda: forward_changes(job, entries))
+    side_by_side(
+        job.spark,
+        lambda: count_topic_traffic(job, from_latest=True),
+        lambda: keep_daily_active(job, startups),
+        lambda: keep_orders(job, headers),
+        lambda: keep_coupon_alerts(job, events, late_after_seconds=0),
+        lambda: keep_sale_details(job, headers, lines, users, ages_on, in_arrival_order=False),
+    )

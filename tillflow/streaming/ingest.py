@@ -1,11 +1,14 @@
 """From the two raw feeds to the five topics."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import layouts
 from tillflow.operators import logs
 from tillflow.operators.changes import Routing, change_messages
+from tillflow.operators.messages import TOPIC_OF
 from tillflow.session import cached, side_by_side
 from tillflow.streaming.job import Job
 
@@ -44,3 +47,17 @@ def forward_changes(job: Job, entries: DataFrame, routing: Routing = Routing())
         forwarded.append(fresh.select("seq").distinct(), batch)
 
     job.start("forward_changes", entries.where(routing.passes()), publish, ahead=True)
+
+
+def count_topic_traffic(job: Job, from_latest: bool = False) -> None:
+    """Record, batch by batch, how many messages each topic delivered and from which times."""
+    table = layouts.TOPIC_TRAFFIC.at(job.store)
+    streams = [job.listen(topic, from_latest).select(F.lit(topic).alias("topic"), "ts") for topic in TOPIC_OF.values()]
+
+    def append(messages: DataFrame, batch: str) -> None:
+        counts = messages.groupBy("topic").agg(
+            F.count("*").alias("messages"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+        )
+        table.append(counts, batch)
+
+    job.start("topic_traffic", reduce(DataFrame.union, streams), append)

@@ -74,9 +74,13 @@ class Job:
         rows = stream_input(self.spark, self._source, name, self._files_per_batch)
         return rows.withColumn("row_pos", F.lit(0)) if name in MESSAGES else rows
 
+    def listen(self, topic: str, from_latest: bool = False) -> DataFrame:
+        """A topic's JSON messages as a stream: all, or only those published after the job first listened."""
+        return self.topics.subscribe(topic, self._progress, from_latest)
+
     def subscribe(self, name: str, from_latest: bool = False) -> DataFrame:
         """The same kind of rows as ``stream`` gives, decoded from their topic."""
-        return decode(self.topics.subscribe(TOPIC_OF[name], self._progress, from_latest), name)
+        return decode(self.listen(TOPIC_OF[name], from_latest), name)
 
     def quarantine(self, source: str) -> BatchWriter:
         """A writer that stores the invalid messages of a source with their reason, phone numbers masked."""

@@ -14,6 +14,7 @@ from tillflow.session import replay_batch_bytes
 from tillflow.sources.files import Folder
 from tillflow.sources.inputs import input_location, read_input
 from tillflow.sources.scratch import new_scratch_folder
+from tillflow.sources.topics import Topics
 from tillflow.streaming.job import Job
 
 
@@ -32,7 +33,14 @@ def _write_slices(data_dir: str, inputs: Sequence[str], wanted: int, folder: Fol
     return len(cuts) + 1
 
 
-def replay(spark: SparkSession, data_dir: str, define: Callable[..., None], *inputs: str, **options: object) -> Folder:
+def replay(
+    spark: SparkSession,
+    data_dir: str,
+    define: Callable[..., None],
+    *inputs: str,
+    topics: Topics | None = None,
+    **options: object,
+) -> Folder:
     """Run ``define(job, *streams, **options)`` over whole input tables, and return the store that it filled.
 
     Stored rows are in no particular order. History that fits one micro-batch is read where it lies.
@@ -43,7 +51,7 @@ def replay(spark: SparkSession, data_dir: str, define: Callable[..., None], *inp
     store = scratch / "store"
 
     def run(source: str, final: bool) -> None:
-        with Job(spark, source, store.path, (scratch / "progress").path, final=final) as job:
+        with Job(spark, source, store.path, (scratch / "progress").path, final=final, topics=topics) as job:
             define(job, *map(job.stream, inputs), **options)
 
     size = sum(input_location(spark, data_dir, name).size() for name in inputs)
