@@ -12,7 +12,7 @@ from uuid import uuid4
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -42,6 +42,26 @@ def input_table(name: str, rows: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(INPUTS[name])))
 
 
+def frame(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
+    """The same as a DataFrame."""
+    return spark.createDataFrame(input_table(name, rows))
+
+
+def table_of(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of any schema that, unlike one made from a list, needs no Python workers."""
+    struct = StructType.fromDDL(schema)
+    named = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+
+
+def session_with(spark: SparkSession, settings: dict[str, object]) -> SparkSession:
+    """A separate session with some settings changed."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
 def deliver(folder: Path, **tables: Iterable[dict]) -> str:
     """Add one file to each named input table in a folder, and return the folder."""
     for name, rows in tables.items():

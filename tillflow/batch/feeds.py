@@ -32,7 +32,7 @@ def decode_logs(store: Folder, requests: DataFrame, topic: str) -> DataFrame:
 def rebuild_archive(store: Folder, requests: DataFrame) -> DataFrame:
     """Write the archive's days that occur in ``requests`` anew, and return all archived lines."""
     archive = layouts.ARCHIVE.at(store)
-    archive.replace(logs.stamped_messages(logs.parse_requests(requests)))
+    archive.replace(logs.as_messages(logs.stamp_requests(requests)))
     return archive.read()
 
 

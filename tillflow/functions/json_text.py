@@ -28,9 +28,8 @@ def parse_object(text: Column, fields: Sequence[str]) -> Column:
     """
     named_number = rf'([{{,]\s*"(?:{"|".join(fields)})"\s*:\s*)({_NON_INTEGER})'
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(
-        F.lit("["), F.regexp_replace(text, named_number, '$1"$2"'), F.lit(',{"_seal":"'), seal, F.lit('"}]')
-    )
+    exact = F.when(text.rlike(r":\s*+(?:-|\d++[.eE])"), F.regexp_replace(text, named_number, '$1"$2"')).otherwise(text)
+    sealed = F.concat(F.lit("["), exact, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
     parsed = F.from_json(sealed, f"array<struct<{text_columns([*fields, '_seal'])}>>", _STRICT)
 
     def first_if_sealed(pair: Column) -> Column:
@@ -42,7 +41,8 @@ def parse_object(text: Column, fields: Sequence[str]) -> Column:
 
 def _nesting_change(piece: Column) -> Column:
     bare = F.regexp_replace(piece, _STRING, "")
-    return F.regexp_count(bare, F.lit(r"[\[{]")) - F.regexp_count(bare, F.lit(r"[\]}]"))
+    change = F.regexp_count(bare, F.lit(r"[\[{]")) - F.regexp_count(bare, F.lit(r"[\]}]"))
+    return F.when(piece.rlike(r"[\[\]{}]"), change).otherwise(0)
 
 
 def _without_ts(members: Column) -> Column:
@@ -68,10 +68,12 @@ def stamp(text: Column, millis: Column) -> Column:
 
     The other members are carried over as text, so no number, escape or unknown field is altered.
     """
-    members = F.regexp_replace(text, r"\A\s*+\{\s*+|\}\s*+\z|[\r\n]++", "")
-    others = F.when(text.rlike(_TS_MEMBER), _without_ts(members)).otherwise(members)
+    trimmed = F.btrim(text, F.lit(" \t\r\n"))
+    members = F.replace(F.replace(F.substring(trimmed, 2, F.length(trimmed) - 2), F.lit("\n")), F.lit("\r"))
+    may_have_ts = text.contains('"ts"') | text.contains("\\u007")
+    others = F.when(may_have_ts, _without_ts(members)).otherwise(members)
     stamped = F.concat(F.lit('{"ts":'), millis.cast("string"), F.lit(","), others)
-    return F.concat(F.rtrim(stamped, F.lit(",")), F.lit("}"))
+    return F.concat(F.rtrim(stamped, F.lit(", \t")), F.lit("}"))
 
 
 def member_types(text: Column) -> Column:

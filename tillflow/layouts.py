@@ -34,7 +34,7 @@ def model_quality(model: str) -> Layout:
 # Raw feeds
 
 ARCHIVE = FamilyLayout("archive", "value string, log_date date", format="text", split_by="log_date")
-FORWARDED_ENTRIES = Layout("forwarded_entries", "seq bigint")
+FORWARDED_ENTRIES = Layout("forwarded_entries", "msg_id bigint")
 TOPIC_TRAFFIC = Layout("topic_traffic", "topic string, messages bigint, first_ts bigint, last_ts bigint")
 
 # Devices

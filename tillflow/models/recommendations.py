@@ -17,6 +17,7 @@ from tillflow.models.quality import report_quality
 from tillflow.operators.joins import lookup
 from tillflow.operators.keyed import top_per_key
 from tillflow.operators.ordered import max_before, rows_before, with_running
+from tillflow.session import spread
 from tillflow.sources.files import Folder
 from tillflow.sources.scratch import materialize
 
@@ -41,7 +42,7 @@ def _most_bought_for(owned: DataFrame, size: int) -> DataFrame:
     """For each buyer, enough of the most-bought products, with their ``rank``, to include ``size`` new ones."""
     popularity = owned.groupBy("sku_id").agg((-F.count("*")).alias("rarity"))
     ranked = with_running(popularity, [], ["rarity", "sku_id"], rank=rows_before())
-    depths = owned.groupBy("user_id").count()
+    depths = spread(owned.groupBy("user_id").count())
     wanted = depths.select("user_id", F.explode(F.sequence(F.lit(0), F.col("count") + size - 1)).alias("rank"))
     return lookup(wanted, ranked, ["rank"]).select(*_CHOICE, "rank")
 
@@ -66,7 +67,7 @@ def recommend(store: Folder, sales: DataFrame, cutoff: date, size: int = 10, lin
     """
     purchases = materialize(sales.select(*_CHOICE, "create_ms", "order_detail_id").dropna())
     in_training = F.col("create_ms") < day_start_ms(cutoff)
-    owned = materialize(purchases.where(in_training).select(*_CHOICE).distinct())
+    owned = materialize(spread(purchases.where(in_training).select(*_CHOICE).distinct()))
     links = _strongest_links(purchases.where(in_training), links_per_product)
     best_sellers = _most_bought_for(owned, size)
     candidates = (

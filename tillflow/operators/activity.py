@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tillflow.functions.numbers import or_zero
 from tillflow.functions.times import SECOND_MS, all_hours, arrival_ms, day_of, floor_div, hour_of, wall_clock_ms
 from tillflow.operators.joins import lookup
-from tillflow.operators.keyed import first_per_key
 from tillflow.operators.screening import accepted
 from tillflow.schemas import STARTUP_FIELDS
 
@@ -20,16 +19,26 @@ BATCH_SECONDS = 5
 SEGMENT_DIMENSIONS = ("area", "os", "ch", "vs")
 
 
+def _clock(zone: str | None) -> Column:
+    return wall_clock_ms(F.col("ts"), zone) if zone else F.col("ts")
+
+
 def dated_startups(startups: DataFrame, zone: str | None = None) -> DataFrame:
     """The startups that name a device, with their ``log_date`` and ``log_hour`` in ``zone`` or UTC."""
-    clock = wall_clock_ms(F.col("ts"), zone) if zone else F.col("ts")
+    clock = _clock(zone)
     return accepted(startups, "startup_log").withColumns({"log_date": day_of(clock), "log_hour": hour_of(clock)})
 
 
 def daily_active(startups: DataFrame, zone: str | None = None) -> DataFrame:
     """Each device's first startup of each day; equal times go to the lower ``msg_id``."""
-    candidates = dated_startups(startups, zone).select("log_date", *STARTUP_FIELDS, "ts", "msg_id")
-    return dated_startups(first_per_key(candidates, ["log_date", "mid"], ["ts", "msg_id"]), zone)
+    details = F.struct(*[name for name in STARTUP_FIELDS if name != "mid"], "msg_id")
+    # Most reports use only the time. Spark then drops the second aggregate and need not sort.
+    firsts = (
+        dated_startups(startups, zone)
+        .groupBy("log_date", "mid")
+        .agg(F.min("ts").alias("ts"), F.min_by(details, F.struct("ts", "msg_id")).alias("details"))
+    )
+    return firsts.select("log_date", "mid", "details.*", hour_of(_clock(zone)).alias("log_hour"), "ts")
 
 
 def first_dates(active: DataFrame) -> DataFrame:

@@ -36,38 +36,40 @@ class Routing:
         return (F.col("db_name") == self.database) & (F.col("entry_type") == "ROWDATA") & listed
 
 
-def _last_of_each_name(pairs: Column) -> Column:
-    names = pairs["name"]
-    repeats_later = F.filter(
-        pairs, lambda pair, index: ~F.array_contains(F.slice(names, index + 2, F.size(names)), pair["name"])
-    )
-    return F.when(F.size(F.array_distinct(names)) == F.size(names), pairs).otherwise(repeats_later)
+def image_field(image: Column, name: str) -> Column:
+    """The value of an image's last pair of that name; null if it has none."""
+    last_first = F.reverse(image)
+    return F.get(last_first["value"], (F.array_position(last_first["name"], name) - 1).cast("int"))
+
+
+def image_json(image: Column) -> Column:
+    """An image as a JSON object of strings. Nameless pairs are skipped, and of equal names the last counts."""
+    names = image["name"]
+
+    def counts(pair: Column, index: Column) -> Column:
+        return F.array_position(F.slice(names, index + 2, F.size(names)), pair["name"]) == 0
+
+    is_regular = F.size(F.array_except(names, F.array(F.lit(None)))) == F.size(names)
+    return F.to_json(F.map_from_entries(F.when(is_regular, image).otherwise(F.filter(image, counts))))
 
 
 def changed_rows(entries: DataFrame, routing: Routing) -> DataFrame:
-    """One row per image of each passing entry, with its ``row_pos`` and its columns as the map ``fields``."""
-    entry = ["seq", "ts", "table_name", "op"]
+    """One row per ``image`` of each passing entry, with its place ``row_pos`` in the entry."""
     return (
         entries.where(routing.passes())
-        .select(*entry, F.posexplode("row_images").alias("row_pos", "image"))
+        .select("seq", "ts", "table_name", "op", F.posexplode("row_images").alias("row_pos", "image"))
         .where(F.col("image").isNotNull())
-        .withColumn("pairs", F.filter("image", lambda pair: pair["name"].isNotNull()))
-        .select(*entry, "row_pos", F.map_from_entries(_last_of_each_name(F.col("pairs"))).alias("fields"))
     )
 
 
 def change_messages(entries: DataFrame, routing: Routing) -> DataFrame:
-    """One topic message per changed row: all its columns as JSON. A repeated entry counts once."""
-    return (
-        changed_rows(entries, routing)
-        .select(
-            F.col("table_name").alias("topic"),
-            F.col("seq").alias("msg_id"),
-            "row_pos",
-            "ts",
-            F.to_json("fields").alias("value"),
-        )
-        .distinct()
+    """One topic message per changed row, holding all its columns as JSON."""
+    return changed_rows(entries, routing).select(
+        F.col("table_name").alias("topic"),
+        F.col("seq").alias("msg_id"),
+        "row_pos",
+        "ts",
+        image_json(F.col("image")).alias("value"),
     )
 
 
@@ -92,7 +94,7 @@ def audit(entries: DataFrame, routing: Routing = Routing()) -> DataFrame:
 def order_changes(entries: DataFrame, database: str = SHOP_DATABASE) -> DataFrame:
     """Every insert, update and delete of an order, with the columns that the order mirror keeps."""
     routing = Routing(database, tuple(("order_info", operation) for operation in ("INSERT", "UPDATE", "DELETE")))
-    fields = F.col("fields")
+    image = F.col("image")
     copied = ["id", "user_id", "order_status", "create_time", "operate_time", "tracking_no"]
     return (
         changed_rows(entries, routing)
@@ -101,8 +103,8 @@ def order_changes(entries: DataFrame, database: str = SHOP_DATABASE) -> DataFram
             "row_pos",
             "ts",
             "op",
-            *[fields[name].alias(name) for name in copied],
-            parse_amount(fields["total_amount"]).alias("total_amount"),
+            *[image_field(image, name).alias(name) for name in copied],
+            parse_amount(image_field(image, "total_amount")).alias("total_amount"),
         )
         .where(F.col("id").isNotNull())
     )

@@ -9,9 +9,11 @@ device with a third of all traffic is reduced before any shuffle. Events are loo
 for the few windows that are reported.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ from tillflow.operators.screening import accepted
 from tillflow.schemas import CLAIM_COUPON, VIEW_ITEM
 from tillflow.sources.scratch import materialize
 
-_SPAN = ["mid", "span_start"]
+_SPAN = ["mid", "reach"]
 
 
 @dataclass(frozen=True)
@@ -40,8 +42,6 @@ class CouponRule:
     def __post_init__(self) -> None:
         if min(self.window_seconds, self.slide_seconds, self.min_accounts) < 1:
             raise ValueError("window, slide and account threshold must be at least 1")
-        if self.window_seconds % self.slide_seconds:
-            raise ValueError("the window must be a multiple of the slide")
 
     @property
     def window_ms(self) -> int:
@@ -69,83 +69,115 @@ def of_claim(column: str) -> Column:
     return F.when(is_claim(), F.col(column))
 
 
-def _deciding_events(events: DataFrame) -> DataFrame:
-    return accepted(events, "event_log").where(is_view() | (is_claim() & F.col("uid").isNotNull()))
+def _is_account_claim() -> Column:
+    return is_claim() & F.col("uid").isNotNull()
 
 
-def presence(
-    events: DataFrame, rule: CouponRule, span_seconds: int | None = None, event_time: str | None = None
-) -> DataFrame:
-    """Per device, span and claiming account (null for item views): which window ends see that activity.
+def _presence(events: DataFrame, rule: CouponRule, by: Sequence[str], span_seconds: int, event_time: Column) -> DataFrame:
+    """Per device, span and ``by``: the span's windows that end up to ``seen_until`` or after ``seen_after`` hold an event.
 
-    Those are the ends up to ``seen_until`` and those after ``seen_after``. A stream passes its
-    watermarked ``event_time`` column, and a short span, since a span is reported when it is over.
+    A span is named by its ``reach``, the stretch of time that its windows cover together.
     """
-    span_seconds = min(span_seconds or rule.window_seconds, rule.window_seconds)
-    reach = F.window(
-        event_time or F.timestamp_millis("ts"), f"{rule.window_seconds + span_seconds} seconds", f"{span_seconds} seconds"
-    )
+    span_seconds = min(span_seconds, rule.window_seconds)
+    reach = F.window(event_time, f"{rule.window_seconds + span_seconds} seconds", f"{span_seconds} seconds")
     ts = F.col("ts")
-    span_start = F.unix_millis("reach.start") + rule.window_ms
     return (
-        _deciding_events(events)
-        .select("mid", of_claim("uid").alias("uid"), "ts", reach.alias("reach"))
-        .groupBy("reach", "mid", "uid")
+        accepted(events, "event_log")
+        .select("mid", reach.alias("reach"), *by, ts)
+        .groupBy(*_SPAN, *by)
         .agg(
-            F.max(F.when(ts < span_start, ts + rule.window_ms)).alias("seen_until"),
-            F.min(F.when(ts >= span_start, ts)).alias("seen_after"),
+            F.max(F.when(ts < _span_start(rule), ts + rule.window_ms)).alias("seen_until"),
+            F.min(F.when(ts >= _span_start(rule), ts)).alias("seen_after"),
         )
-        .withColumns({"span_start": span_start, "span_end": F.unix_millis("reach.end")})
-        .drop("reach")
     )
 
 
+def _span_start(rule: CouponRule) -> Column:
+    return F.unix_millis("reach.start") + rule.window_ms
+
+
+class Presence(NamedTuple):
+    """Which windows of each device see the ``claims`` of each account, and which see any ``views``."""
+
+    claims: DataFrame
+    views: DataFrame
+
+
+def presence(events: DataFrame, rule: CouponRule) -> Presence:
+    """The presence of claims and views in a table of events."""
+    span = rule.window_seconds, F.timestamp_millis("ts")
+    return Presence(
+        _presence(events.where(_is_account_claim()), rule, ["uid"], *span),
+        _presence(events.where(is_view()), rule, [], *span),
+    )
+
+
+def streamed_presence(events: DataFrame, rule: CouponRule, span_seconds: int, event_time: str) -> DataFrame:
+    """Both kinds of presence as one aggregate over a watermarked stream. Views have no ``uid``."""
+    deciding = events.where(is_view() | _is_account_claim()).withColumn("uid", of_claim("uid"))
+    return _presence(deciding, rule, ["uid"], span_seconds, F.col(event_time))
+
+
+def split_presence(closed: DataFrame) -> Presence:
+    """Take a micro-batch of ``streamed_presence`` apart."""
+    return Presence(closed.where(F.col("uid").isNotNull()), closed.where(F.col("uid").isNull()).drop("uid"))
+
+
 def _is_seen_at(end: Column) -> Column:
     return (end <= F.col("seen_until")) | (end > F.col("seen_after"))
 
 
-def qualifying_windows(seen: DataFrame, rule: CouponRule) -> DataFrame:
-    """From ``presence``: one row per device and qualifying ``window_end``, with its number of ``accounts``."""
-    of_views = F.col("uid").isNull()
-    after_views = F.greatest("span_start", F.max(F.when(of_views, F.col("seen_until"))) + 1)
-    before_views = F.least(F.max("span_end") - 1, F.min(F.when(of_views, F.col("seen_after"))))
-    open_stretches = (
-        seen.groupBy(*_SPAN)
-        .agg(
-            F.count("uid").alias("span_accounts"),
-            next_multiple(after_views, rule.slide_ms).alias("first_end"),
-            before_views.alias("last_end"),
-        )
-        .where((F.col("span_accounts") >= rule.min_accounts) & (F.col("first_end") <= F.col("last_end")))
+def qualifying_windows(seen: Presence, rule: CouponRule) -> DataFrame:
+    """One row per device and qualifying ``window_end``, with its number of ``accounts``.
+
+    Window ends are listed only for spans with enough accounts, and only where no view covers them.
+    """
+    first_end = next_multiple(F.greatest(_span_start(rule), F.col("seen_until") + 1), rule.slide_ms)
+    last_end = F.least(F.unix_millis("reach.end") - 1, "seen_after")
+    unwatched = (
+        seen.claims.groupBy(*_SPAN)
+        .agg(F.count(F.coalesce("seen_until", "seen_after")).alias("accounts"))
+        .where(F.col("accounts") >= rule.min_accounts)
+        .join(seen.views, _SPAN, "left")
+        .where(first_end <= last_end)
+        .select(*_SPAN, first_end.alias("first_end"), last_end.alias("last_end"))
     )
     return (
-        lookup(seen, open_stretches, _SPAN)
+        lookup(seen.claims, unwatched, _SPAN)
         .withColumn("window_end", F.explode(F.sequence("first_end", "last_end", F.lit(rule.slide_ms))))
         .where(_is_seen_at(F.col("window_end")))
         .groupBy(*_SPAN, "window_end")
-        .agg(F.count("uid").alias("accounts"))
+        .agg(F.count("*").alias("accounts"))
         .where(F.col("accounts") >= rule.min_accounts)
     )
 
 
-def _accounts_in(windows: DataFrame, seen: DataFrame, *labels: str) -> DataFrame:
+def _accounts_in(windows: DataFrame, seen: Presence, *labels: str) -> DataFrame:
     """The accounts of some windows, with the first end that sees each, per device, span and ``labels``."""
     ends = windows.groupBy(*_SPAN, *labels).agg(F.collect_list("window_end").alias("ends"))
     return (
-        lookup(seen, ends, _SPAN)
+        lookup(seen.claims, ends, _SPAN)
         .select("mid", "uid", *labels, F.array_min(F.filter("ends", _is_seen_at)).alias("first_end"))
         .where(F.col("first_end").isNotNull())
     )
 
 
+def _block(millis: Column, rule: CouponRule) -> Column:
+    return floor_div(millis, rule.window_ms)
+
+
+def _by_block(windows: DataFrame, rule: CouponRule) -> DataFrame:
+    """Each window under the one or two blocks of time, as long as itself, that it overlaps."""
+    end = F.col("window_end")
+    blocks = F.sequence(_block(end - rule.window_ms, rule), _block(end - 1, rule))
+    return windows.select("mid", end, F.explode(blocks).alias("block"))
+
+
 def _within_windows(rows: DataFrame, windows: DataFrame, rule: CouponRule) -> DataFrame:
     """Match rows by ``ts`` with their device's windows. Each row meets only the windows near its time."""
     end = F.col("window_end")
-    blocks = F.sequence(floor_div(end - rule.window_ms, rule.window_ms), floor_div(end - 1, rule.window_ms))
-    near = windows.select("mid", "window_end", F.explode(blocks).alias("block"))
-    return lookup(rows.withColumn("block", floor_div(F.col("ts"), rule.window_ms)), near, ["mid", "block"]).where(
-        F.col("ts").between(end - rule.window_ms, end - 1)
-    )
+    near = lookup(rows.withColumn("block", _block(F.col("ts"), rule)), _by_block(windows, rule), ["mid", "block"])
+    return near.where(F.col("ts").between(end - rule.window_ms, end - 1))
 
 
 def _alert_minute() -> Column:
@@ -161,8 +193,10 @@ def throttle(windows: DataFrame) -> DataFrame:
 def describe_alerts(windows: DataFrame, events: DataFrame, rule: CouponRule) -> DataFrame:
     """Turn throttled windows into alerts that list their accounts, items and actions."""
     actions = F.sort_array(F.collect_list(F.when(F.col("evid").isNotNull(), F.struct("ts", "evid"))))
+    # A qualifying window holds no views, and leaving them out here halves the join.
+    others = events.where(~F.col("evid").eqNullSafe(VIEW_ITEM)).select("mid", "uid", "evid", "itemid", "ts")
     return (
-        _within_windows(events.select("mid", "uid", "evid", "itemid", "ts"), windows, rule)
+        _within_windows(others, windows, rule)
         .groupBy("mid", "window_end")
         .agg(
             F.sort_array(F.collect_set(of_claim("uid"))).alias("uids"),
@@ -185,7 +219,8 @@ def describe_alerts(windows: DataFrame, events: DataFrame, rule: CouponRule) ->
 
 def find_alerts(events: DataFrame, rule: CouponRule = CouponRule()) -> DataFrame:
     """All alerts in a table of events: at most one per device and minute."""
-    return describe_alerts(throttle(qualifying_windows(presence(events, rule), rule)), events, rule)
+    windows = materialize(throttle(qualifying_windows(presence(events, rule), rule)))
+    return describe_alerts(windows, events, rule)
 
 
 def compare_alerts(live: DataFrame, full: DataFrame) -> DataFrame:
@@ -215,18 +250,21 @@ def compare_alerts(live: DataFrame, full: DataFrame) -> DataFrame:
     )
 
 
-def _slide_start(rule: CouponRule) -> Column:
-    """An event's time moved back to a multiple of the slide, which leaves it in the same windows."""
-    return (floor_div(F.col("ts"), rule.slide_ms) * rule.slide_ms).alias("ts")
+def _slice_start(rule: CouponRule) -> Column:
+    """An event's time rounded down to the grid of all window edges, which leaves it in the same windows."""
+    step = math.gcd(rule.window_ms, rule.slide_ms)
+    return (floor_div(F.col("ts"), step) * step).alias("ts")
 
 
 def window_evidence(events: DataFrame, rule: CouponRule = CouponRule()) -> DataFrame:
     """Every window with enough claiming accounts, also those that an item view excused."""
-    crowded = qualifying_windows(presence(events.where(is_claim()), rule), rule)
+    claims, views = presence(events, rule)
+    crowded = materialize(qualifying_windows(Presence(claims, views.limit(0)), rule))
+    blocks = materialize(_by_block(crowded, rule).select("mid", "block").distinct())
     counts = ["event_count", "coupon_count", "click_count"]
     slices = (
-        accepted(events, "event_log")
-        .groupBy("mid", _slide_start(rule))
+        lookup(events.withColumn("block", _block(F.col("ts"), rule)), blocks, blocks.columns, "left_semi")
+        .groupBy("mid", _slice_start(rule))
         .agg(
             F.collect_set(of_claim("uid")).alias("uids"),
             F.collect_set(of_claim("itemid")).alias("itemids"),
@@ -251,7 +289,8 @@ def alert_episodes(events: DataFrame, rule: CouponRule = CouponRule()) -> DataFr
     seen = presence(events, rule)
     # The clock, not the traffic, limits a device's windows, so they fit one window partition.
     place = F.row_number().over(Window.partitionBy("mid").orderBy("window_end")).cast("long")
-    windows = qualifying_windows(seen, rule).withColumn("episode", F.col("window_end") - place * rule.slide_ms)
+    episode = F.col("window_end") - place * rule.slide_ms
+    windows = materialize(qualifying_windows(seen, rule).withColumn("episode", episode))
     accounts = (
         _accounts_in(windows, seen, "episode")
         .groupBy("mid", "episode")
@@ -275,13 +314,17 @@ def sweep_rules(
     events: DataFrame, windows_seconds: Sequence[int], thresholds: Sequence[int], base: CouponRule = CouponRule()
 ) -> DataFrame:
     """Qualifying windows, alerts and devices for every combination of window length and account threshold."""
-    coarse = _deciding_events(events).select("mid", of_claim("uid").alias("uid"), "evid", _slide_start(base)).distinct()
+    # Most devices never have enough accounts for any setting, so the settings share one pass that drops them.
+    accounts = events.where(_is_account_claim()).groupBy("mid").agg(F.count_distinct("uid").alias("accounts"))
+    shared = materialize(accounts.where(F.col("accounts") >= min(thresholds)))
+    deciding = events.where(is_view() | is_claim()).select("mid", "uid", "evid", "ts")
+    relevant = materialize(lookup(deciding, shared, ["mid"], "left_semi"))
 
     def outcomes(window_seconds: int) -> DataFrame:
         rule = replace(base, window_seconds=window_seconds, min_accounts=min(thresholds))
         reached = {threshold: f"reached_{threshold}" for threshold in thresholds}
         minutes = (
-            qualifying_windows(presence(coarse, rule), rule)
+            qualifying_windows(presence(relevant, rule), rule)
             .groupBy("mid", _alert_minute())
             .agg(*[F.count_if(F.col("accounts") >= threshold).alias(name) for threshold, name in reached.items()])
         )

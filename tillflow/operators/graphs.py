@@ -12,13 +12,14 @@ from tillflow.sources.scratch import materialize, materialize_counted, materiali
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one among itself and its neighbours that comes first in a shuffled order."""
+    """For each node, where three steps lead that each go to the neighbour that is first in a shuffled order."""
     a, b = (F.struct(F.xxhash64(end, F.lit(seed)).alias("draw"), F.col(end).alias("node")) for end in "ab")
-    return (
+    step = materialize(
         edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("first"))
         .groupBy("node")
         .agg(F.min("first")["node"].alias("leader"))
     )
+    return materialize(_relabel(_relabel(step, "leader", step), "leader", step))
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

@@ -1,39 +1,26 @@
-"""Choosing rows per key. Every task reduces its own rows first, so a hot key is never shuffled whole."""
+"""Choosing the first rows of each key.
 
-from collections.abc import Callable, Sequence
+A filter on ``row_number`` makes Spark plan a window group limit: every task drops all but its own
+first rows of a key before the shuffle. So a hot key never reaches one task whole.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _pick_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[str],
-    extreme: Callable[[str], Column],
-    pick: Callable[[str, Column], Column],
-) -> DataFrame:
-    # One aggregate per column lets Spark prune, down to the scan, the columns a caller does not use.
-    order = F.expr(order_by[0]) if len(order_by) == 1 else F.struct(*map(F.expr, order_by))
-    picked = [
-        (extreme(name) if name == order_by[0] else pick(name, order)).alias(name)
-        for name in rows.columns
-        if name not in keys
-    ]
-    return rows.groupBy(*keys).agg(*picked).select(*rows.columns)
-
-
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Each key's row that sorts last by the SQL expressions ``order_by``. Rows that tie must be equal."""
-    return _pick_per_key(rows, keys, order_by, F.max, F.max_by)
+def top_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], size: int) -> DataFrame:
+    """Each key's first ``size`` rows, numbered from 1 in ``pos``."""
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
+    return rows.withColumn("pos", position).where(F.col("pos") <= size)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Each key's row that sorts first by the SQL expressions ``order_by``. Rows that tie must be equal."""
-    return _pick_per_key(rows, keys, order_by, F.min, F.min_by)
+    return top_per_key(rows, keys, [F.expr(term) for term in order_by], 1).drop("pos")
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], size: int) -> DataFrame:
-    """Each key's first ``size`` rows, numbered from 1 in ``pos``."""
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
-    return rows.withColumn("pos", position).where(F.col("pos") <= size)
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Each key's row that sorts last by the SQL expressions ``order_by``. Rows that tie must be equal."""
+    return top_per_key(rows, keys, [F.expr(term).desc() for term in order_by], 1).drop("pos")

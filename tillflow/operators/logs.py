@@ -57,14 +57,20 @@ def unreadable(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("request_id", "arrival_ts", "body", "reason")
 
 
-def stamped_messages(parsed: DataFrame) -> DataFrame:
-    """One topic message per readable request: its body on one line, stamped with the receive time."""
-    return readable(parsed).select(
+def stamp_requests(requests: DataFrame) -> DataFrame:
+    """Parse requests, and put each readable body on one line, stamped with its receive time."""
+    body = F.col("body")
+    return parse_requests(requests).withColumn("body", F.when(F.col("reason").isNull(), stamp(body, F.col("ts"))).otherwise(body))
+
+
+def as_messages(stamped: DataFrame) -> DataFrame:
+    """One topic message, with its ``log_date``, for each readable request of ``stamp_requests``."""
+    return readable(stamped).select(
         "topic",
         F.col("request_id").alias("msg_id"),
         F.lit(0).alias("row_pos"),
         "ts",
-        stamp(F.col("body"), F.col("ts")).alias("value"),
+        F.col("body").alias("value"),
         day_of(F.col("ts")).alias("log_date"),
     )
 

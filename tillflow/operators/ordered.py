@@ -56,7 +56,7 @@ def min_after(value: Column | str) -> Running:
 
 
 def _with_piece(rows: DataFrame, total: int, cut_count: int, order_by: Sequence[str]) -> DataFrame:
-    """Add ``_piece``, which rises with the ordering within a large ``_key`` and is null in a small one."""
+    """Add whether a row's ``_key`` is large and so ``_is_cut``, and its ``_piece``, which rises with the ordering."""
     position = F.struct(*order_by)
     probe_count = cut_count * _PROBES_PER_PIECE
     probes = (
@@ -68,12 +68,13 @@ def _with_piece(rows: DataFrame, total: int, cut_count: int, order_by: Sequence[
     spaced = F.filter(F.sort_array(F.collect_list("at")), lambda _, index: (index + 1) % _PROBES_PER_PIECE == 0)
     cuts = probes.groupBy("_key").agg(spaced.alias("_cuts")).where(F.size("_cuts") > 0)
 
+    # A binary search as plain projections, so that it stays in generated code and never copies the cuts.
     piece = F.col("_piece")
-    found = rows.join(F.broadcast(cuts.withColumn("_piece", F.lit(0))), "_key", "left")
+    found = rows.join(F.broadcast(cuts), "_key", "left").withColumn("_piece", F.lit(0))
     for bit in reversed(range(cut_count.bit_length())):
-        further = piece + 2**bit
-        found = found.withColumn("_piece", F.when(F.get("_cuts", further - 1) < position, further).otherwise(piece))
-    return found.drop("_cuts")
+        is_past = F.get("_cuts", piece + (2**bit - 1)) < position
+        found = found.withColumn("_piece", piece + F.when(is_past, 2**bit).otherwise(0))
+    return found.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts")
 
 
 def with_running(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **columns: Running) -> DataFrame:
@@ -94,7 +95,7 @@ def with_running(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     piece = ["_key", "_piece"]
     pieces = _with_piece(rows.withColumn("_key", F.struct(*keys)), total, cut_count, order_by)
     summaries = (
-        pieces.where(F.col("_piece").isNotNull())
+        pieces.where("_is_cut")
         .groupBy(*piece)
         .agg(*[run.aggregate(run.value).alias(name) for name, run in columns.items()])
     )

@@ -16,6 +16,7 @@ from tillflow.operators.joins import lookup
 from tillflow.operators.ordered import rows_before, with_running
 from tillflow.operators.sales import SALE_COLUMNS
 from tillflow.operators.vocabulary import WordList, split_text
+from tillflow.session import spread
 from tillflow.sources.scratch import materialize, materialize_measured
 
 # How many buckets each facet keeps.
@@ -46,7 +47,8 @@ def _parse(requests: DataFrame, words: WordList | None) -> DataFrame:
 
 def _index(name_counts: DataFrame, words: WordList | None) -> DataFrame:
     """Each product name once, with its ``tokens`` and the ``count`` of its sales."""
-    return split_text(name_counts.groupBy("sku_name").agg(F.sum("count").alias("count")), "sku_name", "tokens", words)
+    names = name_counts.groupBy("sku_name").agg(F.sum("count").alias("count"))
+    return split_text(spread(names), "sku_name", "tokens", words)
 
 
 def _postings(index: DataFrame) -> DataFrame:

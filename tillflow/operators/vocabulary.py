@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.tokens import HAN, PLAIN_TOKEN, tokenize
 from tillflow.operators.joins import lookup
+from tillflow.session import spread
 from tillflow.sources.scratch import materialize, materialize_measured
 
 # A word list up to this long is compiled into one pattern; a longer one is joined.
@@ -14,7 +15,7 @@ LONGEST_WORD = 4
 
 def product_names(lines: DataFrame) -> DataFrame:
     """Every product name once."""
-    return lines.where(F.col("sku_name").isNotNull()).select("sku_name").distinct()
+    return spread(lines.where(F.col("sku_name").isNotNull()).select("sku_name").distinct())
 
 
 class WordList:

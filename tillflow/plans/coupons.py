@@ -13,15 +13,19 @@ from tillflow.streaming.alerts import keep_coupon_alerts
 from tillflow.streaming.flows import logs_to_coupon_alerts
 from tillflow.streaming.replay import replay
 
+# Nobody waits for the alerts of a replay, so it uses the longest and cheapest span.
+_REPLAY_SPAN_SECONDS = coupons.CouponRule.window_seconds
+
 
 def coupon_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that the live job stores: three accounts claim coupons on a device that views nothing."""
-    return layouts.ALERTS.at(replay(spark, data_dir, keep_coupon_alerts, "event_log")).read().drop("event_count")
+    store = replay(spark, data_dir, keep_coupon_alerts, "event_log", span_seconds=_REPLAY_SPAN_SECONDS)
+    return layouts.ALERTS.at(store).read().drop("event_count")
 
 
 def raw_logs_to_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live alerts, all the way from raw requests."""
-    store = replay(spark, data_dir, logs_to_coupon_alerts, "collector_log")
+    store = replay(spark, data_dir, logs_to_coupon_alerts, "collector_log", span_seconds=_REPLAY_SPAN_SECONDS)
     return layouts.ALERTS.at(store).read().drop("event_count")
 
 

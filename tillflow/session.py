@@ -1,5 +1,6 @@
 """Building a Spark session, and the few settings that the library reads from one."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -7,10 +8,12 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 KAFKA_SERVERS = "spark.tillflow.kafkaServers"
 PIECE_ROWS = "spark.tillflow.pieceRows"
 REPLAY_BATCH_BYTES = "spark.tillflow.replayBatchBytes"
+REPLAY_MIN_BATCHES = "spark.tillflow.replayMinBatches"
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -35,9 +38,10 @@ def piece_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(PIECE_ROWS, "100000"))
 
 
-def replay_batch_bytes(spark: SparkSession) -> int:
-    """How much stored input one micro-batch of a replay takes: by default 16 MiB for each core."""
-    return int(spark.conf.get(REPLAY_BATCH_BYTES, str(spark.sparkContext.defaultParallelism * 16 * 2**20)))
+def replay_batches(spark: SparkSession, input_bytes: int) -> int:
+    """In how many batches to replay stored input. By default a batch takes 16 MiB for each core."""
+    batch_bytes = int(spark.conf.get(REPLAY_BATCH_BYTES, str(spark.sparkContext.defaultParallelism * 16 * 2**20)))
+    return max(math.ceil(input_bytes / batch_bytes), int(spark.conf.get(REPLAY_MIN_BATCHES, "1")))
 
 
 @contextmanager
@@ -66,6 +70,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out rows that are small but each cause much work. Spark would size the tasks by bytes alone."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64(*rows.columns))
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that none waits for another's last task."""
     with ThreadPoolExecutor(len(actions)) as pool:

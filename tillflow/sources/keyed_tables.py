@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillflow.operators.keyed import latest_per_key
-from tillflow.session import cached
 from tillflow.sources.files import Folder
 from tillflow.sources.tables import Commit, Layout, Table
 
@@ -27,7 +26,8 @@ class KeyedLayout(Layout):
     """A layout with a key, and the SQL expressions by which ``pick`` chooses among a key's versions.
 
     Set ``day_can_change`` if a newer version may belong to another day. The upsert then leaves a
-    marker in the day that the key left, so reading one day never has to look at the others.
+    marker in the day that the key left, so reading one day never has to look at the others. This
+    needs plain columns as ``version``, of which the highest wins.
     """
 
     key: tuple[str, ...]
@@ -66,29 +66,29 @@ class KeyedTable(Table):
             key = list(self.layout.key)
             lowest, highest = rows.agg(F.min(key[0]), F.max(key[0])).first()
             in_range = stored.where(F.col(key[0]).between(F.lit(lowest), F.lit(highest)))
-            stored = self._merged(in_range.join(rows.select(*key), key, "left_semi"))
+            stored = self._merged(in_range.join(rows.select(*key).distinct(), key, "left_semi"))
         return _unmarked(stored)
 
     def upsert(self, rows: DataFrame, batch: str) -> int:
         """Merge in a named batch and return how many rows that wrote. A repeated batch writes none."""
         if self.holds(batch):
             return 0
-        winners = self.winners(rows)
-        if not (self.layout.day_can_change and self.commits()):
-            return self.append(winners, batch)
-        with cached(winners):
-            return self.append(winners.unionByName(self._move_markers(winners), True), batch)
+        changes = self.winners(rows)
+        if self.layout.day_can_change and self.commits():
+            rivals = rows.unionByName(self.matching(rows), allowMissingColumns=True)
+            changes = changes.unionByName(self._move_markers(rivals), allowMissingColumns=True)
+        return self.append(changes, batch)
 
     def load_increments(self, rows: DataFrame, increment: str) -> None:
         """Fill an empty table as if by one upsert for each value of a column, but in a single write."""
         if self.commits():
             raise ValueError(f"{self.folder.path} is not empty")
-        with cached(self.winners(rows, increment)) as winners:
-            if self.layout.day_can_change:
-                winners = winners.unionByName(self._markers_among(winners, increment), True)
-            with self._staged(winners, increment) as (files, _):
-                for number, name in enumerate(files.names(f"{increment}="), start=1):
-                    self._publish(files / name, Commit(number, number, "batch", name.partition("=")[2]))
+        changes = self.winners(rows, increment)
+        if self.layout.day_can_change:
+            changes = changes.unionByName(self._move_markers(rows, increment), allowMissingColumns=True)
+        with self._staged(changes, increment) as (files, _):
+            for number, name in enumerate(files.names(f"{increment}="), start=1):
+                self._publish(files / name, Commit(number, number, "batch", name.partition("=")[2]))
 
     def winners(self, rows: DataFrame, *within: str) -> DataFrame:
         """The table's columns of ``rows``, reduced to the version of each key that the table would keep."""
@@ -96,20 +96,18 @@ class KeyedTable(Table):
         own = [name for name in self._file_schema.names if name != _MOVED]
         return layout.pick(rows.select(*own, *within), [*layout.key, *within], layout.version)
 
-    def _move_markers(self, winners: DataFrame) -> DataFrame:
-        return self._markers_among(winners.unionByName(self.matching(winners)))
-
-    def _markers_among(self, versions: DataFrame, *carried: str) -> DataFrame:
-        """A marked copy of each key's winner for every other day on which the key has a version."""
-        layout = self.layout
-        key = list(layout.key)
-        days = versions.select(*key, F.col(layout.day).alias("_other_day")).distinct()
+    def _move_markers(self, rivals: DataFrame, *carried: str) -> DataFrame:
+        """For each key, a marker with the winning version in every other day that holds a version of it."""
+        key, version, day = self.layout.key, self.layout.version, self.layout.day
         return (
-            layout.pick(versions, key, layout.version)
-            .join(days, key)
-            .where(F.col("_other_day") != F.col(layout.day))
-            .withColumns({layout.day: F.col("_other_day"), _MOVED: F.lit(True)})
-            .select(*self._file_schema.names, *carried)
+            rivals.groupBy(*key)
+            .agg(F.max(F.struct(*version, day, *carried)).alias("winner"), F.collect_set(day).alias("days"))
+            .select(
+                *key,
+                *[f"winner.{name}" for name in (*version, *carried)],
+                F.explode(F.array_remove("days", F.col("winner")[day])).alias(day),
+                F.lit(True).alias(_MOVED),
+            )
         )
 
     @cached_property

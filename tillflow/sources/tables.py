@@ -178,8 +178,10 @@ class Table:
         """Write rows out of sight, in a subfolder for each value of ``split_by``; yield folder and count."""
         folders = [name for name in dict.fromkeys([split_by, self.layout.day]) if name]
         extra = [name for name in folders if name not in self._file_schema.names]
-        # Rebalancing gathers a quiet day into one file and spreads a busy one over many tasks.
-        arranged = self._conformed(rows, *extra).hint("rebalance", *folders)
+        arranged = self._conformed(rows, *extra)
+        if self.layout.day:
+            # Rebalancing gathers a quiet day into one file and spreads a busy one over many tasks.
+            arranged = arranged.hint("rebalance", *folders)
         if order := [*folders, *self._file_order()]:
             arranged = arranged.sortWithinPartitions(*order)
         written = Observation()

@@ -12,18 +12,21 @@ from tillflow.session import cached
 from tillflow.streaming.clock import EVENT_TIME
 from tillflow.streaming.job import Job
 
-# Windows are judged a minute at a time, which is as often as a device can be alerted.
-_SPAN_SECONDS = 60
-
 
 def keep_coupon_alerts(
-    job: Job, events: DataFrame, rule: CouponRule = CouponRule(), late_after_seconds: int = LATE_AFTER_SECONDS
+    job: Job,
+    events: DataFrame,
+    rule: CouponRule = CouponRule(),
+    late_after_seconds: int = LATE_AFTER_SECONDS,
+    span_seconds: int = 60,
 ) -> None:
     """Alert, at most once a minute, on each device that breaks the coupon rule.
 
     The first stage stores the usable events and counts the others. The second keeps only two numbers
-    per device, account and minute as state, and reads events back for the windows that raise an alert.
+    per device, account and span as state, and reads events back for the windows that raise an alert.
     So no state grows with the number of events of a busy device.
+
+    Windows are judged ``span_seconds`` at a time. Longer spans give the same alerts later, with less state.
     """
     evidence = layouts.ALERT_EVIDENCE.at(job.store)
     intake = layouts.ALERT_INTAKE.at(job.store)
@@ -42,7 +45,7 @@ def keep_coupon_alerts(
         intake.append(counts.withColumn("batch", F.lit(batch)), batch)
 
     def raise_alerts(closed: DataFrame, batch: str) -> None:
-        with cached(coupons.throttle(coupons.qualifying_windows(closed, rule))) as windows:
+        with cached(coupons.throttle(coupons.qualifying_windows(coupons.split_presence(closed), rule))) as windows:
             first_end, last_end = windows.agg(F.min("window_end"), F.max("window_end")).first()
             if first_end is not None:
                 since, until = F.lit(first_end - rule.window_ms), F.lit(last_end)
@@ -53,4 +56,4 @@ def keep_coupon_alerts(
     job.start("alert_intake", needed, store_usable, count_skipped, ahead=True)
     usable = evidence.stream()
     timed = job.clock.watermark(usable, F.col("ts"), usable, late_after_seconds)
-    job.start("coupon_alerts", coupons.presence(timed, rule, _SPAN_SECONDS, EVENT_TIME), raise_alerts)
+    job.start("coupon_alerts", coupons.streamed_presence(timed, rule, span_seconds, EVENT_TIME), raise_alerts)

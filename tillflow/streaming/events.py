@@ -41,7 +41,6 @@ def keep_trending_items(
     late_after_seconds: int = LATE_AFTER_SECONDS,
 ) -> None:
     """Append the most viewed items of each sliding window once it is closed."""
-    table = layouts.TRENDING_ITEMS.at(job.store)
     views = events.where(is_view() & F.col("itemid").isNotNull() & ~is_late(late_after_seconds))
     counts = (
         job.clock.watermark(views, F.col("ts"), events, late_after_seconds)
@@ -50,7 +49,7 @@ def keep_trending_items(
         .select(F.unix_millis("window.end").alias("window_end"), "itemid", "views")
     )
 
-    def append_lists(closed: DataFrame, batch: str) -> None:
-        table.append(top_per_key(closed, ["window_end"], [F.desc("views"), "itemid"], size), batch)
+    def most_viewed(closed: DataFrame) -> DataFrame:
+        return top_per_key(closed, ["window_end"], [F.desc("views"), "itemid"], size)
 
-    job.start("trending_items", counts, append_lists)
+    job.start("trending_items", counts, layouts.TRENDING_ITEMS.at(job.store).append, condense=most_viewed)

@@ -9,7 +9,6 @@ from tillflow import layouts
 from tillflow.operators import logs
 from tillflow.operators.changes import Routing, change_messages
 from tillflow.operators.messages import TOPIC_OF
-from tillflow.session import cached, side_by_side
 from tillflow.streaming.job import Job
 
 
@@ -24,11 +23,13 @@ def ingest_logs(job: Job, requests: DataFrame) -> None:
     def set_aside(parsed: DataFrame, batch: str) -> None:
         quarantine.append(logs.unreadable(parsed), batch)
 
-    def deliver(parsed: DataFrame, batch: str) -> None:
-        with cached(logs.stamped_messages(parsed)) as messages:
-            side_by_side(job.spark, lambda: archive.append(messages, batch), lambda: job.topics.publish(messages, batch))
+    def keep(parsed: DataFrame, batch: str) -> None:
+        archive.append(logs.as_messages(parsed), batch)
 
-    job.start("ingest_logs", logs.parse_requests(requests), set_aside, deliver, ahead=True)
+    def publish(parsed: DataFrame, batch: str) -> None:
+        job.topics.publish(logs.as_messages(parsed), batch)
+
+    job.start("ingest_logs", logs.stamp_requests(requests), set_aside, keep, publish, ahead=True)
 
 
 def forward_changes(job: Job, entries: DataFrame, routing: Routing = Routing()) -> None:
@@ -39,14 +40,14 @@ def forward_changes(job: Job, entries: DataFrame, routing: Routing = Routing())
     """
     forwarded = layouts.FORWARDED_ENTRIES.at(job.store)
 
-    def publish(passing: DataFrame, batch: str) -> None:
-        lowest, highest = passing.agg(F.min("seq"), F.max("seq")).first()
-        fresh = passing.join(forwarded.read().where(F.col("seq").between(lowest, highest)), "seq", "left_anti")
+    def publish(messages: DataFrame, batch: str) -> None:
+        lowest, highest = messages.agg(F.min("msg_id"), F.max("msg_id")).first()
+        fresh = messages.join(forwarded.read().where(F.col("msg_id").between(lowest, highest)), "msg_id", "left_anti")
         # Noted last, so that a replay after a failure finds the same entries fresh.
-        job.topics.publish(change_messages(fresh, routing), batch)
-        forwarded.append(fresh.select("seq").distinct(), batch)
+        job.topics.publish(fresh, batch)
+        forwarded.append(fresh.select("msg_id").distinct(), batch)
 
-    job.start("forward_changes", entries.where(routing.passes()), publish, ahead=True)
+    job.start("forward_changes", change_messages(entries, routing), publish, condense=DataFrame.distinct, ahead=True)
 
 
 def count_topic_traffic(job: Job, from_latest: bool = False) -> None:

@@ -92,23 +92,33 @@ class Job:
 
         return write
 
-    def start(self, stage: str, rows: DataFrame, *writers: BatchWriter, mode: str = "append", ahead: bool = False) -> None:
+    def start(
+        self,
+        stage: str,
+        rows: DataFrame,
+        *writers: BatchWriter,
+        condense: Callable[[DataFrame], DataFrame] | None = None,
+        mode: str = "append",
+        ahead: bool = False,
+    ) -> None:
         """Start a stage that hands each non-empty micro-batch of ``rows`` to all ``writers``, side by side.
 
-        A writer also gets the batch's name, which stays the same if the batch is replayed. With
-        ``ahead`` the stage first works off its backlog, for the sake of stages that read its output.
+        The batch is computed once, after ``condense`` if that is given. A writer also gets the batch's
+        name, which stays the same if the batch is replayed. With ``ahead`` the stage first works off
+        its backlog, for the sake of stages that read its output.
         """
         checkpoint = self._progress / stage
         identity = _identity(checkpoint)
-        adaptive = {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE)}
-
-        def write(batch: DataFrame, number: int) -> None:
-            # Spark turns adaptive execution off in a stateful query, but the writers' joins are batch work.
-            # Counting runs every partition, which state stores need even if the writers have nothing to do.
-            with session_settings(batch.sparkSession, adaptive), cached(batch):
+        # Spark turns adaptive execution off in a stateful query, but the writers' joins are batch work.
+        # And compressing a batch that is cached for seconds costs more than reading it.
+        settings = {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE), "spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
+        def write(micro_batch: DataFrame, number: int) -> None:
+            batch = condense(micro_batch) if condense else micro_batch
+            with session_settings(batch.sparkSession, settings), cached(batch):
+                # Counting runs every partition, which state stores need even if the writers have nothing to do.
                 if batch.count():
-                    name = f"{identity}_{number}"
-                    side_by_side(self.spark, *[partial(writer, batch, name) for writer in writers])
+                    side_by_side(self.spark, *[partial(writer, batch, f"{identity}_{number}") for writer in writers])
 
         query = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint.path).foreachBatch(write)
         if ahead or not self._interval:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.times import arrival_ms
 from tillflow.operators.batches import cut_points
-from tillflow.session import replay_batch_bytes
+from tillflow.session import replay_batches
 from tillflow.sources.files import Folder
 from tillflow.sources.inputs import input_location, read_input
 from tillflow.sources.scratch import new_scratch_folder
@@ -54,8 +54,7 @@ def replay(
         with Job(spark, source, store.path, (scratch / "progress").path, final=final, topics=topics) as job:
             define(job, *map(job.stream, inputs), **options)
 
-    size = sum(input_location(spark, data_dir, name).size() for name in inputs)
-    wanted = math.ceil(size / replay_batch_bytes(spark))
+    wanted = replay_batches(spark, sum(input_location(spark, data_dir, name).size() for name in inputs))
     if wanted <= 1:
         run(data_dir, final=True)
         return store

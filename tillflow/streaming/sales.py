@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from tillflow import layouts
 from tillflow.functions.times import SECOND_MS, arrival_ms, floor_div
-from tillflow.operators.joins import lookup
+from tillflow.operators.joins import join_nearby, lookup
+from tillflow.operators.keyed import latest_per_key
 from tillflow.operators.orders import clean_headers, clean_lines
 from tillflow.operators.sales import header_part, line_part, message_version, with_buyer
 from tillflow.operators.screening import rejected
-from tillflow.session import side_by_side
+from tillflow.session import cached, side_by_side
 from tillflow.sources.files import Folder
 from tillflow.streaming.clock import DISORDER_SECONDS, EVENT_TIME, instant
 from tillflow.streaming.job import BatchWriter, Job
@@ -38,10 +39,6 @@ def _lines(messages: DataFrame) -> DataFrame:
     return clean_lines(messages).select(*line_part(), version, arrival_ms().alias("arrival_ms"))
 
 
-def _timed(side: DataFrame) -> DataFrame:
-    return side.withColumn(EVENT_TIME, instant(F.col("arrival_ms")))
-
-
 def _meet(headers: DataFrame, lines: DataFrame, wait_seconds: int, how: str = "inner") -> DataFrame:
     """Join the headers and lines of an order whose ``event_time`` differs by at most the wait.
 
@@ -68,33 +65,42 @@ def _meet(headers: DataFrame, lines: DataFrame, wait_seconds: int, how: str = "i
     return left.join(right, same_key & in_time, how)
 
 
+def _best_pairs(pairs: DataFrame) -> DataFrame:
+    return latest_per_key(pairs, ["order_detail_id"], ["line_version", "header_version"])
+
+
 def _match_in_state(job: Job, headers: DataFrame, lines: DataFrame, wait_seconds: int, store: BatchWriter) -> None:
     """Let messages wait in the state of a stream-stream join, which forgets them when their wait is over."""
     sides = [
-        _timed(side).withWatermark(EVENT_TIME, f"{DISORDER_SECONDS} seconds") for side in (_headers(headers), _lines(lines))
+        side.withColumn(EVENT_TIME, instant(F.col("arrival_ms"))).withWatermark(EVENT_TIME, f"{DISORDER_SECONDS} seconds")
+        for side in (_headers(headers), _lines(lines))
     ]
-    job.start("sale_details", _meet(*sides, wait_seconds), store)
+    job.start("sale_details", _meet(*sides, wait_seconds), store, condense=_best_pairs)
 
 
 def _match_in_tables(job: Job, headers: DataFrame, lines: DataFrame, wait_seconds: int, store: BatchWriter) -> None:
     """Keep all messages in tables, and match each batch with the stored ones from around its own times."""
     header_table, line_table = layouts.RECEIVED_HEADERS.at(job.store), layouts.RECEIVED_LINES.at(job.store)
     headers, lines = _headers(headers), _lines(lines)
+    wait_ms = wait_seconds * SECOND_MS
 
     def match(both: DataFrame, batch: str) -> None:
         first, last = both.agg(F.min("arrival_ms"), F.max("arrival_ms")).first()
-        near = F.col("arrival_ms").between(first - wait_seconds * SECOND_MS, last + wait_seconds * SECOND_MS)
+        near = F.col("arrival_ms").between(first - wait_ms, last + wait_ms)
         new_headers = both.where(F.col("header_version").isNotNull()).select(*headers.columns)
         new_lines = both.where(F.col("line_version").isNotNull()).select(*lines.columns)
-        all_lines = new_lines.unionByName(line_table.read().where(near))
-        with_new_header = _meet(_timed(new_headers), _timed(all_lines), wait_seconds)
-        with_old_header = _meet(_timed(header_table.read().where(near)), _timed(new_lines), wait_seconds)
-        side_by_side(
-            job.spark,
-            lambda: store(with_new_header.unionByName(with_old_header), batch),
-            lambda: header_table.append(new_headers, batch),
-            lambda: line_table.append(new_lines, batch),
+        affected_lines = lookup(line_table.read().where(near), new_headers.select("order_id").distinct(), ["order_id"])
+        candidates = new_headers.unionByName(header_table.read().where(near)).select(
+            "order_id", "arrival_ms", F.struct("header_version", "order_status", "create_time", "user_id", "dt").alias("header")
         )
+        sales = join_nearby(new_lines.unionByName(affected_lines), candidates, "order_id", "arrival_ms", "header", wait_ms, LANES)
+        with cached(sales.select(*lines.columns, "header.*")) as pairs:
+            side_by_side(
+                job.spark,
+                lambda: store(pairs, batch),
+                lambda: header_table.append(new_headers, batch),
+                lambda: line_table.append(new_lines, batch),
+            )
 
     job.start("sale_details_any_order", headers.unionByName(lines, allowMissingColumns=True), match)
 
@@ -108,7 +114,8 @@ def refresh_buyers(store: Folder, ages_on: date) -> None:
     current = users.read()
     newest = current.select(F.col("id").alias("user_id"), message_version(current).alias("newest"))
     stale = lookup(sales.read(), newest, ["user_id"]).where(~F.col("user_version").eqNullSafe(F.col("newest")))
-    sales.upsert(with_buyer(stale, current, ages_on), batch)
+    with cached(with_buyer(stale, current, ages_on)) as refreshed:
+        sales.upsert(refreshed, batch)
 
 
 def keep_sale_details(
@@ -130,7 +137,9 @@ def keep_sale_details(
     batches = count(1)
 
     def store(pairs: DataFrame, batch: str) -> None:
-        sale_table.upsert(with_buyer(pairs, user_table.read(), ages_on), batch)
+        buyers = user_table.matching(pairs.select(F.col("user_id").alias("id")))
+        with cached(with_buyer(pairs, buyers, ages_on)) as sales:
+            sale_table.upsert(sales, batch)
         if next(batches) % _BATCHES_BETWEEN_REFRESHES == 0:
             refresh_buyers(job.store, ages_on)
 
