@@ -19,7 +19,17 @@ AMOUNTS = ["12.50", "7", "-35.00", "0", "0.1", "999999999999.99", "16", "3.07"]
 BAD_AMOUNTS = ["n/a", "1,280.00", "1.", ".5", "1.234", "1e3", " 5", "5\n", "５", "1234567890123", "+1", ""]
 BAD_TIMES = ["2024-01-02", "2023-02-29 10:00:00", "2024-01-02 24:00:00", "2024-1-2 10:00:00", "2024-01-02 10:00:60", ""]
 FAR_TIMES = ["1969-12-31 23:59:59", "2024-02-29 00:00:00", "2024-03-10 02:30:00", "1582-10-10 12:00:00"]
-BIRTHDAYS = ["2004-02-06", "2004-02-07", "1994-02-08", "1994-02-09", "2024-06-01", "2026-06-01", "2000-02-30", "", "1970-1-1"]
+BIRTHDAYS = [
+    "2004-02-06",
+    "2004-02-07",
+    "1994-02-08",
+    "1994-02-09",
+    "2024-06-01",
+    "2026-06-01",
+    "2000-02-30",
+    "",
+    "1970-1-1",
+]
 NAMES = [
     "蓝牙耳机 5G 手机",
     "5g手机手机",
@@ -59,7 +69,9 @@ class _Maker(Random):
     def event_fields(self) -> dict:
         return {
             **self.log_fields(),
-            "evid": self.any_of(["coupon"] * 14 + ["clickItem", "clickItem", "addCart", "addCart", "Coupon", "clickitem"]),
+            "evid": self.any_of(
+                ["coupon"] * 14 + ["clickItem", "clickItem", "addCart", "addCart", "Coupon", "clickitem"]
+            ),
             "pgid": self.any_of(["1", "2", "10", ""]),
             "npgid": self.any_of(["1", "2", "10", "9"]),
             "itemid": self.any_of(PRODUCTS),
@@ -109,14 +121,22 @@ class _Maker(Random):
             if not rows or self.random() > 0.1:
                 content, second = fields(), self.second()
             lag = self.choice([0] * 12 + [0.0007, 1, 600, 600.0009, 600.001, DAY, -3, -20 * DAY])
-            rows.append({**content, "msg_id": msg_id, "arrival_ts": moment(second + lag)} | ({"ts": ms(second)} if is_log else {}))
+            own_time = {"ts": ms(second)} if is_log else {}
+            rows.append({"msg_id": msg_id, "arrival_ts": moment(second + lag), **content, **own_time})
         return rows
 
     def request(self, request_id: int) -> dict:
-        members = {name: value for name, value in self.event_fields().items() if value is not None or self.random() < 0.5}
-        members = {name: int(value) if value and value.isdigit() and self.random() < 0.5 else value for name, value in members.items()}
+        members = {
+            name: value for name, value in self.event_fields().items() if value is not None or self.random() < 0.5
+        }
+        members = {
+            name: int(value) if value and value.isdigit() and self.random() < 0.5 else value
+            for name, value in members.items()
+        }
         members |= self.choice([{"type": "startup"}, {"type": "event"}, {"type": "Startup"}, {"type": None}, {}])
-        members |= self.choice([{}, {}, {"ts": 5}, {"ts": {"a": [1]}}, {"ext": {"ts": 1, "type": "startup"}, "on": True}])
+        members |= self.choice(
+            [{}, {}, {"ts": 5}, {"ts": {"a": [1]}}, {"ext": {"ts": 1, "type": "startup"}, "on": True}]
+        )
         shuffled = dict(self.sample(list(members.items()), len(members)))
         body = json.dumps(shuffled, indent=self.choice([None, 1]), ensure_ascii=self.random() < 0.5)
         return {
@@ -127,7 +147,9 @@ class _Maker(Random):
 
     def image(self, fields: dict) -> list | None:
         pairs = [{"name": name, "value": value} for name, value in fields.items()]
-        noise = self.choice([[]] * 5 + [[None], [{"name": None, "value": "x"}], [{"name": "id", "value": "overridden"}]])
+        noise = self.choice(
+            [[]] * 5 + [[None], [{"name": None, "value": "x"}], [{"name": "id", "value": "overridden"}]]
+        )
         return self.any_of([noise + pairs] * 30 + [[]])
 
     def entries(self, count: int) -> list[dict]:

@@ -50,7 +50,9 @@ def test_totals_of_a_day_and_of_a_day_without_data(ask):
 def test_hours_of_a_day_and_its_eve(ask):
     answer = ask("hours", "--metric", "dau", "--date", DAY)
     for name, day in {"today": DAY, "yesterday": "2024-01-14"}.items():
-        assert answer[name] == dict(_expected("log_hour, devices", activity_sql.DAU_HOURLY, f"WHERE log_date = '{day}'"))
+        assert answer[name] == dict(
+            _expected("log_hour, devices", activity_sql.DAU_HOURLY, f"WHERE log_date = '{day}'")
+        )
 
 
 def test_hours_read_two_days_of_one_table_and_refuse_other_metrics(spark, served):
@@ -85,7 +87,9 @@ def test_a_query_is_saved(spark, tmp_path):
 
 
 def test_every_command_explains_itself(capsys):
-    commands = [("stream", name) for name in STREAMS] + [(group, name) for group, (_, jobs) in JOBS.items() for name in jobs]
+    commands = [("stream", name) for name in STREAMS] + [
+        (group, name) for group, (_, jobs) in JOBS.items() for name in jobs
+    ]
     parser = build_parser()
     for command in commands:
         with pytest.raises(SystemExit, match="0"):

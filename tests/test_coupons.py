@@ -23,7 +23,13 @@ CASES = {
 
 def _events(spark, actions):
     rows = [
-        {"mid": mid, "uid": uid, "evid": "coupon" if uid else "clickItem", "ts": ms(second), "arrival_ts": moment(second)}
+        {
+            "mid": mid,
+            "uid": uid,
+            "evid": "coupon" if uid else "clickItem",
+            "ts": ms(second),
+            "arrival_ts": moment(second),
+        }
         for mid, uid, second in actions
     ]
     return frame(spark, "event_log", rows)
@@ -35,14 +41,18 @@ def test_hand_made_bursts(spark):
     assert_rows(find_alerts(events).select("mid", "ts"), expected)
 
 
-@pytest.mark.parametrize("rule", [CouponRule(49, 7, 2), CouponRule(30, 30, 1), CouponRule(100, 1, 4), CouponRule(50, 15, 2)])
+@pytest.mark.parametrize(
+    "rule", [CouponRule(49, 7, 2), CouponRule(30, 30, 1), CouponRule(100, 1, 4), CouponRule(50, 15, 2)]
+)
 def test_other_rules_agree_with_brute_force(spark, rule):
     random = Random(5)
     actions = [(random.choice("ab"), random.choice([*"1234567", None]), random.randrange(900)) for _ in range(150)]
     expected = []
     for mid in "ab":
         for end in range(ms(0) // rule.slide_ms * rule.slide_ms, ms(1100), rule.slide_ms):
-            inside = {uid for device, uid, second in actions if device == mid and end - rule.window_ms <= ms(second) < end}
+            inside = {
+                uid for device, uid, second in actions if device == mid and end - rule.window_ms <= ms(second) < end
+            }
             if None not in inside and len(inside) >= rule.min_accounts:
                 expected.append((mid, end, len(inside)))
     windows = qualifying_windows(presence(_events(spark, actions), rule), rule)

@@ -42,7 +42,9 @@ def _is_close(estimate: int, exact: int) -> bool:
 
 
 def test_live_estimates_per_area(spark, folder):
-    exact = f"WITH {STARTUPS} SELECT log_date, area, count(*), count(DISTINCT mid), count(DISTINCT uid) FROM startups GROUP BY ALL"
+    exact = f"""
+        WITH {STARTUPS}
+        SELECT log_date, area, count(*), count(DISTINCT mid), count(DISTINCT uid) FROM startups GROUP BY ALL"""
     expected = {row[:2]: row[2:] for row in duck(folder).sql(exact).fetchall()}
     rows = dau_approx_stream(session_with(spark, {REPLAY_MIN_BATCHES: 2}), folder).collect()
     assert len(rows) == len(expected)
@@ -66,7 +68,9 @@ def test_rolled_up_sketches(spark, folder):
 
 
 def test_percentiles_are_real_amounts_of_nearly_the_right_rank(spark, folder):
-    amounts = dict(duck(folder).sql(f"WITH {ORDERS} SELECT dt, list_sort(list(total_amount)) FROM placed GROUP BY dt").fetchall())
+    amounts = dict(
+        duck(folder).sql(f"WITH {ORDERS} SELECT dt, list_sort(list(total_amount)) FROM placed GROUP BY dt").fetchall()
+    )
     rows = order_amount_quantiles(spark, folder).collect()
     assert sorted(row[:2] for row in rows) == [(day, pct) for day in sorted(amounts) for pct in (50, 90, 99)]
     for row in rows:

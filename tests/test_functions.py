@@ -111,7 +111,12 @@ def _random_object(random: Random, depth: int) -> dict:
 
 def _random_bodies() -> list[str]:
     random = Random(1)
-    styles = [{}, {"indent": "\t"}, {"separators": (",", ":"), "ensure_ascii": False}, {"separators": (" ,\r\n", " : ")}]
+    styles = [
+        {},
+        {"indent": "\t"},
+        {"separators": (",", ":"), "ensure_ascii": False},
+        {"separators": (" ,\r\n", " : ")},
+    ]
     by_hand = ['{"\\u0074s":1,"a":1.50}', '{"ts":1,"ts":2}', "{ }", json.dumps({"ts": 1, "trace": 'a\\"' * 100_000})]
     return by_hand + [json.dumps(_random_object(random, 3), **random.choice(styles)) for _ in range(500)]
 

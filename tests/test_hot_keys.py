@@ -29,7 +29,9 @@ def test_running_values_agree_with_brute_force(spark, piece_rows):
         before = [v for k, p, v in rows if k == key and p < place]
         known = [v for v in before if v is not None]
         after = [v for k, p, v in rows if k == key and p > place and v is not None]
-        expected.append((key, place, value, len(before), sum(known), max(known, default=None), min(after, default=None)))
+        expected.append(
+            (key, place, value, len(before), sum(known), max(known, default=None), min(after, default=None))
+        )
     table = table_of(session_with(spark, {PIECE_ROWS: piece_rows}), "key string, place int, value int", rows)
     columns = {"a": rows_before(), "b": sum_before("value"), "c": max_before("value"), "d": min_after("value")}
     assert_rows(with_running(table, ["key"], ["place"], **columns), expected)
@@ -71,7 +73,9 @@ def timelines(spark):
     rows = [(random.choice(["a", "a", "b", "c"]), random.randrange(60), n) for n in range(200)]
     entries = [(random.choice(["a", "a", "a", "b"]), random.randrange(60), random.randrange(100)) for _ in range(25)]
     session = session_with(spark, {PIECE_ROWS: 20})
-    frames = table_of(session, "key string, at bigint, id int", rows), table_of(session, "key string, at bigint, value int", entries)
+    frames = table_of(session, "key string, at bigint, id int", rows), table_of(
+        session, "key string, at bigint, value int", entries
+    )
     return rows, entries, frames
 
 

@@ -60,8 +60,10 @@ def test_archive_and_quarantine_together_hold_every_request(spark, awkward, stam
         for body in stamped.values()
     ]
     assert sorted(archived) == sorted(expected)
-    refused = layouts.quarantine("collector_log").at(store).read().collect()
-    others = {row["request_id"]: row["body"] for row in awkward_rows()["collector_log"] if row["request_id"] not in stamped}
+    refused = layouts.quarantine("ingest_logs", "collector_log").at(store).read().collect()
+    others = {
+        row["request_id"]: row["body"] for row in awkward_rows()["collector_log"] if row["request_id"] not in stamped
+    }
     assert {row.request_id: row.body for row in refused} == others
     assert {row.reason for row in refused} == {"empty_body", "malformed_json", "not_an_object"}
 
@@ -113,7 +115,9 @@ def test_subscribers_start_where_they_ask_and_keep_their_own_progress(spark, sto
 def test_messages_survive_the_shape_of_kafka_records(spark):
     records = to_kafka_records(table_of(spark, MESSAGE, [("event", 7, 2, ms(1), '{"a":"手机"}')]))
     assert "key" not in records.columns
-    received = records.withColumns({"value": F.col("value").cast("binary"), "offset": F.lit(99), "timestamp": F.lit(moment(5))})
+    received = records.withColumns(
+        {"value": F.col("value").cast("binary"), "offset": F.lit(99), "timestamp": F.lit(moment(5))}
+    )
     assert from_kafka_records(received).collect() == [(7, 2, ms(1), '{"a":"手机"}')]
     foreign = received.withColumn("headers", F.lit(None).cast(records.schema["headers"].dataType))
     assert from_kafka_records(foreign).collect() == [(99, 0, ms(5), '{"a":"手机"}')]
@@ -124,14 +128,19 @@ def test_the_relay_gives_every_job_all_messages_of_its_topics(spark):
     statements = {name: statement for name, (_, statement) in queries_with_sql().items()}
 
     def value(what: str, query: str, condition: str = "true") -> int:
-        return duck(folder).sql(f"SELECT {what} FROM ({statements[query]}) WHERE {condition}").fetchone()[0]
+        return duck(folder).sql(f"SELECT {what} FROM ({statements[query]}) WHERE {condition}").fetchall()[0][0]
 
     def forwarded(table: str) -> int:
         return value("sum(images)", "change_audit", f"forwarded AND table_name = '{table}'")
 
     sales = value("count(*)", "changes_to_sale_detail_stream")
     expected = [
-        ("daily_active", "startup", value("count(*)", "startup_decode"), value("sum(devices)", "raw_logs_to_dau_stream")),
+        (
+            "daily_active",
+            "startup",
+            value("count(*)", "startup_decode"),
+            value("sum(devices)", "raw_logs_to_dau_stream"),
+        ),
         ("coupon_alerts", "event", value("count(*)", "event_decode"), value("count(*)", "raw_logs_to_alerts_stream")),
         ("orders", "order_info", forwarded("order_info"), value("sum(order_count)", "changes_to_revenue_stream")),
         *[("sale_details", topic, forwarded(topic), sales) for topic in ("order_info", "order_detail", "user_info")],

@@ -18,6 +18,7 @@ from tillflow.plans import predictions
 from tillflow.plans.common import active_in, sales_in
 from tillflow.plans.common_sql import SALES, STARTUPS
 from tillflow.plans.search import sku_word_segmentation
+from tillflow.plans.search_sql import SKU_NAME_TOKENS
 from tillflow.plans.shoppers_sql import BUYER_RFM
 from tillflow.sources.inputs import read_input, read_inputs
 
@@ -132,7 +133,9 @@ def test_recommendations_hit_more_often_than_best_sellers(spark, store):
     new = {user: later[user] - own for user, own in owned.items() if later[user] - own}
     shares = {
         "score": np.mean([bool(new[user] & lists[user]) for user in new]),
-        "most_bought": np.mean([bool(new[user] & set([s for s in popular if s not in owned[user]][:10])) for user in new]),
+        "most_bought": np.mean(
+            [bool(new[user] & set([s for s in popular if s not in owned[user]][:10])) for user in new]
+        ),
     }
     assert shares["score"] > shares["most_bought"]
     assert stored_quality(store, recommendations.MODEL) == pytest.approx(shares)
@@ -149,7 +152,9 @@ def test_recommendations_from_a_small_catalogue_ignore_later_purchases(spark, st
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_the_forecast_beats_last_week(spark, scale):
     cells = predictions.hourly_traffic_forecast(spark, data_dir(scale)).collect()
-    assert sum((row.forecast - row.actual) ** 2 for row in cells) < sum((row.last_week - row.actual) ** 2 for row in cells)
+    assert sum((row.forecast - row.actual) ** 2 for row in cells) < sum(
+        (row.last_week - row.actual) ** 2 for row in cells
+    )
 
 
 def test_the_forecast_covers_every_area_and_hour_and_ignores_later_startups(spark, store, awkward):
@@ -170,7 +175,8 @@ def test_the_forecast_covers_every_area_and_hour_and_ignores_later_startups(spar
 
 def test_the_custom_lists_words_are_learned_without_seeing_it(spark):
     folder = data_dir("sf0.1")
-    in_use = "SELECT word FROM search_words WHERE EXISTS (SELECT 1 FROM order_detail WHERE contains(sku_name, word))"
+    # A listed word that only ever occurs inside a longer listed word is not a word of these names.
+    in_use = f"SELECT word FROM search_words WHERE word IN (SELECT unnest(dict_tokens) FROM ({SKU_NAME_TOKENS}))"
     known = {word for (word,) in duck(folder).sql(in_use).fetchall() if re.fullmatch("[一-龥]+", word)}
     learned = {row.word for row in learn_words(product_names(read_input(spark, folder, "order_detail"))).collect()}
     assert len(known & learned) >= 0.9 * len(known)

@@ -30,11 +30,13 @@ def test_pages_divide_the_hits_and_leave_the_shares_alone(spark, sales):
         {"request_id": page, "dt": str(DAY), "keyword": "手机小米", "startpage": page, "page_size": 2} for page in range(5)
     ]
     answers = sorted(publish_search_answers(sales, frame(spark, "search_requests", requests)).collect())
-    assert [[sale.order_detail_id for sale in answer.sales] for answer in answers] == [["10", "11"], ["12", "8"], ["9"], []]
+    pages = [[sale.order_detail_id for sale in answer.sales] for answer in answers]
+    assert pages == [["10", "11"], ["12", "8"], ["9"], []]
     shares = [("女", 40.0), ("男", 40.0), ("20岁以下", 40.0), ("20-30岁", 40.0), ("30岁以上", 20.0)]
     assert all((answer.total, answer.rate_list) == (5, shares) for answer in answers)
     assert layouts.SEARCH_ANSWERS.at(sales).read().count() == 4
-    assert_rows(layouts.quarantine("search_requests").at(sales).read().select("request_id", "reason"), [(0, "bad_page")])
+    refused = layouts.quarantine("search", "search_requests").at(sales).read()
+    assert_rows(refused.select("request_id", "reason"), [(0, "bad_page")])
 
 
 def test_a_word_list_keeps_scattered_characters_from_matching(spark, sales):
@@ -51,4 +53,6 @@ def test_a_single_search_refuses_a_bad_page(store):
 def test_a_word_list_too_long_for_a_pattern_splits_the_same(spark, awkward):
     lines, words = read_inputs(spark, awkward, "order_detail", "search_words")
     names = lines.select(F.concat("sku_name", "sku_id", "sku_name").alias("name"))
-    assert_rows(WordList(words, pattern_words=2).split(names, "name", "tokens"), WordList(words).split(names, "name", "tokens"))
+    assert_rows(
+        WordList(words, pattern_words=2).split(names, "name", "tokens"), WordList(words).split(names, "name", "tokens")
+    )

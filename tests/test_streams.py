@@ -63,14 +63,16 @@ def test_an_earlier_startup_replaces_the_stored_one_and_stages_are_counted(run,
     run(keep_daily_active, None, True, startup_log=[log(10, arrival=900_000), log(86_400)])
     assert_rows(layouts.DAILY_ACTIVE.at(store).read().select("ts"), [(ms(10),), (ms(86_400),)])
     assert_rows(layouts.DAILY_ACTIVE_INTAKE.at(store).read().drop("batch"), [(3, 2, 1), (2, 1, 1)])
-    assert_rows(layouts.quarantine("startup_log").at(store).read().select("ts", "reason"), [(ms(5), "no_mid")])
+    assert_rows(
+        layouts.quarantine("daily_active", "startup_log").at(store).read().select("ts", "reason"), [(ms(5), "no_mid")]
+    )
 
 
 def test_an_invalid_order_overwrites_nothing_and_no_phone_number_is_stored(run, store):
     run(keep_orders, order_info=[header("1", 0, consignee_tel="10000001234")])
     run(keep_orders, order_info=[header("1", 1, consignee_tel="10000001234", total_amount="n/a")])
     kept = layouts.ORDERS.at(store).read().select("total_amount", "consignee_tel")
-    refused = layouts.quarantine("order_info").at(store).read().select("reason", "consignee_tel")
+    refused = layouts.quarantine("orders", "order_info").at(store).read().select("reason", "consignee_tel")
     assert (kept.collect(), refused.collect()) == ([(Decimal(10), "100****1234")], [("bad_amount", "100****1234")])
 
 
@@ -116,14 +118,21 @@ def test_waiting_messages_survive_a_stop_and_sales_follow_a_later_account(spark,
         run(keep_sale_details, date(2024, 2, 1), order_info=headers, order_detail=lines, user_info=users)
 
     with session_settings(spark, {name: value for name, value in RECOMMENDED_SETTINGS.items() if "stateStore" in name}):
-        arrive([header("1", 0, user_id="u")], [line("same batch", "1", 0), line("early", "2", 0), line("bad", "1", 0, "")], [])
+        arrive(
+            [header("1", 0, user_id="u")],
+            [line("same batch", "1", 0), line("early", "2", 0), line("bad", "1", 0, "")],
+            [],
+        )
         later_lines = [line("just in time", "1", 300.0009), line("too late", "1", 300.001)]
         arrive([header("2", 100)], later_lines, [message(200, id="u", gender="F", birthday="2000-01-01")])
     assert_rows(
         layouts.SALE_DETAILS.at(store).read().select("order_detail_id", "user_gender", "user_age"),
         [("same batch", "F", 24), ("just in time", "F", 24), ("early", None, 0)],
     )
-    assert_rows(layouts.quarantine("order_detail").at(store).read().select("id", "reason"), [("bad", "bad_amount")])
+    assert_rows(
+        layouts.quarantine("sale_details", "order_detail").at(store).read().select("id", "reason"),
+        [("bad", "bad_amount")],
+    )
 
 
 def test_a_new_line_does_not_extend_the_wait_of_another(run, store):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, final_plan, session_with, table_of
+from tests.support import assert_rows, final_plan, table_of
 from tillflow.sources import tables
 from tillflow.sources.files import Folder
 from tillflow.sources.keyed_tables import KeyedLayout
@@ -107,6 +107,6 @@ def test_an_interrupted_compaction_leaves_the_old_content(store, rows, monkeypat
     assert (table.versions().count(), table.read().collect()) == (1, [("a", 2, TUESDAY)])
 
 
-def test_intermediate_results_go_to_the_sessions_shared_folder(spark, tmp_path):
-    stored = materialize(session_with(spark, {"spark.checkpoint.dir": str(tmp_path)}).range(3))
-    assert all(str(tmp_path) in path for path in stored.inputFiles())
+def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
+    files = materialize(spark.range(3)).inputFiles()
+    assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)

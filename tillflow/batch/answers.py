@@ -30,7 +30,9 @@ def hourly_values(store: Folder, metric: str | None = None, day: date | None = N
     return dashboard.hourly_comparison(figures, metric, day)
 
 
-def search_sales(store: Folder, day: date, keyword: str, page: int, size: int, words: WordList | None = None) -> DataFrame:
+def search_sales(
+    store: Folder, day: date, keyword: str, page: int, size: int, words: WordList | None = None
+) -> DataFrame:
     """The answer to one search of a day's sales: hit count, buyers' shares and one page of hits."""
     if page < 1 or size < 1:
         raise ValueError("page and page size must be at least 1")
@@ -59,6 +61,6 @@ def publish_search_answers(store: Folder, requests: DataFrame, words: WordList |
     side_by_side(
         store.spark,
         lambda: layouts.SEARCH_ANSWERS.at(store).replace(search.answer_documents(answers)),
-        lambda: layouts.quarantine("search_requests").at(store).replace(refused),
+        lambda: layouts.quarantine("search", "search_requests").at(store).replace(refused),
     )
     return answers

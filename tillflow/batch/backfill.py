@@ -31,7 +31,7 @@ def backfill_sale_details(store: Folder, headers: DataFrame, lines: DataFrame, u
     sales = with_buyer(sold_lines(current_orders(headers), current_lines(lines)), current_users(users), ages_on)
 
     def set_aside(source: str, messages: DataFrame) -> None:
-        layouts.quarantine(source).at(store).replace(for_quarantine(messages, source))
+        layouts.quarantine("backfill_sale_details", source).at(store).replace(for_quarantine(messages, source))
 
     side_by_side(
         store.spark,

@@ -13,17 +13,14 @@ from tillflow.session import cached, side_by_side
 from tillflow.sources.files import Folder
 
 
-def _quarantine_requests(store: Folder, parsed: DataFrame) -> None:
-    layouts.quarantine("collector_log").at(store).replace(logs.unreadable(parsed))
-
-
 def decode_logs(store: Folder, requests: DataFrame, topic: str) -> DataFrame:
     """Store and return one topic's typed records from raw requests. Unreadable bodies go to quarantine."""
     table = layouts.decoded_logs(topic).at(store)
+    quarantine = layouts.quarantine("decode_logs", "collector_log").at(store)
     with cached(logs.parse_requests(requests, logs.LOG_FIELDS[topic])) as parsed:
         side_by_side(
             store.spark,
-            lambda: _quarantine_requests(store, parsed),
+            lambda: quarantine.replace(logs.unreadable(parsed)),
             lambda: table.replace(logs.log_records(parsed, topic)),
         )
     return table.read()
@@ -40,7 +37,7 @@ def split_rejects(store: Folder, sources: Mapping[str, DataFrame]) -> DataFrame:
     """Store each named source's accepted and rejected messages apart. Return the rejects, with the counts."""
 
     def split(source: str, messages: DataFrame) -> DataFrame:
-        quarantine = layouts.quarantine(source).at(store)
+        quarantine = layouts.quarantine("split_rejects", source).at(store)
         passed = layouts.accepted_messages(source).at(store).replace(accepted(messages, source))
         failed = quarantine.replace(rejected(messages, source))
         return quarantine.read().select(

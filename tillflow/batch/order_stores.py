@@ -56,7 +56,9 @@ def compact_orders(store: Folder) -> DataFrame:
     table = layouts.ORDERS.at(store)
     before = table.versions().groupBy("create_date").agg(F.count("*").alias("rows_before"))
     table.compact()
-    after = table.versions().groupBy("create_date").agg(F.count("*").alias("rows"), F.sum("total_amount").alias("amount"))
+    after = table.versions().groupBy("create_date").agg(
+        F.count("*").alias("rows"), F.sum("total_amount").alias("amount")
+    )
     return before.join(after, "create_date", "left").select(
         *before.columns, or_zero("rows").alias("rows_after"), as_total("amount").alias("order_amount")
     )

@@ -24,7 +24,9 @@ def merge_startups(store: Folder, startups: DataFrame) -> DataFrame:
         .when(F.col("old_msg_id") == F.col("msg_id"), "kept")
         .otherwise("replaced")
     )
-    return table.read().join(before, key, "left").select(*key, "msg_id", "ts", "log_hour", action.alias("action"), "old_ts")
+    return table.read().join(before, key, "left").select(
+        *key, "msg_id", "ts", "log_hour", action.alias("action"), "old_ts"
+    )
 
 
 def repair_alerts(store: Folder, events: DataFrame, rule: CouponRule = CouponRule()) -> DataFrame:

@@ -11,13 +11,12 @@ from tillflow.batch import backfill, feeds, order_stores, repair
 from tillflow.cli.options import RULE_OPTIONS, add_command, add_group, rule_of
 from tillflow.models import abuse, forecast, recommendations, returns, segments
 from tillflow.operators.activity import daily_active, dated_startups
-from tillflow.operators.logs import LOG_FIELDS
 from tillflow.operators.orders import current_lines, current_orders
 from tillflow.operators.sales import sold_lines
 from tillflow.operators.sketches import daily_device_sketches
 from tillflow.operators.users import attribute_history, buyer_totals
 from tillflow.operators.vocabulary import WordList, learn_words, product_names
-from tillflow.schemas import MESSAGES
+from tillflow.schemas import LOG_FIELDS, MESSAGES
 from tillflow.sources.files import Folder
 from tillflow.sources.inputs import read_input
 from tillflow.sources.tables import FamilyLayout, Layout, new_batch_name

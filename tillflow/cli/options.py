@@ -76,7 +76,8 @@ def add_command(commands, name: str, described_by: Callable, *options: str) -> A
 
 def add_group(commands, name: str, description: str):
     """Add a command that only holds further commands."""
-    return commands.add_parser(name, help=description, description=description).add_subparsers(required=True, metavar="NAME")
+    parser = commands.add_parser(name, help=description, description=description)
+    return parser.add_subparsers(required=True, metavar="NAME")
 
 
 def rule_of(args) -> CouponRule:

@@ -53,5 +53,7 @@ def register(commands) -> None:
     group = add_group(commands, "query", "Run a ready-made query over a folder of input tables.")
     for name, query in sorted(QUERIES.items()):
         parser = add_command(group, name, query, "input")
-        parser.add_argument("--save-as", metavar="FOLDER", help="write all rows to this new folder instead of showing some")
+        parser.add_argument(
+            "--save-as", metavar="FOLDER", help="write all rows to this new folder instead of showing some"
+        )
         parser.set_defaults(run=partial(_query, query))

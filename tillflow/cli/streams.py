@@ -55,7 +55,9 @@ _COMPOSITE = {"rule": (RULE_OPTIONS, rule_of), "routing": (ROUTING_OPTIONS, rout
 def _run(stream: _Stream, spark: SparkSession, args: Namespace) -> None:
     topics = KafkaTopics(spark, args.kafka) if args.kafka else FolderTopics(Folder(spark, args.topics or args.output))
     pace = {"interval": args.interval, "files_per_batch": args.files_per_batch, "final": args.final}
-    values = {name: _COMPOSITE[name][1](args) if name in _COMPOSITE else getattr(args, name) for name in stream.parameters}
+    values = {
+        name: _COMPOSITE[name][1](args) if name in _COMPOSITE else getattr(args, name) for name in stream.parameters
+    }
     with Job(spark, args.input, args.output, args.progress, topics=topics, **pace) as job:
         inputs = [job.stream(name) if args.input else job.subscribe(name, args.from_latest) for name in stream.inputs]
         stream.define(job, *inputs, **values)
@@ -65,7 +67,9 @@ def register(commands) -> None:
     """Add one command for each streaming job."""
     group = add_group(commands, "stream", "Run a streaming job that keeps stored tables up to date.")
     for name, stream in STREAMS.items():
-        own = [option for item in stream.parameters for option in (_COMPOSITE[item][0] if item in _COMPOSITE else [item])]
+        own = [
+            option for item in stream.parameters for option in (_COMPOSITE[item][0] if item in _COMPOSITE else [item])
+        ]
         parser = add_command(group, name, stream.define, "output", "progress", *own)
         on_topics = all(source in MESSAGES for source in stream.inputs)
         parser.add_argument(
@@ -81,6 +85,10 @@ def register(commands) -> None:
         broker.add_argument("--topics", metavar="FOLDER", help="the store that holds the topics (default: the output)")
         broker.add_argument("--kafka", metavar="SERVERS", help="use the topics of this Kafka broker")
         parser.add_argument("--interval", help="keep running, with a batch this often, such as '5 seconds'")
-        parser.add_argument("--files-per-batch", type=int, metavar="N", help="take at most this many input files at once")
-        parser.add_argument("--final", action="store_true", help="nothing more will arrive: close all windows and waits")
+        parser.add_argument(
+            "--files-per-batch", type=int, metavar="N", help="take at most this many input files at once"
+        )
+        parser.add_argument(
+            "--final", action="store_true", help="nothing more will arrive: close all windows and waits"
+        )
         parser.set_defaults(run=partial(_run, stream))

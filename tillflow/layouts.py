@@ -1,8 +1,7 @@
 """Every table that the jobs store. ``LAYOUT.at(store)`` opens one inside a store folder."""
 
 from tillflow.operators.keyed import first_per_key
-from tillflow.operators.logs import LOG_FIELDS
-from tillflow.schemas import AMOUNT, INPUTS, ORDER_FIELDS, STARTUP_FIELDS, TOTAL, USER_FIELDS, text_columns
+from tillflow.schemas import AMOUNT, INPUTS, LOG_FIELDS, ORDER_FIELDS, STARTUP_FIELDS, TOTAL, USER_FIELDS, text_columns
 from tillflow.sources.keyed_tables import KeyedLayout
 from tillflow.sources.tables import FamilyLayout, Layout
 
@@ -10,9 +9,9 @@ _VERSION = "msg_id bigint, row_pos int"
 _VERSION_STRUCT = "struct<msg_id:bigint,row_pos:int>"
 
 
-def quarantine(source: str) -> Layout:
-    """The rows of an input that were turned away, as they came, with the reason."""
-    return Layout(f"quarantine/{source}", f"{INPUTS[source]}, reason string")
+def quarantine(job: str, source: str) -> Layout:
+    """The rows of an input that a job turned away, with the reason."""
+    return Layout(f"quarantine/{job}/{source}", f"{INPUTS[source]}, reason string")
 
 
 def accepted_messages(source: str) -> Layout:
@@ -163,12 +162,14 @@ SALE_DETAILS = KeyedLayout(
 RECEIVED_HEADERS = Layout(
     "received_headers",
     "order_id string, order_status string, create_time string, user_id string, dt date, "
-    f"header_version {_VERSION_STRUCT}, arrival_ms bigint",
+    f"header_version {_VERSION_STRUCT}, arrival_ms bigint, arrival_date date",
+    day="arrival_date",
 )
 RECEIVED_LINES = Layout(
     "received_lines",
     f"order_id string, order_detail_id string, sku_id string, sku_name string, sku_price {AMOUNT}, "
-    f"line_version {_VERSION_STRUCT}, arrival_ms bigint",
+    f"line_version {_VERSION_STRUCT}, arrival_ms bigint, arrival_date date",
+    day="arrival_date",
 )
 EXPIRED_MESSAGES = Layout(
     "expired_messages", "side string, msg_id bigint, order_id string, order_detail_id string, expired_ms bigint"

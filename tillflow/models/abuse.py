@@ -63,7 +63,9 @@ def _labels(reviews: DataFrame, test_from: date) -> DataFrame:
 
 def score_devices(store: Folder, events: DataFrame, reviews: DataFrame, test_from: date) -> DataFrame:
     """Train on the devices last judged before ``test_from``, score all, and report on those judged later."""
-    devices = materialize(device_behaviour(events).join(_labels(reviews, test_from), "mid", "left").fillna("none", "split"))
+    devices = materialize(
+        device_behaviour(events).join(_labels(reviews, test_from), "mid", "left").fillna("none", "split")
+    )
     model = Classifier(store, MODEL, _features())
     if model.train(devices.where(F.col("split") == "train"), "label"):
         scored = model.score(devices, "score")

@@ -22,7 +22,9 @@ class Classifier:
         if examples.select(label).dropna().distinct().count() < 2:
             return False
         learner = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4)
-        model = learner.fit(examples.select(self._features.alias("features"), F.col(label).cast("double").alias("label")))
+        model = learner.fit(
+            examples.select(self._features.alias("features"), F.col(label).cast("double").alias("label"))
+        )
         model.save((self._folder / f"version={self._newest_version() + 1}").path)
         return True
 

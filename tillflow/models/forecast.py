@@ -2,7 +2,7 @@
 
 One area's hour on one day is too noisy to extrapolate by itself. So the forecast is a product of
 parts that each pool many such cells: the day's total, the area's share of it, and the hour's share
-of the area. Totals use medians, which a promotion day does not move.
+of the area. A promotion day moves none of them.
 """
 
 from datetime import date, timedelta
@@ -21,14 +21,21 @@ MODEL = "launch_forecast"
 _CELL = ["area", "log_date", "log_hour"]
 _RECENT_WEEKS = 4
 
+# A day with over this many times the median day's launches has a rhythm of its own.
+_UNUSUAL_DAY = 1.5
+
 # An area's own daily rhythm counts as much as the common one once it has this many launches.
 _RHYTHM_PRIOR = 2_000
 
 
+def _daily(history: DataFrame) -> DataFrame:
+    return history.groupBy("log_date").agg(F.sum("count").alias("launches"))
+
+
 def _day_totals(history: DataFrame, cutoff: date, days: list[date]) -> DataFrame:
     """Each day's expected launches: the same weekday of recent weeks, grown at the latest weekly rate."""
     day, launches = F.col("log_date"), F.col("launches")
-    daily = history.groupBy(day).agg(F.sum("count").alias("launches"))
+    daily = _daily(history)
     week_before = daily.select(F.date_add(day, 7).alias("log_date"), launches.alias("before"))
     last_week = daily.where(day >= cutoff - timedelta(7)).join(week_before, "log_date")
     growth = last_week.select(F.coalesce(F.median(launches / F.col("before")), F.lit(1.0))).scalar()
@@ -43,10 +50,16 @@ def _day_totals(history: DataFrame, cutoff: date, days: list[date]) -> DataFrame
 
 
 def _cell_shares(history: DataFrame) -> DataFrame:
-    """The share of a day's launches that falls in each area and hour."""
-    everything = history.select(F.sum("count")).scalar()
-    common = history.groupBy("log_hour").agg(F.sum("count").alias("in_hour"))
-    own = history.groupBy("area", "log_hour").agg(F.sum("count").alias("in_cell"))
+    """The share of an ordinary day's launches that falls in each area and hour."""
+    daily = _daily(history)
+    is_ordinary = F.col("launches") <= _UNUSUAL_DAY * daily.select(F.median("launches")).scalar()
+    own = materialize(
+        history.join(daily.select("log_date", is_ordinary.alias("is_ordinary")), "log_date")
+        .groupBy("area", "log_hour")
+        .agg(or_zero(F.sum(F.when(F.col("is_ordinary"), F.col("count")))).alias("in_cell"))
+    )
+    everything = own.select(F.sum("in_cell")).scalar()
+    common = own.groupBy("log_hour").agg(F.sum("in_cell").alias("in_hour"))
     in_area = F.sum("in_cell").over(Window.partitionBy("area"))
     rhythm = (or_zero("in_cell") + _RHYTHM_PRIOR * or_zero("in_hour") / F.col("everything")) / (in_area + _RHYTHM_PRIOR)
     return (

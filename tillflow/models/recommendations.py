@@ -35,7 +35,9 @@ def _strongest_links(purchases: DataFrame, per_product: int) -> DataFrame:
     totals = links.groupBy("sku_id").agg(F.sum("count").alias("total"))
     strongest = top_per_key(links, ["sku_id"], [F.desc("count"), "linked"], per_product)
     # Owning a best seller says less about a buyer's taste, so its links are damped.
-    return strongest.join(totals, "sku_id").select("sku_id", "linked", (F.col("count") / F.sqrt("total")).alias("weight"))
+    return strongest.join(totals, "sku_id").select(
+        "sku_id", "linked", (F.col("count") / F.sqrt("total")).alias("weight")
+    )
 
 
 def _most_bought_for(owned: DataFrame, size: int) -> DataFrame:
@@ -84,5 +86,7 @@ def recommend(store: Folder, sales: DataFrame, cutoff: date, size: int = 10, lin
     yardstick = top_per_key(best_sellers.join(owned, _CHOICE, "left_anti"), ["user_id"], ["rank"], size)
     later = purchases.where(~in_training).select(*_CHOICE).distinct().join(owned, _CHOICE, "left_anti")
     discoveries = lookup(later, owned.select("user_id").distinct(), ["user_id"], "left_semi")
-    report_quality(store, MODEL, "hit_share", _hit_shares({"score": table.read(), "most_bought": yardstick}, discoveries))
+    report_quality(
+        store, MODEL, "hit_share", _hit_shares({"score": table.read(), "most_bought": yardstick}, discoveries)
+    )
     return table.read()

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillflow import layouts
@@ -46,12 +46,11 @@ def learn_segments(store: Folder, buyers: DataFrame, segments: int = 5) -> None:
 def assign_segments(store: Folder, buyers: DataFrame) -> DataFrame:
     """Add the ``segment`` with the nearest stored centre to any ``buyer_totals``, also of new buyers."""
 
-    def distance(segment) -> Column:
+    def distance(segment: Row) -> Column:
         offsets = zip(_point(segment.means, segment.deviations), segment.centre, strict=True)
         return sum((value - centre) ** 2 for value, centre in offsets)
 
-    choices = [
-        F.struct(distance(segment), F.lit(segment.segment)) for segment in layouts.SEGMENT_CENTRES.at(store).read().collect()
-    ]
+    segments = layouts.SEGMENT_CENTRES.at(store).read().collect()
+    choices = [F.struct(distance(segment), F.lit(segment.segment)) for segment in segments]
     nearest = F.array_min(F.array(*choices).cast("array<struct<distance:double,segment:int>>"))
     return buyers.withColumn("segment", nearest["segment"])

@@ -15,12 +15,13 @@ from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.numbers import as_total, or_zero
 from tillflow.functions.times import MINUTE_MS, SECOND_MS, day_of, floor_div, next_multiple
 from tillflow.operators.joins import lookup
+from tillflow.operators.ordered import rows_before, with_running
 from tillflow.operators.screening import accepted
 from tillflow.schemas import CLAIM_COUPON, VIEW_ITEM
 from tillflow.sources.scratch import materialize
@@ -73,10 +74,13 @@ def _is_account_claim() -> Column:
     return is_claim() & F.col("uid").isNotNull()
 
 
-def _presence(events: DataFrame, rule: CouponRule, by: Sequence[str], span_seconds: int, event_time: Column) -> DataFrame:
-    """Per device, span and ``by``: the span's windows that end up to ``seen_until`` or after ``seen_after`` hold an event.
+def _presence(
+    events: DataFrame, rule: CouponRule, by: Sequence[str], span_seconds: int, event_time: Column
+) -> DataFrame:
+    """Sum up events per device, span and ``by``.
 
-    A span is named by its ``reach``, the stretch of time that its windows cover together.
+    The span's windows that hold one of the events are those ending up to ``seen_until`` or after
+    ``seen_after``. A span is named by its ``reach``, the stretch of time that its windows cover together.
     """
     span_seconds = min(span_seconds, rule.window_seconds)
     reach = F.window(event_time, f"{rule.window_seconds + span_seconds} seconds", f"{span_seconds} seconds")
@@ -134,6 +138,7 @@ def qualifying_windows(seen: Presence, rule: CouponRule) -> DataFrame:
     """
     first_end = next_multiple(F.greatest(_span_start(rule), F.col("seen_until") + 1), rule.slide_ms)
     last_end = F.least(F.unix_millis("reach.end") - 1, "seen_after")
+    # Counting the two columns rather than rows keeps both uses of the claims alike, so Spark computes them once.
     unwatched = (
         seen.claims.groupBy(*_SPAN)
         .agg(F.count(F.coalesce("seen_until", "seen_after")).alias("accounts"))
@@ -277,7 +282,10 @@ def window_evidence(events: DataFrame, rule: CouponRule = CouponRule()) -> DataF
         _within_windows(slices, crowded, rule)
         .groupBy("mid", "window_end")
         .agg(
-            *[F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name) for name in ("uids", "itemids")],
+            *[
+                F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
+                for name in ("uids", "itemids")
+            ],
             *[F.sum(name).alias(name) for name in counts],
         )
         .withColumn("qualifies", F.col("click_count") == 0)
@@ -287,10 +295,9 @@ def window_evidence(events: DataFrame, rule: CouponRule = CouponRule()) -> DataF
 def alert_episodes(events: DataFrame, rule: CouponRule = CouponRule()) -> DataFrame:
     """Merge each unbroken run of a device's qualifying windows into one incident."""
     seen = presence(events, rule)
-    # The clock, not the traffic, limits a device's windows, so they fit one window partition.
-    place = F.row_number().over(Window.partitionBy("mid").orderBy("window_end")).cast("long")
-    episode = F.col("window_end") - place * rule.slide_ms
-    windows = materialize(qualifying_windows(seen, rule).withColumn("episode", episode))
+    numbered = with_running(qualifying_windows(seen, rule), ["mid"], ["window_end"], earlier=rows_before())
+    # Within an unbroken run, the end and the number of earlier windows rise in step.
+    windows = numbered.withColumn("episode", F.col("window_end") - F.col("earlier") * rule.slide_ms)
     accounts = (
         _accounts_in(windows, seen, "episode")
         .groupBy("mid", "episode")

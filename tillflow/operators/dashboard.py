@@ -102,11 +102,12 @@ def hourly_comparison(figures: DataFrame, metric: str | None = None, day: date |
         points = F.transform(_same(entries, "metric"), lambda entry: entry.dropFields("metric"))
         return F.sort_array(points).alias(entries)
 
-    return (
+    comparison = (
         _beside_yesterday(_around(figures, day, days_before=1))
         .withColumn("metric", F.explode(F.lit([metric] if metric else list(HOURLY_METRICS))))
         .select("metric", "dt", series("today"), series("yesterday"))
     )
+    return comparison.where(F.col("dt") == day) if day else comparison
 
 
 def hourly_documents(comparison: DataFrame) -> DataFrame:

@@ -36,7 +36,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     passes: list[DataFrame] = []
     while True:
-        simple = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        simple = edges.where(F.col("a") != F.col("b")).select(
+            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+        )
         edges, remaining = materialize_counted(simple.distinct())
         if passes and not remaining:
             break
@@ -76,9 +78,13 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     """
     nodes = materialize(nodes)
     children = materialize(
-        lookup(nodes.select("id", "parent").dropna(), nodes.select(F.col("id").alias("parent")), ["parent"], "left_semi")
+        lookup(
+            nodes.select("id", "parent").dropna(), nodes.select(F.col("id").alias("parent")), ["parent"], "left_semi"
+        )
+    )
+    paths = children.select(
+        "id", F.col("parent").alias("ancestor"), F.lit(1).alias("depth"), F.lit(False).alias("done")
     )
-    paths = children.select("id", F.col("parent").alias("ancestor"), F.lit(1).alias("depth"), F.lit(False).alias("done"))
     finished, finished_before = 0, -1
     # If doubling the distance brings no further node to a root, the remaining ones never get there.
     while finished > finished_before:
@@ -99,36 +105,44 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     )
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4, steps_per_pass: int = 6) -> DataFrame:
     """Nodes of directed edges (source, target, weight) with ``weight_in``, ``weight_out`` and PageRank ``score``.
 
-    A node without a way out jumps to any node. Iteration stops once no score moves by more than
-    ``tolerance`` times the smallest possible score, which bounds every score's relative error by
-    ``tolerance``.
+    A node without a way out jumps to any node. Iteration stops once no score moves by more than a
+    small part of what a node gets from jumps, which keeps every relative error under ``tolerance``.
     """
     edges = materialize(edges)
     ends = edges.select(F.col("source").alias("node"), F.col("weight").alias("weight_out")).unionByName(
         edges.select(F.col("target").alias("node"), F.col("weight").alias("weight_in")), allowMissingColumns=True
     )
     degrees = [or_zero(F.sum(name)).alias(name) for name in ("weight_in", "weight_out")]
-    dead_end = F.col("weight_out") == 0
-    nodes, (size, dead_ends) = materialize_measured(
-        ends.groupBy("node").agg(*degrees), F.array(F.count("*"), F.count_if(dead_end))
+    nodes, size = materialize_counted(ends.groupBy("node").agg(*degrees))
+    if not size:
+        return nodes.withColumn("score", F.lit(0.0))
+
+    followed = lookup(edges.withColumnRenamed("source", "node"), nodes, ["node"]).select(
+        "node", "target", (damping * F.col("weight") / F.col("weight_out")).alias("share")
     )
-    scores = nodes.withColumn("score", F.try_divide(F.lit(1.0), F.lit(size)))
-    stranded, change = dead_ends / max(size, 1), 1.0
-    while change * size > tolerance * (1 - damping):
-        flows = lookup(edges, scores.withColumnRenamed("node", "source"), ["source"]).select(
-            F.col("target").alias("node"), (F.col("score") * F.col("weight") / F.col("weight_out")).alias("inflow")
-        )
-        jump = (1 - damping + damping * stranded) / size
-        step = (
-            scores.unionByName(flows, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(*degrees, F.sum("score").alias("before"), (jump + damping * or_zero(F.sum("inflow"))).alias("score"))
-        )
-        scores, (stranded, change) = materialize_measured(
-            step,
-            F.array(or_zero(F.sum(F.when(dead_end, F.col("score")))), F.max(F.abs(F.col("score") - F.col("before")))),
-        )
-    return scores.select("node", "weight_in", "weight_out", "score")
+    # An idle link to itself keeps a node in every step, and carries its old score and its chance to jump.
+    jump_chance = F.when(F.col("weight_out") == 0, 1.0).otherwise(1 - damping)
+    idle = nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"), jump_chance.alias("jumps"))
+    links = materialize(followed.unionByName(idle, allowMissingColumns=True))
+
+    score = F.col("score")
+    scores, from_jumps = nodes.withColumn("score", F.lit(1.0)), 1 - damping
+    while True:
+        for _ in range(steps_per_pass):
+            scores = (
+                lookup(links, scores.select("node", score), ["node"])
+                .groupBy(F.col("target").alias("node"))
+                .agg(
+                    (from_jumps + F.sum(score * F.col("share"))).alias("score"),
+                    F.max_by(score, "jumps").alias("before"),
+                    F.max("jumps").alias("jumps"),
+                )
+            )
+        measures = F.array(F.sum(score), F.sum(score * F.col("jumps")), F.max(F.abs(score - F.col("before"))))
+        scores, (total, jumping, change) = materialize_measured(scores, measures)
+        if change <= tolerance / 2 * from_jumps:
+            return nodes.join(scores.select("node", (score / total).alias("score")), "node")
+        from_jumps = jumping / size

@@ -36,7 +36,9 @@ def join_as_of(rows: DataFrame, history: DataFrame, on: str, at: str, value: str
     return answered.where("_asks").select(*rows.columns, F.col("_answer").alias(value))
 
 
-def join_nearby(rows: DataFrame, entries: DataFrame, on: str, at: str, value: str, distance: int, lanes: int) -> DataFrame:
+def join_nearby(
+    rows: DataFrame, entries: DataFrame, on: str, at: str, value: str, distance: int, lanes: int
+) -> DataFrame:
     """Give each row the largest ``value`` among its key's entries at most ``distance`` away; drop it if there is none.
 
     Time is cut into blocks as long as a row's range. A range then covers the end of one block and
@@ -52,7 +54,11 @@ def join_nearby(rows: DataFrame, entries: DataFrame, on: str, at: str, value: st
     )
     start = F.col(at) - distance
     asks = rows.withColumns(
-        {"_lane": F.pmod(F.hash(*rows.columns), lanes), "_block": floor_div(start, length), "_offset": F.pmod(start, length)}
+        {
+            "_lane": F.pmod(F.hash(*rows.columns), lanes),
+            "_block": floor_div(start, length),
+            "_offset": F.pmod(start, length),
+        }
     )
     # At equal offsets a row, whose ``_ahead`` is null, comes before the entries.
     group = Window.partitionBy(on, "_block", "_lane").rowsBetween(Window.unboundedPreceding, 0)

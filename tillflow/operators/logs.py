@@ -7,13 +7,9 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.json_text import member_types, parse_object, stamp
 from tillflow.functions.times import arrival_ms, day_of, hour_of
-from tillflow.schemas import EVENT_FIELDS, STARTUP_FIELDS
+from tillflow.schemas import EVENT_TOPIC, LOG_FIELDS, STARTUP_TOPIC
 from tillflow.sources.scratch import materialize
 
-STARTUP_TOPIC = "startup"
-EVENT_TOPIC = "event"
-LOG_FIELDS = {STARTUP_TOPIC: STARTUP_FIELDS, EVENT_TOPIC: EVENT_FIELDS}
-
 
 def sent_name(column: str) -> str:
     """The name under which the apps send a column."""
@@ -60,7 +56,9 @@ def unreadable(parsed: DataFrame) -> DataFrame:
 def stamp_requests(requests: DataFrame) -> DataFrame:
     """Parse requests, and put each readable body on one line, stamped with its receive time."""
     body = F.col("body")
-    return parse_requests(requests).withColumn("body", F.when(F.col("reason").isNull(), stamp(body, F.col("ts"))).otherwise(body))
+    return parse_requests(requests).withColumn(
+        "body", F.when(F.col("reason").isNull(), stamp(body, F.col("ts"))).otherwise(body)
+    )
 
 
 def as_messages(stamped: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.json_text import parse_object
-from tillflow.operators.logs import EVENT_TOPIC, LOG_FIELDS, STARTUP_TOPIC, sent_name
-from tillflow.schemas import LINE_FIELDS, ORDER_FIELDS, USER_FIELDS
+from tillflow.operators.logs import sent_name
+from tillflow.schemas import EVENT_TOPIC, LINE_FIELDS, LOG_FIELDS, ORDER_FIELDS, STARTUP_TOPIC, USER_FIELDS
 
 # The topic that carries each kind of message.
 TOPIC_OF = {

@@ -10,7 +10,9 @@ from tillflow.sources.scratch import materialize
 
 
 def _links(events: DataFrame) -> DataFrame:
-    return materialize(events.where(F.col("mid").isNotNull() & F.col("uid").isNotNull()).select("mid", "uid").distinct())
+    return materialize(
+        events.where(F.col("mid").isNotNull() & F.col("uid").isNotNull()).select("mid", "uid").distinct()
+    )
 
 
 def coupon_rings(events: DataFrame) -> DataFrame:

@@ -55,7 +55,9 @@ def rejected(messages: DataFrame, source: str) -> DataFrame:
 def for_quarantine(messages: DataFrame, source: str) -> DataFrame:
     """The ``rejected`` messages with phone numbers masked, fit to be stored beside the served tables."""
     invalid = rejected(messages, source)
-    return invalid.withColumn("consignee_tel", mask_phone(F.col("consignee_tel"))) if source == "order_info" else invalid
+    if "consignee_tel" in invalid.columns:
+        return invalid.withColumn("consignee_tel", mask_phone(F.col("consignee_tel")))
+    return invalid
 
 
 def arrival_lag_ms() -> Column:

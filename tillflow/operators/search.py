@@ -256,7 +256,9 @@ def compare_splittings(indexed: DataFrame, requests: DataFrame, words: WordList)
         "listed": (counts.select("sku_name", F.col("sku_tokens").alias("tokens")).distinct(), _parse(requests, words)),
     }
     plain, listed = (
-        _unscored_matches(index, parsed).join(parsed, _SEARCH).select("request_id", *_NAME_ON_DAY, F.lit(True).alias(way))
+        _unscored_matches(index, parsed).join(parsed, _SEARCH).select(
+            "request_id", *_NAME_ON_DAY, F.lit(True).alias(way)
+        )
         for way, (index, parsed) in indexes.items()
     )
     either = plain.join(listed, ["request_id", *_NAME_ON_DAY], "full")

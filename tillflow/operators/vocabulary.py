@@ -58,7 +58,9 @@ class WordList:
         def advance(state: Column, at: Column) -> Column:
             plain = F.regexp_extract(F.substr(text, at), rf"\A(?:{PLAIN_TOKEN})", 0)
             token = F.coalesce(F.try_element_at("word_at", at), plain)
-            taken = F.struct((at + F.length(token)).alias("next"), F.array_append(state["tokens"], token).alias("tokens"))
+            taken = F.struct(
+                (at + F.length(token)).alias("next"), F.array_append(state["tokens"], token).alias("tokens")
+            )
             return F.when((at >= state["next"]) & (token != ""), taken).otherwise(state)
 
         start = F.struct(F.lit(1).alias("next"), F.array().cast("array<string>").alias("tokens"))
@@ -90,7 +92,9 @@ def cohesive_strings(names: DataFrame, min_occurrences: int = 5) -> DataFrame:
     word, strings = F.col("word"), F.col("strings")
     in_name = F.transform(
         F.array_distinct(strings),
-        lambda one: F.struct(one.alias("word"), (F.size(strings) - F.size(F.array_remove(strings, one))).alias("times")),
+        lambda one: F.struct(
+            one.alias("word"), (F.size(strings) - F.size(F.array_remove(strings, one))).alias("times")
+        ),
     )
     counts, characters = materialize_measured(
         names.select(_han_strings(F.col("sku_name")).alias("strings"))

@@ -86,9 +86,11 @@ FROM segments GROUP BY log_date, dimension, segment
 
 DAU_BY_TIME_ZONE = """
 WITH moments AS (
-    SELECT mid, timezone('Asia/Shanghai', timezone('UTC', epoch_ms(ts))) AS moment FROM startup_log WHERE mid IS NOT NULL),
+    SELECT mid, timezone('Asia/Shanghai', timezone('UTC', epoch_ms(ts))) AS moment
+    FROM startup_log WHERE mid IS NOT NULL),
 firsts AS (SELECT moment::DATE AS local_date, strftime(min(moment), '%H') AS local_hour FROM moments GROUP BY mid, 1)
-SELECT local_date, local_hour, count(*) AS devices, (sum(count(*)) OVER (PARTITION BY local_date))::BIGINT AS day_devices
+SELECT local_date, local_hour, count(*) AS devices,
+    (sum(count(*)) OVER (PARTITION BY local_date))::BIGINT AS day_devices
 FROM firsts GROUP BY local_date, local_hour
 """
 

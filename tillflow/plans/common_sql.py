@@ -6,7 +6,8 @@ The SQL aims to be plainly right rather than fast, and shares no code with the S
 
 def amount(column: str) -> str:
     """The number in a valid amount, else null."""
-    return f"CASE WHEN regexp_full_match({column}, '-?[0-9]{{1,12}}([.][0-9]{{1,2}})?') THEN {column}::DECIMAL(18,2) END"
+    pattern = "-?[0-9]{1,12}([.][0-9]{1,2})?"
+    return f"CASE WHEN regexp_full_match({column}, '{pattern}') THEN {column}::DECIMAL(18,2) END"
 
 
 def quantity(column: str) -> str:
@@ -16,7 +17,8 @@ def quantity(column: str) -> str:
 
 def _parsed(column: str, pattern: str) -> str:
     moment = f"try_strptime({column}, '{pattern}')"
-    return f"CASE WHEN strftime({moment}, '{pattern}') = {column} AND year({moment}) BETWEEN 1 AND 9999 THEN {moment} END"
+    prints_back = f"strftime({moment}, '{pattern}') = {column}"
+    return f"CASE WHEN {prints_back} AND year({moment}) BETWEEN 1 AND 9999 THEN {moment} END"
 
 
 def valid_date(column: str) -> str:
@@ -108,9 +110,10 @@ IMAGES = """images AS (
     WHERE image IS NOT NULL)"""
 
 
-def arrival(alias: str = "") -> str:
+def arrival(table: str | None = None) -> str:
     """Arrival time in epoch milliseconds, rounded down."""
-    return f"(epoch_us({alias and alias + '.'}arrival_ts) // 1000)"
+    column = f"{table}.arrival_ts" if table else "arrival_ts"
+    return f"(epoch_us({column}) // 1000)"
 
 
 ON_TIME = f"{arrival()} - ts <= 600000"

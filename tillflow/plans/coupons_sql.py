@@ -14,7 +14,8 @@ def _windows(events: str, seconds: int = 300, min_accounts: int = 3) -> str:
         SELECT mid, uid, evid, itemid, ts, (ts // 5000 + unnest(range(1, {seconds // 5 + 1}))) * 5000 AS window_end
         FROM {events} WHERE mid IS NOT NULL),
     crowded AS (
-        SELECT mid, window_end FROM copies WHERE evid = 'coupon' GROUP BY ALL HAVING count(DISTINCT uid) >= {min_accounts})
+        SELECT mid, window_end FROM copies WHERE evid = 'coupon'
+        GROUP BY ALL HAVING count(DISTINCT uid) >= {min_accounts})
     SELECT mid, window_end, {_sorted_claims('uid')} AS uids, {_sorted_claims('itemid')} AS itemids,
         list(evid ORDER BY ts, evid) FILTER (evid IS NOT NULL) AS events, count(*) AS event_count,
         count(*) FILTER (evid = 'coupon') AS coupon_count, count(*) FILTER (evid = 'clickItem') AS click_count
@@ -88,7 +89,8 @@ WITH {_QUALIFYING}, {ORDERS},
 flagged AS (
     SELECT uid, min(window_end) AS flagged_ts, count(DISTINCT mid) AS devices
     FROM (SELECT mid, window_end, unnest(uids) AS uid FROM qualifying) GROUP BY uid)
-SELECT uid, flagged_ts, devices, count(id) AS order_count, coalesce(sum(total_amount), 0)::DECIMAL(28,2) AS order_amount,
+SELECT uid, flagged_ts, devices, count(id) AS order_count,
+    coalesce(sum(total_amount), 0)::DECIMAL(28,2) AS order_amount,
     count(id) FILTER (create_ms >= flagged_ts) AS later_count,
     coalesce(sum(total_amount) FILTER (create_ms >= flagged_ts), 0)::DECIMAL(28,2) AS later_amount
 FROM flagged LEFT JOIN placed ON user_id = uid GROUP BY uid, flagged_ts, devices

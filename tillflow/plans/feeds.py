@@ -14,7 +14,7 @@ from tillflow.operators import changes, logs
 from tillflow.operators.monitoring import arrival_lags
 from tillflow.operators.sketches import frequent_values
 from tillflow.plans.common import AGES_ON
-from tillflow.schemas import MESSAGES
+from tillflow.schemas import EVENT_TOPIC, MESSAGES, STARTUP_TOPIC
 from tillflow.session import KAFKA_SERVERS
 from tillflow.sources.inputs import read_input
 from tillflow.sources.scratch import new_scratch_folder
@@ -55,8 +55,8 @@ def live_topic_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     topics = KafkaTopics(spark, servers) if servers else None
     store = replay(spark, data_dir, relay_feeds, "collector_log", "change_log", topics=topics, ages_on=AGES_ON)
     subscriptions = {
-        layouts.DAILY_ACTIVE: [logs.STARTUP_TOPIC],
-        layouts.ALERTS: [logs.EVENT_TOPIC],
+        layouts.DAILY_ACTIVE: [STARTUP_TOPIC],
+        layouts.ALERTS: [EVENT_TOPIC],
         layouts.ORDERS: ["order_info"],
         layouts.SALE_DETAILS: ["order_info", "order_detail", "user_info"],
     }
@@ -78,13 +78,13 @@ def live_topic_relay(spark: SparkSession, data_dir: str) -> DataFrame:
 def startup_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw startup logs as typed records with date and hour."""
     store = new_scratch_folder(spark, "startup_decode")
-    return decode_logs(store, read_input(spark, data_dir, "collector_log"), logs.STARTUP_TOPIC)
+    return decode_logs(store, read_input(spark, data_dir, "collector_log"), STARTUP_TOPIC)
 
 
 def event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw event logs as typed records with date and hour."""
     store = new_scratch_folder(spark, "event_decode")
-    return decode_logs(store, read_input(spark, data_dir, "collector_log"), logs.EVENT_TOPIC)
+    return decode_logs(store, read_input(spark, data_dir, "collector_log"), EVENT_TOPIC)
 
 
 def archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,14 +113,16 @@ families AS (
     SELECT id, root_id, depth, count(*) OVER family AS family_orders,
         (sum(total_amount) OVER family)::DECIMAL(28,2) AS family_amount
     FROM tree WINDOW family AS (PARTITION BY root_id))
-SELECT id, root_id, depth, family_orders, family_amount, root_id IS NULL AS looped FROM placed LEFT JOIN families USING (id)
+SELECT id, root_id, depth, family_orders, family_amount, root_id IS NULL AS looped
+FROM placed LEFT JOIN families USING (id)
 """
 
 NET_REVENUE_DAILY = f"""
 WITH {_ALL_CHANGES}, inserts AS (SELECT * FROM changes WHERE op = 'INSERT'), {valid_headers('inserts')},
 {newest('placed', 'headers')}, {newest('last_changes', 'changes')}
 SELECT dt, count(*) AS order_count, sum(h.total_amount)::DECIMAL(28,2) AS gross_amount,
-    coalesce(sum(h.total_amount) FILTER (c.op <> 'DELETE' AND c.order_status = '5'), 0)::DECIMAL(28,2) AS cancelled_amount,
+    coalesce(sum(h.total_amount) FILTER (c.op <> 'DELETE' AND c.order_status = '5'), 0)::DECIMAL(28,2)
+        AS cancelled_amount,
     coalesce(sum(h.total_amount) FILTER (c.op = 'DELETE'), 0)::DECIMAL(28,2) AS deleted_amount,
     (gross_amount - cancelled_amount - deleted_amount)::DECIMAL(28,2) AS net_amount
 FROM placed h JOIN last_changes c USING (id) GROUP BY dt

@@ -68,7 +68,8 @@ WITH {ORDERS}, {LINES},
 totals AS (
     SELECT dt, sku_id, first(sku_name ORDER BY l.msg_id DESC) AS sku_name, sum(sku_num)::BIGINT AS units,
         sum(order_price::DECIMAL(28,2) * sku_num)::DECIMAL(28,2) AS amount, count(DISTINCT user_id) AS buyers
-    FROM lines l JOIN placed h ON h.id = l.order_id WHERE sku_id IS NOT NULL AND sku_num IS NOT NULL GROUP BY dt, sku_id)
+    FROM lines l JOIN placed h ON h.id = l.order_id
+    WHERE sku_id IS NOT NULL AND sku_num IS NOT NULL GROUP BY dt, sku_id)
 SELECT dt, sku_id, (row_number() OVER (PARTITION BY dt ORDER BY amount DESC, sku_id))::INTEGER AS pos,
     sku_name, units, amount, buyers
 FROM totals QUALIFY pos <= 10

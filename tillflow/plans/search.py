@@ -26,7 +26,9 @@ def sale_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.select("request_id", "total", "rate_list", F.col("sales.order_detail_id").alias("sale_ids"))
 
 
-def search_relevance(spark: SparkSession, data_dir: str, keyword: str = DEFAULT_KEYWORD, page_size: int = 5) -> DataFrame:
+def search_relevance(
+    spark: SparkSession, data_dir: str, keyword: str = DEFAULT_KEYWORD, page_size: int = 5
+) -> DataFrame:
     """Every hit of a keyword, scored and cut into pages for each day."""
     return search.ranked_hits(sales_in(spark, data_dir), keyword, page_size)
 

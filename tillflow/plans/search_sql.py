@@ -26,7 +26,8 @@ _DEFAULT_KEYWORD_HITS = f"""hits AS (
     WHERE list_has_all(tokens, terms))"""
 
 _SCORES = f"""corpus AS (SELECT {_tokens('sku_name')} AS tokens FROM sales),
-frequencies AS (SELECT term, count(*) AS df FROM (SELECT unnest(list_distinct(tokens)) AS term FROM corpus) GROUP BY term),
+frequencies AS (
+    SELECT term, count(*) AS df FROM (SELECT unnest(list_distinct(tokens)) AS term FROM corpus) GROUP BY term),
 parts AS (
     SELECT *, len(list_filter(tokens, lambda token: token = term)) AS tf
     FROM (SELECT request_id, order_detail_id, dt, sku_name, tokens, unnest(terms) AS term FROM hits)
@@ -37,7 +38,8 @@ scores AS (
             / (tf + 1.2 * (0.25 + 0.75 * len(tokens) / mean_length))), 6) AS score
     FROM parts GROUP BY ALL),
 ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY request_id, dt ORDER BY score DESC, order_detail_id) AS pos FROM scores)"""
+    SELECT *, row_number() OVER (PARTITION BY request_id, dt ORDER BY score DESC, order_detail_id) AS pos
+    FROM scores)"""
 
 SALE_SEARCH = f"""
 WITH {SALES}, {_hits('hits', _PLAIN)}, {_SCORES},

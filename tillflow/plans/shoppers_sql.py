@@ -64,7 +64,8 @@ judged AS (
     SELECT *, EXISTS (
         SELECT 1 FROM lines l JOIN placed h ON h.id = l.order_id
         WHERE h.user_id = c.uid AND l.sku_id = c.itemid AND h.create_ms BETWEEN c.ts AND c.ts + 86400000) AS converts
-    FROM (SELECT DISTINCT uid, itemid, ts FROM event_log WHERE evid = 'coupon' AND uid IS NOT NULL AND itemid IS NOT NULL) c)
+    FROM (SELECT DISTINCT uid, itemid, ts FROM event_log
+          WHERE evid = 'coupon' AND uid IS NOT NULL AND itemid IS NOT NULL) c)
 SELECT itemid, count(*) AS claims, count(DISTINCT uid) AS accounts, count(*) FILTER (converts) AS converted,
     converted / claims AS rate
 FROM judged GROUP BY itemid

@@ -28,6 +28,11 @@ ORDER_FIELDS = (
 LINE_FIELDS = ("id", "order_id", "sku_name", "sku_id", "order_price", "img_url", "sku_num")
 USER_FIELDS = ("id", "login_name", "user_level", "birthday", "gender")
 
+# The two topics of app logs, and their fields.
+STARTUP_TOPIC = "startup"
+EVENT_TOPIC = "event"
+LOG_FIELDS = {STARTUP_TOPIC: STARTUP_FIELDS, EVENT_TOPIC: EVENT_FIELDS}
+
 # The values of an event's ``evid`` that the jobs act on.
 VIEW_ITEM = "clickItem"
 CLAIM_COUPON = "coupon"

@@ -14,6 +14,7 @@ KAFKA_SERVERS = "spark.tillflow.kafkaServers"
 PIECE_ROWS = "spark.tillflow.pieceRows"
 REPLAY_BATCH_BYTES = "spark.tillflow.replayBatchBytes"
 REPLAY_MIN_BATCHES = "spark.tillflow.replayMinBatches"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -33,6 +34,11 @@ def build_session(name: str = "tillflow") -> SparkSession:
     return active or SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 def piece_rows(spark: SparkSession) -> int:
     """How many rows of one key an ordered computation aims to give to one task."""
     return int(spark.conf.get(PIECE_ROWS, "100000"))
@@ -72,7 +78,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out rows that are small but each cause much work. Spark would size the tasks by bytes alone."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64(*rows.columns))
+    return rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(*rows.columns))
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

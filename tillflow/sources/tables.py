@@ -58,12 +58,16 @@ class Commit(NamedTuple):
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table is stored: folder name, columns, the date column it is laid out by, and file format."""
+    """How a table is stored: folder name, columns, the date column it is laid out by, and file format.
+
+    Unless ``merges`` is false, the writer merges its small commits as it goes.
+    """
 
     name: str
     schema: str
     day: str | None = None
     format: str = "parquet"
+    merges: bool = True
 
     def at(self, store: Folder) -> Table:
         """This table inside a store folder."""
@@ -135,6 +139,8 @@ class Table:
         for commit in sorted(self._all_commits(), key=lambda commit: (commit.first, -commit.last)):
             if not live or commit.first > live[-1].last:
                 live.append(commit)
+            elif (commit.first, commit.last) == (live[-1].first, live[-1].last):
+                raise RuntimeError(f"two jobs wrote to {self.folder.path} at once: see {commit.name}")
         return live
 
     def last_write(self) -> int:
@@ -169,9 +175,11 @@ class Table:
         return self._load(self._paths(commits))
 
     def _load(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._file_schema]
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
         reader = self.spark.read.format(self.layout.format).schema(self._file_schema)
-        rows = reader.load(paths, basePath=self.folder.path) if paths else reader.load([]).limit(0)
-        return rows.select(*self._file_schema.names)
+        return reader.load(paths, basePath=self.folder.path).selectExpr(*self._file_schema.names)
 
     @contextmanager
     def _staged(self, rows: DataFrame, split_by: str | None = None) -> Iterator[tuple[Folder, int]]:
@@ -199,7 +207,8 @@ class Table:
     def _commit_batch(self, files: Folder, batch: str) -> None:
         number = self.last_write() + 1
         self._publish(files, Commit(number, number, "batch", batch))
-        self._merge_recent()
+        if self.layout.merges:
+            self._merge_recent()
 
     def _merge_recent(self) -> None:
         """Keep a stream's small commits few. Each row is rewritten twice at most; old ones never again."""

@@ -15,7 +15,11 @@ from tillflow.sources.files import Folder
 from tillflow.sources.tables import FamilyLayout
 
 _TOPIC_FILES = FamilyLayout(
-    "topics", "msg_id bigint, row_pos int, ts bigint, value string, topic string", format="json", split_by="topic"
+    "topics",
+    "msg_id bigint, row_pos int, ts bigint, value string, topic string",
+    format="json",
+    merges=False,
+    split_by="topic",
 )
 _ENVELOPE = ("msg_id", "row_pos", "ts")
 
@@ -61,7 +65,8 @@ class FolderTopics:
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Messages as Kafka records without a key. The envelope travels in headers, so the value is plain JSON."""
     headers = [
-        F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value")) for name in _ENVELOPE
+        F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
+        for name in _ENVELOPE
     ]
     return messages.select("topic", "value", F.array(*headers).alias("headers"))
 
@@ -101,4 +106,6 @@ class KafkaTopics:
         if from_latest:
             since = _subscribed_at(progress, topic, time.time_ns() // 1_000_000)
             start = {"startingTimestamp": str(since), "startingOffsetsByTimestampStrategy": "latest"}
-        return from_kafka_records(self._spark.readStream.load(format="kafka", subscribe=topic, **start, **self._options))
+        return from_kafka_records(
+            self._spark.readStream.load(format="kafka", subscribe=topic, **start, **self._options)
+        )

@@ -8,10 +8,10 @@ from tillflow.operators.activity import dated_startups, exclude_seen
 from tillflow.operators.coupons import is_claim
 from tillflow.operators.screening import LATE_AFTER_SECONDS, is_late
 from tillflow.operators.sketches import estimated_activity
-from tillflow.session import session_settings
 from tillflow.streaming.clock import EVENT_TIME
 from tillflow.streaming.job import Job
 
+# Each task joins up its own stretches of a session first, so a hot device reaches its state as a few rows.
 _MERGE_SESSIONS_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
@@ -39,7 +39,7 @@ def keep_daily_active(job: Job, startups: DataFrame, zone: str | None = None, co
             count(messages, dated, batch)
         table.upsert(dated, batch)
 
-    job.start("daily_active", startups, job.quarantine("startup_log"), upsert)
+    job.start("daily_active", startups, job.quarantine("daily_active", "startup_log"), upsert)
 
 
 def keep_device_registry(job: Job, startups: DataFrame) -> None:
@@ -55,7 +55,11 @@ def keep_activity_estimates(job: Job, startups: DataFrame) -> None:
 
 
 def keep_sessions(
-    job: Job, startups: DataFrame, events: DataFrame, gap_minutes: int = 30, late_after_seconds: int = LATE_AFTER_SECONDS
+    job: Job,
+    startups: DataFrame,
+    events: DataFrame,
+    gap_minutes: int = 30,
+    late_after_seconds: int = LATE_AFTER_SECONDS,
 ) -> None:
     """Append each device's sessions once they are over. A pause of more than ``gap_minutes`` ends one."""
 
@@ -75,6 +79,4 @@ def keep_sessions(
             F.count_if(is_claim()).alias("coupons"),
         )
     )
-    # Each task joins up its own stretches first, so a hot device reaches its state as a few rows.
-    with session_settings(job.spark, _MERGE_SESSIONS_BEFORE_SHUFFLE):
-        job.start("sessions", sessions, layouts.SESSIONS.at(job.store).append)
+    job.start("sessions", sessions, layouts.SESSIONS.at(job.store).append, settings=_MERGE_SESSIONS_BEFORE_SHUFFLE)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import layouts
-from tillflow.functions.times import day_of
+from tillflow.functions.times import day_of, in_period
 from tillflow.operators import coupons
 from tillflow.operators.coupons import CouponRule
 from tillflow.operators.screening import LATE_AFTER_SECONDS, is_late
@@ -48,9 +48,8 @@ def keep_coupon_alerts(
         with cached(coupons.throttle(coupons.qualifying_windows(coupons.split_presence(closed), rule))) as windows:
             first_end, last_end = windows.agg(F.min("window_end"), F.max("window_end")).first()
             if first_end is not None:
-                since, until = F.lit(first_end - rule.window_ms), F.lit(last_end)
-                recent = F.col("ts").between(since, until) & F.col("log_date").between(day_of(since), day_of(until))
-                alerts.upsert(coupons.describe_alerts(windows, evidence.read().where(recent), rule), batch)
+                recent = evidence.read().where(in_period("ts", "log_date", first_end - rule.window_ms, last_end))
+                alerts.upsert(coupons.describe_alerts(windows, recent, rule), batch)
 
     needed = events.select("mid", "uid", "evid", "itemid", "ts", "arrival_ts")
     job.start("alert_intake", needed, store_usable, count_skipped, ahead=True)

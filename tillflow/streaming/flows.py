@@ -21,7 +21,9 @@ def logs_to_daily_active(job: Job, requests: DataFrame) -> None:
     keep_daily_active(job, job.subscribe("startup_log"))
 
 
-def logs_to_coupon_alerts(job: Job, requests: DataFrame, rule: CouponRule = CouponRule(), span_seconds: int = 60) -> None:
+def logs_to_coupon_alerts(
+    job: Job, requests: DataFrame, rule: CouponRule = CouponRule(), span_seconds: int = 60
+) -> None:
     """Ingest raw app logs and raise coupon alerts from the event topic.
 
     Events carry their receive time here, so none can be late and alerts need not wait for any.

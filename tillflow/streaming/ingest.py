@@ -18,7 +18,7 @@ def ingest_logs(job: Job, requests: DataFrame) -> None:
     A request whose body is not exactly one JSON object goes to quarantine.
     """
     archive = layouts.ARCHIVE.at(job.store)
-    quarantine = layouts.quarantine("collector_log").at(job.store)
+    quarantine = layouts.quarantine("ingest_logs", "collector_log").at(job.store)
 
     def set_aside(parsed: DataFrame, batch: str) -> None:
         quarantine.append(logs.unreadable(parsed), batch)

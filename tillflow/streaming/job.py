@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from tillflow import layouts
 from tillflow.operators.messages import TOPIC_OF, decode
 from tillflow.operators.screening import for_quarantine
 from tillflow.schemas import MESSAGES
-from tillflow.session import cached, session_settings, side_by_side
+from tillflow.session import SHUFFLE_PARTITIONS, cached, session_settings, side_by_side
 from tillflow.sources.files import Folder
 from tillflow.sources.inputs import stream_input
 from tillflow.sources.topics import FolderTopics, Topics
@@ -24,6 +25,8 @@ from tillflow.streaming.clock import ArrivalClock
 log = logging.getLogger(__name__)
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_COMPRESS_CACHE = "spark.sql.inMemoryColumnarStorage.compressed"
+_STARTING = Lock()
 
 BatchWriter = Callable[[DataFrame, str], object]
 
@@ -37,6 +40,9 @@ class Job:
     With an ``interval`` such as '5 seconds' the job runs until it is stopped. Without one it works
     off what has arrived, ``files_per_batch`` at a time, and ends. A ``final`` run also declares that
     nothing more will arrive, which closes all open windows, sessions and waits.
+
+    ``topics`` default to folders in the output. ``partitions`` replaces the session's number of
+    shuffle partitions; Spark keeps the number of a job's first run for as long as its checkpoints live.
     """
 
     def __init__(
@@ -50,6 +56,7 @@ class Job:
         files_per_batch: int | None = None,
         final: bool = False,
         topics: Topics | None = None,
+        partitions: int | None = None,
     ):
         if final and (interval or files_per_batch):
             raise ValueError("a final run takes all remaining input at once; catch up in an ordinary run first")
@@ -60,7 +67,8 @@ class Job:
         self._progress = Folder(spark, progress)
         self._interval = interval
         self._files_per_batch = files_per_batch
-        self._running: dict[str, StreamingQuery] = {}
+        self._settings = {SHUFFLE_PARTITIONS: str(partitions)} if partitions else {}
+        self.stages: dict[str, StreamingQuery] = {}
         self.clock = ArrivalClock(self._progress / "clock")
         if final:
             self.clock.close()
@@ -82,13 +90,14 @@ class Job:
         """The same kind of rows as ``stream`` gives, decoded from their topic."""
         return decode(self.listen(TOPIC_OF[name], from_latest), name)
 
-    def quarantine(self, source: str) -> BatchWriter:
-        """A writer that stores the invalid messages of a source with their reason, phone numbers masked."""
-        table = layouts.quarantine(source).at(self.store)
+    def quarantine(self, name: str, source: str) -> BatchWriter:
+        """A writer that stores a source's invalid messages under a job's name, with the reason and no phone number."""
+        table = layouts.quarantine(name, source).at(self.store)
 
         def write(messages: DataFrame, batch: str) -> None:
-            if count := table.append(for_quarantine(messages, source), batch):
-                log.info("%s: quarantined %d messages of batch %s", source, count, batch)
+            invalid = for_quarantine(messages, source)
+            if not invalid.isEmpty():
+                log.info("%s: quarantined %d messages of %s", name, table.append(invalid, batch), source)
 
         return write
 
@@ -100,42 +109,49 @@ class Job:
         condense: Callable[[DataFrame], DataFrame] | None = None,
         mode: str = "append",
         ahead: bool = False,
+        settings: Mapping[str, str] | None = None,
     ) -> None:
         """Start a stage that hands each non-empty micro-batch of ``rows`` to all ``writers``, side by side.
 
         The batch is computed once, after ``condense`` if that is given. A writer also gets the batch's
         name, which stays the same if the batch is replayed. With ``ahead`` the stage first works off
-        its backlog, for the sake of stages that read its output.
+        its backlog, for the sake of stages that read its output. ``settings`` apply to this stage alone.
         """
         checkpoint = self._progress / stage
         identity = _identity(checkpoint)
         # Spark turns adaptive execution off in a stateful query, but the writers' joins are batch work.
         # And compressing a batch that is cached for seconds costs more than reading it.
-        settings = {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE), "spark.sql.inMemoryColumnarStorage.compressed": "false"}
+        for_writers = {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE), _COMPRESS_CACHE: "false"}
 
         def write(micro_batch: DataFrame, number: int) -> None:
             batch = condense(micro_batch) if condense else micro_batch
-            with session_settings(batch.sparkSession, settings), cached(batch):
+            with session_settings(batch.sparkSession, for_writers), cached(batch):
                 # Counting runs every partition, which state stores need even if the writers have nothing to do.
                 if batch.count():
                     side_by_side(self.spark, *[partial(writer, batch, f"{identity}_{number}") for writer in writers])
 
-        query = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint.path).foreachBatch(write)
-        if ahead or not self._interval:
-            self._running[stage] = query.trigger(availableNow=True).start()
+        def launch(**trigger: object) -> StreamingQuery:
+            writer = rows.writeStream.outputMode(mode).foreachBatch(write).trigger(**trigger)
+            # A query copies the session's settings as it starts.
+            with _STARTING, session_settings(self.spark, {**self._settings, **(settings or {})}):
+                self.stages[stage] = writer.start(checkpointLocation=checkpoint.path)
+            return self.stages[stage]
+
         if ahead:
-            self._running[stage].awaitTermination()
+            launch(availableNow=True).awaitTermination()
         if self._interval:
-            self._running[stage] = query.trigger(processingTime=self._interval).start()
+            launch(processingTime=self._interval)
+        elif not ahead:
+            launch(availableNow=True)
 
     def catch_up(self) -> None:
         """Block until every stage of a running job has processed what has arrived so far."""
-        for query in self._running.values():
+        for query in self.stages.values():
             query.processAllAvailable()
 
     def stop(self) -> None:
         """Stop all stages. A batch that was under way is replayed by the next run."""
-        for query in self._running.values():
+        for query in self.stages.values():
             query.stop()
 
     def __enter__(self) -> Job:
@@ -143,7 +159,7 @@ class Job:
 
     def __exit__(self, failure: type[BaseException] | None, *details: object) -> None:
         try:
-            waiting = [] if failure else list(self._running.items())
+            waiting = [] if failure else list(self.stages.items())
             while waiting:
                 waiting = [(stage, query) for stage, query in waiting if not _has_ended(stage, query)]
         finally:

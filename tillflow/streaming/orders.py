@@ -19,7 +19,7 @@ def keep_orders(job: Job, headers: DataFrame) -> None:
     def upsert(messages: DataFrame, batch: str) -> None:
         table.upsert(clean_headers(messages), batch)
 
-    job.start("orders", headers, job.quarantine("order_info"), upsert)
+    job.start("orders", headers, job.quarantine("orders", "order_info"), upsert)
 
 
 def keep_users(job: Job, users: DataFrame) -> None:
@@ -29,7 +29,7 @@ def keep_users(job: Job, users: DataFrame) -> None:
     def upsert(messages: DataFrame, batch: str) -> None:
         table.upsert(accepted(messages, "user_info"), batch)
 
-    job.start("users", users, job.quarantine("user_info"), upsert, ahead=True)
+    job.start("users", users, job.quarantine("users", "user_info"), upsert, ahead=True)
 
 
 def keep_first_orders(job: Job, headers: DataFrame) -> None:
@@ -40,7 +40,7 @@ def keep_first_orders(job: Job, headers: DataFrame) -> None:
         with_buyer = clean_headers(messages).where(F.col("user_id").isNotNull())
         table.upsert(with_buyer.withColumnsRenamed({"id": "order_id", "create_date": "dt"}), batch)
 
-    job.start("first_orders", headers, job.quarantine("order_info"), upsert)
+    job.start("first_orders", headers, job.quarantine("first_orders", "order_info"), upsert)
 
 
 def keep_hourly_revenue(job: Job, headers: DataFrame) -> None:
@@ -54,7 +54,9 @@ def keep_hourly_revenue(job: Job, headers: DataFrame) -> None:
     group = totals.layout.key
 
     def contribution(orders: DataFrame, sign: int) -> DataFrame:
-        return orders.select(*group, F.lit(sign).alias("order_count"), (sign * F.col("total_amount")).alias("order_amount"))
+        return orders.select(
+            *group, F.lit(sign).alias("order_count"), (sign * F.col("total_amount")).alias("order_amount")
+        )
 
     def update(messages: DataFrame, batch: str) -> None:
         arrived = counted.winners(clean_headers(messages))
@@ -76,7 +78,7 @@ def keep_hourly_revenue(job: Job, headers: DataFrame) -> None:
             totals.upsert(revised.where("touched"), batch)
             counted.upsert(arrived, batch)
 
-    job.start("hourly_revenue", headers, job.quarantine("order_info"), update)
+    job.start("hourly_revenue", headers, job.quarantine("hourly_revenue", "order_info"), update)
 
 
 def hourly_revenue(store: Folder) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.times import arrival_ms
 from tillflow.operators.batches import cut_points
-from tillflow.session import replay_batches
+from tillflow.session import replay_batches, shuffle_partitions
 from tillflow.sources.files import Folder
 from tillflow.sources.inputs import input_location, read_input
 from tillflow.sources.scratch import new_scratch_folder
@@ -48,10 +48,12 @@ def replay(
     as it would have been live.
     """
     scratch = new_scratch_folder(spark, define.__name__)
-    store = scratch / "store"
+    store, progress = scratch / "store", scratch / "progress"
+    # Batches are sized by the cores, and stateful stages cannot merge surplus partitions at run time.
+    partitions = min(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
 
     def run(source: str, final: bool) -> None:
-        with Job(spark, source, store.path, (scratch / "progress").path, final=final, topics=topics) as job:
+        with Job(spark, source, store.path, progress.path, final=final, topics=topics, partitions=partitions) as job:
             define(job, *map(job.stream, inputs), **options)
 
     wanted = replay_batches(spark, sum(input_location(spark, data_dir, name).size() for name in inputs))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import layouts
-from tillflow.functions.times import SECOND_MS, arrival_ms, floor_div
+from tillflow.functions.times import SECOND_MS, arrival_ms, day_of, floor_div, in_period
 from tillflow.operators.joins import join_nearby, lookup
 from tillflow.operators.keyed import latest_per_key
 from tillflow.operators.orders import clean_headers, clean_lines
@@ -71,30 +71,28 @@ def _best_pairs(pairs: DataFrame) -> DataFrame:
 
 def _match_in_state(job: Job, headers: DataFrame, lines: DataFrame, wait_seconds: int, store: BatchWriter) -> None:
     """Let messages wait in the state of a stream-stream join, which forgets them when their wait is over."""
-    sides = [
-        side.withColumn(EVENT_TIME, instant(F.col("arrival_ms"))).withWatermark(EVENT_TIME, f"{DISORDER_SECONDS} seconds")
-        for side in (_headers(headers), _lines(lines))
-    ]
+    timed = [side.withColumn(EVENT_TIME, instant(F.col("arrival_ms"))) for side in (headers, lines)]
+    sides = [side.withWatermark(EVENT_TIME, f"{DISORDER_SECONDS} seconds") for side in timed]
     job.start("sale_details", _meet(*sides, wait_seconds), store, condense=_best_pairs)
 
 
 def _match_in_tables(job: Job, headers: DataFrame, lines: DataFrame, wait_seconds: int, store: BatchWriter) -> None:
     """Keep all messages in tables, and match each batch with the stored ones from around its own times."""
     header_table, line_table = layouts.RECEIVED_HEADERS.at(job.store), layouts.RECEIVED_LINES.at(job.store)
-    headers, lines = _headers(headers), _lines(lines)
     wait_ms = wait_seconds * SECOND_MS
+    header = F.struct("header_version", "order_status", "create_time", "user_id", "dt").alias("header")
 
     def match(both: DataFrame, batch: str) -> None:
         first, last = both.agg(F.min("arrival_ms"), F.max("arrival_ms")).first()
-        near = F.col("arrival_ms").between(first - wait_ms, last + wait_ms)
-        new_headers = both.where(F.col("header_version").isNotNull()).select(*headers.columns)
-        new_lines = both.where(F.col("line_version").isNotNull()).select(*lines.columns)
-        affected_lines = lookup(line_table.read().where(near), new_headers.select("order_id").distinct(), ["order_id"])
-        candidates = new_headers.unionByName(header_table.read().where(near)).select(
-            "order_id", "arrival_ms", F.struct("header_version", "order_status", "create_time", "user_id", "dt").alias("header")
-        )
-        sales = join_nearby(new_lines.unionByName(affected_lines), candidates, "order_id", "arrival_ms", "header", wait_ms, LANES)
-        with cached(sales.select(*lines.columns, "header.*")) as pairs:
+        near = in_period("arrival_ms", "arrival_date", first - wait_ms, last + wait_ms)
+        old_headers, old_lines = header_table.read().where(near), line_table.read().where(near)
+        new_headers = both.where(F.col("header_version").isNotNull()).select(*old_headers.columns)
+        new_lines = both.where(F.col("line_version").isNotNull()).select(*old_lines.columns)
+        # A stored line is matched again only if its order has a new header.
+        to_match = new_lines.unionByName(lookup(old_lines, new_headers.select("order_id").distinct(), ["order_id"]))
+        on_offer = new_headers.unionByName(old_headers).select("order_id", "arrival_ms", header)
+        matched = join_nearby(to_match, on_offer, "order_id", "arrival_ms", "header", wait_ms, LANES)
+        with cached(matched.select(*lines.columns, "header.*")) as pairs:
             side_by_side(
                 job.spark,
                 lambda: store(pairs, batch),
@@ -102,7 +100,8 @@ def _match_in_tables(job: Job, headers: DataFrame, lines: DataFrame, wait_second
                 lambda: line_table.append(new_lines, batch),
             )
 
-    job.start("sale_details_any_order", headers.unionByName(lines, allowMissingColumns=True), match)
+    both_sides = headers.unionByName(lines, allowMissingColumns=True)
+    job.start("sale_details_any_order", both_sides.withColumn("arrival_date", day_of(F.col("arrival_ms"))), match)
 
 
 def refresh_buyers(store: Folder, ages_on: date) -> None:
@@ -143,11 +142,12 @@ def keep_sale_details(
         if next(batches) % _BATCHES_BETWEEN_REFRESHES == 0:
             refresh_buyers(job.store, ages_on)
 
-    job.start("invalid_headers", rejected(headers, "order_info"), job.quarantine("order_info"))
-    job.start("invalid_lines", rejected(lines, "order_detail"), job.quarantine("order_detail"))
+    job.start("invalid_headers", rejected(headers, "order_info"), job.quarantine("sale_details", "order_info"))
+    job.start("invalid_lines", rejected(lines, "order_detail"), job.quarantine("sale_details", "order_detail"))
     keep_users(job, users)
     refresh_buyers(job.store, ages_on)
-    (_match_in_state if in_arrival_order else _match_in_tables)(job, headers, lines, wait_seconds, store)
+    match = _match_in_state if in_arrival_order else _match_in_tables
+    match(job, _headers(headers), _lines(lines), wait_seconds, store)
 
 
 def keep_expired_messages(job: Job, headers: DataFrame, lines: DataFrame, wait_seconds: int = WAIT_SECONDS) -> None:
