@@ -177,3 +177,11 @@ def test_a_running_job_picks_up_new_files(new_job, store, tmp_path):
         job.stop()
     users = layouts.USERS.at(store)
     assert (users.read().select("user_level").collect(), users.last_write()) == ([("2",)], 3)
+
+
+def test_state_is_updated_once_however_often_the_writers_use_a_batch(new_job, tmp_path):
+    deliver(tmp_path, user_info=[message(0, id="1"), message(0, id="2")])
+    with new_job() as job:
+        counts = job.stream("user_info").groupBy("id").count()
+        job.start("counts", counts, lambda rows, _: rows.union(rows).collect(), mode="update")
+    assert job.stages["counts"].recentProgress[0].stateOperators[0].numRowsUpdated == 2

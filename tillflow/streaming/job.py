@@ -123,15 +123,20 @@ class Job:
         # And compressing a batch that is cached for seconds costs more than reading it.
         for_writers = {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE), _COMPRESS_CACHE: "false"}
 
+        # Packing hides the state's partitioning from the batch. With it, Spark would not recognise the
+        # cached batch where a plan uses it twice, and would run the stateful operators again.
+        packed = rows.select(F.struct("*").alias("row"))
+
         def write(micro_batch: DataFrame, number: int) -> None:
-            batch = condense(micro_batch) if condense else micro_batch
+            batch = micro_batch.select("row.*")
+            batch = condense(batch) if condense else batch
             with session_settings(batch.sparkSession, for_writers), cached(batch):
                 # Counting runs every partition, which state stores need even if the writers have nothing to do.
                 if batch.count():
                     side_by_side(self.spark, *[partial(writer, batch, f"{identity}_{number}") for writer in writers])
 
         def launch(**trigger: object) -> StreamingQuery:
-            writer = rows.writeStream.outputMode(mode).foreachBatch(write).trigger(**trigger)
+            writer = packed.writeStream.outputMode(mode).foreachBatch(write).trigger(**trigger)
             # A query copies the session's settings as it starts.
             with _STARTING, session_settings(self.spark, {**self._settings, **(settings or {})}):
                 self.stages[stage] = writer.start(checkpointLocation=checkpoint.path)
