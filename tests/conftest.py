@@ -8,13 +8,14 @@ from pyspark.sql import SparkSession
 from tests.awkward_tables import write_awkward_tables
 from tillflow.sources.files import Folder
 
-# The session's zone is deliberately not UTC: no result may depend on it.
+# The session's zone is deliberately not UTC: no result may depend on it. And any join without keys fails.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "6g",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.session.timeZone": "America/Los_Angeles",
+    "spark.sql.crossJoin.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",

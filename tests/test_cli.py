@@ -43,8 +43,8 @@ def _expected(columns: str, statement: str, rest: str = "") -> list[tuple]:
 
 def test_totals_of_a_day_and_of_a_day_without_data(ask):
     expected = _expected("id, name, value::DOUBLE", dashboard_sql.REALTIME_TOTAL, f"WHERE dt = '{DAY}' ORDER BY pos")
-    assert [tuple(tile.values()) for tile in ask("totals", "--only-date", DAY)] == expected
-    assert [tile["value"] for tile in ask("totals", "--only-date", "2030-01-01")] == [0, 0, 0]
+    assert [tuple(tile.values()) for tile in ask("totals", "--date", DAY)] == expected
+    assert [tile["value"] for tile in ask("totals", "--date", "2030-01-01")] == [0, 0, 0]
 
 
 def test_hours_of_a_day_and_its_eve(ask):

@@ -82,6 +82,7 @@ def test_tokens_with_and_without_words(apply):
 def test_only_exactly_one_object_is_readable(apply):
     readable = ["{}", ' \n{"a":1}\t', '{"a":1,"a":2}', '{"x":{"b":1,"b":2}}', '{"x":1e999}', '{"_seal":"0"}']
     broken = [None, "", "null", "1", '"a"', "[]", "[{}]", "{", "{}{}", "{},{}", "{} x", "{}]", '{},{"_seal":"0"}]']
+    broken += ['{}],"elements":[{}', '{"a":"cut off\n}']
     lenient = ["{'a':1}", "{a:1}", '{"a":NaN}', '{"a":01}', '{"a":01.5}', '{"a":1.}', '{"a":1,}', '{"x":"\n"}', "{}//"]
     parsed = apply(lambda text: json_text.parse_object(text, ["a"]), readable + broken + lenient)
     assert {text for text, record in parsed.items() if record is not None} == set(readable)
@@ -121,6 +122,23 @@ def _random_bodies() -> list[str]:
     return by_hand + [json.dumps(_random_object(random, 3), **random.choice(styles)) for _ in range(500)]
 
 
+def _is_one_object(text: str) -> bool:
+    try:
+        return isinstance(json.loads(text), dict)
+    except ValueError:
+        return False
+
+
+def test_readability_of_damaged_bodies_agrees_with_a_json_parser(apply):
+    body = '{\n"x": [1.5e3, {"a": null}, "\\u00e9"],\n"b": -2.50\n,"a": "text"\n}'
+    edits = ["", *'"\\,:{}[]\n\t\0 -+.e0x\'/']
+    damaged = {
+        body[:at] + edit + body[at + cut :] for at in range(len(body) + 1) for cut in (0, 1, 2, 99) for edit in edits
+    }
+    parsed = apply(lambda text: json_text.parse_object(text, ["a", "b"]), damaged)
+    assert {text for text, record in parsed.items() if (record is not None) != _is_one_object(text)} == set()
+
+
 def test_stamping_replaces_the_top_level_time_and_nothing_else(apply):
     for body, line in apply(lambda text: json_text.stamp(text, F.lit(42)), _random_bodies()).items():
         members = [json.loads(text, object_pairs_hook=tuple, parse_float=str) for text in (body, line)]

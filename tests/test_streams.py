@@ -147,7 +147,7 @@ def test_a_pause_of_exactly_the_gap_continues_a_session_across_a_stop(run, store
     run(keep_sessions, startup_log=[log(epoch), log(0), log(2400, mid=None)], event_log=[log(2400, mid=None)])
     run(keep_sessions, startup_log=[], event_log=[claim("1", 1800, arrival=2400), log(3600.001)], final=True)
     assert_rows(
-        layouts.SESSIONS.at(store).read().drop("mid"),
+        layouts.SESSIONS.at(store).read().drop("mid", "end_date"),
         [(0, 0, 1, 0, 0), (ms(0), ms(1800), 1, 1, 1), (ms(3600.001), ms(3600.001), 0, 1, 0)],
     )
 

@@ -37,7 +37,8 @@ def search_sales(
     if page < 1 or size < 1:
         raise ValueError("page and page size must be at least 1")
     request = search.one_request(store.spark, day.isoformat(), keyword, page, size)
-    return search.answer_requests(layouts.SALE_DETAILS.at(store).read(), request, words)
+    sales = layouts.SALE_DETAILS.at(store).read()
+    return search.answer_requests(sales.where(F.col("dt") == day), request, words, corpus=sales)
 
 
 def publish_daily_totals(store: Folder, day: date | None = None) -> DataFrame:

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tillflow import layouts
 from tillflow.operators.activity import daily_active
-from tillflow.operators.orders import current_lines, current_orders
-from tillflow.operators.sales import sold_lines, with_buyer
+from tillflow.operators.orders import current_orders
+from tillflow.operators.sales import sale_details
 from tillflow.operators.screening import for_quarantine
-from tillflow.operators.users import current_users
 from tillflow.operators.vocabulary import WordList
 from tillflow.session import side_by_side
 from tillflow.sources.files import Folder
@@ -28,7 +27,7 @@ def backfill_dashboard_tables(store: Folder, startups: DataFrame, headers: DataF
 
 def backfill_sale_details(store: Folder, headers: DataFrame, lines: DataFrame, users: DataFrame, ages_on: date) -> None:
     """Write the sale-detail table by day, however far apart headers and lines arrived, and the rejects."""
-    sales = with_buyer(sold_lines(current_orders(headers), current_lines(lines)), current_users(users), ages_on)
+    sales = sale_details(headers, lines, users, ages_on)
 
     def set_aside(source: str, messages: DataFrame) -> None:
         layouts.quarantine("backfill_sale_details", source).at(store).replace(for_quarantine(messages, source))

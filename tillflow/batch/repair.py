@@ -1,12 +1,16 @@
 """Bringing late messages into tables that the live jobs have stored."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import layouts
 from tillflow.operators.activity import dated_startups
 from tillflow.operators.coupons import CouponRule, compare_alerts, find_alerts
+from tillflow.operators.sales import SALE_COLUMNS, sale_details
 from tillflow.sources.files import Folder
+from tillflow.sources.scratch import materialize
 from tillflow.sources.tables import new_batch_name
 
 
@@ -35,3 +39,20 @@ def repair_alerts(store: Folder, events: DataFrame, rule: CouponRule = CouponRul
     before = table.read()
     table.replace(find_alerts(events, rule))
     return compare_alerts(before, table.read())
+
+
+def repair_sale_details(
+    store: Folder, headers: DataFrame, lines: DataFrame, users: DataFrame, ages_on: date
+) -> DataFrame:
+    """Upsert the sales that the live job missed or stored in an older version; only their days get new files.
+
+    Returns those sales, each as 'added' or 'updated'.
+    """
+    table = layouts.SALE_DETAILS.at(store)
+    version = F.struct(*table.layout.version)
+    stored = table.read().select("order_detail_id", version.alias("stored"))
+    complete = sale_details(headers, lines, users, ages_on).join(stored, "order_detail_id", "left")
+    corrections = materialize(complete.where(F.col("stored").isNull() | (F.col("stored") < version)))
+    table.upsert(corrections, new_batch_name())
+    action = F.when(F.col("stored").isNull(), "added").otherwise("updated")
+    return corrections.select(*SALE_COLUMNS, action.alias("action"))

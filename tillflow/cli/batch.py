@@ -99,6 +99,12 @@ def _repair_alerts(store: Folder, read: _Read, args: Namespace) -> None:
     _print_actions(repair.repair_alerts(store, read("event_log"), rule_of(args)))
 
 
+def _repair_sale_details(store: Folder, read: _Read, args: Namespace) -> None:
+    """Add the sales whose header and line arrived too far apart for the live job."""
+    inputs = map(read, ("order_info", "order_detail", "user_info"))
+    _print_actions(repair.repair_sale_details(store, *inputs, args.ages_on))
+
+
 def _coupon_abuse(store: Folder, read: _Read, args: Namespace) -> None:
     """Learn from analysts' verdicts, and score every device for coupon abuse."""
     scores = abuse.score_devices(store, read("event_log"), read("device_reviews"), args.cutoff)
@@ -153,7 +159,11 @@ JOBS = {
     ),
     "repair": (
         "Bring late messages into a table that a live job has stored.",
-        {"daily-active": (_repair_daily_active,), "coupon-alerts": (_repair_alerts, *RULE_OPTIONS)},
+        {
+            "daily-active": (_repair_daily_active,),
+            "coupon-alerts": (_repair_alerts, *RULE_OPTIONS),
+            "sale-details": (_repair_sale_details, "ages_on"),
+        },
     ),
     "learn": (
         "Learn a model, and store it with its results.",

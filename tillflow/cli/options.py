@@ -1,7 +1,7 @@
 """Options that several commands share, each described once."""
 
 import inspect
-from argparse import ArgumentParser
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from datetime import date
 
@@ -9,7 +9,7 @@ from tillflow.operators.changes import Routing
 from tillflow.operators.coupons import CouponRule
 from tillflow.operators.dashboard import HOURLY_METRICS
 from tillflow.operators.screening import LATE_AFTER_SECONDS
-from tillflow.streaming.sales import WAIT_SECONDS
+from tillflow.streaming.matching import Matching
 
 
 def _route(text: str) -> tuple[str, str]:
@@ -21,8 +21,8 @@ def _folder(what: str) -> dict:
     return {"required": True, "metavar": "FOLDER", "help": what}
 
 
-def _day(what: str, required: bool = True) -> dict:
-    return {"type": date.fromisoformat, "required": required, "metavar": "YYYY-MM-DD", "help": what}
+def _day(what: str) -> dict:
+    return {"type": date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD", "help": what}
 
 
 def _number(default: int, what: str) -> dict:
@@ -37,11 +37,12 @@ OPTIONS = {
     "ages_on": _day("the day on which buyers' ages are taken"),
     "cutoff": _day("learn from the data before this day, and test on the rest"),
     "date": _day("the day to answer for"),
-    "only_date": _day("answer for this day instead of for all", required=False),
     "zone": {"help": "time zone of days and hours, such as Asia/Shanghai (default: UTC)"},
     "count_stages": {"action": "store_true", "help": "record each batch's startups received, unseen and stored"},
     "late_after_seconds": _number(LATE_AFTER_SECONDS, "how long after its own time a message may arrive"),
-    "wait_seconds": _number(WAIT_SECONDS, "how far apart a header and its line may arrive"),
+    "wait_seconds": _number(Matching.wait_seconds, "how far apart a header and its line may arrive"),
+    "lanes": _number(Matching.lanes, "tasks that share the lines of one order; keep it the same when resuming"),
+    "any_order": {"action": "store_true", "help": "the input is not in order of arrival"},
     "gap_minutes": _number(30, "a longer pause ends a session"),
     "window_seconds": _number(CouponRule.window_seconds, "length of an alert window"),
     "slide_seconds": _number(CouponRule.slide_seconds, "distance between alert windows"),
@@ -63,6 +64,12 @@ OPTIONS = {
 
 RULE_OPTIONS = ("window_seconds", "slide_seconds", "min_accounts")
 ROUTING_OPTIONS = ("database", "forward")
+MATCHING_OPTIONS = ("wait_seconds", "lanes")
+
+
+def add_option(parser: ArgumentParser, name: str, **changes: object) -> None:
+    """Add one of the ``OPTIONS`` to a command."""
+    parser.add_argument(f"--{name.replace('_', '-')}", **OPTIONS[name] | changes)
 
 
 def add_command(commands, name: str, described_by: Callable, *options: str) -> ArgumentParser:
@@ -70,7 +77,7 @@ def add_command(commands, name: str, described_by: Callable, *options: str) -> A
     description = inspect.getdoc(described_by).replace("``", "")
     parser = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
     for option in options:
-        parser.add_argument(f"--{option.replace('_', '-')}", **OPTIONS[option])
+        add_option(parser, option)
     return parser
 
 
@@ -80,11 +87,16 @@ def add_group(commands, name: str, description: str):
     return parser.add_subparsers(required=True, metavar="NAME")
 
 
-def rule_of(args) -> CouponRule:
+def rule_of(args: Namespace) -> CouponRule:
     """The coupon rule that the options describe."""
     return CouponRule(args.window_seconds, args.slide_seconds, args.min_accounts)
 
 
-def routing_of(args) -> Routing:
+def routing_of(args: Namespace) -> Routing:
     """The routing of changes that the options describe."""
     return Routing(args.database, tuple(args.forward))
+
+
+def matching_of(args: Namespace) -> Matching:
+    """The matching of headers and lines that the options describe."""
+    return Matching(args.wait_seconds, args.lanes)

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.batch import answers
-from tillflow.cli.options import add_command, add_group
+from tillflow.cli.options import add_command, add_group, add_option
 from tillflow.operators.dashboard import hourly_documents, tile_documents
 from tillflow.operators.search import answer_documents
 from tillflow.operators.vocabulary import WordList
@@ -18,9 +18,9 @@ from tillflow.sources.inputs import read_input
 
 def _totals(spark: SparkSession, args: Namespace) -> None:
     """Print a day's active devices, new devices and order amount as JSON, or each day's after its date."""
-    documents = tile_documents(answers.daily_totals(Folder(spark, args.store), args.only_date))
+    documents = tile_documents(answers.daily_totals(Folder(spark, args.store), args.date))
     for day, document in sorted(documents.collect()):
-        print(document if args.only_date else f"{day}\t{document}")
+        print(document if args.date else f"{day}\t{document}")
 
 
 def _hours(spark: SparkSession, args: Namespace) -> None:
@@ -46,7 +46,9 @@ def _query(query: Callable[[SparkSession, str], DataFrame], spark: SparkSession,
 def register(commands) -> None:
     """Add the dashboard's three questions, and one command for each ready-made query."""
     group = add_group(commands, "answer", "Answer a question of the dashboard from a store.")
-    add_command(group, "totals", _totals, "store", "only_date").set_defaults(run=_totals)
+    totals = add_command(group, "totals", _totals, "store")
+    add_option(totals, "date", required=False, help="the day to answer for (default: every day with data)")
+    totals.set_defaults(run=_totals)
     add_command(group, "hours", _hours, "store", "metric", "date").set_defaults(run=_hours)
     add_command(group, "search", _search, "store", "date", "keyword", "page", "size", "words").set_defaults(run=_search)
 

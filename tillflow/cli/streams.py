@@ -7,7 +7,8 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from tillflow.cli.options import ROUTING_OPTIONS, RULE_OPTIONS, add_command, add_group, routing_of, rule_of
+from tillflow.cli import options
+from tillflow.cli.options import add_command, add_group
 from tillflow.schemas import MESSAGES
 from tillflow.sources.files import Folder
 from tillflow.sources.topics import FolderTopics, KafkaTopics
@@ -37,19 +38,25 @@ STREAMS = {
     "orders": _Stream(orders.keep_orders, ("order_info",)),
     "first-orders": _Stream(orders.keep_first_orders, ("order_info",)),
     "hourly-revenue": _Stream(orders.keep_hourly_revenue, ("order_info",)),
-    "sale-details": _Stream(sales.keep_sale_details, (*_HEADERS_AND_LINES, "user_info"), ("ages_on", "wait_seconds")),
-    "expired-messages": _Stream(sales.keep_expired_messages, _HEADERS_AND_LINES, ("wait_seconds",)),
+    "sale-details": _Stream(
+        sales.keep_sale_details, (*_HEADERS_AND_LINES, "user_info"), ("ages_on", "matching", "any_order")
+    ),
+    "expired-messages": _Stream(sales.keep_expired_messages, _HEADERS_AND_LINES, ("matching",)),
     "logs-to-daily-active": _Stream(flows.logs_to_daily_active, ("collector_log",)),
     "logs-to-coupon-alerts": _Stream(flows.logs_to_coupon_alerts, ("collector_log",), ("rule",)),
     "changes-to-orders": _Stream(flows.changes_to_orders, ("change_log",), ("routing",)),
     "changes-to-sale-details": _Stream(
-        flows.changes_to_sale_details, ("change_log",), ("ages_on", "routing", "wait_seconds")
+        flows.changes_to_sale_details, ("change_log",), ("ages_on", "routing", "matching")
     ),
     "relay-feeds": _Stream(flows.relay_feeds, ("collector_log", "change_log"), ("ages_on",)),
 }
 
 # The parameters that are put together from several options.
-_COMPOSITE = {"rule": (RULE_OPTIONS, rule_of), "routing": (ROUTING_OPTIONS, routing_of)}
+_COMPOSITE = {
+    "rule": (options.RULE_OPTIONS, options.rule_of),
+    "routing": (options.ROUTING_OPTIONS, options.routing_of),
+    "matching": (options.MATCHING_OPTIONS, options.matching_of),
+}
 
 
 def _run(stream: _Stream, spark: SparkSession, args: Namespace) -> None:

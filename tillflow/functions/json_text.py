@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow.schemas import text_columns
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _STRING = rf'"{_STRING_CONTENT}"'
@@ -16,27 +16,33 @@ _TS_MEMBER = r'"(?:t|\\u0074)(?:s|\\u0073)"\s*:'
 _UP_TO_NEXT_MEMBER = rf'(?:{_STRING}|[^",]++|,(?!\s*{_STRING}\s*:))++'
 
 
+def _quote_fractions(text: Column, fields: Sequence[str]) -> Column:
+    """Turn the named members' non-integer numbers into strings, since the parser would print 12.50 back as 12.5."""
+    named_number = rf'([{{,]\s*"(?:{"|".join(fields)})"\s*:\s*)({_NON_INTEGER})'
+    may_have_one = text.rlike(r":\s*+(?:-|\d++[.eE])")
+    return F.when(may_have_one, F.regexp_replace(text, named_number, '$1"$2"')).otherwise(text)
+
+
 def parse_object(text: Column, fields: Sequence[str]) -> Column:
     """A struct of the named top-level fields as text, or null unless ``text`` is exactly one JSON object.
 
-    ``from_json`` ignores whatever follows the first value. So the text is parsed as the first of
-    two array elements, and counts only if the parser reaches the second, which holds its hash.
-    Fractions are quoted beforehand, since the parser would print 12.50 back as 12.5.
+    ``from_json`` ignores whatever follows the first value. So the text is parsed as the middle of three
+    array elements, and counts only if the parser finds its hash on both sides, without any error.
 
     The result is a one-row generator for ``select`` or ``withColumn``. That keeps Spark from
     copying the parse into every later filter on its fields.
     """
-    named_number = rf'([{{,]\s*"(?:{"|".join(fields)})"\s*:\s*)({_NON_INTEGER})'
-    seal = F.xxhash64(text).cast("string")
-    exact = F.when(text.rlike(r":\s*+(?:-|\d++[.eE])"), F.regexp_replace(text, named_number, '$1"$2"')).otherwise(text)
-    sealed = F.concat(F.lit("["), exact, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
-    parsed = F.from_json(sealed, f"array<struct<{text_columns([*fields, '_seal'])}>>", _STRICT)
+    mark = F.xxhash64(text).cast("string")
+    seal = F.concat(F.lit('{"_seal":"'), mark, F.lit('"}'))
+    elements = F.concat_ws(",", seal, _quote_fractions(text, fields), seal)
+    schema = f"elements array<struct<{text_columns([*fields, '_seal'])}>>, error string"
+    parsed = F.from_json(F.concat(F.lit('{"elements":['), elements, F.lit("]}")), schema, _STRICT)
 
-    def first_if_sealed(pair: Column) -> Column:
-        whole = (F.size(pair) == 2) & (F.get(pair, 1)["_seal"] == seal)
-        return F.when(whole, F.get(pair, 0))
+    def middle_if_sealed(result: Column) -> Column:
+        before, middle, after = (F.get(result["elements"], index) for index in range(3))
+        return F.when(result["error"].isNull() & (before["_seal"] == mark) & (after["_seal"] == mark), middle)
 
-    return F.explode(F.transform(F.array(parsed), first_if_sealed))
+    return F.explode(F.transform(F.array(parsed), middle_if_sealed))
 
 
 def _nesting_change(piece: Column) -> Column:

@@ -63,7 +63,9 @@ ACTIVITY_ESTIMATES = KeyedLayout(
 )
 DEVICE_SKETCHES = Layout("device_sketches", "log_date date, ch string, launches bigint, sketch binary")
 SESSIONS = Layout(
-    "sessions", "mid string, start_ts bigint, end_ts bigint, launches bigint, actions bigint, coupons bigint"
+    "sessions",
+    "mid string, start_ts bigint, end_ts bigint, launches bigint, actions bigint, coupons bigint, end_date date",
+    day="end_date",
 )
 
 # Events

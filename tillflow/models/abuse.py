@@ -9,13 +9,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.actions import is_cart_addition, is_claim, is_view
 from tillflow.functions.times import day_of, day_start_ms
 from tillflow.models.classifier import Classifier
 from tillflow.models.quality import area_under_roc, report_quality
-from tillflow.operators.coupons import is_claim, is_view
 from tillflow.operators.keyed import latest_per_key
 from tillflow.operators.screening import accepted
-from tillflow.schemas import ADD_TO_CART
 from tillflow.sources.files import Folder
 from tillflow.sources.scratch import materialize
 
@@ -28,7 +27,7 @@ def device_behaviour(events: DataFrame) -> DataFrame:
         "events": F.count("*"),
         "claims": F.count_if(is_claim()),
         "views": F.count_if(is_view()),
-        "carts": F.count_if(F.col("evid") == ADD_TO_CART),
+        "carts": F.count_if(is_cart_addition()),
     }
     has_account = F.col("uid").isNotNull()
     claimed = has_account & (F.col("claims") > 0)

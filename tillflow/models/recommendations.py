@@ -70,7 +70,7 @@ def recommend(store: Folder, sales: DataFrame, cutoff: date, size: int = 10, lin
     purchases = materialize(sales.select(*_CHOICE, "create_ms", "order_detail_id").dropna())
     in_training = F.col("create_ms") < day_start_ms(cutoff)
     owned = materialize(spread(purchases.where(in_training).select(*_CHOICE).distinct()))
-    links = _strongest_links(purchases.where(in_training), links_per_product)
+    links = spread(_strongest_links(purchases.where(in_training), links_per_product))
     best_sellers = _most_bought_for(owned, size)
     candidates = (
         lookup(owned, links, ["sku_id"])

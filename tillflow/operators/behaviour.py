@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.functions.actions import is_cart_addition, is_claim, is_view
 from tillflow.functions.times import HOUR_MS, day_of, floor_div
-from tillflow.operators.coupons import is_claim, is_view
 from tillflow.operators.graphs import page_rank
 from tillflow.operators.joins import join_as_of, lookup
-from tillflow.schemas import ADD_TO_CART
 
 
 def funnel(startups: DataFrame, events: DataFrame, orders: DataFrame) -> DataFrame:
@@ -19,7 +18,7 @@ def funnel(startups: DataFrame, events: DataFrame, orders: DataFrame) -> DataFra
 
     later_steps = {
         "viewed": events.where(is_view()),
-        "carted": events.where(F.col("evid") == ADD_TO_CART),
+        "carted": events.where(is_cart_addition()),
         "ordered": orders.select(F.col("user_id").alias("uid"), F.col("create_ms").alias("ts")),
     }
     reached = moments(startups).groupBy(*key).agg(F.min("ts").alias("since"))

@@ -9,24 +9,19 @@ device with a third of all traffic is reduced before any shuffle. Events are loo
 for the few windows that are reported.
 """
 
-import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import reduce
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.numbers import as_total, or_zero
+from tillflow.functions.actions import is_account_claim, is_view, of_claim
 from tillflow.functions.times import MINUTE_MS, SECOND_MS, day_of, floor_div, next_multiple
 from tillflow.operators.joins import lookup
-from tillflow.operators.ordered import rows_before, with_running
 from tillflow.operators.screening import accepted
-from tillflow.schemas import CLAIM_COUPON, VIEW_ITEM
 from tillflow.sources.scratch import materialize
 
-_SPAN = ["mid", "reach"]
+SPAN = ["mid", "reach"]
 
 
 @dataclass(frozen=True)
@@ -55,51 +50,40 @@ class CouponRule:
         return self.slide_seconds * SECOND_MS
 
 
-def is_claim() -> Column:
-    """Whether an event claims a coupon."""
-    return F.col("evid") == CLAIM_COUPON
+def reach(rule: CouponRule, span_seconds: int | None = None, event_time: str | None = None) -> Column:
+    """Names each span that may see an event by the stretch of time that the span's windows cover together."""
+    span = min(span_seconds or rule.window_seconds, rule.window_seconds)
+    time = event_time or F.timestamp_millis("ts")
+    return F.window(time, f"{rule.window_seconds + span} seconds", f"{span} seconds").alias("reach")
 
 
-def is_view() -> Column:
-    """Whether an event views an item."""
-    return F.col("evid") == VIEW_ITEM
-
-
-def of_claim(column: str) -> Column:
-    """A column's value on coupon claims, and null on other events."""
-    return F.when(is_claim(), F.col(column))
+def span_start(rule: CouponRule) -> Column:
+    """The first millisecond of the span that the column ``reach`` names."""
+    return F.unix_millis("reach.start") + rule.window_ms
 
 
-def _is_account_claim() -> Column:
-    return is_claim() & F.col("uid").isNotNull()
+def span_last() -> Column:
+    """Its last millisecond."""
+    return F.unix_millis("reach.end") - 1
 
 
-def _presence(
-    events: DataFrame, rule: CouponRule, by: Sequence[str], span_seconds: int, event_time: Column
-) -> DataFrame:
+def _presence(events: DataFrame, rule: CouponRule, spans: Column, *by: str) -> DataFrame:
     """Sum up events per device, span and ``by``.
 
-    The span's windows that hold one of the events are those ending up to ``seen_until`` or after
-    ``seen_after``. A span is named by its ``reach``, the stretch of time that its windows cover together.
+    The span's windows that hold one of them are those ending up to ``seen_until`` or after ``seen_after``.
     """
-    span_seconds = min(span_seconds, rule.window_seconds)
-    reach = F.window(event_time, f"{rule.window_seconds + span_seconds} seconds", f"{span_seconds} seconds")
     ts = F.col("ts")
     return (
         accepted(events, "event_log")
-        .select("mid", reach.alias("reach"), *by, ts)
-        .groupBy(*_SPAN, *by)
+        .select("mid", spans, *by, ts)
+        .groupBy(*SPAN, *by)
         .agg(
-            F.max(F.when(ts < _span_start(rule), ts + rule.window_ms)).alias("seen_until"),
-            F.min(F.when(ts >= _span_start(rule), ts)).alias("seen_after"),
+            F.max(F.when(ts < span_start(rule), ts + rule.window_ms)).alias("seen_until"),
+            F.min(F.when(ts >= span_start(rule), ts)).alias("seen_after"),
         )
     )
 
 
-def _span_start(rule: CouponRule) -> Column:
-    return F.unix_millis("reach.start") + rule.window_ms
-
-
 class Presence(NamedTuple):
     """Which windows of each device see the ``claims`` of each account, and which see any ``views``."""
 
@@ -109,17 +93,16 @@ class Presence(NamedTuple):
 
 def presence(events: DataFrame, rule: CouponRule) -> Presence:
     """The presence of claims and views in a table of events."""
-    span = rule.window_seconds, F.timestamp_millis("ts")
     return Presence(
-        _presence(events.where(_is_account_claim()), rule, ["uid"], *span),
-        _presence(events.where(is_view()), rule, [], *span),
+        _presence(events.where(is_account_claim()), rule, reach(rule), "uid"),
+        _presence(events.where(is_view()), rule, reach(rule)),
     )
 
 
 def streamed_presence(events: DataFrame, rule: CouponRule, span_seconds: int, event_time: str) -> DataFrame:
     """Both kinds of presence as one aggregate over a watermarked stream. Views have no ``uid``."""
-    deciding = events.where(is_view() | _is_account_claim()).withColumn("uid", of_claim("uid"))
-    return _presence(deciding, rule, ["uid"], span_seconds, F.col(event_time))
+    deciding = events.where(is_view() | is_account_claim()).withColumn("uid", of_claim("uid"))
+    return _presence(deciding, rule, reach(rule, span_seconds, event_time), "uid")
 
 
 def split_presence(closed: DataFrame) -> Presence:
@@ -131,75 +114,71 @@ def _is_seen_at(end: Column) -> Column:
     return (end <= F.col("seen_until")) | (end > F.col("seen_after"))
 
 
+def crowded_spans(seen: Presence, rule: CouponRule) -> DataFrame:
+    """The spans of each device whose windows, taken together, see enough claiming accounts."""
+    # Counting these columns rather than rows keeps all uses of the claims alike, so Spark computes them once.
+    accounts = F.count(F.coalesce("seen_until", "seen_after")).alias("accounts")
+    return seen.claims.groupBy(*SPAN).agg(accounts).where(F.col("accounts") >= rule.min_accounts).select(*SPAN)
+
+
 def qualifying_windows(seen: Presence, rule: CouponRule) -> DataFrame:
     """One row per device and qualifying ``window_end``, with its number of ``accounts``.
 
     Window ends are listed only for spans with enough accounts, and only where no view covers them.
     """
-    first_end = next_multiple(F.greatest(_span_start(rule), F.col("seen_until") + 1), rule.slide_ms)
-    last_end = F.least(F.unix_millis("reach.end") - 1, "seen_after")
-    # Counting the two columns rather than rows keeps both uses of the claims alike, so Spark computes them once.
+    first_end = next_multiple(F.greatest(span_start(rule), F.col("seen_until") + 1), rule.slide_ms)
+    last_end = F.least(span_last(), "seen_after")
     unwatched = (
-        seen.claims.groupBy(*_SPAN)
-        .agg(F.count(F.coalesce("seen_until", "seen_after")).alias("accounts"))
-        .where(F.col("accounts") >= rule.min_accounts)
-        .join(seen.views, _SPAN, "left")
+        crowded_spans(seen, rule)
+        .join(seen.views, SPAN, "left")
         .where(first_end <= last_end)
-        .select(*_SPAN, first_end.alias("first_end"), last_end.alias("last_end"))
+        .select(*SPAN, first_end.alias("first_end"), last_end.alias("last_end"))
     )
     return (
-        lookup(seen.claims, unwatched, _SPAN)
+        lookup(seen.claims, unwatched, SPAN)
         .withColumn("window_end", F.explode(F.sequence("first_end", "last_end", F.lit(rule.slide_ms))))
         .where(_is_seen_at(F.col("window_end")))
-        .groupBy(*_SPAN, "window_end")
+        .groupBy(*SPAN, "window_end")
         .agg(F.count("*").alias("accounts"))
         .where(F.col("accounts") >= rule.min_accounts)
     )
 
 
-def _accounts_in(windows: DataFrame, seen: Presence, *labels: str) -> DataFrame:
+def accounts_in(windows: DataFrame, seen: Presence, *labels: str) -> DataFrame:
     """The accounts of some windows, with the first end that sees each, per device, span and ``labels``."""
-    ends = windows.groupBy(*_SPAN, *labels).agg(F.collect_list("window_end").alias("ends"))
+    ends = windows.groupBy(*SPAN, *labels).agg(F.collect_list("window_end").alias("ends"))
     return (
-        lookup(seen.claims, ends, _SPAN)
+        lookup(seen.claims, ends, SPAN)
         .select("mid", "uid", *labels, F.array_min(F.filter("ends", _is_seen_at)).alias("first_end"))
         .where(F.col("first_end").isNotNull())
     )
 
 
-def _block(millis: Column, rule: CouponRule) -> Column:
-    return floor_div(millis, rule.window_ms)
-
-
-def _by_block(windows: DataFrame, rule: CouponRule) -> DataFrame:
-    """Each window under the one or two blocks of time, as long as itself, that it overlaps."""
-    end = F.col("window_end")
-    blocks = F.sequence(_block(end - rule.window_ms, rule), _block(end - 1, rule))
-    return windows.select("mid", end, F.explode(blocks).alias("block"))
-
-
-def _within_windows(rows: DataFrame, windows: DataFrame, rule: CouponRule) -> DataFrame:
-    """Match rows by ``ts`` with their device's windows. Each row meets only the windows near its time."""
-    end = F.col("window_end")
-    near = lookup(rows.withColumn("block", _block(F.col("ts"), rule)), _by_block(windows, rule), ["mid", "block"])
-    return near.where(F.col("ts").between(end - rule.window_ms, end - 1))
-
-
-def _alert_minute() -> Column:
+def alert_minute() -> Column:
+    """The number, counted from 1970, of the minute in which a window ends."""
     return floor_div(F.col("window_end"), MINUTE_MS)
 
 
 def throttle(windows: DataFrame) -> DataFrame:
     """Keep each device's latest qualifying window of every minute."""
-    minutes = windows.groupBy("mid", _alert_minute().alias("minute"))
+    minutes = windows.groupBy("mid", alert_minute().alias("minute"))
     return minutes.agg(F.max("window_end").alias("window_end")).drop("minute")
 
 
+def _within_windows(events: DataFrame, windows: DataFrame, rule: CouponRule) -> DataFrame:
+    """Match events with their device's windows. An event meets only the few windows that overlap its block of time."""
+    first, last = F.col("window_end") - rule.window_ms, F.col("window_end") - 1
+    blocks = F.sequence(floor_div(first, rule.window_ms), floor_div(last, rule.window_ms))
+    in_blocks = events.withColumn("block", floor_div(F.col("ts"), rule.window_ms))
+    near = lookup(in_blocks, windows.withColumn("block", F.explode(blocks)), ["mid", "block"])
+    return near.where(F.col("ts").between(first, last))
+
+
 def describe_alerts(windows: DataFrame, events: DataFrame, rule: CouponRule) -> DataFrame:
     """Turn throttled windows into alerts that list their accounts, items and actions."""
     actions = F.sort_array(F.collect_list(F.when(F.col("evid").isNotNull(), F.struct("ts", "evid"))))
     # A qualifying window holds no views, and leaving them out here halves the join.
-    others = events.where(~F.col("evid").eqNullSafe(VIEW_ITEM)).select("mid", "uid", "evid", "itemid", "ts")
+    others = events.where(~is_view() | F.col("evid").isNull()).select("mid", "uid", "evid", "itemid", "ts")
     return (
         _within_windows(others, windows, rule)
         .groupBy("mid", "window_end")
@@ -210,7 +189,7 @@ def describe_alerts(windows: DataFrame, events: DataFrame, rule: CouponRule) ->
             F.count("*").alias("event_count"),
         )
         .select(
-            F.concat_ws("_", "mid", _alert_minute()).alias("alert_id"),
+            F.concat_ws("_", "mid", alert_minute()).alias("alert_id"),
             "mid",
             "uids",
             "itemids",
@@ -253,143 +232,3 @@ def compare_alerts(live: DataFrame, full: DataFrame) -> DataFrame:
             F.col("full.event_count").alias("full_events"),
         )
     )
-
-
-def _slice_start(rule: CouponRule) -> Column:
-    """An event's time rounded down to the grid of all window edges, which leaves it in the same windows."""
-    step = math.gcd(rule.window_ms, rule.slide_ms)
-    return (floor_div(F.col("ts"), step) * step).alias("ts")
-
-
-def window_evidence(events: DataFrame, rule: CouponRule = CouponRule()) -> DataFrame:
-    """Every window with enough claiming accounts, also those that an item view excused."""
-    claims, views = presence(events, rule)
-    crowded = materialize(qualifying_windows(Presence(claims, views.limit(0)), rule))
-    blocks = materialize(_by_block(crowded, rule).select("mid", "block").distinct())
-    counts = ["event_count", "coupon_count", "click_count"]
-    slices = (
-        lookup(events.withColumn("block", _block(F.col("ts"), rule)), blocks, blocks.columns, "left_semi")
-        .groupBy("mid", _slice_start(rule))
-        .agg(
-            F.collect_set(of_claim("uid")).alias("uids"),
-            F.collect_set(of_claim("itemid")).alias("itemids"),
-            F.count("*").alias("event_count"),
-            F.count_if(is_claim()).alias("coupon_count"),
-            F.count_if(is_view()).alias("click_count"),
-        )
-    )
-    return (
-        _within_windows(slices, crowded, rule)
-        .groupBy("mid", "window_end")
-        .agg(
-            *[
-                F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
-                for name in ("uids", "itemids")
-            ],
-            *[F.sum(name).alias(name) for name in counts],
-        )
-        .withColumn("qualifies", F.col("click_count") == 0)
-    )
-
-
-def alert_episodes(events: DataFrame, rule: CouponRule = CouponRule()) -> DataFrame:
-    """Merge each unbroken run of a device's qualifying windows into one incident."""
-    seen = presence(events, rule)
-    numbered = with_running(qualifying_windows(seen, rule), ["mid"], ["window_end"], earlier=rows_before())
-    # Within an unbroken run, the end and the number of earlier windows rise in step.
-    windows = numbered.withColumn("episode", F.col("window_end") - F.col("earlier") * rule.slide_ms)
-    accounts = (
-        _accounts_in(windows, seen, "episode")
-        .groupBy("mid", "episode")
-        .agg(F.sort_array(F.collect_set("uid")).alias("uids"))
-    )
-    return (
-        windows.groupBy("mid", "episode")
-        .agg(
-            F.min("window_end").alias("first_end"),
-            F.max("window_end").alias("last_end"),
-            F.count("*").alias("window_count"),
-            F.count_distinct(_alert_minute()).alias("alert_minutes"),
-            F.max("accounts").cast("int").alias("peak_accounts"),
-        )
-        .join(accounts, ["mid", "episode"])
-        .select("mid", "first_end", "last_end", "window_count", "alert_minutes", "uids", "peak_accounts")
-    )
-
-
-def sweep_rules(
-    events: DataFrame, windows_seconds: Sequence[int], thresholds: Sequence[int], base: CouponRule = CouponRule()
-) -> DataFrame:
-    """Qualifying windows, alerts and devices for every combination of window length and account threshold."""
-    # Most devices never have enough accounts for any setting, so the settings share one pass that drops them.
-    accounts = events.where(_is_account_claim()).groupBy("mid").agg(F.count_distinct("uid").alias("accounts"))
-    shared = materialize(accounts.where(F.col("accounts") >= min(thresholds)))
-    deciding = events.where(is_view() | is_claim()).select("mid", "uid", "evid", "ts")
-    relevant = materialize(lookup(deciding, shared, ["mid"], "left_semi"))
-
-    def outcomes(window_seconds: int) -> DataFrame:
-        rule = replace(base, window_seconds=window_seconds, min_accounts=min(thresholds))
-        reached = {threshold: f"reached_{threshold}" for threshold in thresholds}
-        minutes = (
-            qualifying_windows(presence(relevant, rule), rule)
-            .groupBy("mid", _alert_minute())
-            .agg(*[F.count_if(F.col("accounts") >= threshold).alias(name) for threshold, name in reached.items()])
-        )
-        settings = [
-            F.struct(
-                F.lit(window_seconds).alias("window_seconds"),
-                F.lit(threshold).alias("min_accounts"),
-                or_zero(F.sum(name)).alias("window_count"),
-                F.count_if(F.col(name) > 0).alias("alerts"),
-                F.count_distinct(F.when(F.col(name) > 0, F.col("mid"))).alias("devices"),
-            )
-            for threshold, name in reached.items()
-        ]
-        return minutes.agg(F.array(*settings).alias("settings")).select(F.inline("settings"))
-
-    return reduce(DataFrame.unionByName, map(outcomes, windows_seconds))
-
-
-def flagged_accounts(events: DataFrame, rule: CouponRule = CouponRule()) -> DataFrame:
-    """The accounts of qualifying windows: when each was first flagged, and on how many devices."""
-    seen = presence(events, rule)
-    return (
-        _accounts_in(qualifying_windows(seen, rule), seen)
-        .groupBy("uid")
-        .agg(F.min("first_end").alias("flagged_ts"), F.count_distinct("mid").alias("devices"))
-    )
-
-
-def orders_of_flagged(accounts: DataFrame, orders: DataFrame) -> DataFrame:
-    """What ``flagged_accounts`` ordered, in all and from the moment they were flagged."""
-    accounts = materialize(accounts)
-    amount = F.col("total_amount")
-    later = F.col("create_ms") >= F.col("flagged_ts")
-    placed = lookup(orders.select(F.col("user_id").alias("uid"), "create_ms", amount), accounts, ["uid"])
-    return (
-        placed.unionByName(accounts, allowMissingColumns=True)
-        .groupBy("uid", "flagged_ts", "devices")
-        .agg(
-            F.count(amount).alias("order_count"),
-            as_total(F.sum(amount)).alias("order_amount"),
-            F.count_if(later).alias("later_count"),
-            as_total(F.sum(F.when(later, amount))).alias("later_amount"),
-        )
-    )
-
-
-def device_hoppers(events: DataFrame, min_devices: int = 3) -> DataFrame:
-    """Accounts that claim coupons on several devices in a day, which no rule about one device can see."""
-    return (
-        events.where(is_claim())
-        .dropna(subset=["uid", "mid"])
-        .groupBy("uid", day_of(F.col("ts")).alias("log_date"))
-        .agg(
-            F.sort_array(F.collect_set("mid")).alias("mids"),
-            F.count("*").alias("claims"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-        )
-        .select("uid", "log_date", F.size("mids").alias("device_count"), "mids", "claims", "first_ts", "last_ts")
-        .where(F.col("device_count") >= min_devices)
-    )

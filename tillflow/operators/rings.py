@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.coupons import CouponRule, is_claim, presence, qualifying_windows
+from tillflow.functions.actions import is_claim
+from tillflow.operators.coupons import CouponRule, presence, qualifying_windows
 from tillflow.operators.graphs import connected_components, nearest_sources
 from tillflow.operators.joins import lookup
 from tillflow.sources.scratch import materialize
@@ -42,4 +43,8 @@ def coupon_rings(events: DataFrame) -> DataFrame:
 def around_alerts(events: DataFrame, rule: CouponRule = CouponRule()) -> DataFrame:
     """Every device that shared accounts connect to an alerted one, with its distance and the nearest such."""
     alerted = qualifying_windows(presence(events, rule), rule).select(F.col("mid").alias("node"))
-    return nearest_sources(_links(events).toDF("node", "group"), alerted).toDF("mid", "hops", "source_mid")
+    links = _links(events)
+    # Most accounts use one device and lead nowhere. Dropping them once makes every step of the search cheaper.
+    shared = materialize(lookup(links, links.groupBy("uid").count().where(F.col("count") > 1), ["uid"], "left_semi"))
+    memberships = shared.select(F.col("mid").alias("node"), F.col("uid").alias("group"))
+    return nearest_sources(memberships, alerted).toDF("mid", "hops", "source_mid")

@@ -13,6 +13,8 @@ from tillflow.functions.times import SECOND_MS, arrival_ms
 from tillflow.operators.joins import lookup
 from tillflow.operators.keyed import top_per_key
 from tillflow.operators.ordered import max_before, min_after, with_running
+from tillflow.operators.orders import current_lines, current_orders
+from tillflow.operators.users import current_users
 
 SALE_COLUMNS = (
     "order_detail_id",
@@ -73,6 +75,11 @@ def with_buyer(sales: DataFrame, users: DataFrame, ages_on: date, unknown_age: i
     return lookup(bare, buyers, ["user_id"], "left").withColumn("user_age", age)
 
 
+def sale_details(headers: DataFrame, lines: DataFrame, users: DataFrame, ages_on: date) -> DataFrame:
+    """From all messages: each current line with its current order and buyer, however far apart they arrived."""
+    return with_buyer(sold_lines(current_orders(headers), current_lines(lines)), current_users(users), ages_on)
+
+
 def buyer_mix(sales: DataFrame) -> DataFrame:
     """Sales, buyers and prices per day by gender, age band and level, with every subtotal.
 

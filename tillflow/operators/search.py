@@ -29,8 +29,8 @@ _PAGE = [*_SEARCH, "startpage", "page_size"]
 
 def one_request(spark: SparkSession, day: str | None, keyword: str, page: int = 1, size: int = 1) -> DataFrame:
     """A single search as a table of requests."""
-    values = {"request_id": 0, "dt": day, "keyword": keyword, "startpage": page, "page_size": size}
-    return spark.range(1, numPartitions=1).select(*[F.lit(value).alias(name) for name, value in values.items()])
+    row = spark.sql("VALUES (0, CAST(? AS STRING), ?, ?, ?)", [day, keyword, page, size])
+    return row.toDF("request_id", "dt", "keyword", "startpage", "page_size")
 
 
 def paging_problem() -> Column:
@@ -41,7 +41,7 @@ def paging_problem() -> Column:
 def _parse(requests: DataFrame, words: WordList | None) -> DataFrame:
     """Requests with ``dt`` as a date, null if it is none, and the keyword's distinct, sorted ``terms``."""
     return split_text(requests, "keyword", "terms", words).withColumns(
-        {"dt": parse_date(F.col("dt").cast("string")), "terms": F.sort_array(F.array_distinct("terms"))}
+        {"dt": parse_date(F.col("dt")), "terms": F.sort_array(F.array_distinct("terms"))}
     )
 
 
@@ -55,35 +55,39 @@ def _postings(index: DataFrame) -> DataFrame:
     return index.withColumn("term", F.explode(F.array_distinct("tokens")))
 
 
-def _matches(index: DataFrame, searches: DataFrame) -> DataFrame:
-    """The names that hold all terms of a search. Only names that hold its ``term`` are examined."""
-    return lookup(_postings(index), searches, ["term"]).where(holds_all(F.col("tokens"), F.col("terms")))
+def _matches(index: DataFrame, keywords: DataFrame) -> DataFrame:
+    """The names that hold all ``terms`` of a keyword. Only names that hold its one ``term`` are examined."""
+    return lookup(_postings(index), spread(keywords), ["term"]).where(holds_all(F.col("tokens"), F.col("terms")))
 
 
 def _unscored_matches(index: DataFrame, parsed: DataFrame) -> DataFrame:
-    searches = parsed.select(*_SEARCH).distinct().withColumn("term", F.array_max("terms"))
-    return _matches(index, searches).select(*_SEARCH, "sku_name")
+    keywords = parsed.select("terms", F.array_max("terms").alias("term")).distinct()
+    return _matches(index, keywords).select("terms", "sku_name")
 
 
 def _scored_matches(index: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Matching names with their BM25 ``score``, weighed against the sales of all days."""
+    """Matching names, found by each keyword's rarest term, with their BM25 ``score`` among all sales."""
     count = F.col("count").cast("double")
     index, (sale_count, mean_length) = materialize_measured(
         index, F.array(F.sum(count), F.sum(count * F.size("tokens")) / F.sum(count))
     )
-    asked = parsed.select(*_SEARCH).distinct().withColumn("term", F.explode("terms"))
+    asked = parsed.select("terms").distinct().withColumn("term", F.explode("terms"))
     frequencies = _postings(index).groupBy("term").agg(F.sum("count").alias("holding"))
     weight = inverse_frequency(F.col("holding"), F.lit(sale_count)).alias("weight")
-    searches = (
+    keywords = (
         asked.join(frequencies, "term")
-        .groupBy(*_SEARCH)
+        .groupBy("terms")
         .agg(
             F.sort_array(F.collect_list(F.struct("term", weight))).alias("weights"),
             F.min(F.struct("holding", "term"))["term"].alias("term"),
         )
     )
     score = bm25(F.col("tokens"), F.col("weights"), F.lit(mean_length))
-    return _matches(index, searches).select(*_SEARCH, "sku_name", score.alias("score"))
+    return _matches(index, keywords).select("terms", "sku_name", score.alias("score"))
+
+
+def _on_asked_days(matches: DataFrame, parsed: DataFrame) -> DataFrame:
+    return lookup(matches, parsed.select(*_SEARCH).distinct(), ["terms"])
 
 
 def _buyer_counts(sales: DataFrame) -> DataFrame:
@@ -150,14 +154,18 @@ def _pages(sales: DataFrame, matches: DataFrame, hit_counts: DataFrame, parsed:
     )
 
 
-def answer_requests(sales: DataFrame, requests: DataFrame, words: WordList | None = None) -> DataFrame:
+def answer_requests(
+    sales: DataFrame, requests: DataFrame, words: WordList | None = None, corpus: DataFrame | None = None
+) -> DataFrame:
     """For each request without a ``paging_problem``: ``total`` hits, ``rate_list``, and the page's ``sales``.
 
-    A hit is a sale of the asked day whose product name holds every token of the keyword.
+    A hit is a sale of the asked day whose product name holds every token of the keyword. If ``sales``
+    were narrowed to the asked days, pass all sales as the ``corpus`` in which terms are weighed.
     """
     parsed = _parse(requests.where(paging_problem().isNull()), words)
     buyers = _buyer_counts(sales)
-    matches = materialize(_scored_matches(_index(buyers, words), parsed))
+    index = _index(buyers if corpus is None else corpus.groupBy("sku_name").count(), words)
+    matches = materialize(_on_asked_days(_scored_matches(index, parsed), parsed))
     hit_counts = lookup(buyers, matches, _NAME_ON_DAY)
     no_rates = _band_rates(dict.fromkeys(AGE_BAND_LABELS, F.lit(0)), F.lit(0))
     return (
@@ -182,7 +190,8 @@ def facets(sales: DataFrame, requests: DataFrame, words: WordList | None = None)
     """Each request's hits by buyer gender and by exact age, keeping the largest buckets of each."""
     parsed = _parse(requests, words)
     buyers = _buyer_counts(sales)
-    hit_counts = lookup(buyers, _unscored_matches(_index(buyers, words), parsed), _NAME_ON_DAY)
+    matches = _on_asked_days(_unscored_matches(_index(buyers, words), parsed), parsed)
+    hit_counts = lookup(buyers, matches, _NAME_ON_DAY)
     is_gender = F.col("facet") == "user_gender"
     bucket = F.coalesce("user_gender", F.col("user_age").cast("string"))
     facet = Window.partitionBy(*_SEARCH, "facet")
@@ -251,16 +260,14 @@ def age_band_shares(sales: DataFrame, keyword: str) -> DataFrame:
 def compare_splittings(indexed: DataFrame, requests: DataFrame, words: WordList) -> DataFrame:
     """Each request's hits with plain tokens and with the stored ``sku_tokens`` made by a word list."""
     counts = materialize(indexed.groupBy(*_NAME_ON_DAY, "sku_tokens").count())
-    indexes = {
-        "plain": (_index(counts, None), _parse(requests, None)),
-        "listed": (counts.select("sku_name", F.col("sku_tokens").alias("tokens")).distinct(), _parse(requests, words)),
-    }
-    plain, listed = (
-        _unscored_matches(index, parsed).join(parsed, _SEARCH).select(
-            "request_id", *_NAME_ON_DAY, F.lit(True).alias(way)
-        )
-        for way, (index, parsed) in indexes.items()
-    )
+    stored_index = counts.select("sku_name", F.col("sku_tokens").alias("tokens")).distinct()
+
+    def hit_names(way: str, index: DataFrame, parsed: DataFrame) -> DataFrame:
+        found = lookup(_unscored_matches(index, parsed), parsed, ["terms"])
+        return found.select("request_id", *_NAME_ON_DAY, F.lit(True).alias(way))
+
+    plain = hit_names("plain", _index(counts, None), _parse(requests, None))
+    listed = hit_names("listed", stored_index, _parse(requests, words))
     either = plain.join(listed, ["request_id", *_NAME_ON_DAY], "full")
     outcomes = {
         "plain_hits": F.col("plain"),

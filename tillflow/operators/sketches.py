@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.actions import is_view
 from tillflow.operators.activity import dated_startups
-from tillflow.operators.coupons import is_view
 from tillflow.schemas import AMOUNT
 
 # 2^14 slots give distinct counts a standard error of about 0.8%.

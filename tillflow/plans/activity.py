@@ -43,7 +43,8 @@ def dau_approx_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def device_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's startups and actions, cut into sessions at pauses of over 30 minutes."""
-    return layouts.SESSIONS.at(replay(spark, data_dir, keep_sessions, "startup_log", "event_log")).read()
+    store = replay(spark, data_dir, keep_sessions, "startup_log", "event_log")
+    return layouts.SESSIONS.at(store).read().drop("end_date")
 
 
 def dau_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:

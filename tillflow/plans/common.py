@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow.batch.backfill import backfill_sale_details
 from tillflow.operators.activity import daily_active
 from tillflow.operators.orders import current_lines, current_orders
-from tillflow.operators.sales import sold_lines, with_buyer
-from tillflow.operators.users import current_users
+from tillflow.operators.sales import sale_details, sold_lines
 from tillflow.sources.files import Folder
 from tillflow.sources.inputs import read_input, read_inputs
 from tillflow.sources.scratch import new_scratch_folder
@@ -41,7 +40,7 @@ def sales_in(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_with_buyers_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current lines with their orders and buyers."""
-    return with_buyer(sales_in(spark, data_dir), current_users(read_input(spark, data_dir, "user_info")), AGES_ON)
+    return sale_details(*read_inputs(spark, data_dir, *SALE_INPUTS), AGES_ON)
 
 
 def backfilled_sale_store(spark: SparkSession, data_dir: str) -> Folder:

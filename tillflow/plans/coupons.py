@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import layouts
 from tillflow.batch.repair import repair_alerts
-from tillflow.operators import coupons, rings
+from tillflow.operators import coupon_reports, coupons, rings
 from tillflow.operators.screening import is_late
 from tillflow.plans.common import orders_in
 from tillflow.sources.inputs import read_input
@@ -39,28 +39,28 @@ def coupon_alerts_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coupon_window_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every window with three claiming accounts on a device, including those that an item view excused."""
-    return coupons.window_evidence(read_input(spark, data_dir, "event_log"))
+    return coupon_reports.window_evidence(read_input(spark, data_dir, "event_log"))
 
 
 def coupon_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each burst of qualifying windows as one incident."""
-    return coupons.alert_episodes(read_input(spark, data_dir, "event_log"))
+    return coupon_reports.alert_episodes(read_input(spark, data_dir, "event_log"))
 
 
 def coupon_rule_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many alerts other window lengths and account thresholds would raise."""
-    return coupons.sweep_rules(read_input(spark, data_dir, "event_log"), [60, 300, 900], [2, 3, 4, 5])
+    return coupon_reports.sweep_rules(read_input(spark, data_dir, "event_log"), [60, 300, 900], [2, 3, 4, 5])
 
 
 def account_device_hopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that claim coupons on three or more devices in a day."""
-    return coupons.device_hoppers(read_input(spark, data_dir, "event_log"))
+    return coupon_reports.device_hoppers(read_input(spark, data_dir, "event_log"))
 
 
 def alerted_account_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the accounts named in alerts ordered, in all and after they were first flagged."""
-    flagged = coupons.flagged_accounts(read_input(spark, data_dir, "event_log"))
-    return coupons.orders_of_flagged(flagged, orders_in(spark, data_dir))
+    flagged = coupon_reports.flagged_accounts(read_input(spark, data_dir, "event_log"))
+    return coupon_reports.orders_of_flagged(flagged, orders_in(spark, data_dir))
 
 
 def device_account_rings(spark: SparkSession, data_dir: str) -> DataFrame:

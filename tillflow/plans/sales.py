@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import layouts
+from tillflow.batch.repair import repair_sale_details
 from tillflow.operators import sales
 from tillflow.operators.baskets import bought_together
 from tillflow.operators.orders import clean_headers, clean_lines
 from tillflow.operators.sales import SALE_COLUMNS
 from tillflow.plans.common import AGES_ON, SALE_INPUTS, backfilled_sale_store, lines_in, sales_in, sales_with_buyers_in
 from tillflow.sources.files import Folder
-from tillflow.sources.inputs import read_inputs
+from tillflow.sources.inputs import read_input, read_inputs
 from tillflow.streaming.flows import changes_to_sale_details
+from tillflow.streaming.matching import Matching
 from tillflow.streaming.replay import replay
 from tillflow.streaming.sales import keep_expired_messages, keep_sale_details
 
@@ -19,9 +21,19 @@ def _stored_sales(store: Folder) -> DataFrame:
     return layouts.SALE_DETAILS.at(store).read().select(*SALE_COLUMNS)
 
 
+def _live_sale_store(spark: SparkSession, data_dir: str) -> Folder:
+    matching = Matching().fitted_to(read_input(spark, data_dir, "order_detail"))
+    return replay(spark, data_dir, keep_sale_details, *SALE_INPUTS, ages_on=AGES_ON, matching=matching)
+
+
 def sale_detail_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sale details that the live job leaves: lines that arrived within five minutes of their header."""
-    return _stored_sales(replay(spark, data_dir, keep_sale_details, *SALE_INPUTS, ages_on=AGES_ON))
+    return _stored_sales(_live_sale_store(spark, data_dir))
+
+
+def sale_detail_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that a repair from all history adds to the live job's table, or updates in it."""
+    return repair_sale_details(_live_sale_store(spark, data_dir), *read_inputs(spark, data_dir, *SALE_INPUTS), AGES_ON)
 
 
 def changes_to_sale_detail_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +48,8 @@ def sale_detail_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expired_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headers and lines that waited five minutes without a counterpart."""
-    store = replay(spark, data_dir, keep_expired_messages, "order_info", "order_detail")
+    matching = Matching().fitted_to(read_input(spark, data_dir, "order_detail"))
+    store = replay(spark, data_dir, keep_expired_messages, "order_info", "order_detail", matching=matching)
     return layouts.EXPIRED_MESSAGES.at(store).read()
 
 

@@ -37,6 +37,14 @@ WITH {IMAGES}, {_TOPICS}, {valid_headers('header_topic')}, {valid_details('line_
 
 SALE_DETAIL_BACKFILL = f"WITH {SALES} SELECT * FROM sales"
 
+SALE_DETAIL_REPAIR = f"""
+WITH {SALES}, live AS ({_BEST_PAIRS})
+SELECT s.*, if(live.order_detail_id IS NULL, 'added', 'updated') AS action
+FROM sales s JOIN lines l ON l.id = s.order_detail_id JOIN placed h ON h.id = s.order_id
+LEFT JOIN live ON live.order_detail_id = s.order_detail_id
+WHERE NOT ({_MEET})
+"""
+
 EXPIRED_ORDERS_STREAM = f"""
 WITH {ORDERS}, {LINES}
 SELECT 'header' AS side, msg_id, id AS order_id, NULL AS order_detail_id, {arrival()} + 300000 AS expired_ms

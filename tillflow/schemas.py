@@ -33,11 +33,6 @@ STARTUP_TOPIC = "startup"
 EVENT_TOPIC = "event"
 LOG_FIELDS = {STARTUP_TOPIC: STARTUP_FIELDS, EVENT_TOPIC: EVENT_FIELDS}
 
-# The values of an event's ``evid`` that the jobs act on.
-VIEW_ITEM = "clickItem"
-CLAIM_COUPON = "coupon"
-ADD_TO_CART = "addCart"
-
 AMOUNT = "decimal(18,2)"
 TOTAL = "decimal(28,2)"
 

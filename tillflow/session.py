@@ -16,11 +16,8 @@ REPLAY_BATCH_BYTES = "spark.tillflow.replayBatchBytes"
 REPLAY_MIN_BATCHES = "spark.tillflow.replayMinBatches"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Keeps streaming state off the heap, and makes its checkpoints as small as the changes.
 RECOMMENDED_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -29,9 +26,20 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(name: str = "tillflow") -> SparkSession:
-    """The active session as it is, or else a new one that keeps streaming state off the heap."""
-    active = SparkSession.getActiveSession()
-    return active or SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
+    """The active session as it is, or else a new one with the recommended settings wherever none were given."""
+    if active := SparkSession.getActiveSession():
+        return active
+    spark = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+    on_one_machine = {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+    for setting, value in (RECOMMENDED_SETTINGS | on_one_machine).items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -11,6 +11,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.session import is_local
 from tillflow.sources.files import Folder
 
 _SETTING = "spark.checkpoint.dir"
@@ -21,7 +22,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillflow-"))
     return context.getCheckpointDir()

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import layouts
+from tillflow.functions.actions import is_claim
+from tillflow.functions.times import day_of
 from tillflow.operators.activity import dated_startups, exclude_seen
-from tillflow.operators.coupons import is_claim
 from tillflow.operators.screening import LATE_AFTER_SECONDS, is_late
 from tillflow.operators.sketches import estimated_activity
 from tillflow.streaming.clock import EVENT_TIME
@@ -78,5 +79,6 @@ def keep_sessions(
             F.count_if(F.col("is_launch").isNull()).alias("actions"),
             F.count_if(is_claim()).alias("coupons"),
         )
+        .withColumn("end_date", day_of(F.col("end_ts")))
     )
     job.start("sessions", sessions, layouts.SESSIONS.at(job.store).append, settings=_MERGE_SESSIONS_BEFORE_SHUFFLE)

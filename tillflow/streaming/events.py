@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import layouts
+from tillflow.functions.actions import is_view
 from tillflow.functions.times import day_of
-from tillflow.operators.coupons import is_view
 from tillflow.operators.keyed import top_per_key
 from tillflow.operators.screening import LATE_AFTER_SECONDS, is_late
 from tillflow.streaming.clock import EVENT_TIME

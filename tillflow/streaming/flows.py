@@ -11,8 +11,9 @@ from tillflow.streaming.activity import keep_daily_active
 from tillflow.streaming.alerts import keep_coupon_alerts
 from tillflow.streaming.ingest import count_topic_traffic, forward_changes, ingest_logs
 from tillflow.streaming.job import Job
+from tillflow.streaming.matching import Matching
 from tillflow.streaming.orders import keep_orders
-from tillflow.streaming.sales import WAIT_SECONDS, keep_sale_details
+from tillflow.streaming.sales import keep_sale_details
 
 
 def logs_to_daily_active(job: Job, requests: DataFrame) -> None:
@@ -39,7 +40,7 @@ def changes_to_orders(job: Job, entries: DataFrame, routing: Routing = Routing()
 
 
 def changes_to_sale_details(
-    job: Job, entries: DataFrame, ages_on: date, routing: Routing = Routing(), wait_seconds: int = WAIT_SECONDS
+    job: Job, entries: DataFrame, ages_on: date, routing: Routing = Routing(), matching: Matching = Matching()
 ) -> None:
     """Forward the change log and keep the user and sale-detail tables from its three topics.
 
@@ -47,7 +48,7 @@ def changes_to_sale_details(
     """
     forward_changes(job, entries, routing)
     streams = map(job.subscribe, ("order_info", "order_detail", "user_info"))
-    keep_sale_details(job, *streams, ages_on, wait_seconds, in_arrival_order=False)
+    keep_sale_details(job, *streams, ages_on, matching, any_order=True)
 
 
 def relay_feeds(job: Job, requests: DataFrame, entries: DataFrame, ages_on: date) -> None:
@@ -65,5 +66,5 @@ def relay_feeds(job: Job, requests: DataFrame, entries: DataFrame, ages_on: date
         lambda: keep_daily_active(job, startups),
         lambda: keep_orders(job, headers),
         lambda: keep_coupon_alerts(job, events, late_after_seconds=0),
-        lambda: keep_sale_details(job, headers, lines, users, ages_on, in_arrival_order=False),
+        lambda: keep_sale_details(job, headers, lines, users, ages_on, any_order=True),
     )

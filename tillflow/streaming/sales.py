@@ -1,4 +1,4 @@
-"""Matching order headers with their lines as both arrive."""
+"""The live sale-detail table, and the report of what it misses."""
 
 from datetime import date
 from itertools import count
@@ -7,24 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import layouts
-from tillflow.functions.times import SECOND_MS, arrival_ms, day_of, floor_div, in_period
-from tillflow.operators.joins import join_nearby, lookup
-from tillflow.operators.keyed import latest_per_key
+from tillflow.functions.times import arrival_ms
+from tillflow.operators.joins import lookup
 from tillflow.operators.orders import clean_headers, clean_lines
 from tillflow.operators.sales import header_part, line_part, message_version, with_buyer
 from tillflow.operators.screening import rejected
-from tillflow.session import cached, side_by_side
+from tillflow.session import cached
 from tillflow.sources.files import Folder
-from tillflow.streaming.clock import DISORDER_SECONDS, EVENT_TIME, instant
-from tillflow.streaming.job import BatchWriter, Job
+from tillflow.streaming.job import Job
+from tillflow.streaming.matching import Matching, lone_messages, match_in_state, match_in_tables, unmatched_copies
 from tillflow.streaming.orders import keep_users
 
-WAIT_SECONDS = 300
-
-# The lines that one order gets at one time are shared among this many tasks.
-LANES = 4
-_HEADER_COPIES = 2 * LANES
-
 # With 5-second batches, stored sales catch up with changed accounts once an hour.
 _BATCHES_BETWEEN_REFRESHES = 720
 
@@ -39,71 +32,6 @@ def _lines(messages: DataFrame) -> DataFrame:
     return clean_lines(messages).select(*line_part(), version, arrival_ms().alias("arrival_ms"))
 
 
-def _meet(headers: DataFrame, lines: DataFrame, wait_seconds: int, how: str = "inner") -> DataFrame:
-    """Join the headers and lines of an order whose ``event_time`` differs by at most the wait.
-
-    The join key also holds a time slot and a lane, so that a huge order is spread over tasks and a
-    line is only compared with headers from about its own time. A line has one key; a header is
-    copied to every lane of the two slots that its wait reaches.
-    """
-    wait_ms = wait_seconds * SECOND_MS
-    first_slot = floor_div(F.col("arrival_ms") - wait_ms, 2 * wait_ms)
-    own_slot = floor_div(F.col("arrival_ms"), 2 * wait_ms)
-    left = (
-        headers.withColumn("header_lane", F.explode(F.sequence(first_slot * LANES, (first_slot + 2) * LANES - 1)))
-        .withColumnsRenamed({"order_id": "header_id", EVENT_TIME: "header_time"})
-        .drop("arrival_ms")
-    )
-    right = (
-        lines.withColumn("line_lane", own_slot * LANES + F.pmod(F.hash("line_version"), F.lit(LANES)))
-        .withColumnRenamed(EVENT_TIME, "line_time")
-        .drop("arrival_ms")
-    )
-    wait = F.expr(f"INTERVAL {wait_seconds} SECONDS")
-    same_key = (F.col("header_id") == F.col("order_id")) & (F.col("header_lane") == F.col("line_lane"))
-    in_time = F.col("line_time").between(F.col("header_time") - wait, F.col("header_time") + wait)
-    return left.join(right, same_key & in_time, how)
-
-
-def _best_pairs(pairs: DataFrame) -> DataFrame:
-    return latest_per_key(pairs, ["order_detail_id"], ["line_version", "header_version"])
-
-
-def _match_in_state(job: Job, headers: DataFrame, lines: DataFrame, wait_seconds: int, store: BatchWriter) -> None:
-    """Let messages wait in the state of a stream-stream join, which forgets them when their wait is over."""
-    timed = [side.withColumn(EVENT_TIME, instant(F.col("arrival_ms"))) for side in (headers, lines)]
-    sides = [side.withWatermark(EVENT_TIME, f"{DISORDER_SECONDS} seconds") for side in timed]
-    job.start("sale_details", _meet(*sides, wait_seconds), store, condense=_best_pairs)
-
-
-def _match_in_tables(job: Job, headers: DataFrame, lines: DataFrame, wait_seconds: int, store: BatchWriter) -> None:
-    """Keep all messages in tables, and match each batch with the stored ones from around its own times."""
-    header_table, line_table = layouts.RECEIVED_HEADERS.at(job.store), layouts.RECEIVED_LINES.at(job.store)
-    wait_ms = wait_seconds * SECOND_MS
-    header = F.struct("header_version", "order_status", "create_time", "user_id", "dt").alias("header")
-
-    def match(both: DataFrame, batch: str) -> None:
-        first, last = both.agg(F.min("arrival_ms"), F.max("arrival_ms")).first()
-        near = in_period("arrival_ms", "arrival_date", first - wait_ms, last + wait_ms)
-        old_headers, old_lines = header_table.read().where(near), line_table.read().where(near)
-        new_headers = both.where(F.col("header_version").isNotNull()).select(*old_headers.columns)
-        new_lines = both.where(F.col("line_version").isNotNull()).select(*old_lines.columns)
-        # A stored line is matched again only if its order has a new header.
-        to_match = new_lines.unionByName(lookup(old_lines, new_headers.select("order_id").distinct(), ["order_id"]))
-        on_offer = new_headers.unionByName(old_headers).select("order_id", "arrival_ms", header)
-        matched = join_nearby(to_match, on_offer, "order_id", "arrival_ms", "header", wait_ms, LANES)
-        with cached(matched.select(*lines.columns, "header.*")) as pairs:
-            side_by_side(
-                job.spark,
-                lambda: store(pairs, batch),
-                lambda: header_table.append(new_headers, batch),
-                lambda: line_table.append(new_lines, batch),
-            )
-
-    both_sides = headers.unionByName(lines, allowMissingColumns=True)
-    job.start("sale_details_any_order", both_sides.withColumn("arrival_date", day_of(F.col("arrival_ms"))), match)
-
-
 def refresh_buyers(store: Folder, ages_on: date) -> None:
     """Rewrite the stored sales whose buyer's account has changed, or appeared, since they were stored."""
     sales, users = layouts.SALE_DETAILS.at(store), layouts.USERS.at(store)
@@ -123,14 +51,14 @@ def keep_sale_details(
     lines: DataFrame,
     users: DataFrame,
     ages_on: date,
-    wait_seconds: int = WAIT_SECONDS,
-    in_arrival_order: bool = True,
+    matching: Matching = Matching(),
+    any_order: bool = False,
 ) -> None:
-    """Keep one sale per order line that arrives within ``wait_seconds`` of its header, with the buyer.
+    """Keep one sale per order line that arrives near enough in time to its header, with the buyer.
 
     Of several versions, the newest line with its newest header wins. The user table is brought up to
-    date first. If the streams are not ``in_arrival_order``, messages wait in tables instead of in
-    state, so that none is ever too late.
+    date first, and stored sales follow later changes of an account at each start and then hourly.
+    If messages may come in ``any_order``, they wait in tables instead of in state, and none is too late.
     """
     sale_table, user_table = layouts.SALE_DETAILS.at(job.store), layouts.USERS.at(job.store)
     batches = count(1)
@@ -146,32 +74,16 @@ def keep_sale_details(
     job.start("invalid_lines", rejected(lines, "order_detail"), job.quarantine("sale_details", "order_detail"))
     keep_users(job, users)
     refresh_buyers(job.store, ages_on)
-    match = _match_in_state if in_arrival_order else _match_in_tables
-    match(job, _headers(headers), _lines(lines), wait_seconds, store)
+    match = match_in_tables if any_order else match_in_state
+    match(job, _headers(headers), _lines(lines), matching, store)
 
 
-def keep_expired_messages(job: Job, headers: DataFrame, lines: DataFrame, wait_seconds: int = WAIT_SECONDS) -> None:
+def keep_expired_messages(job: Job, headers: DataFrame, lines: DataFrame, matching: Matching = Matching()) -> None:
     """Append each valid header or line whose wait ends without a counterpart, for later repair."""
-    arrival = F.col("arrival_ms")
-    sides = job.clock.watermark(_headers(headers), arrival, headers), job.clock.watermark(_lines(lines), arrival, lines)
-    is_line = F.col("header_id").isNull()
-    unmatched = (
-        _meet(*sides, wait_seconds, "full")
-        .where(is_line | F.col("order_id").isNull())
-        .select(
-            F.when(is_line, "line").otherwise("header").alias("side"),
-            F.coalesce("header_version", "line_version").alias("version"),
-            F.coalesce("header_id", "order_id").alias("order_id"),
-            "order_detail_id",
-            (F.unix_millis(F.coalesce("header_time", "line_time")) + wait_seconds * SECOND_MS).alias("expired_ms"),
-        )
+    unmatched = unmatched_copies(
+        job.clock.watermark(_headers(headers), F.col("arrival_ms"), headers),
+        job.clock.watermark(_lines(lines), F.col("arrival_ms"), lines),
+        matching,
     )
     table = layouts.EXPIRED_MESSAGES.at(job.store)
-
-    def append(copies: DataFrame, batch: str) -> None:
-        # All copies of a header expire in the same batch. It met no line only if none of them did.
-        alone = (F.col("side") == "line") | (F.col("count") == _HEADER_COPIES)
-        expired = copies.groupBy(*copies.columns).count().where(alone)
-        table.append(expired.withColumn("msg_id", F.col("version.msg_id")), batch)
-
-    job.start("expired_messages", unmatched, append)
+    job.start("expired_messages", unmatched, table.append, condense=lambda copies: lone_messages(copies, matching))
