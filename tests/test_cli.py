@@ -86,12 +86,36 @@ def test_a_query_is_saved(spark, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/result"), _expected("*", activity_sql.DAU_HOURLY))
 
 
-def test_every_command_explains_itself(capsys):
-    commands = [("stream", name) for name in STREAMS] + [
-        (group, name) for group, (_, jobs) in JOBS.items() for name in jobs
-    ]
-    parser = build_parser()
-    for command in commands:
-        with pytest.raises(SystemExit, match="0"):
-            parser.parse_args([*command, "--help"])
-        assert "--output" in capsys.readouterr().out
+DAY_OPTIONS = {
+    "--ages-on": ("sale-details", "relay-feeds"),
+    "--cutoff": ("coupon-abuse", "device-returns", "recommendations", "launch-forecast"),
+}
+
+
+def _run_job(spark, command: str, *options: str) -> None:
+    days = [f"{option}={DAY}" for option, jobs in DAY_OPTIONS.items() if command.endswith(jobs)]
+    parsed = build_parser().parse_args([*command.split(), *options, *days])
+    parsed.run(spark.newSession(), parsed)
+
+
+@pytest.mark.parametrize("name", [f"{group} {name}" for group, (_, jobs) in JOBS.items() for name in jobs])
+def test_every_batch_job_stores_a_table(spark, request, for_each_name, tmp_path, name):
+    def check(name: str) -> None:
+        _run_job(spark, name, f"--input={data_dir('sf0.001')}", f"--output={tmp_path / name}")
+        assert any((tmp_path / name).rglob("commit=*"))
+
+    for_each_name(request.node, check)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_every_streaming_job_starts_before_any_file_has_arrived(spark, request, for_each_name, tmp_path, name):
+    def check(name: str) -> None:
+        folder = tmp_path / name
+        for table in STREAMS[name].inputs:
+            (folder / f"{table}.parquet").mkdir(parents=True)
+        _run_job(
+            spark, f"stream {name}", f"--input={folder}", f"--output={folder}/store", f"--progress={folder}/progress"
+        )
+        assert any(folder.glob("progress/*/metadata"))
+
+    for_each_name(request.node, check)

@@ -1,6 +1,7 @@
 """The raw feeds on their way to the topics, compared with plain Python."""
 
 import json
+import os
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from tillflow import layouts
 from tillflow.operators.changes import Routing
 from tillflow.plans.feeds import change_fanout_stream, live_topic_relay, log_ingest_stream
 from tillflow.session import REPLAY_MIN_BATCHES
+from tillflow.sources.inputs import stream_input
 from tillflow.sources.topics import FolderTopics, from_kafka_records, to_kafka_records
 from tillflow.streaming.ingest import forward_changes, ingest_logs
 from tillflow.streaming.job import Job
@@ -94,6 +96,24 @@ def test_an_entry_delivered_again_after_a_restart_is_not_forwarded_under_other_r
     assert_rows(FolderTopics(store).read().select("topic", "msg_id"), [("cart", 4), ("cart", 5)])
 
 
+def test_the_feeds_can_be_plain_text_and_json_lines(spark, tmp_path):
+    logs = tmp_path / "collector_log.text"
+    logs.write_text('{"type":"startup","mid":"a","ts":1}\n' * 2 + "not json\n")
+    os.utime(logs, (60, 60))
+    expected = [("startup", 60_000, '{"ts":60000,"type":"startup","mid":"a"}')] * 2
+    assert_rows(log_ingest_stream(spark, str(tmp_path)).select("topic", "ts", "message"), expected)
+
+    kind = {"db_name": "shop", "table_name": "user_info", "entry_type": "ROWDATA", "op": "UPDATE"}
+    entry = {"seq": 3, "ts": 5, **kind, "row_images": [[{"name": "id", "value": "7"}]]}
+    (tmp_path / "change_log.json").write_text(json.dumps(entry))
+    assert_rows(change_fanout_stream(spark, str(tmp_path)), [(3, 0, "user_info", 5, "7", '{"id":"7"}')])
+
+
+def test_a_missing_input_is_an_error_rather_than_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="change_log.parquet"):
+        stream_input(spark, str(tmp_path), "change_log")
+
+
 def test_subscribers_start_where_they_ask_and_keep_their_own_progress(spark, store):
     topics = FolderTopics(store)
 

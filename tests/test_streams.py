@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import START_MS, assert_rows, deliver, moment, ms
 from tillflow import layouts
+from tillflow.operators.coupons import CouponRule
 from tillflow.session import RECOMMENDED_SETTINGS, session_settings
 from tillflow.sources.tables import Table
 from tillflow.streaming.activity import keep_daily_active, keep_sessions
@@ -167,6 +168,12 @@ def test_a_job_cannot_be_final_and_paced_or_go_on_after_it_was_final(new_job):
         new_job()
 
 
+def test_a_job_refuses_to_resume_with_windows_of_another_length(run):
+    run(keep_coupon_alerts, event_log=[])
+    with pytest.raises(ValueError, match="cannot resume"):
+        run(keep_coupon_alerts, CouponRule(window_seconds=600), event_log=[])
+
+
 def test_a_running_job_picks_up_new_files(new_job, store, tmp_path):
     deliver(tmp_path, user_info=[message(0, id="1", user_level="1")])
     with new_job(interval="100 milliseconds", files_per_batch=1) as job:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import layouts
 from tillflow.batch import backfill, feeds, order_stores, repair
-from tillflow.cli.options import RULE_OPTIONS, add_command, add_group, rule_of
+from tillflow.cli.options import add_command, add_group, value_of
 from tillflow.models import abuse, forecast, recommendations, returns, segments
 from tillflow.operators.activity import daily_active, dated_startups
 from tillflow.operators.orders import current_lines, current_orders
@@ -96,7 +96,7 @@ def _repair_daily_active(store: Folder, read: _Read, args: Namespace) -> None:
 
 def _repair_alerts(store: Folder, read: _Read, args: Namespace) -> None:
     """Recompute the stored coupon alerts from all events, the late ones included."""
-    _print_actions(repair.repair_alerts(store, read("event_log"), rule_of(args)))
+    _print_actions(repair.repair_alerts(store, read("event_log"), value_of("rule", args)))
 
 
 def _repair_sale_details(store: Folder, read: _Read, args: Namespace) -> None:
@@ -161,7 +161,7 @@ JOBS = {
         "Bring late messages into a table that a live job has stored.",
         {
             "daily-active": (_repair_daily_active,),
-            "coupon-alerts": (_repair_alerts, *RULE_OPTIONS),
+            "coupon-alerts": (_repair_alerts, "rule"),
             "sale-details": (_repair_sale_details, "ages_on"),
         },
     ),

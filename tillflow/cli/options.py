@@ -34,6 +34,12 @@ OPTIONS = {
     "output": _folder("the store that the job writes its tables to"),
     "store": _folder("a store that the jobs have written to"),
     "progress": _folder("holds the checkpoints; give the same one again to resume"),
+    "interval": {"help": "keep running, with a batch this often, such as '5 seconds'"},
+    "files_per_batch": {"type": int, "metavar": "N", "help": "take at most this many input files at once"},
+    "final": {"action": "store_true", "help": "nothing more will arrive: close all windows and waits"},
+    "topics": {"metavar": "FOLDER", "help": "the store that holds the topics (default: the output)"},
+    "kafka": {"metavar": "SERVERS", "help": "use the topics of this Kafka broker instead of folders"},
+    "from_latest": {"action": "store_true", "help": "on the first start, skip what the topics already hold"},
     "ages_on": _day("the day on which buyers' ages are taken"),
     "cutoff": _day("learn from the data before this day, and test on the rest"),
     "date": _day("the day to answer for"),
@@ -41,7 +47,7 @@ OPTIONS = {
     "count_stages": {"action": "store_true", "help": "record each batch's startups received, unseen and stored"},
     "late_after_seconds": _number(LATE_AFTER_SECONDS, "how long after its own time a message may arrive"),
     "wait_seconds": _number(Matching.wait_seconds, "how far apart a header and its line may arrive"),
-    "lanes": _number(Matching.lanes, "tasks that share the lines of one order; keep it the same when resuming"),
+    "lanes": _number(Matching.lanes, "tasks that share the lines of one order"),
     "any_order": {"action": "store_true", "help": "the input is not in order of arrival"},
     "gap_minutes": _number(30, "a longer pause ends a session"),
     "window_seconds": _number(CouponRule.window_seconds, "length of an alert window"),
@@ -62,9 +68,12 @@ OPTIONS = {
     "words": {"metavar": "FOLDER", "help": "split names and keyword by the search_words table in this folder"},
 }
 
-RULE_OPTIONS = ("window_seconds", "slide_seconds", "min_accounts")
-ROUTING_OPTIONS = ("database", "forward")
-MATCHING_OPTIONS = ("wait_seconds", "lanes")
+# The parameters that are put together from several options.
+_COMPOSED = {
+    "rule": (CouponRule, ("window_seconds", "slide_seconds", "min_accounts")),
+    "routing": (Routing, ("database", "forward")),
+    "matching": (Matching, ("wait_seconds", "lanes")),
+}
 
 
 def add_option(parser: ArgumentParser, name: str, **changes: object) -> None:
@@ -77,7 +86,8 @@ def add_command(commands, name: str, described_by: Callable, *options: str) -> A
     description = inspect.getdoc(described_by).replace("``", "")
     parser = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
     for option in options:
-        add_option(parser, option)
+        for part in _COMPOSED[option][1] if option in _COMPOSED else [option]:
+            add_option(parser, part)
     return parser
 
 
@@ -87,16 +97,9 @@ def add_group(commands, name: str, description: str):
     return parser.add_subparsers(required=True, metavar="NAME")
 
 
-def rule_of(args: Namespace) -> CouponRule:
-    """The coupon rule that the options describe."""
-    return CouponRule(args.window_seconds, args.slide_seconds, args.min_accounts)
-
-
-def routing_of(args: Namespace) -> Routing:
-    """The routing of changes that the options describe."""
-    return Routing(args.database, tuple(args.forward))
-
-
-def matching_of(args: Namespace) -> Matching:
-    """The matching of headers and lines that the options describe."""
-    return Matching(args.wait_seconds, args.lanes)
+def value_of(parameter: str, args: Namespace) -> object:
+    """A job's parameter, from one option or from the several that it is composed of."""
+    if parameter not in _COMPOSED:
+        return getattr(args, parameter)
+    build, parts = _COMPOSED[parameter]
+    return build(*[getattr(args, part) for part in parts])

@@ -7,8 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from tillflow.cli import options
-from tillflow.cli.options import add_command, add_group
+from tillflow.cli.options import add_command, add_group, add_option, value_of
 from tillflow.schemas import MESSAGES
 from tillflow.sources.files import Folder
 from tillflow.sources.topics import FolderTopics, KafkaTopics
@@ -51,51 +50,26 @@ STREAMS = {
     "relay-feeds": _Stream(flows.relay_feeds, ("collector_log", "change_log"), ("ages_on",)),
 }
 
-# The parameters that are put together from several options.
-_COMPOSITE = {
-    "rule": (options.RULE_OPTIONS, options.rule_of),
-    "routing": (options.ROUTING_OPTIONS, options.routing_of),
-    "matching": (options.MATCHING_OPTIONS, options.matching_of),
-}
-
 
 def _run(stream: _Stream, spark: SparkSession, args: Namespace) -> None:
     topics = KafkaTopics(spark, args.kafka) if args.kafka else FolderTopics(Folder(spark, args.topics or args.output))
     pace = {"interval": args.interval, "files_per_batch": args.files_per_batch, "final": args.final}
-    values = {
-        name: _COMPOSITE[name][1](args) if name in _COMPOSITE else getattr(args, name) for name in stream.parameters
-    }
+    parameters = {name: value_of(name, args) for name in stream.parameters}
     with Job(spark, args.input, args.output, args.progress, topics=topics, **pace) as job:
         inputs = [job.stream(name) if args.input else job.subscribe(name, args.from_latest) for name in stream.inputs]
-        stream.define(job, *inputs, **values)
+        stream.define(job, *inputs, **parameters)
 
 
 def register(commands) -> None:
     """Add one command for each streaming job."""
     group = add_group(commands, "stream", "Run a streaming job that keeps stored tables up to date.")
+    shared = ("output", "progress", "interval", "files_per_batch", "final", "topics", "kafka")
     for name, stream in STREAMS.items():
-        own = [
-            option for item in stream.parameters for option in (_COMPOSITE[item][0] if item in _COMPOSITE else [item])
-        ]
-        parser = add_command(group, name, stream.define, "output", "progress", *own)
-        on_topics = all(source in MESSAGES for source in stream.inputs)
-        parser.add_argument(
-            "--input",
-            required=not on_topics,
-            metavar="FOLDER",
-            help=f"holds {', '.join(f'{source}.parquet' for source in stream.inputs)}"
-            + ("; without it the job subscribes to the topics" if on_topics else ""),
-        )
-        if on_topics:
-            parser.add_argument("--from-latest", action="store_true", help="on first start, skip what the topics hold")
-        broker = parser.add_mutually_exclusive_group()
-        broker.add_argument("--topics", metavar="FOLDER", help="the store that holds the topics (default: the output)")
-        broker.add_argument("--kafka", metavar="SERVERS", help="use the topics of this Kafka broker")
-        parser.add_argument("--interval", help="keep running, with a batch this often, such as '5 seconds'")
-        parser.add_argument(
-            "--files-per-batch", type=int, metavar="N", help="take at most this many input files at once"
-        )
-        parser.add_argument(
-            "--final", action="store_true", help="nothing more will arrive: close all windows and waits"
-        )
+        parser = add_command(group, name, stream.define, *shared, *stream.parameters)
+        holds = f"holds {', '.join(stream.inputs)}"
+        if all(source in MESSAGES for source in stream.inputs):
+            add_option(parser, "input", required=False, help=f"{holds}; without it the job subscribes to the topics")
+            add_option(parser, "from_latest")
+        else:
+            add_option(parser, "input", help=holds)
         parser.set_defaults(run=partial(_run, stream))

@@ -1,5 +1,6 @@
 """The database's change log: which entries are forwarded, and what they say about orders."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,7 @@ class Routing:
     """
 
     database: str = SHOP_DATABASE
-    passing: tuple[tuple[str, str], ...] = (
+    passing: Sequence[tuple[str, str]] = (
         ("order_info", "INSERT"),
         ("order_detail", "INSERT"),
         ("user_info", "INSERT"),

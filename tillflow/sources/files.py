@@ -65,6 +65,13 @@ class Folder:
         if not self._system.rename(self._location, target._location):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
+    def remember(self, name: str, value: str) -> str:
+        """The value noted in this folder under a name. If there is none yet, ``value`` is noted."""
+        if noted := self.names(f"{name}="):
+            return noted[0].removeprefix(f"{name}=")
+        (self / f"{name}={value}").create()
+        return value
+
     def put_text(self, name: str, text: str) -> None:
         """Add a small text file that readers never see half written."""
         draft = self / f"_draft-{uuid4().hex}"
@@ -76,16 +83,20 @@ class Folder:
         draft.move_to(self / name)
 
 
-class StagingFolder(Folder):
-    """A new, hidden folder for one write. What is left in it is removed when the ``with`` block ends.
+class TemporaryFolder(Folder):
+    """A folder under a new, random name. These are the only folders that the library ever deletes.
 
-    This is the only thing the library ever deletes.
+    Used in a ``with`` block, whatever is still in it is removed when the block ends.
     """
 
-    def __init__(self, parent: Folder):
-        super().__init__(parent.spark, f"{parent.path}/_staging-{uuid4().hex}")
+    def __init__(self, parent: Folder, prefix: str):
+        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid4().hex}")
+
+    def remove_when_application_ends(self) -> None:
+        """Keep the written folder only for as long as this application can still read it."""
+        self._system.deleteOnExit(self._location)
 
-    def __enter__(self) -> StagingFolder:
+    def __enter__(self) -> TemporaryFolder:
         return self
 
     def __exit__(self, *failure: object) -> None:

@@ -1,20 +1,48 @@
-"""Input tables: Parquet at ``<folder>/<name>.parquet``, as one file or as a folder of files."""
+"""Input tables, each one file or a folder of files.
 
-from pyspark.sql import DataFrame, SparkSession
+A table lies at ``<folder>/<name>.parquet``, or as JSON lines at ``<folder>/<name>.json``. Raw app logs
+may also be plain text at ``<folder>/collector_log.text``, one body per line; a line then counts as
+received when its file was last changed.
+"""
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillflow.schemas import INPUTS
 from tillflow.sources.files import Folder
 
 
-def input_location(spark: SparkSession, folder: str, name: str) -> Folder:
-    """Where the named input table lies."""
-    return Folder(spark, folder) / f"{name}.parquet"
+def _file_name(spark: SparkSession, folder: str, name: str) -> str:
+    formats = ("parquet", "json", "text") if name == "collector_log" else ("parquet", "json")
+    candidates = [f"{name}.{file_format}" for file_format in formats]
+    for candidate in candidates:
+        if (Folder(spark, folder) / candidate).exists():
+            return candidate
+    raise FileNotFoundError(f"{folder} holds none of {', '.join(candidates)}")
+
+
+def _load(reader: DataFrameReader | DataStreamReader, name: str, file_name: str, path: str) -> DataFrame:
+    file_format = file_name.rpartition(".")[2]
+    reader = reader.format(file_format).option("recursiveFileLookup", True)
+    if file_format != "text":
+        return reader.schema(INPUTS[name]).load(path, mode="FAILFAST")
+    return reader.load(path).select(
+        F.xxhash64("_metadata.file_path", "value").alias("request_id"),
+        F.col("_metadata.file_modification_time").alias("arrival_ts"),
+        F.col("value").alias("body"),
+    )
+
+
+def input_bytes(spark: SparkSession, folder: str, name: str) -> int:
+    """The stored size of an input table."""
+    return (Folder(spark, folder) / _file_name(spark, folder, name)).size()
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
-    location = input_location(spark, folder, name)
-    return spark.read.schema(INPUTS[name]).parquet(location.path, recursiveFileLookup=True)
+    file_name = _file_name(spark, folder, name)
+    return _load(spark.read, name, file_name, f"{folder}/{file_name}")
 
 
 def read_inputs(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -24,11 +52,7 @@ def read_inputs(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 def stream_input(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream that picks up new files, oldest first."""
-    location = input_location(spark, folder, name)
-    if not location.exists():
-        raise FileNotFoundError(location.path)
-    reader = spark.readStream.schema(INPUTS[name]).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    file_name = _file_name(spark, folder, name)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return _load(reader, name, file_name, f"{folder}/{{{file_name}}}")

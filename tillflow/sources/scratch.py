@@ -12,33 +12,34 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.session import is_local
-from tillflow.sources.files import Folder
+from tillflow.sources.files import Folder, TemporaryFolder
 
 _SETTING = "spark.checkpoint.dir"
 
 
-def _shared_root(spark: SparkSession) -> str:
+def _shared_root(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     root = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not is_local(spark):
-        raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillflow-"))
-    return context.getCheckpointDir()
+    if not root:
+        if not is_local(spark):
+            raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillflow-"))
+        root = context.getCheckpointDir()
+    return Folder(spark, root) / "tillflow"
 
 
 def new_scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A path in shared storage that nothing else uses."""
-    return Folder(spark, _shared_root(spark)) / f"tillflow/{purpose}-{uuid4().hex}"
+    """A path in shared storage that nothing else uses. What is written there stays."""
+    return _shared_root(spark) / f"{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, into shared storage, and return them as read from there."""
+    """Compute rows once, into shared storage until the application ends, and return them as read from there."""
     spark = rows.sparkSession
-    path = new_scratch_folder(spark, "rows").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = TemporaryFolder(_shared_root(spark), "rows")
+    rows.write.parquet(folder.path)
+    folder.remove_when_application_ends()
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:

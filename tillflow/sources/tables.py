@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillflow.sources.files import Folder, StagingFolder
+from tillflow.sources.files import Folder, TemporaryFolder
 
 # A writer merges every MERGE_WIDTH commits of equal span, until they span LARGEST_MERGE batches.
 MERGE_WIDTH = 16
@@ -32,7 +32,10 @@ def new_batch_name() -> str:
 
 
 class Commit(NamedTuple):
-    """One published folder, holding the writes numbered ``first`` to ``last``."""
+    """One published folder, holding the writes numbered ``first`` to ``last``.
+
+    Its ``kind`` is 'batch' for one write, 'merge' for several, or 'whole' for the entire table.
+    """
 
     first: int
     last: int
@@ -193,7 +196,7 @@ class Table:
         if order := [*folders, *self._file_order()]:
             arranged = arranged.sortWithinPartitions(*order)
         written = Observation()
-        with StagingFolder(self.folder) as staging:
+        with TemporaryFolder(self.folder, "_staging") as staging:
             writer = arranged.observe(written, F.count("*").alias("rows")).write
             writer.format(self.layout.format).partitionBy(*folders).save(staging.path)
             yield staging, written.get["rows"]
@@ -231,8 +234,8 @@ class TableFamily:
         """The table of one value, without that column."""
         layout = self._root.layout
         fields = [field for field in self._root._file_schema if field.name != self._column]
-        name = f"{self._column}={value}"
-        return Layout(name, StructType(fields).toDDL(), format=layout.format).at(self._root.folder)
+        own = Layout(f"{self._column}={value}", StructType(fields).toDDL(), format=layout.format, merges=layout.merges)
+        return own.at(self._root.folder)
 
     def read(self) -> DataFrame:
         """The rows of all members. A filter on the family's column skips the other folders."""

@@ -36,10 +36,7 @@ class Topics(Protocol):
 
 def _subscribed_at(progress: Folder, topic: str, now: int) -> int:
     """Where a subscriber began: ``now`` the first time, and the same again in every later run."""
-    note = progress / f"subscriptions/{topic}"
-    if not note.names():
-        (note / str(now)).create()
-    return int(note.names()[0])
+    return int((progress / "subscriptions").remember(topic, str(now)))
 
 
 class FolderTopics:

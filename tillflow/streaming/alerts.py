@@ -28,6 +28,7 @@ def keep_coupon_alerts(
 
     Windows are judged ``span_seconds`` at a time. Longer spans give the same alerts later, with less state.
     """
+    job.pin("alert_windows", rule.window_seconds, span_seconds)
     evidence = layouts.ALERT_EVIDENCE.at(job.store)
     intake = layouts.ALERT_INTAKE.at(job.store)
     alerts = layouts.ALERTS.at(job.store)

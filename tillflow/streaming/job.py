@@ -75,6 +75,17 @@ class Job:
         elif self.clock.is_closed():
             raise ValueError(f"a final run has closed {self._progress.path}; use a new progress folder")
 
+    def run(self, define: Callable[..., None], *inputs: str, **options: object) -> None:
+        """Start ``define(job, *streams, **options)`` on the named input tables, and wait for its stages to end."""
+        with self:
+            define(self, *map(self.stream, inputs), **options)
+
+    def pin(self, name: str, *values: int) -> None:
+        """Refuse to resume with other values of parameters that have shaped the job's state."""
+        wanted = "_".join(map(str, values))
+        if (pinned := self._progress.remember(name, wanted)) != wanted:
+            raise ValueError(f"{self._progress.path} was started with {name} {pinned} and cannot resume with {wanted}")
+
     def stream(self, name: str) -> DataFrame:
         """An input table as a stream."""
         if self._source is None:
@@ -118,7 +129,8 @@ class Job:
         its backlog, for the sake of stages that read its output. ``settings`` apply to this stage alone.
         """
         checkpoint = self._progress / stage
-        identity = _identity(checkpoint)
+        # A new checkpoint numbers its batches from 0 again, so their names also say which checkpoint it is.
+        identity = checkpoint.remember("writer", uuid4().hex[:12])
         # Spark turns adaptive execution off in a stateful query, but the writers' joins are batch work.
         # And compressing a batch that is cached for seconds costs more than reading it.
         for_writers = {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE), _COMPRESS_CACHE: "false"}
@@ -171,14 +183,6 @@ class Job:
             self.stop()
 
 
-def _identity(checkpoint: Folder) -> str:
-    """A name that lives as long as a checkpoint, since a new checkpoint numbers its batches from 0 again."""
-    if not (known := checkpoint.names("writer=")):
-        known = [f"writer={uuid4().hex[:12]}"]
-        (checkpoint / known[0]).create()
-    return known[0].removeprefix("writer=")
-
-
 def _has_ended(stage: str, query: StreamingQuery) -> bool:
     if not query.awaitTermination(1):
         return False

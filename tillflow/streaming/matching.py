@@ -4,7 +4,7 @@ Both sides have ``order_id`` and ``arrival_ms``, and a ``header_version`` or a `
 """
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,6 +81,7 @@ def _join_streams(headers: DataFrame, lines: DataFrame, matching: Matching, how:
 
 def match_in_state(job: Job, headers: DataFrame, lines: DataFrame, matching: Matching, store: BatchWriter) -> None:
     """Let messages wait in the state of a stream-stream join, which forgets them when their wait is over."""
+    job.pin("matching", *astuple(matching))
     timed = [side.withColumn(EVENT_TIME, instant(F.col("arrival_ms"))) for side in (headers, lines)]
     sides = [side.withWatermark(EVENT_TIME, f"{DISORDER_SECONDS} seconds") for side in timed]
 

@@ -12,7 +12,7 @@ from tillflow.functions.times import arrival_ms
 from tillflow.operators.batches import cut_points
 from tillflow.session import replay_batches, shuffle_partitions
 from tillflow.sources.files import Folder
-from tillflow.sources.inputs import input_location, read_input
+from tillflow.sources.inputs import input_bytes, read_input
 from tillflow.sources.scratch import new_scratch_folder
 from tillflow.sources.topics import Topics
 from tillflow.streaming.job import Job
@@ -53,20 +53,20 @@ def replay(
     partitions = min(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
 
     def run(source: str, final: bool) -> None:
-        with Job(spark, source, store.path, progress.path, final=final, topics=topics, partitions=partitions) as job:
-            define(job, *map(job.stream, inputs), **options)
+        job = Job(spark, source, store.path, progress.path, final=final, topics=topics, partitions=partitions)
+        job.run(define, *inputs, **options)
 
-    wanted = replay_batches(spark, sum(input_location(spark, data_dir, name).size() for name in inputs))
+    wanted = replay_batches(spark, sum(input_bytes(spark, data_dir, name) for name in inputs))
     if wanted <= 1:
         run(data_dir, final=True)
         return store
 
     slices = _write_slices(data_dir, inputs, wanted, scratch / "slices")
-    inbox = (scratch / "inbox").path
+    inbox = scratch / "inbox"
     for number in range(slices):
         for name in inputs:
-            table = input_location(spark, inbox, name).create()
+            table = (inbox / f"{name}.parquet").create()
             if (files := scratch / f"slices/{name}/slice={number}").exists():
                 files.move_to(table / str(number))
-        run(inbox, final=number == slices - 1)
+        run(inbox.path, final=number == slices - 1)
     return store

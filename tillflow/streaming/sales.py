@@ -1,5 +1,6 @@
 """The live sale-detail table, and the report of what it misses."""
 
+from dataclasses import astuple
 from datetime import date
 from itertools import count
 
@@ -80,6 +81,7 @@ def keep_sale_details(
 
 def keep_expired_messages(job: Job, headers: DataFrame, lines: DataFrame, matching: Matching = Matching()) -> None:
     """Append each valid header or line whose wait ends without a counterpart, for later repair."""
+    job.pin("matching", *astuple(matching))
     unmatched = unmatched_copies(
         job.clock.watermark(_headers(headers), F.col("arrival_ms"), headers),
         job.clock.watermark(_lines(lines), F.col("arrival_ms"), lines),
