@@ -10,14 +10,18 @@ from pyspark.errors import StreamingQueryException
 from tests.support import START_MS, assert_rows, deliver, moment, ms
 from tillflow import layouts
 from tillflow.operators.coupons import CouponRule
+from tillflow.plans.sales import expired_orders_stream, sale_detail_stream
 from tillflow.session import RECOMMENDED_SETTINGS, session_settings
+from tillflow.sources.inputs import read_inputs
 from tillflow.sources.tables import Table
 from tillflow.streaming.activity import keep_daily_active, keep_sessions
 from tillflow.streaming.alerts import keep_coupon_alerts
 from tillflow.streaming.events import keep_distinct_actions
+from tillflow.streaming.expiry import keep_expired_messages
 from tillflow.streaming.job import Job
+from tillflow.streaming.matching import Matching
 from tillflow.streaming.orders import hourly_revenue, keep_hourly_revenue, keep_orders, keep_users
-from tillflow.streaming.sales import keep_expired_messages, keep_sale_details
+from tillflow.streaming.sales import keep_sale_details
 
 _MESSAGE_IDS = count(1000)
 
@@ -143,6 +147,21 @@ def test_a_new_line_does_not_extend_the_wait_of_another(run, store):
     assert_rows(expired, [("header", "alone", None, ms(300)), ("line", "1", "a", ms(300))])
 
 
+def test_one_order_with_a_flood_of_headers_and_lines_is_not_paired_up(spark, tmp_path):
+    flood = range(30_000)
+    headers = [header("1", n / 100, order_status=str(n)) for n in flood]
+    lines = [line(str(n), "1", (n - 1) / 100 - 300) for n in flood]
+    folder = deliver(tmp_path, order_info=headers, order_detail=lines, user_info=[])
+    sales = sale_detail_stream(spark, folder).select("order_detail_id", "order_status")
+    assert_rows(sales, [(str(n), str(n - 1)) for n in flood[1:]])
+    expired = expired_orders_stream(spark, folder).select("side", "msg_id")
+    assert_rows(expired, [("line", lines[0]["msg_id"]), ("header", headers[-1]["msg_id"])])
+
+
+def test_ordinary_bursts_wait_in_state(spark, awkward):
+    assert not Matching().fitted_to(*read_inputs(spark, awkward, "order_info", "order_detail")).in_tables
+
+
 def test_a_pause_of_exactly_the_gap_continues_a_session_across_a_stop(run, store):
     epoch = -START_MS / 1000
     run(keep_sessions, startup_log=[log(epoch), log(0), log(2400, mid=None)], event_log=[log(2400, mid=None)])

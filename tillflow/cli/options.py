@@ -48,7 +48,7 @@ OPTIONS = {
     "late_after_seconds": _number(LATE_AFTER_SECONDS, "how long after its own time a message may arrive"),
     "wait_seconds": _number(Matching.wait_seconds, "how far apart a header and its line may arrive"),
     "lanes": _number(Matching.lanes, "tasks that share the lines of one order"),
-    "any_order": {"action": "store_true", "help": "the input is not in order of arrival"},
+    "in_tables": {"action": "store_true", "help": "let messages wait in tables, for input in any order"},
     "gap_minutes": _number(30, "a longer pause ends a session"),
     "window_seconds": _number(CouponRule.window_seconds, "length of an alert window"),
     "slide_seconds": _number(CouponRule.slide_seconds, "distance between alert windows"),
@@ -72,7 +72,7 @@ OPTIONS = {
 _COMPOSED = {
     "rule": (CouponRule, ("window_seconds", "slide_seconds", "min_accounts")),
     "routing": (Routing, ("database", "forward")),
-    "matching": (Matching, ("wait_seconds", "lanes")),
+    "matching": (Matching, ("wait_seconds", "lanes", "in_tables")),
 }
 
 

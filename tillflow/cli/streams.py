@@ -11,7 +11,7 @@ from tillflow.cli.options import add_command, add_group, add_option, value_of
 from tillflow.schemas import MESSAGES
 from tillflow.sources.files import Folder
 from tillflow.sources.topics import FolderTopics, KafkaTopics
-from tillflow.streaming import activity, alerts, events, flows, ingest, orders, sales
+from tillflow.streaming import activity, alerts, events, expiry, flows, ingest, orders, sales
 from tillflow.streaming.job import Job
 
 
@@ -38,9 +38,9 @@ STREAMS = {
     "first-orders": _Stream(orders.keep_first_orders, ("order_info",)),
     "hourly-revenue": _Stream(orders.keep_hourly_revenue, ("order_info",)),
     "sale-details": _Stream(
-        sales.keep_sale_details, (*_HEADERS_AND_LINES, "user_info"), ("ages_on", "matching", "any_order")
+        sales.keep_sale_details, (*_HEADERS_AND_LINES, "user_info"), ("ages_on", "matching")
     ),
-    "expired-messages": _Stream(sales.keep_expired_messages, _HEADERS_AND_LINES, ("matching",)),
+    "expired-messages": _Stream(expiry.keep_expired_messages, _HEADERS_AND_LINES, ("wait_seconds",)),
     "logs-to-daily-active": _Stream(flows.logs_to_daily_active, ("collector_log",)),
     "logs-to-coupon-alerts": _Stream(flows.logs_to_coupon_alerts, ("collector_log",), ("rule",)),
     "changes-to-orders": _Stream(flows.changes_to_orders, ("change_log",), ("routing",)),

@@ -89,18 +89,21 @@ def member_types(text: Column) -> Column:
     """
     tagged = F.regexp_replace(text, rf'"({_STRING_CONTENT})"', '"s$1"')
 
-    def json_type(value: Column) -> Column:
-        initials = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
-        by_initial = F.map_from_arrays(F.lit(list(initials)), F.lit(list(initials.values())))
-        initial = F.coalesce(F.substring(value, 1, 1), F.lit("n"))
-        return F.coalesce(F.try_element_at(by_initial, initial), F.lit("number"))
+    def described(member: Column) -> Column:
+        initial = F.substring(member["value"], 1, 1)
+        json_type = (
+            F.when(initial == "s", "string")
+            .when(initial.isNull(), "null")
+            .when(initial == "{", "object")
+            .when(initial == "[", "array")
+            .when(initial.isin("t", "f"), "boolean")
+            .otherwise("number")
+        )
+        return F.struct(F.substr(member["key"], F.lit(2)).alias("field"), json_type.alias("json_type"))
 
     def describe(members: Column) -> Column:
-        return F.transform(
-            F.array_distinct(F.map_keys(members)),
-            lambda name: F.struct(
-                F.substr(name, F.lit(2)).alias("field"), json_type(members[name]).alias("json_type")
-            ),
-        )
+        names = F.map_keys(members)
+        firsts = F.filter(F.map_entries(members), lambda member, at: F.array_position(names, member["key"]) == at + 1)
+        return F.transform(firsts, described)
 
     return F.flatten(F.transform(F.array(F.from_json(tagged, "map<string,string>", _STRICT)), describe))

@@ -173,6 +173,12 @@ RECEIVED_LINES = Layout(
     f"line_version {_VERSION_STRUCT}, arrival_ms bigint, arrival_date date",
     day="arrival_date",
 )
+ORDER_ARRIVALS = Layout(
+    "order_arrivals",
+    "side string, msg_id bigint, order_id string, order_detail_id string, arrival_ts timestamp, arrival_ms bigint, "
+    "arrival_date date",
+    day="arrival_date",
+)
 EXPIRED_MESSAGES = Layout(
     "expired_messages", "side string, msg_id bigint, order_id string, order_detail_id string, expired_ms bigint"
 )

@@ -10,11 +10,12 @@ from tillflow.operators.orders import clean_headers, clean_lines
 from tillflow.operators.sales import SALE_COLUMNS
 from tillflow.plans.common import AGES_ON, SALE_INPUTS, backfilled_sale_store, lines_in, sales_in, sales_with_buyers_in
 from tillflow.sources.files import Folder
-from tillflow.sources.inputs import read_input, read_inputs
+from tillflow.sources.inputs import read_inputs
+from tillflow.streaming.expiry import keep_expired_messages
 from tillflow.streaming.flows import changes_to_sale_details
 from tillflow.streaming.matching import Matching
 from tillflow.streaming.replay import replay
-from tillflow.streaming.sales import keep_expired_messages, keep_sale_details
+from tillflow.streaming.sales import keep_sale_details
 
 
 def _stored_sales(store: Folder) -> DataFrame:
@@ -22,7 +23,7 @@ def _stored_sales(store: Folder) -> DataFrame:
 
 
 def _live_sale_store(spark: SparkSession, data_dir: str) -> Folder:
-    matching = Matching().fitted_to(read_input(spark, data_dir, "order_detail"))
+    matching = Matching().fitted_to(*read_inputs(spark, data_dir, "order_info", "order_detail"))
     return replay(spark, data_dir, keep_sale_details, *SALE_INPUTS, ages_on=AGES_ON, matching=matching)
 
 
@@ -48,8 +49,7 @@ def sale_detail_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expired_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headers and lines that waited five minutes without a counterpart."""
-    matching = Matching().fitted_to(read_input(spark, data_dir, "order_detail"))
-    store = replay(spark, data_dir, keep_expired_messages, "order_info", "order_detail", matching=matching)
+    store = replay(spark, data_dir, keep_expired_messages, "order_info", "order_detail")
     return layouts.EXPIRED_MESSAGES.at(store).read()
 
 

@@ -1,5 +1,6 @@
 """Whole chains from a raw feed, through the topics, to a stored table. Each stage has its own checkpoint."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -48,7 +49,7 @@ def changes_to_sale_details(
     """
     forward_changes(job, entries, routing)
     streams = map(job.subscribe, ("order_info", "order_detail", "user_info"))
-    keep_sale_details(job, *streams, ages_on, matching, any_order=True)
+    keep_sale_details(job, *streams, ages_on, replace(matching, in_tables=True))
 
 
 def relay_feeds(job: Job, requests: DataFrame, entries: DataFrame, ages_on: date) -> None:
@@ -66,5 +67,5 @@ def relay_feeds(job: Job, requests: DataFrame, entries: DataFrame, ages_on: date
         lambda: keep_daily_active(job, startups),
         lambda: keep_orders(job, headers),
         lambda: keep_coupon_alerts(job, events, late_after_seconds=0),
-        lambda: keep_sale_details(job, headers, lines, users, ages_on, any_order=True),
+        lambda: keep_sale_details(job, headers, lines, users, ages_on, Matching(in_tables=True)),
     )

@@ -4,7 +4,7 @@ Both sides have ``order_id`` and ``arrival_ms``, and a ``header_version`` or a `
 """
 
 import math
-from dataclasses import astuple, dataclass, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,9 @@ from tillflow.streaming.job import BatchWriter, Job
 
 _MAX_LANES = 32
 
+# In state, a line meets every header that its order got around that time. Beyond this many, tables do better.
+_MAX_HEADERS_IN_STATE = 16
+
 # An inner join has nothing to emit when only time has passed; the next real batch clears its state.
 _NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
@@ -29,10 +32,14 @@ class Matching:
 
     The lines that one order gets at one time are shared among ``lanes`` tasks. Every header is
     copied to each lane, so more lanes cost more state.
+
+    Messages wait in Spark's state, or else ``in_tables``. That is slower per batch, but takes input in
+    any order, and its work stays linear when one header is sent a great many times.
     """
 
     wait_seconds: int = 300
     lanes: int = 4
+    in_tables: bool = False
 
     def __post_init__(self) -> None:
         if min(self.wait_seconds, self.lanes) < 1:
@@ -47,15 +54,26 @@ class Matching:
         """Numbers time in slots so long that a message's wait, before and after it, reaches exactly two."""
         return floor_div(millis, 2 * self.wait_ms)
 
-    def fitted_to(self, lines: DataFrame) -> "Matching":
-        """With just enough lanes that the largest burst in a table of line messages fills no task by itself."""
-        bursts = lines.where(F.col("order_id").isNotNull()).groupBy("order_id", self.slot(arrival_ms())).count()
-        (share,) = bursts.agg(F.max("count") / F.sum("count")).first()
-        wanted = math.ceil((share or 0) * lines.sparkSession.sparkContext.defaultParallelism)
-        return replace(self, lanes=max(1, min(wanted, _MAX_LANES)))
+    def fitted_to(self, headers: DataFrame, lines: DataFrame) -> "Matching":
+        """Suited to the largest bursts that one order has in tables of header and line messages."""
+        slot = self.slot(arrival_ms()).alias("slot")
+        messages = headers.select(F.col("id").alias("order_id"), slot, F.lit(False).alias("is_line")).union(
+            lines.select("order_id", slot, F.lit(True))
+        )
+        most_headers, share_of_lines = (
+            messages.where(F.col("order_id").isNotNull())
+            .groupBy("order_id", "slot")
+            .agg(F.count_if(~F.col("is_line")).alias("headers"), F.count_if("is_line").alias("lines"))
+            .agg(F.max("headers").alias("most"), F.try_divide(F.max("lines"), F.sum("lines")).alias("share"))
+            .fillna(0)
+            .first()
+        )
+        lanes = math.ceil(share_of_lines * lines.sparkSession.sparkContext.defaultParallelism)
+        in_tables = self.in_tables or most_headers > _MAX_HEADERS_IN_STATE
+        return replace(self, lanes=max(1, min(lanes, _MAX_LANES)), in_tables=in_tables)
 
 
-def _join_streams(headers: DataFrame, lines: DataFrame, matching: Matching, how: str) -> DataFrame:
+def _join_streams(headers: DataFrame, lines: DataFrame, matching: Matching) -> DataFrame:
     """Join watermarked headers and lines by order, time slot and lane.
 
     With slot and lane in the key, a huge order is spread over tasks, and a line is only compared with
@@ -76,19 +94,18 @@ def _join_streams(headers: DataFrame, lines: DataFrame, matching: Matching, how:
     wait = F.expr(f"INTERVAL {matching.wait_seconds} SECONDS")
     same_key = (F.col("header_id") == F.col("order_id")) & (F.col("header_lane") == F.col("line_lane"))
     in_time = F.col("line_time").between(F.col("header_time") - wait, F.col("header_time") + wait)
-    return left.join(right, same_key & in_time, how)
+    return left.join(right, same_key & in_time)
 
 
 def match_in_state(job: Job, headers: DataFrame, lines: DataFrame, matching: Matching, store: BatchWriter) -> None:
     """Let messages wait in the state of a stream-stream join, which forgets them when their wait is over."""
-    job.pin("matching", *astuple(matching))
     timed = [side.withColumn(EVENT_TIME, instant(F.col("arrival_ms"))) for side in (headers, lines)]
     sides = [side.withWatermark(EVENT_TIME, f"{DISORDER_SECONDS} seconds") for side in timed]
 
     def newest_pairs(pairs: DataFrame) -> DataFrame:
         return latest_per_key(pairs, ["order_detail_id"], ["line_version", "header_version"])
 
-    joined = _join_streams(*sides, matching, "inner")
+    joined = _join_streams(*sides, matching)
     job.start("sale_details", joined, store, condense=newest_pairs, settings=_NO_IDLE_BATCHES)
 
 
@@ -116,29 +133,4 @@ def match_in_tables(job: Job, headers: DataFrame, lines: DataFrame, matching: Ma
             )
 
     both_sides = headers.unionByName(lines, allowMissingColumns=True)
-    job.start("sale_details_any_order", both_sides.withColumn("arrival_date", day_of(F.col("arrival_ms"))), match)
-
-
-def unmatched_copies(headers: DataFrame, lines: DataFrame, matching: Matching) -> DataFrame:
-    """From watermarked streams: each line, and each copy of a header, whose wait ended without a match."""
-    is_line = F.col("header_id").isNull()
-    return (
-        _join_streams(headers, lines, matching, "full")
-        .where(is_line | F.col("order_id").isNull())
-        .select(
-            F.when(is_line, "line").otherwise("header").alias("side"),
-            F.coalesce("header_version", "line_version").alias("version"),
-            F.coalesce("header_id", "order_id").alias("order_id"),
-            "order_detail_id",
-            (F.unix_millis(F.coalesce("header_time", "line_time")) + matching.wait_ms).alias("expired_ms"),
-        )
-    )
-
-
-def lone_messages(copies: DataFrame, matching: Matching) -> DataFrame:
-    """The messages in a micro-batch of ``unmatched_copies`` that met nothing at all.
-
-    All copies of a header expire in the same batch. It met no line only if none of them did.
-    """
-    alone = (F.col("side") == "line") | (F.col("count") == 2 * matching.lanes)
-    return copies.groupBy(*copies.columns).count().where(alone).withColumn("msg_id", F.col("version.msg_id"))
+    job.start("sale_details_in_tables", both_sides.withColumn("arrival_date", day_of(F.col("arrival_ms"))), match)

@@ -1,4 +1,4 @@
-"""The live sale-detail table, and the report of what it misses."""
+"""The live sale-detail table."""
 
 from dataclasses import astuple
 from datetime import date
@@ -16,7 +16,7 @@ from tillflow.operators.screening import rejected
 from tillflow.session import cached
 from tillflow.sources.files import Folder
 from tillflow.streaming.job import Job
-from tillflow.streaming.matching import Matching, lone_messages, match_in_state, match_in_tables, unmatched_copies
+from tillflow.streaming.matching import Matching, match_in_state, match_in_tables
 from tillflow.streaming.orders import keep_users
 
 # With 5-second batches, stored sales catch up with changed accounts once an hour.
@@ -53,14 +53,13 @@ def keep_sale_details(
     users: DataFrame,
     ages_on: date,
     matching: Matching = Matching(),
-    any_order: bool = False,
 ) -> None:
     """Keep one sale per order line that arrives near enough in time to its header, with the buyer.
 
     Of several versions, the newest line with its newest header wins. The user table is brought up to
     date first, and stored sales follow later changes of an account at each start and then hourly.
-    If messages may come in ``any_order``, they wait in tables instead of in state, and none is too late.
     """
+    job.pin("matching", *astuple(matching))
     sale_table, user_table = layouts.SALE_DETAILS.at(job.store), layouts.USERS.at(job.store)
     batches = count(1)
 
@@ -75,17 +74,5 @@ def keep_sale_details(
     job.start("invalid_lines", rejected(lines, "order_detail"), job.quarantine("sale_details", "order_detail"))
     keep_users(job, users)
     refresh_buyers(job.store, ages_on)
-    match = match_in_tables if any_order else match_in_state
+    match = match_in_tables if matching.in_tables else match_in_state
     match(job, _headers(headers), _lines(lines), matching, store)
-
-
-def keep_expired_messages(job: Job, headers: DataFrame, lines: DataFrame, matching: Matching = Matching()) -> None:
-    """Append each valid header or line whose wait ends without a counterpart, for later repair."""
-    job.pin("matching", *astuple(matching))
-    unmatched = unmatched_copies(
-        job.clock.watermark(_headers(headers), F.col("arrival_ms"), headers),
-        job.clock.watermark(_lines(lines), F.col("arrival_ms"), lines),
-        matching,
-    )
-    table = layouts.EXPIRED_MESSAGES.at(job.store)
-    job.start("expired_messages", unmatched, table.append, condense=lambda copies: lone_messages(copies, matching))
