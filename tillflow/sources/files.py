@@ -96,8 +96,13 @@ class TemporaryFolder(Folder):
         """Keep the written folder only for as long as this application can still read it."""
         self._system.deleteOnExit(self._location)
 
+    def remove(self) -> None:
+        """Delete the folder now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
+
     def __enter__(self) -> TemporaryFolder:
         return self
 
     def __exit__(self, *failure: object) -> None:
-        self._system.delete(self._location, True)
+        self.remove()

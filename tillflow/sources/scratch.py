@@ -5,27 +5,34 @@ a true size to plan the next join with.
 """
 
 import tempfile
+from contextlib import AbstractContextManager
+from functools import cache
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.session import is_local
+from tillflow.session import is_local, session_settings, shuffle_partitions
 from tillflow.sources.files import Folder, TemporaryFolder
 
 _SETTING = "spark.checkpoint.dir"
 
+# The folders that this module made, by the DataFrame that reads them.
+_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+
+
+@cache
+def _folder_on_this_machine() -> str:
+    return tempfile.mkdtemp(prefix="tillflow-")
+
 
 def _shared_root(spark: SparkSession) -> Folder:
-    context = spark.sparkContext
-    root = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if not is_local(spark):
-            raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillflow-"))
-        root = context.getCheckpointDir()
-    return Folder(spark, root) / "tillflow"
+    root = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not root and not is_local(spark):
+        raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
+    return Folder(spark, root or _folder_on_this_machine()) / "tillflow"
 
 
 def new_scratch_folder(spark: SparkSession, purpose: str) -> Folder:
@@ -33,13 +40,18 @@ def new_scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     return _shared_root(spark) / f"{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def _tracked(stored: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    folder.remove_when_application_ends()
+    _folders[stored] = folder
+    return stored
+
+
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute rows once, into shared storage until the application ends, and return them as read from there."""
     spark = rows.sparkSession
     folder = TemporaryFolder(_shared_root(spark), "rows")
-    rows.write.parquet(folder.path)
-    folder.remove_when_application_ends()
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    rows.write.parquet(folder.path, partitionBy=partition_by or None)
+    return _tracked(spark.read.schema(rows.schema).parquet(folder.path), folder)
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -52,3 +64,38 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like ``materialize``, and also return the number of rows."""
     return materialize_measured(rows, F.count("*"))
+
+
+def bucket_count(spark: SparkSession) -> int:
+    """Into how many buckets ``materialize_bucketed`` deals its rows."""
+    return min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Like ``materialize``, but grouping or joining the result by ``key`` does not shuffle it.
+
+    Every task writes a file for each bucket that it meets, so the rows of a key should already lie together.
+    """
+    spark = rows.sparkSession
+    folder = TemporaryFolder(_shared_root(spark), "buckets")
+    name = f"tillflow_scratch_{uuid4().hex}"
+    rows.write.bucketBy(bucket_count(spark), key).saveAsTable(name, format="parquet", path=folder.path)
+    # Only a catalog table can tell Spark about buckets. Once the plan holds them, the entry may go.
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return _tracked(stored, folder)
+
+
+def release(*stored: DataFrame) -> None:
+    """Remove results of the ``materialize`` functions that nothing will read again."""
+    for rows in stored:
+        _folders.pop(rows).remove()
+
+
+def sparing_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the ``with`` block, compress what is written tightly and drop each job's shuffle files when it ends."""
+    settings = {
+        "spark.sql.parquet.compression.codec": "zstd",
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    }
+    return session_settings(spark, settings)
