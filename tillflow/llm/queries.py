@@ -1,14 +1,21 @@
 """Ready-made queries of ``(spark, data_dir)`` that apply each operator to a whole table.
 
 The tables lie in ``data_dir`` as ``<name>.parquet``: ``documents`` (doc_id, text, source),
-``labels`` (doc_id, toxic) and ``embeddings`` (vec_id, embedding).
+``labels`` (doc_id, toxic) and ``embeddings`` (vec_id, embedding). The environment variable
+TOKENIZER_DIR names the folder with the tokenizers' files.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import neighbours, quality, secret_scan, simhash, substrings
-from tillflow.llm.text import words_of
+from tillflow.llm import katz, neighbours, packing, quality, secret_scan, sentence_pieces, simhash, substrings, toxicity
+from tillflow.llm.text import or_empty, words_of
+
+PIECE_MODEL = "piece_bpe_32k.model"
+PACKING_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT_ID = 1
 
 _GENERIC_SECRETS = ("assign", "access", "hex")
 
@@ -18,12 +25,43 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of a tokenizer's file, by default in TOKENIZER_DIR. Executors need not have it."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of doc_id, as text, leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
+
+
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the twenty others with the largest inner product."""
     embeddings = read_table(spark, data_dir, "embeddings")
     return neighbours.search(neighbours.build_index(embeddings), embeddings.where(F.col("vec_id") % 20 == 0), k=20)
 
 
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, a digest of the text that they decode to, and whether that is the original."""
+    model = tokenizer_file(PIECE_MODEL)
+    original = F.unhex(F.sha2(or_empty("text"), 256)).alias("original")
+    encoded = sentence_pieces.encode(read_table(spark, data_dir, "documents").select("doc_id", "text", original), model)
+    return encoded.withColumn("decoded_sha256", F.sha2(sentence_pieces.decode("ids", model), 256)).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        "ids",
+        "decoded_sha256",
+        (F.unhex("decoded_sha256") == F.col("original")).alias("round_trip"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a trigram Katz model that is learned from all but a seventh of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 7)
+    scores = katz.score_documents(docs, katz.fit_katz(docs.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.drop("doc_id").columns)
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as 'kind:start:end', with counts and a digest of the generic kinds."""
 
@@ -41,6 +79,20 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    docs = read_table(spark, data_dir, "documents")
+    pieces = packing.cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT_ID)
+    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a classifier that has not seen the labels of a fifth of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, 5)
+    model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated passages, and a digest of the words that it keeps."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
