@@ -72,11 +72,11 @@ def deliver(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
+def duck(folder: str, tables: Iterable[str] = INPUTS) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's input tables as views."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in INPUTS:
+    for name in tables:
         path = Path(folder) / f"{name}.parquet"
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path
