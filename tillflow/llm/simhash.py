@@ -87,16 +87,17 @@ def _shared_buckets(fingerprints: DataFrame, radius: int, bucket_limit: int) ->
     The members of a crowded bucket agree on its mask, so they differ only in the other bits. Those
     are covered again, which about halves them each time, until no bucket is crowded.
     """
-    spark = fingerprints.sparkSession
-    members, masks, buckets = fingerprints.withColumn("parent", F.lit(0)), {0: 0}, []
+    members, crowded_masks, buckets = fingerprints.withColumn("table", F.lit(0).cast("long")), {0: 0}, []
+    fan_out = 2 ** (radius + 1)
     while True:
-        children = [(parent, mask) for parent, fixed in masks.items() for mask in covering_masks(radius, fixed)]
-        tables = spark.createDataFrame(
-            [(table, *child) for table, child in enumerate(children)], "table int, parent int, mask long"
-        )
-        # The number of tables depends on the radius and the 64 bits alone, never on the data.
-        placed = members.join(F.broadcast(tables), "parent").select(
-            "fingerprint", "table", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bits")
+        # The number of hash tables depends on the radius and the 64 bits alone, never on the data.
+        covers = {table: covering_masks(radius, mask) for table, mask in crowded_masks.items()}
+        listed = ", ".join(f"{table}L, array({'L, '.join(map(str, masks))}L)" for table, masks in covers.items())
+        own_cover = F.expr(f"map({listed})")[F.col("table")]
+        placed = members.select("*", F.posexplode(own_cover).alias("place", "mask")).select(
+            "fingerprint",
+            (F.col("table") * fan_out + F.col("place")).alias("table"),
+            F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bits"),
         )
         sizes = materialize(placed.groupBy("bits", "table").count().where(F.col("count") > 1))
         placed, is_crowded = lookup(placed, sizes, ["bits", "table"]), F.col("count") > bucket_limit
@@ -105,8 +106,8 @@ def _shared_buckets(fingerprints: DataFrame, radius: int, bucket_limit: int) ->
         crowded_tables = sizes.where(is_crowded).select("table").distinct().collect()
         if not crowded_tables:
             return reduce(DataFrame.unionByName, buckets)
-        masks = {row.table: children[row.table][1] for row in crowded_tables}
-        members = materialize(placed.where(is_crowded).select("fingerprint", F.col("table").alias("parent")))
+        crowded_masks = {table: covers[table // fan_out][table % fan_out] for (table,) in crowded_tables}
+        members = materialize(placed.where(is_crowded).select("fingerprint", "table"))
 
 
 def link_fingerprints(fingerprints: DataFrame, radius: int, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
