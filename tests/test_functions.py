@@ -92,6 +92,8 @@ def test_fields_are_read_as_the_text_that_was_sent(apply):
     expected = {f'{{"a": {text}}}': text for text in ("17", "12.50", "1E3", "-0", "-0.0", "12345678.5", "true", "[1]")}
     expected |= {'{"a":" \\u00e9"}': " é", '{"a":null}': None, '{"A":1,"x":{"a":1}}': None}
     expected |= {'{"a":",\\"a\\":1.50"}': ',"a":1.50'}
+    expected |= {f'{{"x":1, "a" : {text} ,"y":2}}': text for text in ('{"a":1.5,"b": "]\\""}', "[1.50,1e3]")}
+    expected |= {'{"\\u0061":1.50}': "1.50", '{"x":{"a":1.5},"a":null}': None}
     parsed = apply(lambda text: json_text.parse_object(text, ["a"]), expected)
     assert {text: record.a for text, record in parsed.items()} == expected
 

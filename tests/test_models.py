@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, data_dir, duck, moment, table_of
+from tests.support import assert_rows, data_dir, deliver, duck, moment, table_of
 from tillflow.models import abuse, forecast, recommendations, returns
 from tillflow.models.quality import stored_quality
 from tillflow.models.segments import assign_segments, learn_segments
@@ -187,3 +187,23 @@ def test_segmentation_loses_no_han_character(spark, awkward):
     for row in sku_word_segmentation(spark, awkward).collect():
         assert re.findall("[一-龥𠮷]", "".join(row.words)) == re.findall("[一-龥𠮷]", row.sku_name)
         assert set(row.learned_words) <= set(row.words)
+
+
+def test_long_words_are_learned_and_latin_words_stay_whole(spark, tmp_path):
+    names = [f"{brand}巴布亚新几内亚咖啡豆{size} Zorvu" for brand in ("山海", "晨光", "白鹭") for size in ("大袋", "小罐", "礼盒")]
+    folder = deliver(tmp_path, order_detail=[{"sku_name": name} for name in names], search_words=[{"word": "zorv"}])
+    words = dict(sku_word_segmentation(spark, folder).select("sku_name", "words").collect())
+    assert words[names[0]] == ["山海", "巴布亚新几内亚咖啡豆", "大袋", "zorvu"]
+
+
+def test_learned_words_cut_unseen_names_as_editors_do(spark):
+    folder = data_dir("sf0.1")
+    learned = WordList(learn_words(product_names(read_input(spark, folder, "order_detail"))), whole_runs=True)
+    edited = spark.read.parquet(f"{folder}/name_splits.parquet").dropna()
+    agreed = ours = theirs = 0
+    for row in learned.split(edited, "sku_name", "found").collect():
+        found, wanted = (
+            Counter(word for word in words if re.fullmatch("[一-龥]+", word or "")) for words in (row.found, row.words)
+        )
+        agreed, ours, theirs = agreed + (found & wanted).total(), ours + found.total(), theirs + wanted.total()
+    assert min(agreed / ours, agreed / theirs) > 0.8, (agreed, ours, theirs)

@@ -11,16 +11,55 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _STRING = rf'"{_STRING_CONTENT}"'
-_NON_INTEGER = r"-?(?:0|[1-9]\d*)(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+)|-0"
+_WHITE_SPACE = " \t\r\n"
+_REPRINTED = r":\s*+(?:[-\[{]|\d++[.eE])"
 _TS_MEMBER = r'"(?:t|\\u0074)(?:s|\\u0073)"\s*:'
 _UP_TO_NEXT_MEMBER = rf'(?:{_STRING}|[^",]++|,(?!\s*{_STRING}\s*:))++'
 
 
-def _quote_fractions(text: Column, fields: Sequence[str]) -> Column:
-    """Turn the named members' non-integer numbers into strings, since the parser would print 12.50 back as 12.5."""
-    named_number = rf'([{{,]\s*"(?:{"|".join(fields)})"\s*:\s*)({_NON_INTEGER})'
-    may_have_one = text.rlike(r":\s*+(?:-|\d++[.eE])")
-    return F.when(may_have_one, F.regexp_replace(text, named_number, '$1"$2"')).otherwise(text)
+def _between_braces(text: Column) -> Column:
+    trimmed = F.btrim(text, F.lit(_WHITE_SPACE))
+    return F.substring(trimmed, 2, F.length(trimmed) - 2)
+
+
+def _nesting_change(piece: Column) -> Column:
+    bare = F.regexp_replace(piece, _STRING, "")
+    change = F.regexp_count(bare, F.lit(r"[\[{]")) - F.regexp_count(bare, F.lit(r"[\]}]"))
+    return F.when(piece.rlike(r"[\[\]{}]"), change).otherwise(0)
+
+
+def _top_level(members: Column) -> Column:
+    """The text between a valid object's braces, cut into its own members. Nested ones stay inside theirs."""
+
+    def take(state: Column, piece: Column) -> Column:
+        # Valid JSON never holds this control character, so it can mark the cuts.
+        joint = F.when(state["depth"] == 0, "\x01").otherwise(",")
+        return F.struct(
+            (state["depth"] + _nesting_change(piece)).alias("depth"),
+            F.array_append(state["pieces"], F.concat(joint, piece)).alias("pieces"),
+        )
+
+    start = F.struct(F.lit(0).alias("depth"), F.array().cast("array<string>").alias("pieces"))
+    pieces = F.regexp_extract_all(members, F.lit(_UP_TO_NEXT_MEMBER), 0)
+    marked = F.aggregate(pieces, start, take, lambda state: F.array_join(state["pieces"], ""))
+    return F.array_remove(F.split(marked, "\x01"), "")
+
+
+def _with_values_as_strings(text: Column, fields: Sequence[str]) -> Column:
+    """The object with each value's own text as a string, since the parser would print 12.50 back as 12.5.
+
+    Null unless one of the fields, or a member with an escaped name, may hold a fraction, an array or an object.
+    """
+
+    def as_string(member: Column) -> Column:
+        name = F.regexp_extract(member, rf"\A\s*{_STRING}\s*:", 0)
+        value = F.btrim(F.substr(member, F.length(name) + 1), F.lit(_WHITE_SPACE))
+        quoted = F.concat(name, _between_braces(F.to_json(F.array(value))))
+        return F.when(value.startswith('"') | (value == "null"), member).otherwise(quoted)
+
+    rewritten = F.concat(F.lit("{"), F.array_join(F.transform(_top_level(_between_braces(text)), as_string), ","))
+    is_needed = text.rlike(_REPRINTED) & text.rlike(rf'(?:"(?:{"|".join(fields)})|\\u\w++)"\s*{_REPRINTED}')
+    return F.when(is_needed, F.concat(rewritten, F.lit("}")))
 
 
 def parse_object(text: Column, fields: Sequence[str]) -> Column:
@@ -28,56 +67,34 @@ def parse_object(text: Column, fields: Sequence[str]) -> Column:
 
     ``from_json`` ignores whatever follows the first value. So the text is parsed as the middle of three
     array elements, and counts only if the parser finds its hash on both sides, without any error.
+    If its values must be kept as written, they are then taken from a fourth element.
 
     The result is a one-row generator for ``select`` or ``withColumn``. That keeps Spark from
     copying the parse into every later filter on its fields.
     """
     mark = F.xxhash64(text).cast("string")
     seal = F.concat(F.lit('{"_seal":"'), mark, F.lit('"}'))
-    elements = F.concat_ws(",", seal, _quote_fractions(text, fields), seal)
+    elements = F.concat_ws(",", seal, text, seal, _with_values_as_strings(text, fields))
     schema = f"elements array<struct<{text_columns([*fields, '_seal'])}>>, error string"
     parsed = F.from_json(F.concat(F.lit('{"elements":['), elements, F.lit("]}")), schema, _STRICT)
 
     def middle_if_sealed(result: Column) -> Column:
-        before, middle, after = (F.get(result["elements"], index) for index in range(3))
-        return F.when(result["error"].isNull() & (before["_seal"] == mark) & (after["_seal"] == mark), middle)
+        before, middle, after, as_written = (F.get(result["elements"], index) for index in range(4))
+        is_sealed = result["error"].isNull() & (before["_seal"] == mark) & (after["_seal"] == mark)
+        return F.when(is_sealed, F.coalesce(as_written, middle))
 
     return F.explode(F.transform(F.array(parsed), middle_if_sealed))
 
 
-def _nesting_change(piece: Column) -> Column:
-    bare = F.regexp_replace(piece, _STRING, "")
-    change = F.regexp_count(bare, F.lit(r"[\[{]")) - F.regexp_count(bare, F.lit(r"[\]}]"))
-    return F.when(piece.rlike(r"[\[\]{}]"), change).otherwise(0)
-
-
-def _without_ts(members: Column) -> Column:
-    """Drop every top-level ``ts`` from the text between an object's braces; nested ones stay."""
-
-    def take(state: Column, piece: Column) -> Column:
-        dropping = F.when(state["depth"] == 0, piece.rlike(rf"\A\s*{_TS_MEMBER}")).otherwise(state["dropping"])
-        return F.struct(
-            (state["depth"] + _nesting_change(piece)).alias("depth"),
-            dropping.alias("dropping"),
-            F.when(dropping, state["kept"]).otherwise(F.array_append(state["kept"], piece)).alias("kept"),
-        )
-
-    start = F.struct(
-        F.lit(0).alias("depth"), F.lit(False).alias("dropping"), F.array().cast("array<string>").alias("kept")
-    )
-    pieces = F.regexp_extract_all(members, F.lit(_UP_TO_NEXT_MEMBER), 0)
-    return F.aggregate(pieces, start, take, lambda state: F.array_join(state["kept"], ","))
-
-
 def stamp(text: Column, millis: Column) -> Column:
     """A valid JSON object as one line, with its top-level ``ts`` set to ``millis``.
 
     The other members are carried over as text, so no number, escape or unknown field is altered.
     """
-    trimmed = F.btrim(text, F.lit(" \t\r\n"))
-    members = F.replace(F.replace(F.substring(trimmed, 2, F.length(trimmed) - 2), F.lit("\n")), F.lit("\r"))
+    members = F.replace(F.replace(_between_braces(text), F.lit("\n")), F.lit("\r"))
     may_have_ts = text.contains('"ts"') | text.contains("\\u007")
-    others = F.when(may_have_ts, _without_ts(members)).otherwise(members)
+    without_ts = F.filter(_top_level(members), lambda member: ~member.rlike(rf"\A\s*{_TS_MEMBER}"))
+    others = F.when(may_have_ts, F.array_join(without_ts, ",")).otherwise(members)
     stamped = F.concat(F.lit('{"ts":'), millis.cast("string"), F.lit(","), others)
     return F.concat(F.rtrim(stamped, F.lit(", \t")), F.lit("}"))
 

@@ -17,14 +17,16 @@ def _literal_pattern(word: str) -> str:
     return "".join(char if char.isalnum() else rf"\x{{{ord(char):x}}}" for char in word)
 
 
-def tokenize(text: Column, words: Iterable[str] = ()) -> Column:
+def tokenize(text: Column, words: Iterable[str] = (), whole_runs: bool = False) -> Column:
     """Split lower-cased text into tokens, left to right. Null has no tokens.
 
     At each place the longest of the lower-case ``words`` is taken, failing that one Han character,
-    failing that a run of ASCII letters and digits. Any other character is skipped.
+    failing that a run of ASCII letters and digits. Any other character is skipped. With ``whole_runs``
+    a word that would end inside such a run is not taken.
     """
     longest_first = sorted(set(words) - {""}, key=lambda word: (-len(word), word))
-    pattern = "|".join([*map(_literal_pattern, longest_first), PLAIN_TOKEN])
+    ending = "(?!(?<=[a-z0-9])[a-z0-9])" if whole_runs else ""
+    pattern = "|".join([*(_literal_pattern(word) + ending for word in longest_first), PLAIN_TOKEN])
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(pattern), 0)
 
 

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.models.quality import MAX_ITERATIONS, warn_unless_converged
 from tillflow.sources.files import Folder
 
 
@@ -21,10 +22,11 @@ class Classifier:
         """Fit and save a new version. Returns false, and saves nothing, unless both labels occur."""
         if examples.select(label).dropna().distinct().count() < 2:
             return False
-        learner = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4)
+        learner = LogisticRegression(regParam=0.01, maxIter=MAX_ITERATIONS, tol=1e-4)
         model = learner.fit(
             examples.select(self._features.alias("features"), F.col(label).cast("double").alias("label"))
         )
+        warn_unless_converged(self._folder.path, model.summary.totalIterations)
         model.save((self._folder / f"version={self._newest_version() + 1}").path)
         return True
 

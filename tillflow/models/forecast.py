@@ -19,7 +19,9 @@ from tillflow.sources.scratch import materialize
 MODEL = "launch_forecast"
 
 _CELL = ["area", "log_date", "log_hour"]
-_RECENT_WEEKS = 4
+
+# Each week counts this much less than the one after it.
+_WEEKLY_DECAY = 0.75
 
 # A day with over this many times the median day's launches has a rhythm of its own.
 _UNUSUAL_DAY = 1.5
@@ -29,32 +31,35 @@ _RHYTHM_PRIOR = 2_000
 
 
 def _daily(history: DataFrame) -> DataFrame:
-    return history.groupBy("log_date").agg(F.sum("count").alias("launches"))
+    daily = history.groupBy("log_date").agg(F.sum("count").alias("launches"))
+    return daily.withColumn(
+        "is_ordinary", F.col("launches") <= _UNUSUAL_DAY * daily.select(F.median("launches")).scalar()
+    )
 
 
 def _day_totals(history: DataFrame, cutoff: date, days: list[date]) -> DataFrame:
-    """Each day's expected launches: the same weekday of recent weeks, grown at the latest weekly rate."""
+    """Each day's expected launches: all ordinary days of its weekday, weighted by age and grown at the latest rate."""
     day, launches = F.col("log_date"), F.col("launches")
     daily = _daily(history)
     week_before = daily.select(F.date_add(day, 7).alias("log_date"), launches.alias("before"))
     last_week = daily.where(day >= cutoff - timedelta(7)).join(week_before, "log_date")
     growth = last_week.select(F.coalesce(F.median(launches / F.col("before")), F.lit(1.0))).scalar()
     weeks = F.datediff("target", day) / 7
-    comparable = F.when((weeks == F.floor(weeks)) & (weeks <= _RECENT_WEEKS), launches * F.pow(growth, weeks))
+    weight = F.when((weeks == F.floor(weeks)) & F.col("is_ordinary"), F.pow(_WEEKLY_DECAY, weeks))
+    grown = F.log(launches) + weeks * F.log(growth)
+    comparable = F.exp(F.try_divide(F.sum(F.col("weight") * F.col("grown")), F.sum("weight")))
     return (
         daily.withColumn("target", F.explode(F.lit(days)))
-        .select(F.col("target").alias("log_date"), launches, comparable.alias("comparable"))
+        .select(F.col("target").alias("log_date"), launches, weight.alias("weight"), grown.alias("grown"))
         .groupBy(day)
-        .agg(F.coalesce(F.median("comparable"), F.median(launches)).alias("day_total"))
+        .agg(F.coalesce(comparable, F.median(launches)).alias("day_total"))
     )
 
 
 def _cell_shares(history: DataFrame) -> DataFrame:
     """The share of an ordinary day's launches that falls in each area and hour."""
-    daily = _daily(history)
-    is_ordinary = F.col("launches") <= _UNUSUAL_DAY * daily.select(F.median("launches")).scalar()
     own = materialize(
-        history.join(daily.select("log_date", is_ordinary.alias("is_ordinary")), "log_date")
+        history.join(_daily(history), "log_date")
         .groupBy("area", "log_hour")
         .agg(or_zero(F.sum(F.when(F.col("is_ordinary"), F.col("count")))).alias("in_cell"))
     )

@@ -10,6 +10,8 @@ from tillflow.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
+MAX_ITERATIONS = 500
+
 
 def area_under_roc(rows: DataFrame, label: str, *rankings: str) -> DataFrame:
     """For each ranking column, the chance that it puts a true row above a false one; ties count half.
@@ -29,6 +31,12 @@ def area_under_roc(rows: DataFrame, label: str, *rankings: str) -> DataFrame:
     )
 
 
+def warn_unless_converged(model: str, iterations: int) -> None:
+    """Say so if training was stopped by ``MAX_ITERATIONS`` rather than by its tolerance."""
+    if iterations >= MAX_ITERATIONS:
+        log.warning("%s: training had not converged after %d iterations", model, iterations)
+
+
 def report_quality(store: Folder, model: str, measure: str, values: DataFrame) -> None:
     """Store and log one measure, given as a row (predictor, value) for the model and one for its yardstick."""
     table = layouts.model_quality(model).at(store)

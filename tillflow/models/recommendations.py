@@ -2,7 +2,8 @@
 
 Two products are linked each time they follow each other in a buyer's purchases. That is one link
 per purchase, so a reseller with a million purchases costs a million links and not their square. The
-model is each product's strongest links; a buyer's suggestions add them up over all the buyer owns.
+model is all these links. A buyer's suggestions are where one step along them leads from all that
+the buyer owns, estimated by a fixed number of walks from each product.
 """
 
 from datetime import date
@@ -26,18 +27,36 @@ MODEL = "recommendations"
 _CHOICE = ["user_id", "sku_id"]
 
 
-def _strongest_links(purchases: DataFrame, per_product: int) -> DataFrame:
+def _links(purchases: DataFrame) -> DataFrame:
+    """Every link with its ``count``, and the ``total`` of its product's links."""
     in_time = ["create_ms", "order_detail_id"]
     sequence = with_running(purchases, ["user_id"], in_time, previous=max_before(F.struct(*in_time, "sku_id")))
     ends = F.col("sku_id"), F.col("previous.sku_id")
     both_ways = F.array(*[F.struct(one.alias("sku_id"), other.alias("linked")) for one, other in (ends, ends[::-1])])
     links = sequence.where(ends[0] != ends[1]).select(F.inline(both_ways)).groupBy("sku_id", "linked").count()
     totals = links.groupBy("sku_id").agg(F.sum("count").alias("total"))
-    strongest = top_per_key(links, ["sku_id"], [F.desc("count"), "linked"], per_product)
+    return lookup(links, totals, ["sku_id"])
+
+
+def _walked(owned: DataFrame, links: DataFrame, walks: int) -> DataFrame:
+    """Rows (user_id, sku_id, weight) whose sums are unbiased estimates of the weights of all of a buyer's links.
+
+    A link with a share of at least one in ``walks`` is taken by every owner. One that is n times weaker is
+    taken by every n-th owner and counts n times. So a best seller with a million links costs no more than others.
+    """
+    period = F.pow(2, F.greatest(F.ceil(F.log2(F.col("total") / (walks * F.col("count")))), F.lit(0))).cast("long")
     # Owning a best seller says less about a buyer's taste, so its links are damped.
-    return strongest.join(totals, "sku_id").select(
-        "sku_id", "linked", (F.col("count") / F.sqrt("total")).alias("weight")
+    weight = period * F.col("count") / F.sqrt("total")
+    turn = F.pmod(F.xxhash64("sku_id", "linked"), period)
+    steps = materialize(links.withColumns({"period": period, "turn": turn, "weight": weight}))
+    periods = steps.groupBy("sku_id").agg(F.collect_set("period").alias("periods"))
+    walkers = (
+        lookup(owned, periods, ["sku_id"])
+        .withColumn("period", F.explode("periods"))
+        .withColumn("turn", F.pmod(F.xxhash64(*_CHOICE), "period"))
     )
+    reached = lookup(walkers, steps, ["sku_id", "period", "turn"])
+    return reached.select("user_id", F.col("linked").alias("sku_id"), "weight")
 
 
 def _most_bought_for(owned: DataFrame, size: int) -> DataFrame:
@@ -61,7 +80,7 @@ def _hit_shares(lists: dict[str, DataFrame], discoveries: DataFrame) -> DataFram
     )
 
 
-def recommend(store: Folder, sales: DataFrame, cutoff: date, size: int = 10, links_per_product: int = 20) -> DataFrame:
+def recommend(store: Folder, sales: DataFrame, cutoff: date, size: int = 10, walks: int = 128) -> DataFrame:
     """Store and return ``size`` unbought products for everyone who bought before ``cutoff``.
 
     Lists that the links do not fill are topped up with the most-bought products, at score 0. Later
@@ -70,11 +89,9 @@ def recommend(store: Folder, sales: DataFrame, cutoff: date, size: int = 10, lin
     purchases = materialize(sales.select(*_CHOICE, "create_ms", "order_detail_id").dropna())
     in_training = F.col("create_ms") < day_start_ms(cutoff)
     owned = materialize(spread(purchases.where(in_training).select(*_CHOICE).distinct()))
-    links = spread(_strongest_links(purchases.where(in_training), links_per_product))
     best_sellers = _most_bought_for(owned, size)
     candidates = (
-        lookup(owned, links, ["sku_id"])
-        .select("user_id", F.col("linked").alias("sku_id"), "weight")
+        _walked(owned, _links(purchases.where(in_training)), walks)
         .unionByName(best_sellers, allowMissingColumns=True)
         .groupBy(*_CHOICE)
         .agg(F.round(or_zero(F.sum("weight")), 6).alias("score"), F.min("rank").alias("rank"))

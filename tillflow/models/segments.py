@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillflow import layouts
+from tillflow.models.quality import MAX_ITERATIONS, warn_unless_converged
 from tillflow.sources.files import Folder
 
 
@@ -33,7 +34,9 @@ def learn_segments(store: Folder, buyers: DataFrame, segments: int = 5) -> None:
     if means[0] is None:
         return
     points = buyers.select(array_to_vector(F.array(*_point(means, deviations))).alias("features"))
-    centres = KMeans(k=segments, seed=1, tol=0.01, maxIter=30).fit(points).clusterCenters()
+    model = KMeans(k=segments, seed=1, tol=0.01, maxIter=MAX_ITERATIONS).fit(points)
+    warn_unless_converged("buyer_segments", model.summary.numIter)
+    centres = model.clusterCenters()
     table.replace(
         store.spark.range(1, numPartitions=1).select(
             F.posexplode(F.lit([centre.tolist() for centre in centres])).alias("segment", "centre"),

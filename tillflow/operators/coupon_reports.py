@@ -25,7 +25,6 @@ from tillflow.operators.coupons import (
 )
 from tillflow.operators.joins import lookup
 from tillflow.operators.ordered import rows_before, with_running
-from tillflow.session import shuffle_partitions
 from tillflow.sources.scratch import materialize
 
 
@@ -33,7 +32,7 @@ def window_evidence(events: DataFrame, rule: CouponRule = CouponRule()) -> DataF
     """Every window with enough claiming accounts, also those that an item view excused.
 
     The events of crowded spans are summed up per slice of time between two window edges. A span
-    reaches a fixed number of slices, and each of its windows is put together from those.
+    reaches a fixed number of slices, and each window is put together from those in a task of its own.
     """
     slice_ms = math.gcd(rule.window_ms, rule.slide_ms)
     crowded = materialize(crowded_spans(presence(events, rule), rule))
@@ -49,22 +48,18 @@ def window_evidence(events: DataFrame, rule: CouponRule = CouponRule()) -> DataF
         )
     )
     sets, counts = ["uids", "itemids"], ["event_count", "coupon_count", "click_count"]
-    first_end, end, inside = next_multiple(span_start(rule), rule.slide_ms), F.col("window_end"), F.col("inside")
+    first_end = next_multiple(F.greatest(span_start(rule), F.col("ts") + 1), rule.slide_ms)
+    last_end = F.least(span_last(), F.col("ts") + rule.window_ms)
 
     def united(name: str) -> Column:
-        return F.sort_array(F.array_distinct(F.flatten(inside[name]))).alias(name)
-
-    def added(name: str) -> Column:
-        return F.aggregate(inside[name], F.lit(0).cast("long"), lambda total, count: total + count).alias(name)
+        return F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
 
     return (
-        slices.repartition(shuffle_partitions(events.sparkSession), *SPAN)
-        .groupBy(*SPAN)
-        .agg(F.collect_list(F.struct("ts", *sets, *counts)).alias("slices"))
-        .where(first_end <= span_last())
-        .withColumn("window_end", F.explode(F.sequence(first_end, span_last(), F.lit(rule.slide_ms))))
-        .withColumn("inside", F.filter("slices", lambda part: part["ts"].between(end - rule.window_ms, end - 1)))
-        .select("mid", end, *map(united, sets), *map(added, counts))
+        slices.where(first_end <= last_end)
+        .withColumn("window_end", F.explode(F.sequence(first_end, last_end, F.lit(rule.slide_ms))))
+        .repartition("mid", "window_end")
+        .groupBy("mid", "window_end")
+        .agg(*map(united, sets), *[F.sum(name).alias(name) for name in counts])
         .where(F.size("uids") >= rule.min_accounts)
         .withColumn("qualifies", F.col("click_count") == 0)
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.numbers import or_zero
 from tillflow.operators.joins import lookup
-from tillflow.sources.scratch import materialize, materialize_counted, materialize_measured
+from tillflow.sources.scratch import materialize, materialize_counted, materialize_measured, release
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -19,7 +19,9 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         .groupBy("node")
         .agg(F.min("first")["node"].alias("leader"))
     )
-    return materialize(_relabel(_relabel(step, "leader", step), "leader", step))
+    leaders = materialize(_relabel(_relabel(step, "leader", step), "leader", step))
+    release(step)
+    return leaders
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -35,11 +37,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A node linked only to itself gets no row.
     """
     passes: list[DataFrame] = []
+    spent: list[DataFrame] = []
     while True:
         simple = edges.where(F.col("a") != F.col("b")).select(
             F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
         )
         edges, remaining = materialize_counted(simple.distinct())
+        release(*spent)
+        spent = [edges]
         if passes and not remaining:
             break
         passes.append(_leaders(edges, seed=len(passes)))
@@ -85,7 +90,7 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     paths = children.select(
         "id", F.col("parent").alias("ancestor"), F.lit(1).alias("depth"), F.lit(False).alias("done")
     )
-    finished, finished_before = 0, -1
+    finished, finished_before, spent = 0, -1, []
     # If doubling the distance brings no further node to a root, the remaining ones never get there.
     while finished > finished_before:
         onward = paths.select(F.col("id").alias("ancestor"), F.struct("ancestor", "depth", "done").alias("next"))
@@ -97,6 +102,8 @@ def find_roots(nodes: DataFrame) -> DataFrame:
         )
         finished_before = finished
         paths, finished = materialize_measured(paths.where("done").unionByName(extended), F.count_if("done"))
+        release(*spent)
+        spent = [paths]
     is_root = F.col("done").isNull()
     return nodes.join(paths, "id", "left").select(
         *nodes.columns,
@@ -129,7 +136,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4,
     links = materialize(followed.unionByName(idle, allowMissingColumns=True))
 
     score = F.col("score")
-    scores, from_jumps = nodes.withColumn("score", F.lit(1.0)), 1 - damping
+    scores, from_jumps, spent = nodes.withColumn("score", F.lit(1.0)), 1 - damping, []
     while True:
         for _ in range(steps_per_pass):
             scores = (
@@ -143,6 +150,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4,
             )
         measures = F.array(F.sum(score), F.sum(score * F.col("jumps")), F.max(F.abs(score - F.col("before"))))
         scores, (total, jumping, change) = materialize_measured(scores, measures)
+        release(*spent)
+        spent = [scores]
         if change <= tolerance / 2 * from_jumps:
             return nodes.join(scores.select("node", (score / total).alias("score")), "node")
         from_jumps = jumping / size

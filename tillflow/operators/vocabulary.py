@@ -1,5 +1,7 @@
 """The words of product names: splitting by a word list, and finding words that the list lacks."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,9 @@ from tillflow.sources.scratch import materialize, materialize_measured
 
 # A word list up to this long is compiled into one pattern; a longer one is joined.
 PATTERN_WORDS = 1_000
-LONGEST_WORD = 4
+LONGEST_CANDIDATE = 4
+
+_SIDES = ["before", "after"]
 
 
 def product_names(lines: DataFrame) -> DataFrame:
@@ -19,9 +23,13 @@ def product_names(lines: DataFrame) -> DataFrame:
 
 
 class WordList:
-    """A table of words (column ``word``) that are kept whole when text is split. Case does not matter."""
+    """A table of words (column ``word``) that are kept whole when text is split. Case does not matter.
 
-    def __init__(self, words: DataFrame, pattern_words: int = PATTERN_WORDS):
+    With ``whole_runs`` no word cuts a run of Latin letters and digits.
+    """
+
+    def __init__(self, words: DataFrame, pattern_words: int = PATTERN_WORDS, whole_runs: bool = False):
+        self._whole_runs = whole_runs
         self._table = words.select(F.lower("word").alias("word")).where(F.col("word") != "").distinct()
         head = [row.word for row in self._table.take(pattern_words + 1)]
         self._short_list = head if len(head) <= pattern_words else None
@@ -29,7 +37,7 @@ class WordList:
     def split(self, rows: DataFrame, text: str, into: str) -> DataFrame:
         """Add the tokens of column ``text`` as column ``into``, as ``tokenize`` describes."""
         if self._short_list is not None:
-            return rows.withColumn(into, tokenize(F.col(text), self._short_list))
+            return rows.withColumn(into, tokenize(F.col(text), self._short_list, self._whole_runs))
         lowered = rows.withColumn("_text", F.lower(F.coalesce(text, F.lit(""))))
         tokens = self._split_by_join(lowered.select("_text").distinct()).withColumnRenamed("_tokens", into)
         return lookup(lowered, tokens, ["_text"]).select(*rows.columns, into)
@@ -45,6 +53,7 @@ class WordList:
         tries = (
             lookup(starts, lengths, ["initial"])
             .withColumn("length", F.explode("lengths"))
+            .where(~(F.lit(self._whole_runs) & F.substring(text, place + F.col("length") - 1, 2).rlike("[a-z0-9]{2}")))
             .select(text, place, F.substring(text, place, F.col("length")).alias("word"))
         )
         found = (
@@ -74,8 +83,8 @@ def split_text(rows: DataFrame, text: str, into: str, words: WordList | None = N
 
 
 def _han_strings(name: Column) -> Column:
-    """Every occurrence in a name, overlapping ones too, of one to ``LONGEST_WORD`` adjacent Han characters."""
-    sizes = range(1, LONGEST_WORD + 1)
+    """Every occurrence in a name, overlapping ones too, of one to ``LONGEST_CANDIDATE`` adjacent Han characters."""
+    sizes = range(1, LONGEST_CANDIDATE + 1)
     return F.concat(*[F.regexp_extract_all(name, F.lit(f"(?=({HAN}{{{size}}}))"), 1) for size in sizes])
 
 
@@ -118,31 +127,51 @@ def word_candidates(names: DataFrame, words: DataFrame, min_occurrences: int = 5
     return cohesive_strings(names, min_occurrences).join(listed, "word", "left").fillna(False, "known")
 
 
-def learn_words(names: DataFrame, min_occurrences: int = 3, min_entropy: float = 1.0) -> DataFrame:
-    """Find the Chinese words of product names without any word list.
+def _branching(names: DataFrame, shortest: int, longest: int, prefixes: DataFrame | None) -> DataFrame:
+    """Han strings of some lengths, with the entropy of what comes ``before`` and ``after`` them.
 
-    A string stands free if what comes before it and what comes after it are both hard to predict
-    (branching entropy; Jin and Tanaka-Ishii, 2006). Each time it touches the edge of a run of Han
-    characters counts as a new neighbour. A free string is a word unless it is two free strings joined.
+    If ``prefixes`` are given, only strings that go on from one of them are counted.
     """
-    neighbours = []
-    for size in range(2, LONGEST_WORD + 1):
-        pattern = F.lit(f"(?:(?<=({HAN}))|)(?=({HAN}{{{size}}})({HAN}?))")
-        before, word, after = (F.regexp_extract_all("sku_name", pattern, group) for group in (1, 2, 3))
-        neighbours.append(F.arrays_zip(word.alias("word"), before.alias("before"), after.alias("after")))
-    times = F.col("count")
+    pattern = F.lit(f"(?:(?<=({HAN}))|)(?=({HAN}{{{shortest},{longest + 1}}}))")
+    before, onward = (F.regexp_extract_all("sku_name", pattern, group) for group in (1, 2))
+    places = names.select(F.inline(F.arrays_zip(before.alias("before"), onward.alias("onward"))))
+    if prefixes is not None:
+        places = lookup(places.withColumn("word", F.substring("onward", 1, shortest - 1)), prefixes, ["word"])
+    size, times = F.col("size"), F.col("count")
     predictable = F.sum(F.when(F.col("neighbour") != "", times * F.log(times)).otherwise(0.0))
-    free = materialize(
-        names.select(F.inline(F.concat(*neighbours)))
-        .unpivot("word", ["before", "after"], "side", "neighbour")
+    return (
+        places.withColumn("size", F.explode(F.sequence(F.lit(shortest), F.least(F.length("onward"), F.lit(longest)))))
+        .withColumns({"word": F.left("onward", size), "after": F.substring("onward", size + 1, 1)})
+        .unpivot("word", _SIDES, "side", "neighbour")
         .groupBy("word", "side", "neighbour")
         .count()
         .groupBy("word", "side")
         .agg(F.sum(times).alias("occurrences"), (F.log(F.sum(times)) - predictable / F.sum(times)).alias("entropy"))
         .groupBy("word", "occurrences")
-        .agg(F.min("entropy").alias("entropy"))
-        .where((F.col("occurrences") >= min_occurrences) & (F.col("entropy") >= min_entropy))
+        .agg(*[F.max(F.when(F.col("side") == side, F.col("entropy"))).alias(side) for side in _SIDES])
     )
+
+
+def learn_words(names: DataFrame, min_occurrences: int = 3, min_entropy: float = 1.0) -> DataFrame:
+    """Find the Chinese words of product names, of any length, without any word list.
+
+    A string stands free if what comes before it and what comes after it are both hard to predict
+    (branching entropy; Jin and Tanaka-Ishii, 2006). Each time it touches the edge of a run of Han
+    characters counts as a new neighbour. A free string is a word unless it is two free strings joined.
+    The lengths that are tried double for as long as some string starts freely and has not ended yet.
+    """
+    found, shortest, longest, unfinished = [], 2, 4, None
+    while True:
+        starts_freely = (F.col("occurrences") >= min_occurrences) & (F.col("before") >= min_entropy)
+        goes_on = (F.length("word") == longest) & (F.col("after") < min_entropy)
+        strings, open_ends = materialize_measured(
+            _branching(names, shortest, longest, unfinished).where(starts_freely), F.count_if(goes_on)
+        )
+        found.append(strings.where(F.col("after") >= min_entropy))
+        if not open_ends:
+            break
+        shortest, longest, unfinished = longest + 1, 2 * longest, strings.where(goes_on).select("word")
+    free = reduce(DataFrame.union, found).select("word", "occurrences", F.least(*_SIDES).alias("entropy"))
     compounds = _with_cuts(free)
     for part in ("head", "tail"):
         compounds = lookup(compounds, free.select(F.col("word").alias(part)), [part], "left_semi")

@@ -64,12 +64,13 @@ def dictionary_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def sku_word_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product name split into ``words`` by the custom list plus the words learned from all names.
 
-    ``learned_words`` are those of them that the custom list alone would not have given.
+    ``learned_words`` are those of them that the custom list alone would not have given. Latin words stay whole.
     """
     names = _names_in(spark, data_dir)
     custom = read_input(spark, data_dir, "search_words")
     learned = layouts.LEARNED_WORDS.at(new_scratch_folder(spark, "learned_words"))
     learned.replace(vocabulary.learn_words(names))
-    by_custom = WordList(custom).split(names, "sku_name", "custom_words")
-    by_both = WordList(custom.union(learned.read().select("word"))).split(by_custom, "sku_name", "words")
+    by_custom = WordList(custom, whole_runs=True).split(names, "sku_name", "custom_words")
+    all_words = WordList(custom.union(learned.read().select("word")), whole_runs=True)
+    by_both = all_words.split(by_custom, "sku_name", "words")
     return by_both.select("sku_name", "words", F.array_except("words", "custom_words").alias("learned_words"))
