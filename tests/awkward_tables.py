@@ -83,7 +83,7 @@ class _Maker(Random):
     def header_fields(self) -> dict:
         order_id = self.order_id()
         chained = str(int(order_id) - 1) if order_id else "1"
-        return {
+        fields = {
             "id": order_id,
             "province_id": self.any_of(["1", "2", "3"]),
             "consignee_tel": self.any_of(["10000001234", "10042", "", "12", "+00 1000 0001 234"]),
@@ -95,6 +95,7 @@ class _Maker(Random):
             "create_time": self.text_time(),
             "parent_order_id": self.any_of([chained] * 12 + [self.order_id(), order_id, "", "missing"]),
         }
+        return fields | {"expire_time": fields["create_time"]}
 
     def line_fields(self) -> dict:
         return {

@@ -9,6 +9,9 @@ from tillflow.streaming.job import Job
 
 NAMES = [
     "changes_to_sale_detail_stream",
+    "search_terms_stream",
+    "payment_timeouts_stream",
+    "provisional_alerts_stream",
     "coupon_alerts_stream",
     "expired_orders_stream",
     "event_dedup_stream",
@@ -23,8 +26,8 @@ def failed_sessions():
     append, run = Table.append, Job.run
     failed_tables, sessions = set(), []
 
-    def append_then_fail(table: Table, rows, batch: str) -> int:
-        written = append(table, rows, batch)
+    def append_then_fail(table: Table, *arguments, **options) -> int:
+        written = append(table, *arguments, **options)
         if table.folder.path not in failed_tables:
             failed_tables.add(table.folder.path)
             raise OSError("made-up failure")

@@ -101,7 +101,9 @@ def test_the_feeds_can_be_plain_text_and_json_lines(spark, tmp_path):
     logs.write_text('{"type":"startup","mid":"a","ts":1}\n' * 2 + "not json\n")
     os.utime(logs, (60, 60))
     expected = [("startup", 60_000, '{"ts":60000,"type":"startup","mid":"a"}')] * 2
-    assert_rows(log_ingest_stream(spark, str(tmp_path)).select("topic", "ts", "message"), expected)
+    messages = log_ingest_stream(spark, str(tmp_path))
+    assert_rows(messages.select("topic", "ts", "message"), expected)
+    assert messages.select("request_id").distinct().count() == 2
 
     kind = {"db_name": "shop", "table_name": "user_info", "entry_type": "ROWDATA", "op": "UPDATE"}
     entry = {"seq": 3, "ts": 5, **kind, "row_images": [[{"name": "id", "value": "7"}]]}
@@ -137,10 +139,17 @@ def test_messages_survive_the_shape_of_kafka_records(spark):
     assert "key" not in records.columns
     received = records.withColumns(
         {"value": F.col("value").cast("binary"), "offset": F.lit(99), "timestamp": F.lit(moment(5))}
-    )
+    ).withColumn("partition", F.lit(0))
     assert from_kafka_records(received).collect() == [(7, 2, ms(1), '{"a":"手机"}')]
-    foreign = received.withColumn("headers", F.lit(None).cast(records.schema["headers"].dataType))
-    assert from_kafka_records(foreign).collect() == [(99, 0, ms(5), '{"a":"手机"}')]
+
+
+def test_records_without_headers_are_ordered_by_broker_time_then_partition_and_offset(spark):
+    places = [(5, 0, 900), (5, 0, 2**35), (5, 1, 0), (5, 4000, 2**39), (5.001, 1, 5), (5.001, 1, 6)]
+    headers = "headers array<struct<key: string, value: binary>>"
+    schema = f"timestamp timestamp, partition int, offset long, value binary, {headers}"
+    records = [(moment(second), *place, str(n).encode(), None) for n, (second, *place) in enumerate(places)]
+    messages = from_kafka_records(table_of(spark, schema, reversed(records))).orderBy("msg_id", "row_pos")
+    assert messages.select("value", "ts").collect() == [(str(n), ms(place[0])) for n, place in enumerate(places)]
 
 
 def test_the_relay_gives_every_job_all_messages_of_its_topics(spark):

@@ -1,13 +1,15 @@
 """Paging, shares and word lists of the sale search."""
 
+import re
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, table_of
+from tests.support import assert_rows, final_plan, frame, table_of
 from tillflow import layouts
-from tillflow.batch.answers import publish_search_answers, search_sales
+from tillflow.batch.answers import publish_search_answers, score_sales, search_sales
+from tillflow.operators.search import ranked_hits
 from tillflow.operators.vocabulary import WordList
 from tillflow.sources.inputs import read_inputs
 
@@ -45,14 +47,31 @@ def test_a_word_list_keeps_scattered_characters_from_matching(spark, sales):
     assert search_sales(sales, DAY, "手机", 1, 10, words).first().total == 5
 
 
+def test_a_single_search_reads_one_day_and_answers_as_a_batch_of_searches_does(spark, sales):
+    table = layouts.SALE_DETAILS.at(sales)
+    next_day = {"order_detail_id": F.concat(F.lit("1"), "order_detail_id", F.lit("0")), "dt": F.date_add("dt", 1)}
+    table.upsert(table.read().withColumns(next_day | {"sku_name": F.lit("小米 Pad 手写笔")}), "next_day")
+    asked = [("手机", 1, 4), ("机 手", 2, 4), ("小米", 9, 2), ("unheard", 1, 2), ("", 1, 2)]
+    fields = ("request_id", "dt", "keyword", "startpage", "page_size")
+    requests = [dict(zip(fields, (n, str(DAY), *search), strict=True)) for n, search in enumerate(asked)]
+    for number, *expected in publish_search_answers(sales, frame(spark, "search_requests", requests)).collect():
+        assert list(search_sales(sales, DAY, *asked[number]).first())[1:] == expected
+
+    weighed_anew = ranked_hits(table.read(), "手机", 5).where(F.col("dt") == DAY)
+    assert_rows(*[hits.select("order_detail_id", "score") for hits in (score_sales(sales, DAY, "手机"), weighed_anew)])
+    answer = search_sales(sales, DAY, "手机", 1, 4)
+    day_filters = re.findall(r"PartitionFilters: \[(.*?)\]", final_plan(answer))
+    assert day_filters and all("2024-01-01" in each for each in day_filters)
+    assert all("dt=2024-01-01" in path for path in answer.inputFiles())
+
+
 def test_a_single_search_refuses_a_bad_page(store):
     with pytest.raises(ValueError):
         search_sales(store, DAY, "手机", 0, 10)
 
 
-def test_a_word_list_too_long_for_a_pattern_splits_the_same(spark, awkward):
+@pytest.mark.parametrize("whole_runs", [False, True])
+def test_a_word_list_too_long_for_a_pattern_splits_the_same(spark, awkward, whole_runs):
     lines, words = read_inputs(spark, awkward, "order_detail", "search_words")
     names = lines.select(F.concat("sku_name", "sku_id", "sku_name").alias("name"))
-    assert_rows(
-        WordList(words, pattern_words=2).split(names, "name", "tokens"), WordList(words).split(names, "name", "tokens")
-    )
+    assert_rows(*[WordList(words, limit, whole_runs).split(names, "name", "tokens") for limit in (2, 1000)])

@@ -1,49 +1,40 @@
 """Streaming jobs across stops, failures and odd clocks. Orders and phone numbers are made up for the tests."""
 
+import os
+import time
 from datetime import date
 from decimal import Decimal
-from itertools import count
+from threading import Thread
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
-from tests.support import START_MS, assert_rows, deliver, moment, ms
+from tests.messages import change, claim, header, line, log, message
+from tests.support import START_MS, assert_rows, deliver, frame, ms
 from tillflow import layouts
+from tillflow.batch.answers import daily_totals
+from tillflow.batch.backfill import backfill_dashboard_tables
+from tillflow.batch.repair import merge_startups
 from tillflow.operators.coupons import CouponRule
+from tillflow.plans.common import AGES_ON, SALE_INPUTS
 from tillflow.plans.sales import expired_orders_stream, sale_detail_stream
 from tillflow.session import RECOMMENDED_SETTINGS, session_settings
-from tillflow.sources.inputs import read_inputs
-from tillflow.sources.tables import Table
-from tillflow.streaming.activity import keep_daily_active, keep_sessions
-from tillflow.streaming.alerts import keep_coupon_alerts
+from tillflow.sources.files import Folder
+from tillflow.sources.topics import FolderTopics
+from tillflow.streaming.activity import keep_daily_active, keep_device_registry, keep_sessions
+from tillflow.streaming.alerts import keep_coupon_alerts, keep_provisional_alerts
 from tillflow.streaming.events import keep_distinct_actions
 from tillflow.streaming.expiry import keep_expired_messages
+from tillflow.streaming.flows import changes_to_sale_details
 from tillflow.streaming.job import Job
-from tillflow.streaming.matching import Matching
 from tillflow.streaming.orders import hourly_revenue, keep_hourly_revenue, keep_orders, keep_users
+from tillflow.streaming.payments import keep_payment_timeouts, stored_timeouts
 from tillflow.streaming.sales import keep_sale_details
 
-_MESSAGE_IDS = count(1000)
 
-
-def log(second: float, arrival: float | None = None, **fields) -> dict:
-    return message(second if arrival is None else arrival, **{"mid": "m", "ts": ms(second), **fields})
-
-
-def claim(uid: str, second: float, **fields) -> dict:
-    return log(second, uid=uid, evid="coupon", **fields)
-
-
-def message(second: float, **fields) -> dict:
-    return {"msg_id": next(_MESSAGE_IDS), "arrival_ts": moment(second), **fields}
-
-
-def header(order: str, second: float, **fields) -> dict:
-    return message(second, **{"id": order, "total_amount": "10", "create_time": "2024-01-01 00:00:00", **fields})
-
-
-def line(name: str, order: str, second: float, price: str = "1") -> dict:
-    return message(second, id=name, order_id=order, order_price=price)
+def disordered(store: Folder, stage: str) -> list:
+    return layouts.out_of_order(stage, StructType.fromDDL("arrival_ms bigint")).at(store).read().collect()
 
 
 @pytest.fixture
@@ -87,20 +78,19 @@ def test_a_new_progress_folder_does_not_mistake_its_batches_for_old_ones(run, st
     assert layouts.USERS.at(store).read().count() == 2
 
 
-@pytest.mark.parametrize("failing", [layouts.HOURLY_REVENUE, layouts.COUNTED_ORDERS])
-def test_revenue_counts_once_when_the_job_fails_after_a_write(run, store, monkeypatch, failing):
+@pytest.mark.parametrize("failing_step", ["_tally", "commit=", "_head"])
+def test_revenue_counts_once_when_the_job_fails_after_any_step_of_a_write(run, store, monkeypatch, failing_step):
     run(keep_hourly_revenue, order_info=[header("1", 0, payment_way="card"), header("2", 0, payment_way="cash")])
-    append = Table.append
+    move_to = Folder.move_to
 
-    def append_then_fail(table, rows, batch):
-        written = append(table, rows, batch)
-        if table.layout is failing:
+    def move_then_fail(folder, target):
+        move_to(folder, target)
+        if f"/{failing_step}" in target.path:
             raise OSError("lost the cluster")
-        return written
 
     changes = [header("1", 1, total_amount="7"), header("2", 1, total_amount="99", msg_id=1)]
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Table, "append", append_then_fail)
+        patch.setattr(Folder, "move_to", move_then_fail)
         run(keep_hourly_revenue, order_info=changes)
     run(keep_hourly_revenue, order_info=[])
     totals = hourly_revenue(store).select("payment_way", "order_count", "order_amount")
@@ -158,8 +148,139 @@ def test_one_order_with_a_flood_of_headers_and_lines_is_not_paired_up(spark, tmp
     assert_rows(expired, [("line", lines[0]["msg_id"]), ("header", headers[-1]["msg_id"])])
 
 
-def test_ordinary_bursts_wait_in_state(spark, awkward):
-    assert not Matching().fitted_to(*read_inputs(spark, awkward, "order_info", "order_detail")).in_tables
+def test_waiting_messages_expire_and_a_disordered_one_is_matched_and_quarantined(run, store):
+    def arrive(order, second):
+        pair = {"order_info": [header(order, second)], "order_detail": [line(order, order, second)]}
+        run(keep_sale_details, None, AGES_ON, **pair)
+
+    arrive("old", 0)
+    arrive("new", 361)
+    arrive("behind", 261)
+    assert_rows(layouts.SALE_DETAILS.at(store).read().select("order_id"), [("old",), ("new",), ("behind",)])
+    for waiting in (layouts.WAITING_HEADERS, layouts.WAITING_LINES):
+        assert_rows(waiting.at(store).read().select("order_id"), [("new",), ("behind",)])
+    for stage in ("sale_headers", "sale_lines"):
+        assert disordered(store, stage) == [(ms(261), "out_of_order")]
+
+
+def test_a_running_job_keeps_buyers_and_token_counts_current(new_job, store, tmp_path):
+    sales = layouts.SALE_DETAILS.at(store)
+    deliver(tmp_path, order_info=[], order_detail=[], user_info=[])
+    with new_job(interval="100 milliseconds") as job:
+
+        def buyers_after(**tables):
+            deliver(tmp_path, **tables)
+            job.catch_up()
+            return dict(sales.read().select("order_detail_id", "user_gender").collect())
+
+        keep_sale_details(job, *map(job.stream, SALE_INPUTS), AGES_ON)
+        named = line("a", "1", 0) | {"sku_name": "Red red 茶"}
+        assert buyers_after(order_info=[header("1", 0, user_id="u")], order_detail=[named]) == {"a": None}
+        assert_rows(sales.tallies().drop("dt"), [("red", 1, 2), ("茶", 1, 1), (None, 1, 3)])
+        assert buyers_after(user_info=[message(1, id="u", gender="F")]) == {"a": "F"}
+        moved = header("1", 2, user_id="u", create_time="2024-01-02 00:00:00")
+        renamed = [line("a", "1", 2) | {"sku_name": "茶"}, line("b", "1", 2)]
+        changes = {"order_info": [moved], "order_detail": renamed, "user_info": [message(2, id="u", gender="M")]}
+        assert buyers_after(**changes) == {"a": "M", "b": "M"}
+        job.stop()
+    assert_rows(sales.tallies(), [(date(2024, 1, 2), "茶", 1, 1), (date(2024, 1, 2), None, 2, 1)])
+
+
+def test_the_change_chain_drops_nothing_when_statement_times_fall(run, store):
+    def order(name, second):
+        return change("order_info", second, id=name, total_amount="1", create_time="2024-01-01 00:00:00")
+
+    run(changes_to_sale_details, AGES_ON, change_log=[order("1", 0), order("2", 900_000)])
+    run(changes_to_sale_details, AGES_ON, change_log=[change("order_detail", 9, id="a", order_id="1", order_price="1")])
+    assert_rows(layouts.SALE_DETAILS.at(store).read().select("order_detail_id"), [("a",)])
+
+
+def test_a_timeout_is_stored_when_the_clock_passes_and_withdrawn_by_a_timely_payment(run, store):
+    unpaid = {"order_status": "1", "expire_time": "2024-01-01 00:15:00"}
+    run(keep_payment_timeouts, change_log=[change("order_info", 0, id=name, **unpaid) for name in "ab"])
+    run(keep_payment_timeouts, change_log=[change("other", 900)])
+    assert stored_timeouts(store).isEmpty()
+    run(keep_payment_timeouts, change_log=[change("other", 901)])
+    assert_rows(stored_timeouts(store), [("a", None, ms(900), "1"), ("b", None, ms(900), "1")])
+    paid = [change("order_info", at, "UPDATE", id=name, order_status="2") for name, at in (("a", 900), ("b", 901))]
+    run(keep_payment_timeouts, change_log=paid)
+    assert_rows(stored_timeouts(store), [("b", None, ms(900), "2")])
+
+
+def test_a_message_behind_the_watermark_is_quarantined(run, store):
+    for second in (1000, 900):
+        run(keep_distinct_actions, 0, event_log=[log(second)], final=second == 900)
+    assert_rows(layouts.ACTIONS.at(store).read().select("ts"), [(ms(1000),)])
+    assert disordered(store, "action_events") == [(ms(900), "out_of_order")]
+
+
+def test_a_paced_subscriber_takes_a_backlog_in_small_batches_and_loses_nothing(spark, new_job, store):
+    # One write of three files, of which each is hours away from the others.
+    backlog = spark.range(3, numPartitions=3).selectExpr(
+        "'event' AS topic", "id AS msg_id", "0 AS row_pos", f"{ms(30_000)} - id * 10000000 AS ts", "'{}' AS value"
+    )
+    FolderTopics(store).publish(backlog, "backlog")
+    with new_job(files_per_batch=1) as job:
+        keep_distinct_actions(job, job.subscribe("event_log"))
+    assert [progress.numInputRows for progress in job.stages["action_events"].recentProgress] == [1, 1, 1]
+    with new_job(final=True) as job:
+        keep_distinct_actions(job, job.subscribe("event_log"))
+    assert layouts.ACTIONS.at(store).read().count() == 3
+
+
+def test_a_file_that_is_older_than_a_week_is_still_read(run, store, tmp_path):
+    run(keep_users, user_info=[message(0, id="1")])
+    seen = set(tmp_path.glob("user_info.parquet/*"))
+    deliver(tmp_path, user_info=[message(0, id="2")])
+    (old,) = set(tmp_path.glob("user_info.parquet/*")) - seen
+    os.utime(old, (time.time() - 8 * 86_400,) * 2)
+    run(keep_users, user_info=[])
+    assert layouts.USERS.at(store).read().count() == 2
+
+
+def test_on_a_quiet_topic_both_kinds_of_alert_come_without_a_final_run(new_job, store, tmp_path):
+    rule = CouponRule(window_seconds=2, slide_seconds=1)
+    deliver(tmp_path, event_log=[claim(account, 0.5) for account in "123"])
+    tables = [layout.at(store) for layout in (layouts.PROVISIONAL_ALERTS, layouts.ALERTS)]
+
+    def last_ends():
+        return [table.read().agg({"ts": "max"}).first()[0] for table in tables]
+
+    def stop_when_alerted(job):
+        deadline = time.monotonic() + 180
+        while last_ends() != [ms(2)] * 2 and time.monotonic() < deadline:
+            time.sleep(1)
+        job.stop()
+
+    with new_job(interval="500 milliseconds", disorder_seconds=1, partitions=2) as job:
+        keep_provisional_alerts(job, job.stream("event_log"), rule)
+        keep_coupon_alerts(job, job.stream("event_log"), rule, late_after_seconds=1, span_seconds=1)
+        Thread(target=stop_when_alerted, args=[job]).start()
+    assert last_ends() == [ms(2)] * 2
+    assert_rows(tables[0].read().select("raised_ts", "uids"), [(ms(1), ["1", "2", "3"])])
+
+
+def test_a_message_that_the_broker_delivers_twice_is_listed_once(run, store):
+    claims = [claim(account, 1) for account in "123"]
+    run(keep_coupon_alerts, event_log=[*claims, *claims, claim("3", 1)], final=True)
+    assert {len(alert.events) for alert in layouts.ALERTS.at(store).read().collect()} == {4}
+
+
+def test_new_devices_are_right_whichever_jobs_wrote_the_daily_active_table(spark, run, store):
+    def new_devices(day=None):
+        return [row.value for row in daily_totals(store, day).where("id = 'new_add'").orderBy("dt").collect()]
+
+    day = 86_400
+    history = [log(day, mid="a"), log(day, mid="b"), log(2 * day, mid="b"), log(2 * day, mid="c")]
+    backfill_dashboard_tables(store, frame(spark, "startup_log", history), frame(spark, "order_info", []))
+    run(keep_daily_active, startup_log=[log(2 * day, mid="a"), log(2 * day, mid="d")])
+    run(keep_device_registry, startup_log=[], progress="registry")
+    assert new_devices() == [2, 2]
+    merge_startups(store, frame(spark, "startup_log", [log(0, mid="c")]))
+    assert new_devices() == [1, 2, 1]
+    assert new_devices(date(2024, 1, 3)) == [1]
+    read = [path for path in daily_totals(store, date(2024, 1, 1)).inputFiles() if "/_tally/" not in path]
+    assert read and all("log_date=2024-01-01" in path for path in read)
 
 
 def test_a_pause_of_exactly_the_gap_continues_a_session_across_a_stop(run, store):
@@ -193,6 +314,13 @@ def test_a_job_refuses_to_resume_with_windows_of_another_length(run):
         run(keep_coupon_alerts, CouponRule(window_seconds=600), event_log=[])
 
 
+def test_a_job_refuses_to_resume_in_another_zone(run):
+    run(keep_daily_active, "Asia/Shanghai", startup_log=[])
+    run(keep_daily_active, "Asia/Shanghai", startup_log=[])
+    with pytest.raises(ValueError, match="cannot resume"):
+        run(keep_daily_active, startup_log=[])
+
+
 def test_a_running_job_picks_up_new_files(new_job, store, tmp_path):
     deliver(tmp_path, user_info=[message(0, id="1", user_level="1")])
     with new_job(interval="100 milliseconds", files_per_batch=1) as job:

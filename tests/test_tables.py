@@ -1,24 +1,37 @@
 """Stored tables: replayed, empty and failed writes, keys that change their day, merging and compaction."""
 
+from collections import Counter
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from random import Random
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, final_plan, table_of
+from tillflow.session import side_by_side
 from tillflow.sources import tables
 from tillflow.sources.files import Folder
-from tillflow.sources.keyed_tables import KeyedLayout
-from tillflow.sources.scratch import materialize
+from tillflow.sources.keyed_tables import KeyedLayout, Tally
+from tillflow.sources.scratch import materialize, short_lived_scratch
 from tillflow.sources.tables import FamilyLayout, Layout
 
 SCHEMA = "id string, version bigint, day date"
 APPENDED = Layout("appended", SCHEMA, day="day")
 BY_DAY = FamilyLayout("by_day", SCHEMA, split_by="day")
-KEYED = KeyedLayout("keyed", SCHEMA, day="day", key=("id",), version=("version",), day_can_change=True)
+KEYED = KeyedLayout(
+    "keyed",
+    SCHEMA,
+    day="day",
+    key=("id",),
+    version=("version",),
+    day_can_change=True,
+    ranged=("id",),
+    tally=Tally("day date", "ids bigint", lambda rows: rows.withColumn("ids", F.lit(1))),
+)
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 
 
@@ -37,7 +50,7 @@ def test_empty_and_repeated_batches_write_nothing(store, rows):
     table = APPENDED.at(store)
     one = rows(("a", 1, MONDAY))
     assert [table.append(rows(), "none"), table.append(one, "first"), table.append(one, "first")] == [0, 1, 0]
-    assert len(list(Path(table.folder.path).iterdir())) == 1
+    assert len(list(Path(table.folder.path).glob("commit=*"))) == 1
     assert_rows(table.read(), one)
 
 
@@ -77,10 +90,13 @@ def test_upserts_in_any_order_agree_with_a_dictionary_while_commits_are_merged(s
         for row in batch:
             expected[row[0]] = max(row, expected.get(row[0], row))
         assert_rows(table.read().where(F.col("day") == MONDAY), [row for row in expected.values() if row[2] == MONDAY])
+    per_day = Counter(day for _, _, day in expected.values()).items()
+    assert_rows(table.tallies(), per_day)
     assert [commit.span for commit in table.commits()] == [4, 2, 1]
     assert table.upsert(rows(*versions[:6]), "batch_0") == 0
     table.compact()
     assert_rows(table.versions(), expected.values())
+    assert_rows(table.tallies(), per_day)
 
 
 def test_reading_one_day_skips_the_others_even_after_a_key_moved(store, rows):
@@ -93,7 +109,7 @@ def test_reading_one_day_skips_the_others_even_after_a_key_moved(store, rows):
 
 
 def test_an_interrupted_compaction_leaves_the_old_content(store, rows, monkeypatch):
-    table = KEYED.at(store)
+    table = replace(KEYED, tally=None).at(store)
     table.load_increments(rows(("a", 1, MONDAY), ("a", 2, TUESDAY)).withColumn("part", F.col("version")), "part")
 
     def fail(*_):
@@ -107,6 +123,47 @@ def test_an_interrupted_compaction_leaves_the_old_content(store, rows, monkeypat
     assert (table.versions().count(), table.read().collect()) == (1, [("a", 2, TUESDAY)])
 
 
+def test_a_write_lists_no_folder_that_grows_with_the_table(store, rows, monkeypatch):
+    table, names, listed = KEYED.at(store), Folder.names, set()
+    table.upsert(rows(("a", 1, MONDAY)), "first")
+    monkeypatch.setattr(Folder, "names", lambda folder, *prefix: listed.add(folder.path) or names(folder, *prefix))
+    table.upsert(rows(("a", 2, TUESDAY)), "second")
+    assert_rows(table.read(), [("a", 2, TUESDAY)])
+    assert listed == {(table.folder / "_head").path}
+    assert len((table.folder / "_head").names()) == 1
+
+
+def test_one_late_key_does_not_widen_what_an_upsert_reads(store, rows):
+    table = KEYED.at(store)
+    for first in (8_000, 9_000, 10_000, 11_000):
+        table.upsert(rows(*[(str(first + n), 1, MONDAY) for n in range(100)]), f"from_{first}")
+    found = table.matching(rows(("8007", 2, MONDAY), ("12000", 1, MONDAY), ("12001", 1, MONDAY)))
+    assert_rows(found, [("8007", 1, MONDAY)])
+    assert all("from_8000" in path for path in found.inputFiles())
+
+
+def test_scattered_keys_are_all_found(store, rows):
+    table = KEYED.at(store)
+    stored = [(f"{n * 7919}é{'x' * (n % 5)}", 1, MONDAY) for n in range(6000)]
+    table.upsert(rows(*stored), "all")
+    for wanted in (stored[::50], stored):
+        assert_rows(table.matching(rows(*wanted)), wanted)
+
+
+def test_a_second_writer_is_refused(store, rows):
+    table = APPENDED.at(store)
+    table.append(rows(("a", 1, MONDAY)), "first")
+    with pytest.raises((OSError, Py4JJavaError)):
+        table.append(rows(("b", 1, MONDAY)), "slow", complete=lambda _: table.append(rows(("c", 1, MONDAY)), "quick"))
+    assert_rows(table.read().select("id"), [("a",), ("c",)])
+
+
+def test_short_lived_results_are_removed(spark):
+    with short_lived_scratch():
+        (files,) = side_by_side(spark, lambda: None, lambda: materialize(spark.range(3)).inputFiles())[1:]
+    assert files and not any(Folder(spark, path).exists() for path in files)
+
+
 def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)

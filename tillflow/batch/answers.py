@@ -1,41 +1,58 @@
 """Answering the dashboard's questions from the stored tables."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import layouts
 from tillflow.operators import dashboard, search
-from tillflow.operators.activity import first_dates
 from tillflow.operators.vocabulary import WordList
 from tillflow.session import side_by_side
 from tillflow.sources.files import Folder
+from tillflow.sources.keyed_tables import KeyedLayout
+from tillflow.sources.ranges import Ranges
 from tillflow.sources.scratch import materialize
 
 
+def _read_days(layout: KeyedLayout, store: Folder, last: date | None, days: int = 1) -> DataFrame:
+    """A table's rows of some days up to ``last``, without listing the commits that hold none; or all its rows."""
+    return layout.at(store).read(last and Ranges(layout.day, [(last - timedelta(days - 1), last)]))
+
+
 def daily_totals(store: Folder, day: date | None = None) -> DataFrame:
     """Active devices, new devices and order amount of one day, or of every day with data.
 
-    New devices come from the device registry if the store has one, and otherwise from all active days.
+    Given a day, only its rows are read. New devices are counted as the daily-active table is written.
     """
-    active, registry = layouts.DAILY_ACTIVE.at(store).read(), layouts.DEVICES.at(store)
-    devices = registry.read() if registry.commits() else first_dates(active)
-    return dashboard.tiles(dashboard.daily_figures(active, devices, layouts.ORDERS.at(store).read()), day)
+    active, orders = (_read_days(layout, store, day) for layout in (layouts.DAILY_ACTIVE, layouts.ORDERS))
+    return dashboard.tiles(dashboard.daily_figures(active, layouts.FIRST_DAYS.at(store).tallies(), orders), day)
 
 
 def hourly_values(store: Folder, metric: str | None = None, day: date | None = None) -> DataFrame:
     """A metric's hours on a day and on the day before. Given a day, only those two days are read."""
-    figures = dashboard.hourly_figures(layouts.DAILY_ACTIVE.at(store).read(), layouts.ORDERS.at(store).read())
-    return dashboard.hourly_comparison(figures, metric, day)
+    active, orders = (_read_days(layout, store, day, 2) for layout in (layouts.DAILY_ACTIVE, layouts.ORDERS))
+    return dashboard.hourly_comparison(dashboard.hourly_figures(active, orders), metric, day)
+
+
+def score_sales(store: Folder, day: date, keyword: str) -> DataFrame:
+    """A keyword's hits on one day with their BM25 ``score``, from that day's sales and the stored token counts."""
+    sales = layouts.SALE_DETAILS
+    return search.scored_hits(_read_days(sales, store, day), sales.at(store).tallies(), keyword)
 
 
 def search_sales(
     store: Folder, day: date, keyword: str, page: int, size: int, words: WordList | None = None
 ) -> DataFrame:
-    """The answer to one search of a day's sales: hit count, buyers' shares and one page of hits."""
+    """The answer to one search of a day's sales: hit count, buyers' shares and one page of hits.
+
+    Only that day's sales are read. The stored counts do not fit a custom word list, though: to try one
+    out, pass it as ``words``, and the names of all days are split and weighed anew.
+    """
     if page < 1 or size < 1:
         raise ValueError("page and page size must be at least 1")
+    if words is None:
+        return search.answer_from_hits(score_sales(store, day, keyword), page, size)
     request = search.one_request(store.spark, day.isoformat(), keyword, page, size)
     sales = layouts.SALE_DETAILS.at(store).read()
     return search.answer_requests(sales.where(F.col("dt") == day), request, words, corpus=sales)

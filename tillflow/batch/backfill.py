@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tillflow import layouts
 from tillflow.operators.activity import daily_active
-from tillflow.operators.orders import current_orders
-from tillflow.operators.sales import sale_details
+from tillflow.operators.orders import current_lines, current_orders
+from tillflow.operators.sales import daily_purchases, sale_details, sold_lines
 from tillflow.operators.screening import for_quarantine
+from tillflow.operators.users import current_users
 from tillflow.operators.vocabulary import WordList
 from tillflow.session import side_by_side
 from tillflow.sources.files import Folder
@@ -41,6 +42,16 @@ def backfill_sale_details(store: Folder, headers: DataFrame, lines: DataFrame, u
     )
 
 
+def backfill_buyer_products(
+    store: Folder, headers: DataFrame, lines: DataFrame, users: DataFrame, ages_on: date
+) -> DataFrame:
+    """Store and return, by day, what each buyer bought of each product."""
+    table = layouts.BUYER_PRODUCTS.at(store)
+    sales = sold_lines(current_orders(headers), current_lines(lines))
+    table.replace(daily_purchases(sales, current_users(users), ages_on))
+    return table.read()
+
+
 def reindex_sales(store: Folder, sales: DataFrame, words: WordList) -> DataFrame:
     """Store and return the sales, by day, with their product names split by a word list."""
     table = layouts.SALE_TOKENS.at(store)

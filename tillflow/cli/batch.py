@@ -7,10 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import layouts
-from tillflow.batch import backfill, feeds, order_stores, repair
+from tillflow.batch import backfill, erasure, feeds, order_stores, repair
 from tillflow.cli.options import add_command, add_group, value_of
 from tillflow.models import abuse, forecast, recommendations, returns, segments
 from tillflow.operators.activity import daily_active, dated_startups
+from tillflow.operators.changes import deleted_accounts
 from tillflow.operators.orders import current_lines, current_orders
 from tillflow.operators.sales import sold_lines
 from tillflow.operators.sketches import daily_device_sketches
@@ -44,6 +45,16 @@ def _sale_details(store: Folder, read: _Read, args: Namespace) -> None:
     backfill.backfill_sale_details(store, read("order_info"), read("order_detail"), read("user_info"), args.ages_on)
 
 
+def _buyer_products(store: Folder, read: _Read, args: Namespace) -> None:
+    """Rebuild the daily table of what each buyer bought of each product."""
+    backfill.backfill_buyer_products(store, read("order_info"), read("order_detail"), read("user_info"), args.ages_on)
+
+
+def _without_deleted_accounts(store: Folder, read: _Read, args: Namespace) -> None:
+    """Copy a store's users, orders and sales to the output, erasing the accounts that the change log deleted."""
+    erasure.erase_accounts(Folder(store.spark, args.store), deleted_accounts(read("change_log"), args.database), store)
+
+
 def _sale_tokens(store: Folder, read: _Read, args: Namespace) -> None:
     """Write the sales with their product names split by the custom word list."""
     backfill.reindex_sales(store, _sales(read), WordList(read("search_words")))
@@ -147,6 +158,8 @@ JOBS = {
         {
             "dashboard": (_dashboard,),
             "sale-details": (_sale_details, "ages_on"),
+            "buyer-products": (_buyer_products, "ages_on"),
+            "without-deleted-accounts": (_without_deleted_accounts, "store", "database"),
             "sale-tokens": (_sale_tokens,),
             "archive": (_archive,),
             "decoded-logs": (_decoded_logs,),

@@ -9,6 +9,7 @@ from tillflow.operators.changes import Routing
 from tillflow.operators.coupons import CouponRule
 from tillflow.operators.dashboard import HOURLY_METRICS
 from tillflow.operators.screening import LATE_AFTER_SECONDS
+from tillflow.streaming.clock import DISORDER_SECONDS
 from tillflow.streaming.matching import Matching
 
 
@@ -35,7 +36,9 @@ OPTIONS = {
     "store": _folder("a store that the jobs have written to"),
     "progress": _folder("holds the checkpoints; give the same one again to resume"),
     "interval": {"help": "keep running, with a batch this often, such as '5 seconds'"},
-    "files_per_batch": {"type": int, "metavar": "N", "help": "take at most this many input files at once"},
+    "files_per_batch": {"type": int, "metavar": "N", "help": "take at most this many files of an input at once"},
+    "messages_per_batch": {"type": int, "metavar": "N", "help": "take at most this many Kafka messages at once"},
+    "disorder_seconds": _number(DISORDER_SECONDS, "how far out of arrival order a message may be delivered"),
     "final": {"action": "store_true", "help": "nothing more will arrive: close all windows and waits"},
     "topics": {"metavar": "FOLDER", "help": "the store that holds the topics (default: the output)"},
     "kafka": {"metavar": "SERVERS", "help": "use the topics of this Kafka broker instead of folders"},
@@ -47,8 +50,7 @@ OPTIONS = {
     "count_stages": {"action": "store_true", "help": "record each batch's startups received, unseen and stored"},
     "late_after_seconds": _number(LATE_AFTER_SECONDS, "how long after its own time a message may arrive"),
     "wait_seconds": _number(Matching.wait_seconds, "how far apart a header and its line may arrive"),
-    "lanes": _number(Matching.lanes, "tasks that share the lines of one order"),
-    "in_tables": {"action": "store_true", "help": "let messages wait in tables, for input in any order"},
+    "any_order": {"action": "store_true", "help": "let no header or line expire, for input in any order"},
     "gap_minutes": _number(30, "a longer pause ends a session"),
     "window_seconds": _number(CouponRule.window_seconds, "length of an alert window"),
     "slide_seconds": _number(CouponRule.slide_seconds, "distance between alert windows"),
@@ -72,7 +74,7 @@ OPTIONS = {
 _COMPOSED = {
     "rule": (CouponRule, ("window_seconds", "slide_seconds", "min_accounts")),
     "routing": (Routing, ("database", "forward")),
-    "matching": (Matching, ("wait_seconds", "lanes", "in_tables")),
+    "matching": (Matching, ("wait_seconds", "any_order")),
 }
 
 

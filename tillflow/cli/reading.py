@@ -35,6 +35,13 @@ def _search(spark: SparkSession, args: Namespace) -> None:
     print(answer_documents(answer).first().value)
 
 
+def _scores(spark: SparkSession, args: Namespace) -> None:
+    """Print a keyword's best hits on a day with their scores."""
+    hits = answers.score_sales(Folder(spark, args.store), args.date, args.keyword)
+    best = hits.select("order_detail_id", "sku_name", "score").orderBy(hits["score"].desc(), "order_detail_id")
+    best.show(args.size, truncate=False)
+
+
 def _query(query: Callable[[SparkSession, str], DataFrame], spark: SparkSession, args: Namespace) -> None:
     result = query(spark, args.input)
     if args.save_as:
@@ -44,13 +51,14 @@ def _query(query: Callable[[SparkSession, str], DataFrame], spark: SparkSession,
 
 
 def register(commands) -> None:
-    """Add the dashboard's three questions, and one command for each ready-made query."""
+    """Add the dashboard's questions, and one command for each ready-made query."""
     group = add_group(commands, "answer", "Answer a question of the dashboard from a store.")
     totals = add_command(group, "totals", _totals, "store")
     add_option(totals, "date", required=False, help="the day to answer for (default: every day with data)")
     totals.set_defaults(run=_totals)
     add_command(group, "hours", _hours, "store", "metric", "date").set_defaults(run=_hours)
     add_command(group, "search", _search, "store", "date", "keyword", "page", "size", "words").set_defaults(run=_search)
+    add_command(group, "scores", _scores, "store", "date", "keyword", "size").set_defaults(run=_scores)
 
     group = add_group(commands, "query", "Run a ready-made query over a folder of input tables.")
     for name, query in sorted(QUERIES.items()):

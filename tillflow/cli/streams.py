@@ -10,8 +10,8 @@ from pyspark.sql import SparkSession
 from tillflow.cli.options import add_command, add_group, add_option, value_of
 from tillflow.schemas import MESSAGES
 from tillflow.sources.files import Folder
-from tillflow.sources.topics import FolderTopics, KafkaTopics
-from tillflow.streaming import activity, alerts, events, expiry, flows, ingest, orders, sales
+from tillflow.sources.topics import FolderTopics, KafkaTopics, Topics
+from tillflow.streaming import activity, alerts, events, expiry, flows, ingest, orders, payments, sales
 from tillflow.streaming.job import Job
 
 
@@ -22,6 +22,7 @@ class _Stream(NamedTuple):
 
 
 _HEADERS_AND_LINES = ("order_info", "order_detail")
+_PACE = ("interval", "files_per_batch", "final", "disorder_seconds")
 
 STREAMS = {
     "ingest-logs": _Stream(ingest.ingest_logs, ("collector_log",)),
@@ -33,10 +34,12 @@ STREAMS = {
     "distinct-actions": _Stream(events.keep_distinct_actions, ("event_log",), ("late_after_seconds",)),
     "trending-items": _Stream(events.keep_trending_items, ("event_log",), ("late_after_seconds",)),
     "coupon-alerts": _Stream(alerts.keep_coupon_alerts, ("event_log",), ("rule", "late_after_seconds")),
+    "provisional-alerts": _Stream(alerts.keep_provisional_alerts, ("event_log",), ("rule",)),
     "users": _Stream(orders.keep_users, ("user_info",)),
     "orders": _Stream(orders.keep_orders, ("order_info",)),
     "first-orders": _Stream(orders.keep_first_orders, ("order_info",)),
     "hourly-revenue": _Stream(orders.keep_hourly_revenue, ("order_info",)),
+    "payment-timeouts": _Stream(payments.keep_payment_timeouts, ("change_log",), ("database",)),
     "sale-details": _Stream(
         sales.keep_sale_details, (*_HEADERS_AND_LINES, "user_info"), ("ages_on", "matching")
     ),
@@ -51,9 +54,16 @@ STREAMS = {
 }
 
 
+def _topics(spark: SparkSession, args: Namespace) -> Topics:
+    if not args.kafka:
+        return FolderTopics(Folder(spark, args.topics or args.output))
+    limit = {"maxOffsetsPerTrigger": str(args.messages_per_batch)} if args.messages_per_batch else {}
+    return KafkaTopics(spark, args.kafka, limit)
+
+
 def _run(stream: _Stream, spark: SparkSession, args: Namespace) -> None:
-    topics = KafkaTopics(spark, args.kafka) if args.kafka else FolderTopics(Folder(spark, args.topics or args.output))
-    pace = {"interval": args.interval, "files_per_batch": args.files_per_batch, "final": args.final}
+    topics = _topics(spark, args)
+    pace = {name: getattr(args, name) for name in _PACE}
     parameters = {name: value_of(name, args) for name in stream.parameters}
     with Job(spark, args.input, args.output, args.progress, topics=topics, **pace) as job:
         inputs = [job.stream(name) if args.input else job.subscribe(name, args.from_latest) for name in stream.inputs]
@@ -63,7 +73,7 @@ def _run(stream: _Stream, spark: SparkSession, args: Namespace) -> None:
 def register(commands) -> None:
     """Add one command for each streaming job."""
     group = add_group(commands, "stream", "Run a streaming job that keeps stored tables up to date.")
-    shared = ("output", "progress", "interval", "files_per_batch", "final", "topics", "kafka")
+    shared = ("output", "progress", *_PACE, "topics", "kafka", "messages_per_batch")
     for name, stream in STREAMS.items():
         parser = add_command(group, name, stream.define, *shared, *stream.parameters)
         holds = f"holds {', '.join(stream.inputs)}"

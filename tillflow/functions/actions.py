@@ -8,6 +8,15 @@ VIEW_ITEM = "clickItem"
 CLAIM_COUPON = "coupon"
 ADD_TO_CART = "addCart"
 
+# What can be done with an item, by the name under which reports count it.
+ITEM_ACTIONS = {
+    "views": VIEW_ITEM,
+    "favors": "addFavor",
+    "carts": ADD_TO_CART,
+    "coupons": CLAIM_COUPON,
+    "comments": "addComment",
+}
+
 
 def is_view() -> Column:
     """Whether an event views an item."""

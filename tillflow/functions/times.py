@@ -52,12 +52,6 @@ def hour_of(millis: Column) -> Column:
     return F.lpad(whole_div(F.pmod(millis, F.lit(DAY_MS)), HOUR_MS).cast("string"), 2, "0")
 
 
-def in_period(millis: str, day: str, first_ms: int, last_ms: int) -> Column:
-    """Whether a time column lies between two times. The test on its ``day`` column lets a scan skip folders."""
-    first, last = F.lit(first_ms), F.lit(last_ms)
-    return F.col(millis).between(first, last) & F.col(day).between(day_of(first), day_of(last))
-
-
 def all_hours() -> Column:
     """The array '00' to '23'."""
     return F.lit([f"{hour:02d}" for hour in range(24)])

@@ -1,8 +1,14 @@
 """Every table that the jobs store. ``LAYOUT.at(store)`` opens one inside a store folder."""
 
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillflow.functions.tokens import tokenize
+from tillflow.operators.activity import first_dates
 from tillflow.operators.keyed import first_per_key
+from tillflow.operators.sales import token_counts
 from tillflow.schemas import AMOUNT, INPUTS, LOG_FIELDS, ORDER_FIELDS, STARTUP_FIELDS, TOTAL, USER_FIELDS, text_columns
-from tillflow.sources.keyed_tables import KeyedLayout
+from tillflow.sources.keyed_tables import Follower, KeyedLayout, Tally
 from tillflow.sources.tables import FamilyLayout, Layout
 
 _VERSION = "msg_id bigint, row_pos int"
@@ -14,6 +20,20 @@ def quarantine(job: str, source: str) -> Layout:
     return Layout(f"quarantine/{job}/{source}", f"{INPUTS[source]}, reason string")
 
 
+def _declared(columns: StructType) -> str:
+    return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in columns)
+
+
+def out_of_order(stage: str, columns: StructType) -> Layout:
+    """The messages that reached a stage too far out of arrival order."""
+    return Layout(f"quarantine/{stage}/out_of_order", f"{_declared(columns)}, reason string")
+
+
+def intake(stage: str, columns: StructType, time: str) -> Layout:
+    """The messages that a job's first stage let in, with the clock's reading."""
+    return Layout(f"intake/{stage}", f"{_declared(columns)}, limit_ms bigint, horizon_ms bigint", ranged=(time,))
+
+
 def accepted_messages(source: str) -> Layout:
     """The rows of an input that passed its rules, as they came."""
     return Layout(f"accepted/{source}", INPUTS[source])
@@ -33,11 +53,19 @@ def model_quality(model: str) -> Layout:
 # Raw feeds
 
 ARCHIVE = FamilyLayout("archive", "value string, log_date date", format="text", split_by="log_date")
-FORWARDED_ENTRIES = Layout("forwarded_entries", "msg_id bigint")
+FORWARDED_ENTRIES = Layout("forwarded_entries", "msg_id bigint", ranged=("msg_id",))
 TOPIC_TRAFFIC = Layout("topic_traffic", "topic string, messages bigint, first_ts bigint, last_ts bigint")
 
 # Devices
 
+FIRST_DAYS = KeyedLayout(
+    "first_days",
+    "mid string, first_date date",
+    key=("mid",),
+    version=("first_date",),
+    pick=first_per_key,
+    tally=Tally("first_date date", "devices bigint", lambda rows: rows.withColumn("devices", F.lit(1))),
+)
 DAILY_ACTIVE = KeyedLayout(
     "daily_active",
     f"log_date date, {text_columns(STARTUP_FIELDS)}, log_hour string, ts bigint, msg_id bigint",
@@ -45,6 +73,8 @@ DAILY_ACTIVE = KeyedLayout(
     key=("mid", "log_date"),
     version=("ts", "msg_id"),
     pick=first_per_key,
+    ranged=("log_date",),
+    followers=(Follower(FIRST_DAYS, first_dates),),
 )
 DAILY_ACTIVE_INTAKE = Layout("daily_active_intake", "batch string, received bigint, unseen bigint, stored bigint")
 DEVICES = KeyedLayout(
@@ -77,11 +107,6 @@ ACTIONS = Layout(
 )
 LATE_EVENTS = Layout("late_events", INPUTS["event_log"])
 TRENDING_ITEMS = Layout("trending_items", "window_end bigint, itemid string, views bigint, pos int")
-ALERT_EVIDENCE = Layout(
-    "alert_evidence",
-    "mid string, uid string, evid string, itemid string, ts bigint, arrival_ts timestamp, log_date date",
-    day="log_date",
-)
 ALERT_INTAKE = Layout("alert_intake", "batch string, received bigint, without_device bigint, late bigint")
 ALERTS = KeyedLayout(
     "coupon_alerts",
@@ -91,10 +116,23 @@ ALERTS = KeyedLayout(
     key=("alert_id",),
     version=("ts",),
 )
+ARRIVED_EVENTS = Layout(
+    "arrived_events", f"mid string, uid string, evid string, itemid string, ts bigint, {_VERSION}", ranged=("ts",)
+)
+PROVISIONAL_ALERTS = KeyedLayout(
+    "provisional_alerts",
+    "alert_id string, mid string, raised_ts bigint, ts bigint, uids array<string>, itemids array<string>, "
+    "events array<string>, dt date, event_count bigint",
+    day="dt",
+    key=("alert_id",),
+    version=("ts", "event_count", "~raised_ts"),
+)
 
 # Accounts
 
-USERS = KeyedLayout("users", f"{text_columns(USER_FIELDS)}, {_VERSION}", key=("id",), version=("msg_id", "row_pos"))
+USERS = KeyedLayout(
+    "users", f"{text_columns(USER_FIELDS)}, {_VERSION}", key=("id",), version=("msg_id", "row_pos"), ranged=("id",)
+)
 USER_HISTORY = Layout(
     "user_history",
     "id string, version int, login_name string, user_level string, birthday string, gender string, "
@@ -111,6 +149,7 @@ ORDERS = KeyedLayout(
     key=("id",),
     version=("msg_id", "row_pos"),
     day_can_change=True,
+    ranged=("id", "create_date"),
 )
 # The smallest bitwise complement of a number belongs to the highest number.
 FIRST_ORDERS = KeyedLayout(
@@ -126,13 +165,12 @@ COUNTED_ORDERS = KeyedLayout(
     f"id string, create_date date, create_hour string, payment_way string, total_amount {AMOUNT}, {_VERSION}",
     key=("id",),
     version=("msg_id", "row_pos"),
-)
-HOURLY_REVENUE = KeyedLayout(
-    "hourly_revenue",
-    f"create_date date, create_hour string, payment_way string, order_count bigint, order_amount {TOTAL}, "
-    "revision bigint",
-    key=("create_date", "create_hour", "payment_way"),
-    version=("revision",),
+    ranged=("id",),
+    tally=Tally(
+        "create_date date, create_hour string, payment_way string",
+        f"order_count bigint, order_amount {TOTAL}",
+        lambda orders: orders.withColumns({"order_count": F.lit(1), "order_amount": F.col("total_amount")}),
+    ),
 )
 ORDER_MIRROR = KeyedLayout(
     "order_mirror",
@@ -141,6 +179,21 @@ ORDER_MIRROR = KeyedLayout(
     key=("id",),
     version=("seq", "row_pos"),
 )
+ORDER_CHANGES = KeyedLayout(
+    "order_changes",
+    "id string, seq bigint, row_pos int, ts bigint, op string, user_id string, order_status string, expire_ms bigint",
+    key=("id", "seq", "row_pos"),
+    version=("ts",),
+    ranged=("id",),
+)
+PAYMENT_DEADLINES = Layout("payment_deadlines", "id string, expire_ms bigint", ranged=("expire_ms",))
+PAYMENT_TIMEOUTS = KeyedLayout(
+    "payment_timeouts",
+    "id string, user_id string, expire_ms bigint, last_status string, revision bigint, stands boolean",
+    key=("id",),
+    version=("revision", "stands"),
+    ranged=("id",),
+)
 LINE_DOCUMENTS = KeyedLayout(
     "line_documents",
     f"msg_id bigint, id string, order_id string, sku_id string, sku_name string, order_price {AMOUNT}, "
@@ -151,33 +204,42 @@ LINE_DOCUMENTS = KeyedLayout(
 
 # Sales
 
+# The days on which each account has or had sales, so that a changed account need not scan the others.
+BUYER_DAYS = KeyedLayout(
+    "buyer_days", "user_id string, dt date", key=("user_id", "dt"), version=("dt",), ranged=("user_id",)
+)
 SALE_DETAILS = KeyedLayout(
     "sale_details",
     "order_detail_id string, order_id string, order_status string, create_time string, user_id string, "
     f"sku_id string, user_gender string, user_age int, user_level string, sku_price {AMOUNT}, sku_name string, "
-    f"dt date, line_version {_VERSION_STRUCT}, header_version {_VERSION_STRUCT}, user_version {_VERSION_STRUCT}",
+    "sku_tokens array<string>, dt date, "
+    f"line_version {_VERSION_STRUCT}, header_version {_VERSION_STRUCT}, user_version {_VERSION_STRUCT}",
     day="dt",
     key=("order_detail_id",),
     version=("line_version", "header_version", "user_version"),
     day_can_change=True,
+    ranged=("order_detail_id", "dt"),
+    computed={"sku_tokens": lambda: tokenize(F.col("sku_name"))},
+    tally=Tally("dt date, token string", "sales bigint, occurrences bigint", token_counts),
+    followers=(Follower(BUYER_DAYS, lambda sales: sales.select("user_id", "dt").dropna().distinct()),),
 )
-RECEIVED_HEADERS = Layout(
-    "received_headers",
+WAITING_HEADERS = Layout(
+    "waiting_headers",
     "order_id string, order_status string, create_time string, user_id string, dt date, "
-    f"header_version {_VERSION_STRUCT}, arrival_ms bigint, arrival_date date",
-    day="arrival_date",
+    f"header_version {_VERSION_STRUCT}, arrival_ms bigint",
+    ranged=("arrival_ms",),
 )
-RECEIVED_LINES = Layout(
-    "received_lines",
+WAITING_LINES = Layout(
+    "waiting_lines",
     f"order_id string, order_detail_id string, sku_id string, sku_name string, sku_price {AMOUNT}, "
-    f"line_version {_VERSION_STRUCT}, arrival_ms bigint, arrival_date date",
-    day="arrival_date",
-)
-ORDER_ARRIVALS = Layout(
-    "order_arrivals",
-    "side string, msg_id bigint, order_id string, order_detail_id string, arrival_ts timestamp, arrival_ms bigint, "
-    "arrival_date date",
-    day="arrival_date",
+    f"line_version {_VERSION_STRUCT}, arrival_ms bigint",
+    ranged=("arrival_ms",),
+)
+BUYER_PRODUCTS = Layout(
+    "buyer_products",
+    "dt date, user_id string, sku_id string, user_gender string, user_age int, user_level string, sku_name string, "
+    f"order_price {AMOUNT}, sku_num bigint, order_count bigint, order_amount {TOTAL}",
+    day="dt",
 )
 EXPIRED_MESSAGES = Layout(
     "expired_messages", "side string, msg_id bigint, order_id string, order_detail_id string, expired_ms bigint"

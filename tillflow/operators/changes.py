@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.numbers import as_total, or_zero, parse_amount
-from tillflow.functions.times import day_of_text, is_time_text
+from tillflow.functions.times import day_of_text, is_time_text, millis_of_text
+from tillflow.operators.joins import lookup
 from tillflow.operators.ordered import max_before, with_running
 
 SHOP_DATABASE = "shop"
+UNPAID_STATUS = "1"
 CANCELLED_STATUS = "5"
 
 
@@ -93,9 +95,13 @@ def audit(entries: DataFrame, routing: Routing = Routing()) -> DataFrame:
 
 
 def order_changes(entries: DataFrame, database: str = SHOP_DATABASE) -> DataFrame:
-    """Every insert, update and delete of an order, with the columns that the order mirror keeps."""
+    """Every insert, update and delete of an order, with the columns that the order mirror keeps.
+
+    An insert with a valid payment deadline has it as ``expire_ms``.
+    """
     routing = Routing(database, tuple(("order_info", operation) for operation in ("INSERT", "UPDATE", "DELETE")))
     image = F.col("image")
+    deadline = F.when(F.col("op") == "INSERT", image_field(image, "expire_time"))
     copied = ["id", "user_id", "order_status", "create_time", "operate_time", "tracking_no"]
     return (
         changed_rows(entries, routing)
@@ -106,11 +112,46 @@ def order_changes(entries: DataFrame, database: str = SHOP_DATABASE) -> DataFram
             "op",
             *[image_field(image, name).alias(name) for name in copied],
             parse_amount(image_field(image, "total_amount")).alias("total_amount"),
+            F.when(is_time_text(deadline), millis_of_text(deadline)).alias("expire_ms"),
         )
         .where(F.col("id").isNotNull())
     )
 
 
+def payment_timeouts(changes: DataFrame, clock_ms: int) -> DataFrame:
+    """From all ``order_changes`` of some orders: those that were unpaid at a deadline before the clock."""
+    place, is_delete = F.struct("seq", "row_pos"), F.col("op") == "DELETE"
+    due = (
+        changes.where(F.col("expire_ms").isNotNull())
+        .groupBy("id")
+        .agg(F.max_by(F.struct("user_id", "expire_ms"), place).alias("order"))
+        .where(F.col("order.expire_ms") < clock_ms)
+    )
+    is_unpaid = ~is_delete & (F.col("order_status") == UNPAID_STATUS)
+    return (
+        lookup(changes, due, ["id"])
+        .groupBy("id", "order")
+        .agg(
+            F.max_by(is_unpaid, F.when(F.col("ts") <= F.col("order.expire_ms"), place)).alias("timed_out"),
+            F.max_by(F.when(is_delete, "deleted").otherwise(F.col("order_status")), place).alias("last_status"),
+        )
+        .where("timed_out")
+        .select("id", "order.*", "last_status")
+    )
+
+
+def deleted_accounts(entries: DataFrame, database: str = SHOP_DATABASE) -> DataFrame:
+    """The ``user_id`` of every account whose last change is a delete."""
+    routing = Routing(database, tuple(("user_info", operation) for operation in ("INSERT", "UPDATE", "DELETE")))
+    return (
+        changed_rows(entries, routing)
+        .groupBy(image_field(F.col("image"), "id").alias("user_id"))
+        .agg(F.max_by("op", F.struct("seq", "row_pos")).alias("op"))
+        .where(F.col("user_id").isNotNull() & (F.col("op") == "DELETE"))
+        .select("user_id")
+    )
+
+
 def net_revenue(changes: DataFrame) -> DataFrame:
     """Each day's revenue as first reported, and how much of it was cancelled or deleted afterwards."""
     position = F.struct("seq", "row_pos")

@@ -9,6 +9,7 @@ device with a third of all traffic is reduced before any shuffle. Events are loo
 for the few windows that are reported.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -160,9 +161,9 @@ def alert_minute() -> Column:
 
 
 def throttle(windows: DataFrame) -> DataFrame:
-    """Keep each device's latest qualifying window of every minute."""
+    """Keep each device's latest qualifying window of every minute, with the earliest one's end as ``raised_ts``."""
     minutes = windows.groupBy("mid", alert_minute().alias("minute"))
-    return minutes.agg(F.max("window_end").alias("window_end")).drop("minute")
+    return minutes.agg(F.min("window_end").alias("raised_ts"), F.max("window_end").alias("window_end")).drop("minute")
 
 
 def _within_windows(events: DataFrame, windows: DataFrame, rule: CouponRule) -> DataFrame:
@@ -174,14 +175,18 @@ def _within_windows(events: DataFrame, windows: DataFrame, rule: CouponRule) ->
     return near.where(F.col("ts").between(first, last))
 
 
-def describe_alerts(windows: DataFrame, events: DataFrame, rule: CouponRule) -> DataFrame:
-    """Turn throttled windows into alerts that list their accounts, items and actions."""
+def describe_alerts(windows: DataFrame, events: DataFrame, rule: CouponRule, identity: Sequence[str] = ()) -> DataFrame:
+    """Turn throttled windows into alerts that list their accounts, items and actions.
+
+    If ``identity`` names columns, events that agree in them count once.
+    """
     actions = F.sort_array(F.collect_list(F.when(F.col("evid").isNotNull(), F.struct("ts", "evid"))))
     # A qualifying window holds no views, and leaving them out here halves the join.
-    others = events.where(~is_view() | F.col("evid").isNull()).select("mid", "uid", "evid", "itemid", "ts")
+    others = events.where(~is_view() | F.col("evid").isNull()).select("mid", "uid", "evid", "itemid", "ts", *identity)
+    inside = _within_windows(others, windows, rule)
     return (
-        _within_windows(others, windows, rule)
-        .groupBy("mid", "window_end")
+        (inside.distinct() if identity else inside)
+        .groupBy("mid", "raised_ts", "window_end")
         .agg(
             F.sort_array(F.collect_set(of_claim("uid"))).alias("uids"),
             F.sort_array(F.collect_set(of_claim("itemid"))).alias("itemids"),
@@ -197,6 +202,7 @@ def describe_alerts(windows: DataFrame, events: DataFrame, rule: CouponRule) ->
             F.col("window_end").alias("ts"),
             day_of(F.col("window_end")).alias("dt"),
             "event_count",
+            "raised_ts",
         )
     )
 

@@ -31,11 +31,11 @@ def _around(figures: DataFrame, day: date | None, days_before: int = 0) -> DataF
     return _stack(figures.where(F.col("dt").between(day - timedelta(days_before), day)), placeholder)
 
 
-def daily_figures(active: DataFrame, devices: DataFrame, orders: DataFrame) -> DataFrame:
-    """Rows of (dt, value, metric) for the tiles, from daily-active rows, first dates of devices and orders."""
+def daily_figures(active: DataFrame, new_devices: DataFrame, orders: DataFrame) -> DataFrame:
+    """Rows of (dt, value, metric) for the tiles, from daily-active rows, (first_date, devices) and orders."""
     return _stack(
         _measure(active, "dau", F.count("*"), dt="log_date"),
-        _measure(devices, "new_add", F.count("*"), dt="first_date"),
+        _measure(new_devices, "new_add", F.sum("devices"), dt="first_date"),
         _measure(orders, "order_amount", F.sum("total_amount"), dt="create_date"),
     )
 

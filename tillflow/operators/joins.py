@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import floor_div
-from tillflow.operators.ordered import max_before, with_running
+from tillflow.operators.ordered import max_after, max_before, with_running
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -36,37 +36,26 @@ def join_as_of(rows: DataFrame, history: DataFrame, on: str, at: str, value: str
     return answered.where("_asks").select(*rows.columns, F.col("_answer").alias(value))
 
 
-def join_nearby(
-    rows: DataFrame, entries: DataFrame, on: str, at: str, value: str, distance: int, lanes: int
-) -> DataFrame:
+def join_nearby(rows: DataFrame, entries: DataFrame, on: str, at: str, value: str, distance: int) -> DataFrame:
     """Give each row the largest ``value`` among its key's entries at most ``distance`` away; drop it if there is none.
 
     Time is cut into blocks as long as a row's range. A range then covers the end of one block and
-    the start of the next, and two running maxima answer it without pairing rows with entries. The
-    rows of one key and block are shared among ``lanes`` tasks.
+    the start of the next, and two running maxima answer it without pairing rows with entries.
     """
     length = 2 * distance + 1
-    block, offset = floor_div(F.col(at), length), F.pmod(at, length)
-    offers = (
-        entries.withColumn("_ahead", F.explode(F.lit([0, 1])))
-        .withColumn("_lane", F.explode(F.lit(list(range(lanes)))))
-        .select(on, value, "_ahead", "_lane", (block - F.col("_ahead")).alias("_block"), offset.alias("_offset"))
-    )
-    start = F.col(at) - distance
-    asks = rows.withColumns(
-        {
-            "_lane": F.pmod(F.hash(*rows.columns), lanes),
-            "_block": floor_div(start, length),
-            "_offset": F.pmod(start, length),
-        }
+    offers = entries.select(on, value, at, F.explode(F.lit([0, 1])).alias("_ahead"))
+    asks = rows.withColumn("_spread", F.xxhash64(*rows.columns))
+    place = F.col(at) - F.coalesce(F.col("_ahead") * length, F.lit(distance))
+    timeline = asks.unionByName(offers, allowMissingColumns=True).withColumns(
+        {"_block": floor_div(place, length), "_offset": F.pmod(place, length)}
     )
     # At equal offsets a row, whose ``_ahead`` is null, comes before the entries.
-    group = Window.partitionBy(on, "_block", "_lane").rowsBetween(Window.unboundedPreceding, 0)
-    in_own = F.max(F.when(F.col("_ahead") == 0, F.col(value))).over(group.orderBy(F.desc("_offset"), F.desc("_ahead")))
-    in_next = F.max(F.when(F.col("_ahead") == 1, F.col(value))).over(group.orderBy("_offset", "_ahead"))
-    return (
-        asks.unionByName(offers, allowMissingColumns=True)
-        .withColumn(value, F.greatest(in_own, in_next))
-        .where(F.col("_ahead").isNull() & F.col(value).isNotNull())
-        .select(*rows.columns, value)
+    answered = with_running(
+        timeline,
+        [on, "_block"],
+        ["_offset", "_ahead", "_spread"],
+        _in_own=max_after(F.when(F.col("_ahead") == 0, F.col(value))),
+        _in_next=max_before(F.when(F.col("_ahead") == 1, F.col(value))),
     )
+    found = answered.where(F.col("_ahead").isNull()).withColumn(value, F.greatest("_in_own", "_in_next"))
+    return found.where(F.col(value).isNotNull()).select(*rows.columns, value)

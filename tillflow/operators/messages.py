@@ -19,7 +19,7 @@ _FIELDS = {**LOG_FIELDS, "order_info": ORDER_FIELDS, "order_detail": LINE_FIELDS
 
 
 def decode(messages: DataFrame, source: str) -> DataFrame:
-    """A topic's messages with the columns of the input table ``source``, and ``row_pos``.
+    """A topic's messages with the columns of the input table ``source``, and the rest of their envelope.
 
     An unreadable message has only null fields, so the source's rules turn it away.
     """
@@ -31,5 +31,5 @@ def decode(messages: DataFrame, source: str) -> DataFrame:
         F.timestamp_millis("ts").alias("arrival_ts"),
         *[record[sent_name(name)].alias(name) for name in fields],
         *own_time,
-        "row_pos",
+        *[name for name in messages.columns if name not in ("msg_id", "ts", "value", "topic")],
     )

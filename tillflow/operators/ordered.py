@@ -50,6 +50,11 @@ def max_before(value: Column | str) -> Running:
     return Running(value, F.max, F.greatest)
 
 
+def max_after(value: Column | str) -> Running:
+    """Largest value in the later rows."""
+    return Running(value, F.max, F.greatest, looks_ahead=True)
+
+
 def min_after(value: Column | str) -> Running:
     """Smallest value in the later rows."""
     return Running(value, F.min, F.least, looks_ahead=True)

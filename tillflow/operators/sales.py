@@ -7,9 +7,11 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.numbers import as_total
+from tillflow.functions.actions import ITEM_ACTIONS
+from tillflow.functions.numbers import as_total, or_zero
 from tillflow.functions.people import age_band, age_on
-from tillflow.functions.times import SECOND_MS, arrival_ms
+from tillflow.functions.times import SECOND_MS, arrival_ms, day_of
+from tillflow.functions.tokens import tokenize
 from tillflow.operators.joins import lookup
 from tillflow.operators.keyed import top_per_key
 from tillflow.operators.ordered import max_before, min_after, with_running
@@ -80,6 +82,60 @@ def sale_details(headers: DataFrame, lines: DataFrame, users: DataFrame, ages_on
     return with_buyer(sold_lines(current_orders(headers), current_lines(lines)), current_users(users), ages_on)
 
 
+def token_counts(sales: DataFrame) -> DataFrame:
+    """Rows that add up to each day's ``sales`` and ``occurrences`` of every token. The null token stands for all."""
+    tokens, token = F.col("tokens"), F.col("token")
+    repeats = F.size(tokens) - or_zero(F.array_size(F.array_remove(tokens, token)))
+    return (
+        sales.groupBy("dt", "sku_name")
+        .agg(F.count("*").alias("sales"), tokenize(F.col("sku_name")).alias("tokens"))
+        .withColumn("token", F.explode(F.array_append(F.array_distinct(tokens), F.lit(None).cast("string"))))
+        .select("dt", "token", "sales", (F.col("sales") * repeats).alias("occurrences"))
+    )
+
+
+def daily_purchases(sales: DataFrame, users: DataFrame, ages_on: date) -> DataFrame:
+    """What each buyer bought of each product on each day, under the name and price on the newest line."""
+    bought = sales.groupBy("dt", "user_id", "sku_id").agg(
+        F.max_by(F.struct("sku_name", F.col("sku_price").alias("order_price")), "line_version").alias("newest"),
+        or_zero(F.sum("sku_num")).alias("sku_num"),
+        F.count_distinct("order_id").alias("order_count"),
+        as_total(F.sum(F.col("sku_price") * F.col("sku_num"))).alias("order_amount"),
+    )
+    return with_buyer(bought.select("*", "newest.*").drop("newest"), users, ages_on)
+
+
+def daily_product_activity(events: DataFrame, sales: DataFrame) -> DataFrame:
+    """Each product's actions and orders per day, and the accounts that viewed it, bought it, or did both.
+
+    An order has one buyer. So everything is first counted per account, which spreads out a hot product,
+    and those counts are then added up.
+    """
+    cell = ["dt", "sku_id", "user_id"]
+    actions = events.where(F.col("itemid").isNotNull()).select(
+        day_of(F.col("ts")).alias("dt"), F.col("itemid").alias("sku_id"), F.col("uid").alias("user_id"), "evid"
+    )
+    orders = sales.where(F.col("sku_id").isNotNull()).select(*cell, "order_id").distinct()
+    is_account = F.col("user_id").isNotNull()
+    views, buys = is_account & (F.col("views") > 0), is_account & (F.col("order_count") > 0)
+    return (
+        actions.unionByName(orders, allowMissingColumns=True)
+        .groupBy(*cell)
+        .agg(
+            *[F.count_if(F.col("evid") == action).alias(name) for name, action in ITEM_ACTIONS.items()],
+            F.count("order_id").alias("order_count"),
+        )
+        .groupBy("dt", "sku_id")
+        .agg(
+            *[F.sum(name).alias(name) for name in ITEM_ACTIONS],
+            F.count_if(views).alias("viewers"),
+            F.sum("order_count").alias("order_count"),
+            F.count_if(buys).alias("buyers"),
+            F.count_if(views & buys).alias("viewing_buyers"),
+        )
+    )
+
+
 def buyer_mix(sales: DataFrame) -> DataFrame:
     """Sales, buyers and prices per day by gender, age band and level, with every subtotal.
 

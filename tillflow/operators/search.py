@@ -22,6 +22,9 @@ from tillflow.sources.scratch import materialize, materialize_measured
 # How many buckets each facet keeps.
 FACET_SIZES = {"user_gender": 2, "user_age": 100}
 
+# Spark counts the rows of a top-k in 32 bits.
+_LAST_POSITION = 2**31 - 1
+
 _SEARCH = ["dt", "terms"]
 _NAME_ON_DAY = ["dt", "sku_name"]
 _PAGE = [*_SEARCH, "startpage", "page_size"]
@@ -103,6 +106,10 @@ def _band_rates(hits_by_band: dict[str, Column], total: Column) -> Column:
     )
 
 
+def _no_rates() -> Column:
+    return _band_rates(dict.fromkeys(AGE_BAND_LABELS, F.lit(0)), F.lit(0))
+
+
 def _shares(hit_counts: DataFrame) -> DataFrame:
     """Per search: its ``total`` hits, and the percentages of the commonest genders and of the age bands."""
     gender, hits = F.col("user_gender"), F.col("hits")
@@ -167,19 +174,57 @@ def answer_requests(
     index = _index(buyers if corpus is None else corpus.groupBy("sku_name").count(), words)
     matches = materialize(_on_asked_days(_scored_matches(index, parsed), parsed))
     hit_counts = lookup(buyers, matches, _NAME_ON_DAY)
-    no_rates = _band_rates(dict.fromkeys(AGE_BAND_LABELS, F.lit(0)), F.lit(0))
     return (
         parsed.join(_shares(hit_counts), _SEARCH, "left")
         .join(_pages(sales, matches, hit_counts, parsed), _PAGE, "left")
         .select(
             "request_id",
             or_zero("total").alias("total"),
-            F.coalesce("rate_list", no_rates).alias("rate_list"),
+            F.coalesce("rate_list", _no_rates()).alias("rate_list"),
             F.coalesce("sales", F.array()).alias("sales"),
         )
     )
 
 
+def _score(token_counts: DataFrame, terms: list[str]) -> Column:
+    """BM25 of ``sku_tokens``. The weights come from one stored count per term, and one of all sales."""
+    token = F.col("token")
+    wanted = token_counts.where(token.isin(terms) | token.isNull()).groupBy(token).sum("sales", "occurrences")
+    counts = {name: sums for name, *sums in wanted.collect()}
+    sale_count, length = counts.pop(None, (0, 0))
+    if not counts:
+        return F.lit(0.0)
+    weights = [
+        F.struct(F.lit(term).alias("term"), inverse_frequency(F.lit(holding), F.lit(sale_count)).alias("weight"))
+        for term, (holding, _) in sorted(counts.items())
+    ]
+    return bm25(F.col("sku_tokens"), F.array(*weights), F.lit(length / sale_count))
+
+
+def scored_hits(sales: DataFrame, token_counts: DataFrame, keyword: str) -> DataFrame:
+    """The sales whose stored ``sku_tokens`` hold all of a keyword's, with their ``score`` among all days' sales."""
+    spark = sales.sparkSession
+    terms = one_request(spark, None, keyword).select(F.array_distinct(tokenize(F.col("keyword")))).collect()[0][0]
+    is_hit = holds_all(F.col("sku_tokens"), F.lit(terms).cast("array<string>"))
+    return sales.where(is_hit).withColumn("score", _score(token_counts, terms))
+
+
+def answer_from_hits(hits: DataFrame, page: int, size: int) -> DataFrame:
+    """One search's row of ``answer_requests``, from its ``scored_hits``. The page is a top-k, not a sort."""
+    search = dict.fromkeys(_SEARCH, F.lit(0))
+    shares = _shares(hits.groupBy(*FACET_SIZES).count().coalesce(1).withColumns(search))
+    skipped = min((page - 1) * size, _LAST_POSITION)
+    shown = min(size, _LAST_POSITION - skipped)
+    on_page = hits.orderBy(F.desc("score"), "order_detail_id").offset(skipped).limit(shown)
+    entries = on_page.select(F.struct(-F.col("score"), F.struct(*SALE_COLUMNS).alias("sale")).alias("entry"))
+    return shares.unionByName(entries, allowMissingColumns=True).agg(
+        F.lit(0).alias("request_id"),
+        or_zero(F.max("total")).alias("total"),
+        F.coalesce(F.max("rate_list"), _no_rates()).alias("rate_list"),
+        F.sort_array(F.collect_list("entry"))["sale"].alias("sales"),
+    )
+
+
 def answer_documents(answers: DataFrame) -> DataFrame:
     """Each answer as one JSON object in the column ``value``."""
     document = F.struct("request_id", "total", F.col("rate_list").alias("rateList"), F.col("sales").alias("saleList"))

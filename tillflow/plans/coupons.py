@@ -9,7 +9,7 @@ from tillflow.operators.screening import is_late
 from tillflow.plans.common import orders_in
 from tillflow.sources.inputs import read_input
 from tillflow.sources.scratch import new_scratch_folder
-from tillflow.streaming.alerts import keep_coupon_alerts
+from tillflow.streaming.alerts import keep_coupon_alerts, keep_provisional_alerts
 from tillflow.streaming.flows import logs_to_coupon_alerts
 from tillflow.streaming.replay import replay
 
@@ -23,6 +23,12 @@ def coupon_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return layouts.ALERTS.at(store).read().drop("event_count")
 
 
+def provisional_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed of prompt alerts, which go by the events' times of arrival and wait for no late ones."""
+    store = replay(spark, data_dir, keep_provisional_alerts, "event_log")
+    return layouts.PROVISIONAL_ALERTS.at(store).read().drop("dt", "event_count")
+
+
 def raw_logs_to_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live alerts, all the way from raw requests."""
     store = replay(spark, data_dir, logs_to_coupon_alerts, "collector_log", span_seconds=_REPLAY_SPAN_SECONDS)

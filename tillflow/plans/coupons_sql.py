@@ -1,6 +1,6 @@
 """DuckDB statements of the results in ``coupons``. They copy each event into every window that holds it."""
 
-from tillflow.plans.common_sql import ON_TIME, ORDERS, REQUESTS
+from tillflow.plans.common_sql import ON_TIME, ORDERS, REQUESTS, arrival
 
 
 def _sorted_claims(column: str) -> str:
@@ -35,6 +35,15 @@ _QUALIFYING = f"qualifying AS (SELECT * FROM {_windows('event_log')} WHERE click
 
 COUPON_ALERTS_STREAM = f"SELECT * EXCLUDE (event_count) FROM {_LIVE_ALERTS}"
 
+_BY_ARRIVAL = f"(SELECT * REPLACE ({arrival()} AS ts) FROM event_log)"
+
+PROVISIONAL_ALERTS_STREAM = f"""
+SELECT mid || '_' || (window_end // 60000) AS alert_id, mid, min(window_end) OVER same_minute AS raised_ts,
+    window_end AS ts, uids, itemids, events
+FROM {_windows(_BY_ARRIVAL)} WHERE click_count = 0
+WINDOW same_minute AS (PARTITION BY mid, window_end // 60000) QUALIFY window_end = max(window_end) OVER same_minute
+"""
+
 RAW_LOGS_TO_ALERTS_STREAM = f"""
 WITH {REQUESTS},
 decoded AS (

@@ -38,7 +38,8 @@ def hourly_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each daily figure's change against the day before, in percent."""
     startups = dated_startups(read_input(spark, data_dir, "startup_log"))
-    figures = dashboard.daily_figures(active_in(spark, data_dir), first_dates(startups), orders_in(spark, data_dir))
+    new_devices = first_dates(startups).selectExpr("first_date", "1 AS devices")
+    figures = dashboard.daily_figures(active_in(spark, data_dir), new_devices, orders_in(spark, data_dir))
     return dashboard.daily_changes(figures, startups)
 
 

@@ -12,6 +12,7 @@ from tillflow.sources.inputs import read_input
 from tillflow.sources.scratch import new_scratch_folder
 from tillflow.streaming.flows import changes_to_orders
 from tillflow.streaming.orders import hourly_revenue, keep_first_orders, keep_hourly_revenue, keep_orders
+from tillflow.streaming.payments import keep_payment_timeouts, stored_timeouts
 from tillflow.streaming.replay import replay
 
 
@@ -42,6 +43,11 @@ def first_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return layouts.FIRST_ORDERS.at(store).read().drop("msg_id", "row_pos")
 
 
+def payment_timeouts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that were still unpaid at their deadline, and what became of them, as the live job keeps them."""
+    return stored_timeouts(replay(spark, data_dir, keep_payment_timeouts, "change_log"))
+
+
 def order_line_documents(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """The document store after all order lines were written to it, a batch at a time."""
     store = new_scratch_folder(spark, "line_documents")

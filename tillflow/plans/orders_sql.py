@@ -1,10 +1,21 @@
 """DuckDB statements of the results in ``orders``."""
 
-from tillflow.plans.common_sql import IMAGES, LINES, ORDERS, amount, arrival, forwarded, newest, quantity, valid_headers
+from tillflow.plans.common_sql import (
+    IMAGES,
+    LINES,
+    ORDERS,
+    amount,
+    arrival,
+    forwarded,
+    newest,
+    quantity,
+    valid_headers,
+    valid_time,
+)
 
 
 def _order_changes(operations: str) -> str:
-    fields = "id user_id order_status total_amount create_time operate_time tracking_no"
+    fields = "id user_id order_status total_amount create_time operate_time tracking_no expire_time"
     return f"{IMAGES}, {forwarded('changes', 'order_info', operations, fields)}"
 
 
@@ -140,3 +151,17 @@ SELECT from_status, to_status, count(*) AS moves, count(DISTINCT id) AS order_co
     sum(took)::DOUBLE / count(*) AS mean_ms, max(took) AS max_ms
 FROM steps WHERE from_status IS NOT NULL GROUP BY ALL
 """
+
+PAYMENT_TIMEOUTS_STREAM = f"""
+WITH {_ALL_CHANGES},
+inserts AS (
+    SELECT *, epoch_ms({valid_time('expire_time')}) AS expire_ms FROM changes
+    WHERE op = 'INSERT' AND expire_ms IS NOT NULL),
+{newest('due', 'inserts')}, {newest('latest', 'changes')},
+in_time AS (SELECT changes.* FROM changes JOIN due USING (id) WHERE changes.ts <= expire_ms),
+{newest('deciding', 'in_time')}
+SELECT id, due.user_id, expire_ms,
+    CASE WHEN latest.op = 'DELETE' THEN 'deleted' ELSE latest.order_status END AS last_status
+FROM due JOIN deciding USING (id) JOIN latest USING (id)
+WHERE expire_ms < (SELECT max(ts) FROM change_log) AND deciding.op <> 'DELETE' AND deciding.order_status = '1'
+"""

@@ -3,17 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import layouts
+from tillflow.batch.backfill import backfill_buyer_products
+from tillflow.batch.erasure import erase_accounts, erasure_report
 from tillflow.batch.repair import repair_sale_details
 from tillflow.operators import sales
 from tillflow.operators.baskets import bought_together
+from tillflow.operators.changes import deleted_accounts
 from tillflow.operators.orders import clean_headers, clean_lines
 from tillflow.operators.sales import SALE_COLUMNS
 from tillflow.plans.common import AGES_ON, SALE_INPUTS, backfilled_sale_store, lines_in, sales_in, sales_with_buyers_in
-from tillflow.sources.files import Folder
-from tillflow.sources.inputs import read_inputs
+from tillflow.sources.files import Folder, TemporaryFolder
+from tillflow.sources.inputs import read_input, read_inputs
+from tillflow.sources.scratch import materialize, new_scratch_folder
 from tillflow.streaming.expiry import keep_expired_messages
-from tillflow.streaming.flows import changes_to_sale_details
-from tillflow.streaming.matching import Matching
+from tillflow.streaming.flows import changes_to_sale_details, changes_to_shop_tables
 from tillflow.streaming.replay import replay
 from tillflow.streaming.sales import keep_sale_details
 
@@ -23,8 +26,7 @@ def _stored_sales(store: Folder) -> DataFrame:
 
 
 def _live_sale_store(spark: SparkSession, data_dir: str) -> Folder:
-    matching = Matching().fitted_to(*read_inputs(spark, data_dir, "order_info", "order_detail"))
-    return replay(spark, data_dir, keep_sale_details, *SALE_INPUTS, ages_on=AGES_ON, matching=matching)
+    return replay(spark, data_dir, keep_sale_details, *SALE_INPUTS, ages_on=AGES_ON)
 
 
 def sale_detail_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +49,36 @@ def sale_detail_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_sales(backfilled_sale_store(spark, data_dir))
 
 
+def search_terms_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's counts of search tokens, as the live sale job keeps them. The null token stands for all."""
+    store = replay(spark, data_dir, keep_sale_details, "order_info", "order_detail", users=None, ages_on=AGES_ON)
+    return layouts.SALE_DETAILS.at(store).tallies()
+
+
+def buyer_sku_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table of what each buyer bought of each product per day, with quantities and amounts."""
+    store = new_scratch_folder(spark, "buyer_products")
+    return backfill_buyer_products(store, *read_inputs(spark, data_dir, *SALE_INPUTS), AGES_ON)
+
+
+def sku_activity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's daily views and other actions beside its orders, to find goods that draw looks but don't sell."""
+    return sales.daily_product_activity(read_input(spark, data_dir, "event_log"), sales_in(spark, data_dir))
+
+
+def account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored users, orders and sales after the personal data of deleted accounts was erased from them.
+
+    The store as it was before, with its topics and superseded files, is removed.
+    """
+    scratch = new_scratch_folder(spark, "erasure")
+    accounts = materialize(deleted_accounts(read_input(spark, data_dir, "change_log")))
+    with TemporaryFolder(scratch, "before") as before:
+        store = replay(spark, data_dir, changes_to_shop_tables, "change_log", within=before, ages_on=AGES_ON)
+        erase_accounts(store, accounts, scratch / "store")
+        return materialize(erasure_report(store, accounts, scratch / "store"))
+
+
 def expired_orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headers and lines that waited five minutes without a counterpart."""
     store = replay(spark, data_dir, keep_expired_messages, "order_info", "order_detail")

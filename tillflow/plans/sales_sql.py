@@ -93,3 +93,58 @@ SELECT a.sku_id AS sku_a, b.sku_id AS sku_b, count(*) AS together, a.baskets AS
 FROM items a JOIN items b ON a.order_id = b.order_id AND a.sku_id < b.sku_id
 GROUP BY a.sku_id, b.sku_id, a.baskets, b.baskets HAVING count(*) >= 2
 """
+
+SEARCH_TERMS_STREAM = rf"""
+WITH sold AS (
+    SELECT dt, order_detail_id, regexp_extract_all(lower(coalesce(sku_name, '')), '\p{{Han}}|[a-z0-9]+') AS tokens
+    FROM ({SALE_DETAIL_STREAM}))
+SELECT dt, token, count(DISTINCT order_detail_id) AS sales, count(*) AS occurrences
+FROM (SELECT dt, order_detail_id, unnest(tokens) AS token FROM sold) GROUP BY ALL
+UNION ALL SELECT dt, NULL, count(*), sum(len(tokens))::BIGINT FROM sold GROUP BY dt
+"""
+
+BUYER_SKU_DAILY = f"""
+WITH {SALES}
+SELECT dt, user_id, s.sku_id, user_gender, user_age, user_level, arg_max_null(s.sku_name, msg_id) AS sku_name,
+    arg_max(order_price, msg_id) AS order_price, coalesce(sum(sku_num), 0)::BIGINT AS sku_num,
+    count(DISTINCT s.order_id) AS order_count,
+    coalesce(sum(order_price::DECIMAL(28,2) * sku_num), 0)::DECIMAL(28,2) AS order_amount
+FROM sales s JOIN lines ON id = order_detail_id GROUP BY ALL
+"""
+
+SKU_ACTIVITY_DAILY = f"""
+WITH {SALES},
+acted AS (
+    SELECT epoch_ms(ts)::DATE AS dt, itemid AS sku_id, evid, CASE WHEN evid = 'clickItem' THEN uid END AS viewer
+    FROM event_log
+    UNION ALL BY NAME SELECT dt, sku_id, order_id, user_id FROM sales)
+SELECT dt, sku_id, count(*) FILTER (evid = 'clickItem') AS views, count(*) FILTER (evid = 'addFavor') AS favors,
+    count(*) FILTER (evid = 'addCart') AS carts, count(*) FILTER (evid = 'coupon') AS coupons,
+    count(*) FILTER (evid = 'addComment') AS comments, count(DISTINCT viewer) AS viewers,
+    count(DISTINCT order_id) AS order_count, count(DISTINCT user_id) AS buyers,
+    viewers + buyers - count(DISTINCT coalesce(viewer, user_id)) AS viewing_buyers
+FROM acted WHERE sku_id IS NOT NULL GROUP BY dt, sku_id
+"""
+
+
+def _filled(columns: str) -> str:
+    return " + ".join(f"({column} IS NOT NULL)::INTEGER" for column in columns.split())
+
+
+_OF_ORDER = "user_id consignee consignee_tel delivery_address order_comment"
+_OF_USER = "login_name user_level birthday gender"
+_ACCOUNT_CHANGES = forwarded("account_changes", "user_info", "'INSERT', 'UPDATE', 'DELETE'", f"id {_OF_USER}")
+_ORDER_INSERTS = forwarded("inserts", "order_info", "'INSERT'", f"id total_amount create_time {_OF_ORDER}")
+
+ACCOUNT_ERASURE = f"""
+WITH {IMAGES}, {_ACCOUNT_CHANGES}, {newest('accounts', 'account_changes')},
+{_ORDER_INSERTS}, {valid_headers('inserts')}, {newest('placed', 'headers')},
+records AS (
+    SELECT 'orders' AS store, id, user_id, {_filled(_OF_ORDER)} AS filled, total_amount AS amount FROM placed
+    UNION ALL SELECT 'sales', order_detail_id, user_id, {_filled('user_id user_gender user_age user_level')}, sku_price
+    FROM ({CHANGES_TO_SALE_DETAIL_STREAM})
+    UNION ALL SELECT 'users', id, NULL, {_filled(_OF_USER)}, NULL FROM accounts WHERE op <> 'DELETE')
+SELECT store, id AS record_id, coalesce(user_id IN (SELECT id FROM accounts WHERE op = 'DELETE'), false) AS erased,
+    CASE WHEN user_id IN (SELECT id FROM accounts WHERE op = 'DELETE') THEN 0 ELSE filled END AS personal_values, amount
+FROM records
+"""

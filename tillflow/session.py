@@ -2,8 +2,9 @@
 
 import math
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -89,8 +90,15 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(*rows.columns))
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+@contextmanager
+def in_background(spark: SparkSession, action: Callable[[], Any]) -> Iterator[Future]:
+    """Run a Spark action on another thread. Leaving the ``with`` block waits for it."""
+    with ThreadPoolExecutor(1) as pool:
+        yield pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+
+
+def side_by_side(spark: SparkSession, first: Callable[[], Any], *others: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that none waits for another's last task."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in pending]
+    with ExitStack() as running:
+        pending = [running.enter_context(in_background(spark, action)) for action in others]
+        return [first(), *(future.result() for future in pending)]

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def _numbers(text: str) -> tuple[int, ...]:
+    return tuple(map(int, text.split("_")))
+
+
 class Folder:
     """A path on a Hadoop-compatible file system, with the few operations the library needs."""
 
@@ -72,6 +77,37 @@ class Folder:
         (self / f"{name}={value}").create()
         return value
 
+    def last_step(self, initial: Sequence[int]) -> tuple[int, ...]:
+        """The numbers that the last ``step`` left in this folder."""
+        return _numbers(noted[0].rpartition("=")[2]) if (noted := self.names()) else tuple(initial)
+
+    def step(
+        self, name: str, initial: Sequence[int], update: Callable[[tuple[int, ...]], Sequence[int]]
+    ) -> tuple[tuple[int, ...], tuple[int, ...]]:
+        """Update the few numbers kept in this folder, and return them as they were before and after.
+
+        A step with the same name as the last one changes nothing and gets the same answer again.
+        """
+        noted = next(iter(self.names()), "")
+        if noted.partition("=")[0] != name:
+            before = _numbers(noted.rpartition("=")[2]) if noted else tuple(initial)
+            entry = "=".join([name, *("_".join(map(str, numbers)) for numbers in (before, update(before)))])
+            if noted:
+                (self / noted).move_to(self / entry)
+            else:
+                (self / entry).create()
+            noted = entry
+        _, before, after = noted.split("=")
+        return _numbers(before), _numbers(after)
+
+    def read_text(self, name: str) -> str:
+        """The content of a small text file."""
+        stream = self._system.open((self / name)._location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def put_text(self, name: str, text: str) -> None:
         """Add a small text file that readers never see half written."""
         draft = self / f"_draft-{uuid4().hex}"

@@ -12,6 +12,11 @@ from pyspark.sql.streaming import DataStreamReader
 from tillflow.schemas import INPUTS
 from tillflow.sources.files import Folder
 
+_LINE_HASH = "line_hash"
+
+# Spark would ignore a new file that is over a week older than the newest one that it has seen.
+_ANY_AGE = "36500d"
+
 
 def _file_name(spark: SparkSession, folder: str, name: str) -> str:
     formats = ("parquet", "json", "text") if name == "collector_log" else ("parquet", "json")
@@ -28,12 +33,29 @@ def _load(reader: DataFrameReader | DataStreamReader, name: str, file_name: str,
     if file_format != "text":
         return reader.schema(INPUTS[name]).load(path, mode="FAILFAST")
     return reader.load(path).select(
-        F.xxhash64("_metadata.file_path", "value").alias("request_id"),
+        F.xxhash64("_metadata.file_path", "value").alias(_LINE_HASH),
         F.col("_metadata.file_modification_time").alias("arrival_ts"),
         F.col("value").alias("body"),
     )
 
 
+def with_request_ids(rows: DataFrame) -> DataFrame:
+    """Give lines of plain text a ``request_id`` by file, content and occurrence. Other rows stay as they are.
+
+    A stream cannot count, so a job applies this to each batch, which always holds whole files.
+    """
+    if _LINE_HASH not in rows.columns:
+        return rows
+    each = rows.groupBy(*rows.columns).count().withColumn("occurrence", F.explode(F.sequence(F.lit(1), "count")))
+    return each.select(F.xxhash64(_LINE_HASH, "occurrence").alias("request_id"), "arrival_ts", "body")
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes every new file, however old it is, and at most so many at a time."""
+    pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.options(maxFileAge=_ANY_AGE, **pace)
+
+
 def input_bytes(spark: SparkSession, folder: str, name: str) -> int:
     """The stored size of an input table."""
     return (Folder(spark, folder) / _file_name(spark, folder, name)).size()
@@ -42,7 +64,7 @@ def input_bytes(spark: SparkSession, folder: str, name: str) -> int:
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
     file_name = _file_name(spark, folder, name)
-    return _load(spark.read, name, file_name, f"{folder}/{file_name}")
+    return with_request_ids(_load(spark.read, name, file_name, f"{folder}/{file_name}"))
 
 
 def read_inputs(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -53,6 +75,5 @@ def read_inputs(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 def stream_input(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream that picks up new files, oldest first."""
     file_name = _file_name(spark, folder, name)
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
-    return _load(reader, name, file_name, f"{folder}/{{{file_name}}}")
+    return _load(file_stream(spark, files_per_batch), name, file_name, f"{folder}/{{{file_name}}}")

@@ -8,17 +8,50 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillflow.operators.keyed import latest_per_key
-from tillflow.sources.files import Folder
-from tillflow.sources.tables import Commit, Layout, Table
+from tillflow.session import in_background, side_by_side
+from tillflow.sources.commits import Commit, Manifest
+from tillflow.sources.files import Folder, TemporaryFolder
+from tillflow.sources.ranges import Ranges
+from tillflow.sources.tables import Layout, Table, no_rows
 
 _MOVED = "moved_away"
+_TALLY = "_tally/rows"
+
+
+class Tally(NamedTuple):
+    """Sums over a table's current rows. ``of`` turns rows into what they add to the ``sums`` of their ``groups``.
+
+    Both are lists of columns with their types. The first sum is a count, and a group without any is gone.
+    Each commit holds the change that it makes to the sums, so they can never disagree with the rows.
+    """
+
+    groups: str
+    sums: str
+    of: Callable[[DataFrame], DataFrame]
+
+    def total(self, added: DataFrame, removed: DataFrame | None = None) -> DataFrame:
+        """The sums of some contributions less those of others, where any of them is not zero."""
+        sums = StructType.fromDDL(self.sums)
+        if removed is not None:
+            added = added.unionByName(removed.withColumns({name: -F.col(name) for name in sums.names}))
+        totals = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in sums]
+        changed = " OR ".join(f"{name} != 0" for name in sums.names)
+        return added.groupBy(*StructType.fromDDL(self.groups).names).agg(*totals).where(changed)
+
+
+class Follower(NamedTuple):
+    """Another table of the store, to which every writer of a table also writes what ``of`` makes of the rows."""
+
+    layout: KeyedLayout
+    of: Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -34,10 +67,12 @@ class KeyedLayout(Layout):
     version: tuple[str, ...]
     pick: Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame] = latest_per_key
     day_can_change: bool = False
+    tally: Tally | None = None
+    followers: tuple[Follower, ...] = ()
 
     def at(self, store: Folder) -> KeyedTable:
         """This table inside a store folder."""
-        return KeyedTable(store / self.name, self)
+        return KeyedTable(store, self)
 
 
 class KeyedTable(Table):
@@ -45,57 +80,94 @@ class KeyedTable(Table):
 
     layout: KeyedLayout
 
-    def read(self) -> DataFrame:
-        """The current row of every key. A filter on the day column skips the other days' files."""
-        commits = self.commits()
-        rows = self._scan(commits)
+    def __init__(self, store: Folder, layout: KeyedLayout):
+        super().__init__(store / layout.name, layout)
+        self._followers = [(follower.at(store), derive) for follower, derive in layout.followers]
+
+    def read(self, near: Ranges | None = None) -> DataFrame:
+        """The current row of every key. A filter on the day column, or ranges of it, skip the other days' files."""
+        commits = [commit for commit in self.commits() if commit.may_hold(near)]
+        rows = self._scan(commits, near)
         return _unmarked(self._merged(rows) if len(commits) > 1 else rows)
 
-    def versions(self) -> DataFrame:
+    def versions(self, near: Ranges | None = None) -> DataFrame:
         """Every stored version, including those that a compaction would drop."""
-        return _unmarked(self._scan(self.commits()))
+        return _unmarked(self._scan(self.commits(), near))
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in ``rows``.
+        """The current rows that agree with one of ``rows`` in the first key column, and in any others that it has.
 
-        Files are sorted by key, so Parquet statistics skip those outside the keys' range.
+        Only commits and parts of files near the wanted keys are read.
         """
-        commits = self.commits()
-        stored = self._scan(commits)
-        if commits:
-            key = list(self.layout.key)
-            lowest, highest = rows.agg(F.min(key[0]), F.max(key[0])).first()
-            in_range = stored.where(F.col(key[0]).between(F.lit(lowest), F.lit(highest)))
-            stored = self._merged(in_range.join(rows.select(*key).distinct(), key, "left_semi"))
-        return _unmarked(stored)
+        commits, key = self.commits(), [name for name in self.layout.key if name in rows.columns]
+        if not commits:
+            return _unmarked(self._scan(commits))
+        nearby = self._scan(commits, Ranges.around(rows, key[0]))
+        return _unmarked(self._merged(nearby.join(rows.select(*key).distinct(), key, "left_semi")))
+
+    def tallies(self) -> DataFrame:
+        """The sums of the layout's ``tally``, without reading any of the table's rows."""
+        return self.layout.tally.total(self._changes_to_tally(self.commits()))
 
     def upsert(self, rows: DataFrame, batch: str) -> int:
         """Merge in a named batch and return how many rows that wrote. A repeated batch writes none."""
-        if self.holds(batch):
-            return 0
-        changes = self.winners(rows)
-        if self.layout.day_can_change and self.commits():
-            rivals = rows.unionByName(self.matching(rows), allowMissingColumns=True)
-            changes = changes.unionByName(self._move_markers(rivals), allowMissingColumns=True)
-        return self.append(changes, batch)
+        others = [partial(follower.upsert, derive(rows), batch) for follower, derive in self._followers]
+        return side_by_side(self.spark, partial(self._upsert_own, rows, batch), *others)[0]
 
     def load_increments(self, rows: DataFrame, increment: str) -> None:
         """Fill an empty table as if by one upsert for each value of a column, but in a single write."""
-        if self.commits():
-            raise ValueError(f"{self.folder.path} is not empty")
+        manifest = Manifest.of(self.folder)
+        if manifest.commits or self.layout.tally or self._followers:
+            raise ValueError(f"{self.folder.path} is not empty, or has a tally or followers")
         changes = self.winners(rows, increment)
         if self.layout.day_can_change:
             changes = changes.unionByName(self._move_markers(rows, increment), allowMissingColumns=True)
-        with self._staged(changes, increment) as (files, _):
+        with self._staged(changes, increment) as (files, _, _):
             for number, name in enumerate(files.names(f"{increment}="), start=1):
-                self._publish(files / name, Commit(number, number, "batch", name.partition("=")[2]))
+                manifest = manifest.publish(files / name, Commit(number, number, "batch", name.partition("=")[2]))
 
     def winners(self, rows: DataFrame, *within: str) -> DataFrame:
         """The table's columns of ``rows``, reduced to the version of each key that the table would keep."""
         layout = self.layout
-        own = [name for name in self._file_schema.names if name != _MOVED]
+        own = [name for name in self._file_schema.names if name != _MOVED and name not in layout.computed]
         return layout.pick(rows.select(*own, *within), [*layout.key, *within], layout.version)
 
+    def _upsert_own(self, rows: DataFrame, batch: str) -> int:
+        layout, manifest = self.layout, Manifest.of(self.folder)
+        if batch in manifest.batches:
+            return 0
+        changes = after = self.winners(rows)
+        before = self.matching(rows) if manifest.commits and (layout.day_can_change or layout.tally) else None
+        if before is not None:
+            rivals = rows.unionByName(before, allowMissingColumns=True)
+            after = self.winners(rivals)
+            if layout.day_can_change:
+                changes = changes.unionByName(self._move_markers(rivals), allowMissingColumns=True)
+        if not layout.tally:
+            return self.append(changes, batch)
+        change = layout.tally.total(layout.tally.of(after), None if before is None else layout.tally.of(before))
+        with (
+            TemporaryFolder(self.folder, "_staging") as draft,
+            in_background(self.spark, partial(_write_tally, change, draft)) as written,
+        ):
+            return self.append(changes, batch, complete=lambda files: written.result().move_to(files / _TALLY))
+
+    def _changes_to_tally(self, commits: Sequence[Commit]) -> DataFrame:
+        schema = StructType.fromDDL(f"{self.layout.tally.groups}, {self.layout.tally.sums}")
+        paths = [f"{path}/{_TALLY}" for path in self._paths(commits)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.folder, schema)
+
+    def _complete_whole(self, files: Folder) -> None:
+        tally = self.layout.tally
+        if tally or self._followers:
+            rows = self._load([files.path], files)
+            own = [lambda: _write_tally(tally.total(tally.of(rows)), files / _TALLY)] if tally else []
+            side_by_side(self.spark, *own, *[partial(other.replace, derive(rows)) for other, derive in self._followers])
+
+    def _complete_merge(self, files: Folder, merged: Sequence[Commit]) -> None:
+        if self.layout.tally:
+            _write_tally(self.layout.tally.total(self._changes_to_tally(merged)), files / _TALLY)
+
     def _move_markers(self, rivals: DataFrame, *carried: str) -> DataFrame:
         """For each key, a marker with the winning version in every other day that holds a version of it."""
         key, version, day = self.layout.key, self.layout.version, self.layout.day
@@ -129,5 +201,10 @@ class KeyedTable(Table):
         return layout.pick(rows, [*day, *self._file_order()], layout.version)
 
 
+def _write_tally(change: DataFrame, folder: Folder) -> Folder:
+    change.write.parquet(folder.path)
+    return folder
+
+
 def _unmarked(rows: DataFrame) -> DataFrame:
     return rows.where(F.col(_MOVED).isNull()).drop(_MOVED) if _MOVED in rows.columns else rows

@@ -5,7 +5,9 @@ a true size to plan the next join with.
 """
 
 import tempfile
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 from uuid import uuid4
@@ -21,6 +23,7 @@ _SETTING = "spark.checkpoint.dir"
 
 # The folders that this module made, by the DataFrame that reads them.
 _folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_short_lived: ContextVar[list[TemporaryFolder]] = ContextVar("short_lived")
 
 
 @cache
@@ -43,6 +46,7 @@ def new_scratch_folder(spark: SparkSession, purpose: str) -> Folder:
 def _tracked(stored: DataFrame, folder: TemporaryFolder) -> DataFrame:
     folder.remove_when_application_ends()
     _folders[stored] = folder
+    _short_lived.get([]).append(folder)
     return stored
 
 
@@ -92,6 +96,19 @@ def release(*stored: DataFrame) -> None:
         _folders.pop(rows).remove()
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove, when the ``with`` block ends, everything that was materialized in it."""
+    made: list[TemporaryFolder] = []
+    outer = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def sparing_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the ``with`` block, compress what is written tightly and drop each job's shuffle files when it ends."""
     settings = {

@@ -1,69 +1,46 @@
 """Stored tables on plain files, safe to write from a micro-batch that may be replayed.
 
-Each write goes to a hidden folder and is published by one rename, as
-``commit=<first>-<last>-<kind>-<batch>``. Writes are numbered, and a merged commit stands in for
-the commits in its range of numbers. So readers never see half a write, a batch that was already
-written is recognised by its name, and nothing is overwritten. A table has one writer at a time.
+Each write goes to a hidden folder and is then published as a commit; see ``commits``. So readers never
+see half a write, a batch that was already written is recognised by its name, and nothing is
+overwritten. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillflow.sources.commits import Commit, Manifest
 from tillflow.sources.files import Folder, TemporaryFolder
+from tillflow.sources.inputs import file_stream
+from tillflow.sources.ranges import Ranges, extremes, rank
 
 # A writer merges every MERGE_WIDTH commits of equal span, until they span LARGEST_MERGE batches.
 MERGE_WIDTH = 16
 LARGEST_MERGE = MERGE_WIDTH**2
 
+WRITE_NUMBER = "write_number"
+
 
 def new_batch_name() -> str:
     """A batch name for a write that no checkpoint will replay."""
     return f"load_{uuid4().hex}"
 
 
-class Commit(NamedTuple):
-    """One published folder, holding the writes numbered ``first`` to ``last``.
-
-    Its ``kind`` is 'batch' for one write, 'merge' for several, or 'whole' for the entire table.
-    """
-
-    first: int
-    last: int
-    kind: str
-    batch: str
-
-    @classmethod
-    def parse(cls, name: str) -> Commit:
-        """The commit that a folder name describes."""
-        first, last, kind, batch = name.removeprefix("commit=").split("-", 3)
-        return cls(int(first), int(last), kind, batch)
-
-    @property
-    def name(self) -> str:
-        """The commit's folder name."""
-        return f"commit={self.first:010d}-{self.last:010d}-{self.kind}-{self.batch}"
-
-    @property
-    def span(self) -> int:
-        """How many write numbers the commit covers."""
-        return self.last - self.first + 1
-
-
 @dataclass(frozen=True)
 class Layout:
     """How a table is stored: folder name, columns, the date column it is laid out by, and file format.
 
-    Unless ``merges`` is false, the writer merges its small commits as it goes.
+    Unless ``merges`` is false, the writer merges its small commits as it goes. Each commit notes the
+    extremes of the ``ranged`` columns. The ``computed`` columns are made from the others on writing.
     """
 
     name: str
@@ -71,6 +48,8 @@ class Layout:
     day: str | None = None
     format: str = "parquet"
     merges: bool = True
+    ranged: tuple[str, ...] = ()
+    computed: Mapping[str, Callable[[], Column]] = field(default_factory=dict, hash=False)
 
     def at(self, store: Folder) -> Table:
         """This table inside a store folder."""
@@ -88,6 +67,14 @@ class FamilyLayout(Layout):
         return TableFamily(store / self.name, self)
 
 
+class Staged(NamedTuple):
+    """Rows that are written but not yet published."""
+
+    files: Folder
+    count: int = 0
+    extremes: Mapping[str, list] = {}
+
+
 class Table:
     """A table that grows by appended batches."""
 
@@ -96,63 +83,73 @@ class Table:
         self.folder = folder
         self.layout = layout
 
-    def read(self) -> DataFrame:
-        """The rows committed so far. Later writes do not change the returned DataFrame."""
-        return self._scan(self.commits())
+    def read(self, near: Ranges | None = None) -> DataFrame:
+        """The rows committed so far, or at least those in some ranges. Later writes do not change the result."""
+        return self._scan(self.commits(), near)
+
+    def stream(self, after: int = 0, files_per_batch: int | None = None) -> DataFrame:
+        """Appended rows as a stream, without the day column, starting after write number ``after``.
 
-    def stream(self, after: int = 0) -> DataFrame:
-        """Appended rows as a stream, without the day column, starting after write number ``after``."""
+        With ``files_per_batch`` a write may be spread over batches, so rows also tell their ``write_number``.
+        """
         schema = StructType([field for field in self._file_schema if field.name != self.layout.day])
-        reader = self.spark.readStream.format(self.layout.format).schema(schema)
+        reader = file_stream(self.spark, files_per_batch).format(self.layout.format).schema(schema)
         rows = reader.load(f"{self.folder.create().path}/commit=*-*-batch-*", recursiveFileLookup=True)
-        if not after:
-            return rows
         number = F.regexp_extract(F.col("_metadata.file_path"), r".*/commit=(\d+)-", 1).cast("long")
-        return rows.where(number > after)
-
-    def append(self, rows: DataFrame, batch: str) -> int:
-        """Add a named batch and return its row count. An empty or repeated batch adds nothing."""
-        if self.holds(batch):
+        rows = rows.where(number > after) if after else rows
+        return rows.withColumn(WRITE_NUMBER, number) if files_per_batch else rows
+
+    def append(
+        self,
+        rows: DataFrame,
+        batch: str,
+        dropping: Collection[Commit] = (),
+        complete: Callable[[Folder], object] = lambda files: None,
+    ) -> int:
+        """Add a named batch and return its row count. An empty or repeated batch adds nothing.
+
+        The ``dropping`` commits leave the table in the same step. ``complete`` may add to the new files first.
+        """
+        manifest = Manifest.of(self.folder)
+        if batch in manifest.batches:
             return 0
-        with self._staged(rows) as (files, count):
-            if count:
-                self._commit_batch(files, batch)
-        return count
+        with self._staged(rows) as staged:
+            if staged.count or dropping:
+                complete(staged.files)
+                self._commit_batch(manifest, staged, batch, dropping)
+        return staged.count
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the table's whole content in one step, and return their count."""
-        with self._staged(rows) as (files, count):
-            self._commit_whole(files)
-        return count
+        with self._staged(rows) as staged:
+            self._commit_whole(staged)
+        return staged.count
 
     def compact(self) -> None:
         """Rewrite the table as one commit. Until that is published, readers see the old commits."""
         commits = self.commits()
         if commits and commits[-1].kind != "whole":
-            with self._staged(self.read()) as (files, _):
-                self._publish(files, Commit(0, commits[-1].last, "whole", commits[-1].batch))
+            self.replace(self.read())
 
     def holds(self, batch: str) -> bool:
-        """Whether a batch of this name was committed."""
-        return any(commit.batch == batch for commit in self._all_commits())
+        """Whether one of the latest batches had this name."""
+        return batch in Manifest.of(self.folder).batches
 
     def commits(self) -> list[Commit]:
         """The commits that readers use, oldest first."""
-        live: list[Commit] = []
-        for commit in sorted(self._all_commits(), key=lambda commit: (commit.first, -commit.last)):
-            if not live or commit.first > live[-1].last:
-                live.append(commit)
-            elif (commit.first, commit.last) == (live[-1].first, live[-1].last):
-                raise RuntimeError(f"two jobs wrote to {self.folder.path} at once: see {commit.name}")
-        return live
+        return Manifest.of(self.folder).commits
 
     def last_write(self) -> int:
         """The number of the newest write; 0 for a table that was never written."""
-        return max((commit.last for commit in self._all_commits()), default=0)
+        return Manifest.of(self.folder).last_write
 
     def superseded(self) -> list[str]:
         """Folders that new batch reads no longer use, for a retention policy to clear away."""
-        return self._paths(sorted(set(self._all_commits()) - set(self.commits())))
+        every = list(map(Commit.parse, self.folder.names("commit=")))
+        manifest = Manifest.of(self.folder)
+        in_use = {commit.name for commit in manifest.commits}
+        # A folder that reaches up to the newest write may be on the point of being published.
+        return self._paths([old for old in every if old.name not in in_use and old.last < manifest.last_write])
 
     @cached_property
     def _file_schema(self) -> StructType:
@@ -160,7 +157,8 @@ class Table:
 
     def _conformed(self, rows: DataFrame, *extra: str) -> DataFrame:
         declared = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._file_schema]
-        return rows.selectExpr(*declared, *extra)
+        computed = {name: compute() for name, compute in self.layout.computed.items()}
+        return (rows.withColumns(computed) if computed else rows).selectExpr(*declared, *extra)
 
     def _file_order(self) -> Sequence[str]:
         return ()
@@ -168,25 +166,29 @@ class Table:
     def _merged(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def _all_commits(self) -> list[Commit]:
-        return [Commit.parse(name) for name in self.folder.names("commit=")]
+    def _complete_whole(self, files: Folder) -> None:
+        """Called with the files of a whole new content before they are published."""
+
+    def _complete_merge(self, files: Folder, merged: Sequence[Commit]) -> None:
+        """Called with the files of a merge before they are published."""
 
     def _paths(self, commits: Sequence[Commit]) -> list[str]:
         return [(self.folder / commit.name).path for commit in commits]
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        return self._load(self._paths(commits))
+    def _scan(self, commits: Sequence[Commit], near: Ranges | None = None) -> DataFrame:
+        paths = self._paths([commit for commit in commits if commit.may_hold(near)])
+        rows = self._load(paths, self.folder)
+        return rows.where(near.condition()) if near and paths else rows
 
-    def _load(self, paths: list[str]) -> DataFrame:
+    def _load(self, paths: list[str], base: Folder) -> DataFrame:
         if not paths:
-            nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._file_schema]
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
+            return no_rows(self.folder, self._file_schema)
         reader = self.spark.read.format(self.layout.format).schema(self._file_schema)
-        return reader.load(paths, basePath=self.folder.path).selectExpr(*self._file_schema.names)
+        return reader.load(paths, basePath=base.path).selectExpr(*self._file_schema.names)
 
     @contextmanager
-    def _staged(self, rows: DataFrame, split_by: str | None = None) -> Iterator[tuple[Folder, int]]:
-        """Write rows out of sight, in a subfolder for each value of ``split_by``; yield folder and count."""
+    def _staged(self, rows: DataFrame, split_by: str | None = None) -> Iterator[Staged]:
+        """Write rows out of sight, in a subfolder for each value of ``split_by``."""
         folders = [name for name in dict.fromkeys([split_by, self.layout.day]) if name]
         extra = [name for name in folders if name not in self._file_schema.names]
         arranged = self._conformed(rows, *extra)
@@ -195,32 +197,42 @@ class Table:
             arranged = arranged.hint("rebalance", *folders)
         if order := [*folders, *self._file_order()]:
             arranged = arranged.sortWithinPartitions(*order)
-        written = Observation()
+        written, ranged = Observation(), self.layout.ranged
+        measures = [F.count("*").alias("_rows"), *(extremes(self._file_schema[name]).alias(name) for name in ranged)]
         with TemporaryFolder(self.folder, "_staging") as staging:
-            writer = arranged.observe(written, F.count("*").alias("rows")).write
+            writer = arranged.observe(written, *measures).write
             writer.format(self.layout.format).partitionBy(*folders).save(staging.path)
-            yield staging, written.get["rows"]
-
-    def _publish(self, files: Folder, commit: Commit) -> None:
-        files.move_to(self.folder / commit.name)
-
-    def _commit_whole(self, files: Folder) -> None:
-        self._publish(files, Commit(0, self.last_write() + 1, "whole", ""))
-
-    def _commit_batch(self, files: Folder, batch: str) -> None:
-        number = self.last_write() + 1
-        self._publish(files, Commit(number, number, "batch", batch))
+            seen = written.get
+            # An empty list ranks before everything, so a commit without values meets no range.
+            ranks = {name: [[] if value is None else rank(value) for value in seen[name]] for name in ranged}
+            yield Staged(staging, seen["_rows"], ranks)
+
+    def _commit_whole(self, staged: Staged) -> None:
+        self._complete_whole(staged.files)
+        manifest = Manifest.of(self.folder)
+        manifest.publish(staged.files, Commit(0, manifest.last_write + 1, "whole", new_batch_name(), staged.extremes))
+
+    def _commit_batch(self, manifest: Manifest, staged: Staged, batch: str, dropping: Collection[Commit] = ()) -> None:
+        number = manifest.last_write + 1
+        manifest = manifest.publish(staged.files, Commit(number, number, "batch", batch, staged.extremes), dropping)
         if self.layout.merges:
-            self._merge_recent()
+            self._merge_recent(manifest)
 
-    def _merge_recent(self) -> None:
+    def _merge_recent(self, manifest: Manifest) -> None:
         """Keep a stream's small commits few. Each row is rewritten twice at most; old ones never again."""
-        while len(recent := self.commits()[-MERGE_WIDTH:]) == MERGE_WIDTH:
+        while len(recent := manifest.commits[-MERGE_WIDTH:]) == MERGE_WIDTH:
             oldest, newest = recent[0], recent[-1]
             if oldest.kind == "whole" or oldest.span > newest.span or newest.span >= LARGEST_MERGE:
                 return
-            with self._staged(self._merged(self._scan(recent))) as (files, _):
-                self._publish(files, Commit(oldest.first, newest.last, "merge", newest.batch))
+            with self._staged(self._merged(self._scan(recent))) as (files, _, ranks):
+                self._complete_merge(files, recent)
+                manifest = manifest.publish(files, Commit(oldest.first, newest.last, "merge", newest.batch, ranks))
+
+
+def no_rows(folder: Folder, schema: StructType) -> DataFrame:
+    """What a table that was never written holds."""
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
+    return folder.spark.range(0).selectExpr(*nulls).limit(0)
 
 
 class TableFamily:
@@ -240,14 +252,15 @@ class TableFamily:
     def read(self) -> DataFrame:
         """The rows of all members. A filter on the family's column skips the other folders."""
         members = map(self.member, self._values(self._root.folder))
-        return self._root._load([path for member in members for path in member._paths(member.commits())])
+        paths = [path for member in members for path in member._paths(member.commits())]
+        return self._root._load(paths, self._root.folder)
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add a named batch to those members that it has rows for and that do not hold it yet."""
 
-        def commit(member: Table, files: Folder) -> None:
-            if not member.holds(batch):
-                member._commit_batch(files, batch)
+        def commit(member: Table, staged: Staged) -> None:
+            if batch not in (manifest := Manifest.of(member.folder)).batches:
+                member._commit_batch(manifest, staged, batch)
 
         self._write(rows, commit)
 
@@ -258,7 +271,7 @@ class TableFamily:
     def _values(self, folder: Folder) -> list[str]:
         return [name.partition("=")[2] for name in folder.names(f"{self._column}=")]
 
-    def _write(self, rows: DataFrame, commit: Callable[[Table, Folder], None]) -> None:
-        with self._root._staged(rows, self._column) as (files, _):
+    def _write(self, rows: DataFrame, commit: Callable[[Table, Staged], None]) -> None:
+        with self._root._staged(rows, self._column) as (files, _, _):
             for value in self._values(files):
-                commit(self.member(value), files / f"{self._column}={value}")
+                commit(self.member(value), Staged(files / f"{self._column}={value}"))

@@ -30,7 +30,7 @@ class Topics(Protocol):
     def publish(self, messages: DataFrame, batch: str) -> None:
         """Send each message of a named batch to its topic."""
 
-    def subscribe(self, topic: str, progress: Folder, from_latest: bool = False) -> DataFrame:
+    def subscribe(self, topic: str, progress: Folder, from_latest: bool, files_per_batch: int | None) -> DataFrame:
         """A topic as a stream. With ``from_latest``, a new subscriber skips what was published before."""
 
 
@@ -49,10 +49,10 @@ class FolderTopics:
         """Add each message of a named batch to its topic's folder."""
         self._files.append(messages, batch)
 
-    def subscribe(self, topic: str, progress: Folder, from_latest: bool = False) -> DataFrame:
+    def subscribe(self, topic: str, progress: Folder, from_latest: bool, files_per_batch: int | None) -> DataFrame:
         """A topic's folder as a stream."""
         table = self._files.member(topic)
-        return table.stream(after=_subscribed_at(progress, topic, table.last_write()) if from_latest else 0)
+        return table.stream(_subscribed_at(progress, topic, table.last_write()) if from_latest else 0, files_per_batch)
 
     def read(self) -> DataFrame:
         """All messages published so far, with their ``topic``."""
@@ -69,15 +69,20 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka records as messages. Where a producer sent no headers, offset and broker time stand in."""
+    """Kafka records as messages.
+
+    Where a producer sent no headers, the order is that of broker time, then partition, then offset. These
+    take 42, 12 and 40 bits, spread over ``msg_id`` and ``row_pos``.
+    """
 
     def header(name: str) -> Column:
         named = F.filter("headers", lambda entry: entry["key"] == name)
         return F.get(named, 0)["value"].cast("string").try_cast("long")
 
+    place = F.expr("shiftleft(unix_millis(timestamp), 21) + shiftleft(partition, 9) + shiftright(offset, 31)")
     return records.select(
-        F.coalesce(header("msg_id"), "offset").alias("msg_id"),
-        F.coalesce(header("row_pos"), F.lit(0)).cast("int").alias("row_pos"),
+        F.coalesce(header("msg_id"), place).alias("msg_id"),
+        F.coalesce(header("row_pos"), F.col("offset") % 2**31).cast("int").alias("row_pos"),
         F.coalesce(header("ts"), F.unix_millis("timestamp")).alias("ts"),
         F.col("value").cast("string"),
     )
@@ -87,6 +92,7 @@ class KafkaTopics:
     """Topics on a Kafka broker. Needs the ``spark-sql-kafka-0-10`` package on Spark's class path.
 
     A replayed batch is sent again under the same message ids, which leaves keyed tables unchanged.
+    There are no files here: bound a batch with the option ``maxOffsetsPerTrigger``.
     """
 
     def __init__(self, spark: SparkSession, servers: str, options: Mapping[str, str] | None = None):
@@ -97,7 +103,7 @@ class KafkaTopics:
         """Send each message to its topic."""
         to_kafka_records(messages).write.format("kafka").options(**self._options).save()
 
-    def subscribe(self, topic: str, progress: Folder, from_latest: bool = False) -> DataFrame:
+    def subscribe(self, topic: str, progress: Folder, from_latest: bool, files_per_batch: int | None) -> DataFrame:
         """A topic as a stream. Offsets are kept in each query's own checkpoint, so every query sees every message."""
         start = {"startingOffsets": "earliest"}
         if from_latest:

@@ -1,6 +1,6 @@
 """Live tables about devices."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import layouts
@@ -9,7 +9,8 @@ from tillflow.functions.times import day_of
 from tillflow.operators.activity import dated_startups, exclude_seen
 from tillflow.operators.screening import LATE_AFTER_SECONDS, is_late
 from tillflow.operators.sketches import estimated_activity
-from tillflow.streaming.clock import EVENT_TIME
+from tillflow.session import side_by_side
+from tillflow.streaming.intake import EVENT_TIME, Intake
 from tillflow.streaming.job import Job
 
 # Each task joins up its own stretches of a session first, so a hot device reaches its state as a few rows.
@@ -23,6 +24,7 @@ def keep_daily_active(job: Job, startups: DataFrame, zone: str | None = None, co
     ``count_stages`` it also records each batch's startups received, not yet seen and newly stored,
     at the cost of reading the devices of the batch's days.
     """
+    job.pin("zone", zone or "UTC")
     table = layouts.DAILY_ACTIVE.at(job.store)
     intake = layouts.DAILY_ACTIVE_INTAKE.at(job.store)
 
@@ -63,14 +65,21 @@ def keep_sessions(
     late_after_seconds: int = LATE_AFTER_SECONDS,
 ) -> None:
     """Append each device's sessions once they are over. A pause of more than ``gap_minutes`` ends one."""
+    job.pin("sessions", gap_minutes, late_after_seconds)
 
-    def on_time(topic: DataFrame) -> DataFrame:
-        usable = topic.where(F.col("mid").isNotNull() & ~is_late(late_after_seconds))
-        return job.clock.watermark(usable, F.col("ts"), topic, late_after_seconds)
+    def usable(messages: DataFrame) -> DataFrame:
+        return messages.where(F.col("mid").isNotNull() & ~is_late(late_after_seconds))
 
-    launches = on_time(startups).withColumn("is_launch", F.lit(True))
+    def on_time(name: str, topic: DataFrame, kind: Column) -> DataFrame:
+        return Intake(job, name, topic, usable, ["mid", "ts", kind]).stream(late_after_seconds)
+
+    launches, actions = side_by_side(
+        job.spark,
+        lambda: on_time("session_startups", startups, F.lit(True).alias("is_launch")),
+        lambda: on_time("session_events", events, F.col("evid")),
+    )
     sessions = (
-        launches.unionByName(on_time(events), allowMissingColumns=True)
+        launches.unionByName(actions, allowMissingColumns=True)
         .groupBy("mid", F.session_window(EVENT_TIME, f"{gap_minutes} minutes"))
         .agg(
             F.min("ts").alias("start_ts"),

@@ -1,17 +1,22 @@
-"""Live coupon-abuse alerts."""
+"""Live coupon-abuse alerts: final ones that wait for late events, and provisional ones that do not."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import layouts
-from tillflow.functions.times import day_of, in_period
+from tillflow.functions.times import MINUTE_MS, arrival_ms
 from tillflow.operators import coupons
 from tillflow.operators.coupons import CouponRule
 from tillflow.operators.screening import LATE_AFTER_SECONDS, is_late
 from tillflow.session import cached
-from tillflow.streaming.clock import EVENT_TIME
+from tillflow.sources.ranges import Ranges
+from tillflow.streaming.intake import EVENT_TIME, Intake
 from tillflow.streaming.job import Job
 
+_ACTION = ["mid", "uid", "evid", "itemid"]
+# A broker may deliver one message twice. These columns tell that from an action that was sent again.
+_MESSAGE = ["msg_id", "row_pos"]
+
 
 def keep_coupon_alerts(
     job: Job,
@@ -28,32 +33,59 @@ def keep_coupon_alerts(
 
     Windows are judged ``span_seconds`` at a time. Longer spans give the same alerts later, with less state.
     """
-    job.pin("alert_windows", rule.window_seconds, span_seconds)
-    evidence = layouts.ALERT_EVIDENCE.at(job.store)
-    intake = layouts.ALERT_INTAKE.at(job.store)
-    alerts = layouts.ALERTS.at(job.store)
+    job.pin("alert_windows", rule.window_seconds, span_seconds, late_after_seconds)
+    counts, alerts = layouts.ALERT_INTAKE.at(job.store), layouts.ALERTS.at(job.store)
     has_device, late = F.col("mid").isNotNull(), is_late(late_after_seconds)
 
-    def store_usable(received: DataFrame, batch: str) -> None:
-        evidence.append(received.where(has_device & ~late).withColumn("log_date", day_of(F.col("ts"))), batch)
-
     def count_skipped(received: DataFrame, batch: str) -> None:
-        counts = received.agg(
+        skipped = received.agg(
             F.count("*").alias("received"),
             F.count_if(~has_device).alias("without_device"),
             F.count_if(has_device & late).alias("late"),
         )
-        intake.append(counts.withColumn("batch", F.lit(batch)), batch)
+        counts.append(skipped.withColumn("batch", F.lit(batch)), batch)
 
     def raise_alerts(closed: DataFrame, batch: str) -> None:
         with cached(coupons.throttle(coupons.qualifying_windows(coupons.split_presence(closed), rule))) as windows:
             first_end, last_end = windows.agg(F.min("window_end"), F.max("window_end")).first()
             if first_end is not None:
-                recent = evidence.read().where(in_period("ts", "log_date", first_end - rule.window_ms, last_end))
-                alerts.upsert(coupons.describe_alerts(windows, recent, rule), batch)
-
-    needed = events.select("mid", "uid", "evid", "itemid", "ts", "arrival_ts")
-    job.start("alert_intake", needed, store_usable, count_skipped, ahead=True)
-    usable = evidence.stream()
-    timed = job.clock.watermark(usable, F.col("ts"), usable, late_after_seconds)
-    job.start("coupon_alerts", coupons.streamed_presence(timed, rule, span_seconds, EVENT_TIME), raise_alerts)
+                recent = evidence.between(first_end - rule.window_ms, last_end)
+                alerts.upsert(coupons.describe_alerts(windows, recent, rule, _MESSAGE), batch)
+
+    needed = events.drop("log_type", "os", "appid", "area", "ch", "pgid", "npgid")
+    evidence = Intake(
+        job, "alert_events", needed, lambda rows: rows.where(has_device & ~late), [*_ACTION, "ts"], count_skipped
+    )
+    presence = coupons.streamed_presence(evidence.stream(late_after_seconds), rule, span_seconds, EVENT_TIME)
+    job.start("coupon_alerts", presence, raise_alerts)
+
+
+def keep_provisional_alerts(job: Job, events: DataFrame, rule: CouponRule = CouponRule()) -> None:
+    """Alert on the coupon rule as soon as a window ends, going by the events' times of arrival.
+
+    Every batch, and on a quiet topic every heartbeat, judges the windows that have ended since the last
+    one, from the start of that minute. An event that comes out of order has its windows judged again.
+    """
+    job.pin("provisional_windows", rule.window_seconds, rule.slide_seconds)
+    arrived, feed = layouts.ARRIVED_EVENTS.at(job.store), layouts.PROVISIONAL_ALERTS.at(job.store)
+
+    def judge(rows: DataFrame, batch: str) -> None:
+        new = rows.where(F.col("arrival_ms").isNotNull())
+        latest = job.clock.read("provisional_alerts", new, batch).latest
+        earliest, beat = rows.agg(F.min("arrival_ms"), F.max("beat_ms")).first()
+        judged, now = job.step("judged_until", batch, max(latest, beat or 0))
+        if earliest is not None:
+            arrived.append(new.where(F.col("mid").isNotNull()).withColumnRenamed("arrival_ms", "ts"), batch)
+            judged = min(judged, earliest)
+        first_end = judged - judged % MINUTE_MS
+        if first_end - rule.window_ms > latest:
+            return
+        recent = arrived.read(Ranges("ts", [(first_end - rule.window_ms, now)]))
+        qualifying = coupons.qualifying_windows(coupons.presence(recent, rule), rule)
+        with cached(coupons.throttle(qualifying.where(F.col("window_end").between(first_end, now)))) as windows:
+            if windows.count():
+                feed.upsert(coupons.describe_alerts(windows, recent, rule, _MESSAGE), batch)
+
+    arrivals = events.select(*_ACTION, *_MESSAGE, arrival_ms().alias("arrival_ms"))
+    beats = job.clock.heartbeats("provisional_alerts")
+    job.start("provisional_alerts", arrivals.unionByName(beats, allowMissingColumns=True), judge)

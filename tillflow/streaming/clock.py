@@ -1,60 +1,114 @@
-"""Watermarks that follow the time of arrival.
+"""A job's clock, which follows the time of arrival.
 
 A message's own ``ts`` may run far ahead. If it drove the watermark, one such message would make
 Spark discard all that follow. Arrival time only moves forward, and it says exactly what is still
 to come: a message that is not late has a ``ts`` no older than its arrival minus the allowance.
 """
 
+import time
 from datetime import date
+from threading import Lock
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from tillflow.functions.times import arrival_ms, day_start_ms
+from tillflow.functions.times import SECOND_MS, day_start_ms
 from tillflow.sources.files import Folder
+from tillflow.sources.inputs import file_stream
+from tillflow.sources.tables import WRITE_NUMBER
 
-EVENT_TIME = "event_time"
-
-# By how much a topic may deliver its messages out of arrival order.
+# By how much a topic may deliver its messages out of arrival order, unless a job is told otherwise.
 DISORDER_SECONDS = 60
 
-_END_OF_TIME_MS = day_start_ms(date(2200, 1, 1))
+END_OF_TIME_MS = day_start_ms(date(2200, 1, 1))
+
+
+class Reading(NamedTuple):
+    """Where a topic stands after a batch.
 
+    Arrivals before ``limit`` were out of order in this batch, and those before ``horizon`` will be in the next.
+    """
 
-def instant(millis: Column) -> Column:
-    """Epoch milliseconds as event time. The added microsecond keeps time 0 ahead of the first watermark."""
-    return F.timestamp_micros(millis * 1000 + 1)
+    limit: int = 0
+    horizon: int = 0
+    latest: int = 0
+    last_write: int = 0
 
 
 class ArrivalClock:
-    """A job's arrival clock. Messages move it, and so do heartbeats, which are small files in a folder."""
+    """Messages move the clock, and so do heartbeats, which are small files in a folder."""
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, disorder_seconds: int = DISORDER_SECONDS):
+        self.disorder_ms = disorder_seconds * SECOND_MS
         self._folder = folder
+        self._lock = Lock()
+        beats = {int(name.removesuffix(".txt")) for name in folder.names() if name.endswith(".txt")}
+        self._last_beat = max(beats - {END_OF_TIME_MS}, default=0)
+        self._is_heard = False
+        self._quiet_from, self._quiet_since = self._last_beat, time.monotonic()
 
     def advance(self, millis: int) -> None:
-        """Declare that everything arriving before this time is in, so that windows close on a quiet topic."""
-        if not self._folder.names(f"{millis}.txt"):
-            self._folder.put_text(f"{millis}.txt", str(millis))
+        """Declare that this time has come, so that windows close on a quiet topic."""
+        self._write_beat(millis)
+        self._last_beat = max(self._last_beat, millis)
 
     def close(self) -> None:
-        """Declare that nothing more will arrive."""
-        self.advance(_END_OF_TIME_MS)
+        """Declare that nothing more will arrive after what is there now."""
+        self._write_beat(END_OF_TIME_MS)
 
     def is_closed(self) -> bool:
         """Whether ``close`` was called, in this run or an earlier one."""
-        return bool(self._folder.names(f"{_END_OF_TIME_MS}.txt"))
-
-    def watermark(self, rows: DataFrame, millis: Column, topic: DataFrame, allowance_seconds: int = 0) -> DataFrame:
-        """Give ``rows`` the ``event_time`` ``millis``, under a watermark that trails the arrivals on ``topic``."""
-        heartbeats = self._folder.spark.readStream.text(self._folder.create().path)
-        readings = (
-            topic.select(instant(arrival_ms()).alias(EVENT_TIME))
-            .union(heartbeats.select(instant(F.col("value").cast("long"))))
-            .withWatermark(EVENT_TIME, f"{allowance_seconds + DISORDER_SECONDS} seconds")
-        )
-        # A reading only moves the watermark, and then expands into no rows. Null columns in their place
-        # would let the optimizer drop this branch, and the watermark with it, under any later filter.
-        spent = readings.select(EVENT_TIME, F.inline(F.array().cast(ArrayType(rows.schema))))
-        return spent.unionByName(rows.withColumn(EVENT_TIME, instant(millis)))
+        return (self._folder / f"{END_OF_TIME_MS}.txt").exists()
+
+    def heartbeats(self, topic: str) -> DataFrame:
+        """The times ``beat_ms`` of all heartbeats, as a stream, for a stage that reads a topic."""
+        with self._lock:
+            self._is_heard = True
+            self._restart_quiet(Reading(*self._notes(topic).last_step(Reading())).latest)
+        beats = file_stream(self._folder.spark).text(self._folder.create().path)
+        return beats.select(F.col("value").cast("long").alias("beat_ms"))
+
+    def read(self, topic: str, arrivals: DataFrame, batch: str) -> Reading:
+        """Move a topic's clock by a batch with ``arrival_ms``. A replayed batch gets the same reading again.
+
+        One write to a topic is in no order within itself. So while it is taken in several batches, time stands still.
+        """
+        write = F.col(WRITE_NUMBER) if WRITE_NUMBER in arrivals.columns else F.lit(0)
+        latest, first_write, last_write = arrivals.agg(F.max("arrival_ms"), F.min(write), F.max(write)).first()
+
+        def move(noted: tuple[int, ...]) -> Reading:
+            before = Reading(*noted)
+            goes_on = before.last_write and (latest is None or first_write == before.last_write)
+            limit = max(before.horizon, max(0 if goes_on else before.latest, self._last_beat) - self.disorder_ms)
+            if latest is None:
+                return before._replace(limit=limit, horizon=limit)
+            horizon = limit if last_write else max(limit, latest - self.disorder_ms)
+            return Reading(limit, horizon, max(before.latest, latest), last_write)
+
+        with self._lock:
+            if latest is not None:
+                self._restart_quiet(latest)
+            return Reading(*self._notes(topic).step(batch, Reading(), move)[1])
+
+    def tick(self) -> None:
+        """Let time pass in a job that has nothing to do: beat with the last arrival plus the time since.
+
+        The wall clock itself is not used, so old input is safe. Beats grow rarer as the quiet lasts.
+        """
+        with self._lock:
+            quiet_ms = int((time.monotonic() - self._quiet_since) * SECOND_MS)
+            now = self._quiet_from + quiet_ms
+            is_due = now - max(self._last_beat, self._quiet_from) >= max(SECOND_MS, quiet_ms // 100)
+            if self._is_heard and self._quiet_from and is_due:
+                self.advance(now)
+
+    def _restart_quiet(self, latest: int) -> None:
+        self._quiet_from, self._quiet_since = max(self._quiet_from, latest), time.monotonic()
+
+    def _notes(self, topic: str) -> Folder:
+        return self._folder / f"_readings/{topic}"
+
+    def _write_beat(self, millis: int) -> None:
+        if not (self._folder / f"{millis}.txt").exists():
+            self._folder.put_text(f"{millis}.txt", str(millis))

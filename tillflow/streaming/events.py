@@ -8,7 +8,7 @@ from tillflow.functions.actions import is_view
 from tillflow.functions.times import day_of
 from tillflow.operators.keyed import top_per_key
 from tillflow.operators.screening import LATE_AFTER_SECONDS, is_late
-from tillflow.streaming.clock import EVENT_TIME
+from tillflow.streaming.intake import EVENT_TIME, Intake
 from tillflow.streaming.job import Job
 
 # Events that agree in these columns are the same action, sent more than once.
@@ -21,15 +21,20 @@ def keep_distinct_actions(job: Job, events: DataFrame, late_after_seconds: int =
     Grouping is used rather than ``dropDuplicates`` because it collapses copies before the shuffle,
     so a client stuck in a retry loop cannot flood one task.
     """
+    job.pin("distinct_actions", late_after_seconds)
     late = is_late(late_after_seconds)
+
+    def keep_late(received: DataFrame, batch: str) -> None:
+        layouts.LATE_EVENTS.at(job.store).append(received.where(late), batch)
+
     actions = (
-        job.clock.watermark(events.where(~late), F.col("ts"), events, late_after_seconds)
+        Intake(job, "action_events", events, lambda rows: rows.where(~late), [*ACTION_COLUMNS], keep_late)
+        .stream(late_after_seconds)
         .groupBy(EVENT_TIME, *ACTION_COLUMNS)
         .count()
         .select(*ACTION_COLUMNS, day_of(F.col("ts")).alias("log_date"))
     )
     job.start("distinct_actions", actions, layouts.ACTIONS.at(job.store).append)
-    job.start("late_events", events.where(late), layouts.LATE_EVENTS.at(job.store).append)
 
 
 def keep_trending_items(
@@ -41,9 +46,11 @@ def keep_trending_items(
     late_after_seconds: int = LATE_AFTER_SECONDS,
 ) -> None:
     """Append the most viewed items of each sliding window once it is closed."""
-    views = events.where(is_view() & F.col("itemid").isNotNull() & ~is_late(late_after_seconds))
+    job.pin("trending_items", window_minutes, slide_minutes, late_after_seconds)
+    is_counted = is_view() & F.col("itemid").isNotNull() & ~is_late(late_after_seconds)
     counts = (
-        job.clock.watermark(views, F.col("ts"), events, late_after_seconds)
+        Intake(job, "trending_views", events, lambda rows: rows.where(is_counted), ["itemid", "ts"])
+        .stream(late_after_seconds)
         .groupBy(F.window(EVENT_TIME, f"{window_minutes} minutes", f"{slide_minutes} minutes"), "itemid")
         .agg(F.count("*").alias("views"))
         .select(F.unix_millis("window.end").alias("window_end"), "itemid", "views")

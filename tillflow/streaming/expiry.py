@@ -4,22 +4,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import layouts
-from tillflow.functions.times import SECOND_MS, arrival_ms, day_of, floor_div, in_period
+from tillflow.functions.times import SECOND_MS, floor_div
 from tillflow.operators.joins import lookup
 from tillflow.operators.orders import clean_headers, clean_lines
-from tillflow.streaming.clock import EVENT_TIME
+from tillflow.session import side_by_side
+from tillflow.streaming.intake import EVENT_TIME, Intake
 from tillflow.streaming.job import Job
 from tillflow.streaming.matching import Matching
 
 
-def _arrivals(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    envelope = ["msg_id", "arrival_ts", arrival_ms().alias("arrival_ms"), day_of(arrival_ms()).alias("arrival_date")]
-    own_id = F.col("id")
-    of_headers = clean_headers(headers).select(F.lit("header").alias("side"), own_id.alias("order_id"), *envelope)
-    of_lines = clean_lines(lines).select(
-        F.lit("line").alias("side"), "order_id", own_id.alias("order_detail_id"), *envelope
-    )
-    return of_headers.unionByName(of_lines, allowMissingColumns=True)
+def _intake(job: Job, side: str, messages: DataFrame) -> Intake:
+    is_line = side == "line"
+    columns = [
+        F.lit(side).alias("side"),
+        F.col("order_id" if is_line else "id").alias("order_id"),
+        F.when(F.lit(is_line), F.col("id")).alias("order_detail_id"),
+    ]
+    valid = clean_lines if is_line else clean_headers
+    return Intake(job, f"{side}_arrivals", messages, valid, columns, time="arrival_ms")
 
 
 def _lonely_stretches(arrivals: DataFrame, wait_seconds: int) -> DataFrame:
@@ -60,18 +62,20 @@ def keep_expired_messages(
     state, and reads arrivals back only for the stretches of time in which nothing was met.
     """
     job.pin("expiry_wait", wait_seconds)
-    arrivals, expired = layouts.ORDER_ARRIVALS.at(job.store), layouts.EXPIRED_MESSAGES.at(job.store)
+    expired = layouts.EXPIRED_MESSAGES.at(job.store)
     wait_ms, at = wait_seconds * SECOND_MS, F.col("arrival_ms")
 
     def report(stretches: DataFrame, batch: str) -> None:
         period = stretches.agg(F.min("first"), F.max("last")).first()
-        recent = arrivals.read().where(in_period("arrival_ms", "arrival_date", *period))
+        recent = of_headers.between(*period).unionByName(of_lines.between(*period))
         candidates = lookup(
             recent.withColumn("block", floor_div(at, wait_ms)), stretches, ["order_id", "side", "block"]
         )
         alone = candidates.where(at.between(F.col("first"), F.col("last")))
         expired.append(alone.withColumn("expired_ms", at + wait_ms), batch)
 
-    job.start("order_arrivals", _arrivals(headers, lines), arrivals.append, ahead=True)
-    noted = arrivals.stream()
-    job.start("expired_messages", _lonely_stretches(job.clock.watermark(noted, at, noted), wait_seconds), report)
+    of_headers, of_lines = side_by_side(
+        job.spark, lambda: _intake(job, "header", headers), lambda: _intake(job, "line", lines)
+    )
+    arrivals = of_headers.stream().unionByName(of_lines.stream())
+    job.start("expired_messages", _lonely_stretches(arrivals, wait_seconds), report)

@@ -49,7 +49,13 @@ def changes_to_sale_details(
     """
     forward_changes(job, entries, routing)
     streams = map(job.subscribe, ("order_info", "order_detail", "user_info"))
-    keep_sale_details(job, *streams, ages_on, replace(matching, in_tables=True))
+    keep_sale_details(job, *streams, ages_on, replace(matching, any_order=True))
+
+
+def changes_to_shop_tables(job: Job, entries: DataFrame, ages_on: date) -> None:
+    """Forward the change log and keep the user, order and sale-detail tables."""
+    changes_to_sale_details(job, entries, ages_on)
+    keep_orders(job, job.subscribe("order_info"))
 
 
 def relay_feeds(job: Job, requests: DataFrame, entries: DataFrame, ages_on: date) -> None:
@@ -67,5 +73,5 @@ def relay_feeds(job: Job, requests: DataFrame, entries: DataFrame, ages_on: date
         lambda: keep_daily_active(job, startups),
         lambda: keep_orders(job, headers),
         lambda: keep_coupon_alerts(job, events, late_after_seconds=0),
-        lambda: keep_sale_details(job, headers, lines, users, ages_on, Matching(in_tables=True)),
+        lambda: keep_sale_details(job, headers, lines, users, ages_on, Matching(any_order=True)),
     )

@@ -9,6 +9,8 @@ from tillflow import layouts
 from tillflow.operators import logs
 from tillflow.operators.changes import Routing, change_messages
 from tillflow.operators.messages import TOPIC_OF
+from tillflow.sources.inputs import with_request_ids
+from tillflow.sources.ranges import Ranges
 from tillflow.streaming.job import Job
 
 
@@ -29,20 +31,23 @@ def ingest_logs(job: Job, requests: DataFrame) -> None:
     def publish(parsed: DataFrame, batch: str) -> None:
         job.topics.publish(logs.as_messages(parsed), batch)
 
-    job.start("ingest_logs", logs.stamp_requests(requests), set_aside, keep, publish, ahead=True)
+    def stamped(received: DataFrame) -> DataFrame:
+        return logs.stamp_requests(with_request_ids(received))
+
+    job.start("ingest_logs", requests, set_aside, keep, publish, condense=stamped, ahead=True)
 
 
 def forward_changes(job: Job, entries: DataFrame, routing: Routing = Routing()) -> None:
     """Publish each changed row of the passing change entries, as JSON, to its table's topic.
 
     An entry may be delivered again at any later time. The positions already forwarded are kept in a
-    table; they rise with time, so Parquet statistics confine the check to the newest files.
+    table; they rise with time, so the check reads only the few files around the batch's own.
     """
     forwarded = layouts.FORWARDED_ENTRIES.at(job.store)
 
     def publish(messages: DataFrame, batch: str) -> None:
-        lowest, highest = messages.agg(F.min("msg_id"), F.max("msg_id")).first()
-        fresh = messages.join(forwarded.read().where(F.col("msg_id").between(lowest, highest)), "msg_id", "left_anti")
+        near = Ranges.around(messages, "msg_id", digits=4) if forwarded.commits() else None
+        fresh = messages.join(forwarded.read(near), "msg_id", "left_anti")
         # Noted last, so that a replay after a failure finds the same entries fresh.
         job.topics.publish(fresh, batch)
         forwarded.append(fresh.select("msg_id").distinct(), batch)

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Mapping
 from functools import partial
 from threading import Lock
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,9 @@ from tillflow.schemas import MESSAGES
 from tillflow.session import SHUFFLE_PARTITIONS, cached, session_settings, side_by_side
 from tillflow.sources.files import Folder
 from tillflow.sources.inputs import stream_input
+from tillflow.sources.tables import WRITE_NUMBER
 from tillflow.sources.topics import FolderTopics, Topics
-from tillflow.streaming.clock import ArrivalClock
+from tillflow.streaming.clock import DISORDER_SECONDS, ArrivalClock
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +41,11 @@ class Job:
 
     With an ``interval`` such as '5 seconds' the job runs until it is stopped. Without one it works
     off what has arrived, ``files_per_batch`` at a time, and ends. A ``final`` run also declares that
-    nothing more will arrive, which closes all open windows, sessions and waits.
+    nothing more will arrive, which closes all open windows, sessions and waits. In a running job they
+    also close by themselves when the input goes quiet.
+
+    Windows and waits expect input in order of arrival, give or take ``disorder_seconds``. A message
+    that is further behind goes to ``quarantine/<stage>/out_of_order``.
 
     ``topics`` default to folders in the output. ``partitions`` replaces the session's number of
     shuffle partitions; Spark keeps the number of a job's first run for as long as its checkpoints live.
@@ -55,6 +61,7 @@ class Job:
         interval: str | None = None,
         files_per_batch: int | None = None,
         final: bool = False,
+        disorder_seconds: int = DISORDER_SECONDS,
         topics: Topics | None = None,
         partitions: int | None = None,
     ):
@@ -66,10 +73,10 @@ class Job:
         self._source = source
         self._progress = Folder(spark, progress)
         self._interval = interval
-        self._files_per_batch = files_per_batch
+        self.files_per_batch = files_per_batch
         self._settings = {SHUFFLE_PARTITIONS: str(partitions)} if partitions else {}
         self.stages: dict[str, StreamingQuery] = {}
-        self.clock = ArrivalClock(self._progress / "clock")
+        self.clock = ArrivalClock(self._progress / "clock", disorder_seconds)
         if final:
             self.clock.close()
         elif self.clock.is_closed():
@@ -80,22 +87,27 @@ class Job:
         with self:
             define(self, *map(self.stream, inputs), **options)
 
-    def pin(self, name: str, *values: int) -> None:
+    def pin(self, name: str, *values: object) -> None:
         """Refuse to resume with other values of parameters that have shaped the job's state."""
-        wanted = "_".join(map(str, values))
+        wanted = quote("_".join(map(str, values)), safe="").replace("%", "~")
         if (pinned := self._progress.remember(name, wanted)) != wanted:
             raise ValueError(f"{self._progress.path} was started with {name} {pinned} and cannot resume with {wanted}")
 
+    def step(self, name: str, batch: str, reached: int) -> tuple[int, int]:
+        """Raise a number that the job keeps, and return it before and after. A replayed batch gets the same again."""
+        (before,), (after,) = (self._progress / name).step(batch, [0], lambda noted: [max(*noted, reached)])
+        return before, after
+
     def stream(self, name: str) -> DataFrame:
         """An input table as a stream."""
         if self._source is None:
             raise ValueError(f"reading {name} needs a folder of input tables")
-        rows = stream_input(self.spark, self._source, name, self._files_per_batch)
+        rows = stream_input(self.spark, self._source, name, self.files_per_batch)
         return rows.withColumn("row_pos", F.lit(0)) if name in MESSAGES else rows
 
     def listen(self, topic: str, from_latest: bool = False) -> DataFrame:
         """A topic's JSON messages as a stream: all, or only those published after the job first listened."""
-        return self.topics.subscribe(topic, self._progress, from_latest)
+        return self.topics.subscribe(topic, self._progress, from_latest, self.files_per_batch)
 
     def subscribe(self, name: str, from_latest: bool = False) -> DataFrame:
         """The same kind of rows as ``stream`` gives, decoded from their topic."""
@@ -112,6 +124,14 @@ class Job:
 
         return write
 
+    def quarantine_disordered(self, name: str, rows: DataFrame, limit_ms: int, batch: str) -> None:
+        """Store, under a stage's name, the rows whose ``arrival_ms`` is before the limit."""
+        behind = rows.where(F.col("arrival_ms") < limit_ms).drop(WRITE_NUMBER)
+        if limit_ms and not behind.isEmpty():
+            table = layouts.out_of_order(name, behind.schema).at(self.store)
+            count = table.append(behind.withColumn("reason", F.lit("out_of_order")), batch)
+            log.warning("%s: quarantined %d messages that came out of arrival order", name, count)
+
     def start(
         self,
         stage: str,
@@ -176,17 +196,21 @@ class Job:
 
     def __exit__(self, failure: type[BaseException] | None, *details: object) -> None:
         try:
-            waiting = [] if failure else list(self.stages.items())
+            waiting = [] if failure else list(self.stages.values())
             while waiting:
-                waiting = [(stage, query) for stage, query in waiting if not _has_ended(stage, query)]
+                waiting = [query for query in waiting if not _has_ended(query, 1 if query is waiting[0] else 0)]
+                if self._interval and all(map(_is_idle, self.stages.values())):
+                    self.clock.tick()
         finally:
             self.stop()
 
 
-def _has_ended(stage: str, query: StreamingQuery) -> bool:
-    if not query.awaitTermination(1):
-        return False
-    operators = [operator for progress in query.recentProgress for operator in progress.stateOperators]
-    if dropped := sum(operator.numRowsDroppedByWatermark for operator in operators):
-        log.warning("%s: %d rows came out of arrival order and were left out", stage, dropped)
-    return True
+def _has_ended(query: StreamingQuery, wait_seconds: int) -> bool:
+    """Whether a stage has ended, at the latest after the wait. A stage that failed raises its error."""
+    return query.awaitTermination(1) if wait_seconds or not query.isActive else False
+
+
+def _is_idle(query: StreamingQuery) -> bool:
+    """Whether a stage found nothing new when it last looked. A stage with a backlog never does."""
+    status = query.status
+    return status["message"].startswith("Waiting") and not status["isDataAvailable"]

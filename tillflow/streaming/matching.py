@@ -1,136 +1,95 @@
 """Bringing together the order headers and lines that arrive close to each other.
 
+Messages wait in two tables. A batch is matched with the waiting messages of its own orders and
+times, by running maxima, so the work stays linear however many headers and lines one order has.
 Both sides have ``order_id`` and ``arrival_ms``, and a ``header_version`` or a ``line_version``.
 """
 
-import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import layouts
-from tillflow.functions.times import SECOND_MS, arrival_ms, day_of, floor_div, in_period
+from tillflow.functions.times import SECOND_MS
 from tillflow.operators.joins import join_nearby, lookup
-from tillflow.operators.keyed import latest_per_key
-from tillflow.session import cached, side_by_side
-from tillflow.streaming.clock import DISORDER_SECONDS, EVENT_TIME, instant
-from tillflow.streaming.job import BatchWriter, Job
+from tillflow.session import side_by_side
+from tillflow.sources.ranges import Ranges
+from tillflow.sources.tables import WRITE_NUMBER, Table
+from tillflow.streaming.clock import END_OF_TIME_MS
+from tillflow.streaming.job import Job
 
-_MAX_LANES = 32
-
-# In state, a line meets every header that its order got around that time. Beyond this many, tables do better.
-_MAX_HEADERS_IN_STATE = 16
-
-# An inner join has nothing to emit when only time has passed; the next real batch clears its state.
-_NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+# Arrivals are looked up in slots of 10^6 milliseconds, about a quarter of an hour.
+_SLOT_DIGITS = 6
 
 
 @dataclass(frozen=True)
 class Matching:
     """A header and a line of one order match if they arrive at most ``wait_seconds`` apart.
 
-    The lines that one order gets at one time are shared among ``lanes`` tasks. Every header is
-    copied to each lane, so more lanes cost more state.
-
-    Messages wait in Spark's state, or else ``in_tables``. That is slower per batch, but takes input in
-    any order, and its work stays linear when one header is sent a great many times.
+    A message is forgotten once the other topic has moved beyond its wait. If times of arrival may come in
+    ``any_order``, that moment never comes and all messages stay.
     """
 
     wait_seconds: int = 300
-    lanes: int = 4
-    in_tables: bool = False
+    any_order: bool = False
 
     def __post_init__(self) -> None:
-        if min(self.wait_seconds, self.lanes) < 1:
-            raise ValueError("the wait and the lanes must be at least 1")
+        if self.wait_seconds < 1:
+            raise ValueError("the wait must be at least 1")
 
     @property
     def wait_ms(self) -> int:
         """The wait in milliseconds."""
         return self.wait_seconds * SECOND_MS
 
-    def slot(self, millis: Column) -> Column:
-        """Numbers time in slots so long that a message's wait, before and after it, reaches exactly two."""
-        return floor_div(millis, 2 * self.wait_ms)
 
-    def fitted_to(self, headers: DataFrame, lines: DataFrame) -> "Matching":
-        """Suited to the largest bursts that one order has in tables of header and line messages."""
-        slot = self.slot(arrival_ms()).alias("slot")
-        messages = headers.select(F.col("id").alias("order_id"), slot, F.lit(False).alias("is_line")).union(
-            lines.select("order_id", slot, F.lit(True))
-        )
-        most_headers, share_of_lines = (
-            messages.where(F.col("order_id").isNotNull())
-            .groupBy("order_id", "slot")
-            .agg(F.count_if(~F.col("is_line")).alias("headers"), F.count_if("is_line").alias("lines"))
-            .agg(F.max("headers").alias("most"), F.try_divide(F.max("lines"), F.sum("lines")).alias("share"))
-            .fillna(0)
-            .first()
+class Matcher:
+    """A job's waiting headers and lines. For each batch, store its ``matches`` and then call ``let_wait``."""
+
+    def __init__(self, job: Job, matching: Matching):
+        job.pin("matching", matching.wait_seconds, matching.any_order)
+        self._job, self._matching = job, matching
+        self._headers, self._lines = layouts.WAITING_HEADERS.at(job.store), layouts.WAITING_LINES.at(job.store)
+
+    def matches(self, headers: DataFrame, lines: DataFrame) -> DataFrame:
+        """Every line that a new message gives a match, with the newest such header."""
+        wait_ms = self._matching.wait_ms
+        headers, lines = headers.drop(WRITE_NUMBER), lines.drop(WRITE_NUMBER)
+        if self._headers.commits() or self._lines.commits():
+            arrivals = headers.select("arrival_ms").union(lines.select("arrival_ms"))
+            near = Ranges.around(arrivals, "arrival_ms", _SLOT_DIGITS, wait_ms)
+
+            def with_waiting(new: DataFrame, waiting: Table, counterparts: DataFrame) -> DataFrame:
+                orders = counterparts.select("order_id").distinct()
+                return new.unionByName(lookup(waiting.read(near), orders, ["order_id"], "left_semi"))
+
+            headers, lines = with_waiting(headers, self._headers, lines), with_waiting(lines, self._lines, headers)
+        header = F.struct("header_version", "order_status", "create_time", "user_id", "dt").alias("header")
+        on_offer = headers.select("order_id", "arrival_ms", header)
+        matched = join_nearby(lines, on_offer, "order_id", "arrival_ms", "header", wait_ms)
+        return matched.select(*lines.columns, "header.*").drop("arrival_ms")
+
+    def let_wait(self, headers: DataFrame, lines: DataFrame, batch: str) -> None:
+        """Store the new messages, and forget those whose wait is over.
+
+        A message that comes out of order is still matched, but its counterpart may be gone. So it is also
+        quarantined, as a sign that a repair is due.
+        """
+
+        def update(waiting: Table, new: DataFrame, other_topic: str, others: DataFrame) -> None:
+            oldest = -END_OF_TIME_MS
+            if not self._matching.any_order:
+                reading = self._job.clock.read(other_topic, others, batch)
+                self._job.quarantine_disordered(other_topic, others, reading.limit, batch)
+                oldest = reading.horizon - self._matching.wait_ms
+            needed = Ranges("arrival_ms", [(oldest, END_OF_TIME_MS)])
+            expired = [commit for commit in waiting.commits() if not commit.may_hold(needed)]
+            waiting.append(new.where(needed.condition()), batch, expired)
+
+        side_by_side(
+            self._job.spark,
+            partial(update, self._headers, headers, "sale_lines", lines),
+            partial(update, self._lines, lines, "sale_headers", headers),
         )
-        lanes = math.ceil(share_of_lines * lines.sparkSession.sparkContext.defaultParallelism)
-        in_tables = self.in_tables or most_headers > _MAX_HEADERS_IN_STATE
-        return replace(self, lanes=max(1, min(lanes, _MAX_LANES)), in_tables=in_tables)
-
-
-def _join_streams(headers: DataFrame, lines: DataFrame, matching: Matching) -> DataFrame:
-    """Join watermarked headers and lines by order, time slot and lane.
-
-    With slot and lane in the key, a huge order is spread over tasks, and a line is only compared with
-    headers from about its own time. A line has one key; a header goes to every lane of its two slots.
-    """
-    lanes, arrival = matching.lanes, F.col("arrival_ms")
-    first_lane = matching.slot(arrival - matching.wait_ms) * lanes
-    left = (
-        headers.withColumn("header_lane", F.explode(F.sequence(first_lane, first_lane + 2 * lanes - 1)))
-        .withColumnsRenamed({"order_id": "header_id", EVENT_TIME: "header_time"})
-        .drop("arrival_ms")
-    )
-    right = (
-        lines.withColumn("line_lane", matching.slot(arrival) * lanes + F.pmod(F.hash("line_version"), lanes))
-        .withColumnRenamed(EVENT_TIME, "line_time")
-        .drop("arrival_ms")
-    )
-    wait = F.expr(f"INTERVAL {matching.wait_seconds} SECONDS")
-    same_key = (F.col("header_id") == F.col("order_id")) & (F.col("header_lane") == F.col("line_lane"))
-    in_time = F.col("line_time").between(F.col("header_time") - wait, F.col("header_time") + wait)
-    return left.join(right, same_key & in_time)
-
-
-def match_in_state(job: Job, headers: DataFrame, lines: DataFrame, matching: Matching, store: BatchWriter) -> None:
-    """Let messages wait in the state of a stream-stream join, which forgets them when their wait is over."""
-    timed = [side.withColumn(EVENT_TIME, instant(F.col("arrival_ms"))) for side in (headers, lines)]
-    sides = [side.withWatermark(EVENT_TIME, f"{DISORDER_SECONDS} seconds") for side in timed]
-
-    def newest_pairs(pairs: DataFrame) -> DataFrame:
-        return latest_per_key(pairs, ["order_detail_id"], ["line_version", "header_version"])
-
-    joined = _join_streams(*sides, matching)
-    job.start("sale_details", joined, store, condense=newest_pairs, settings=_NO_IDLE_BATCHES)
-
-
-def match_in_tables(job: Job, headers: DataFrame, lines: DataFrame, matching: Matching, store: BatchWriter) -> None:
-    """Keep all messages in tables, and match each batch with the stored ones from around its own times."""
-    header_table, line_table = layouts.RECEIVED_HEADERS.at(job.store), layouts.RECEIVED_LINES.at(job.store)
-    header = F.struct("header_version", "order_status", "create_time", "user_id", "dt").alias("header")
-
-    def match(both: DataFrame, batch: str) -> None:
-        first, last = both.agg(F.min("arrival_ms"), F.max("arrival_ms")).first()
-        near = in_period("arrival_ms", "arrival_date", first - matching.wait_ms, last + matching.wait_ms)
-        old_headers, old_lines = header_table.read().where(near), line_table.read().where(near)
-        new_headers = both.where(F.col("header_version").isNotNull()).select(*old_headers.columns)
-        new_lines = both.where(F.col("line_version").isNotNull()).select(*old_lines.columns)
-        # A stored line is matched again only if its order has a new header.
-        to_match = new_lines.unionByName(lookup(old_lines, new_headers.select("order_id").distinct(), ["order_id"]))
-        on_offer = new_headers.unionByName(old_headers).select("order_id", "arrival_ms", header)
-        matched = join_nearby(to_match, on_offer, "order_id", "arrival_ms", "header", matching.wait_ms, matching.lanes)
-        with cached(matched.select(*lines.columns, "header.*")) as pairs:
-            side_by_side(
-                job.spark,
-                lambda: store(pairs, batch),
-                lambda: header_table.append(new_headers, batch),
-                lambda: line_table.append(new_lines, batch),
-            )
-
-    both_sides = headers.unionByName(lines, allowMissingColumns=True)
-    job.start("sale_details_in_tables", both_sides.withColumn("arrival_date", day_of(F.col("arrival_ms"))), match)

@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import layouts
-from tillflow.functions.numbers import as_total, or_zero
 from tillflow.operators.orders import clean_headers
 from tillflow.operators.screening import accepted
-from tillflow.session import cached
 from tillflow.sources.files import Folder
 from tillflow.streaming.job import Job
 
@@ -50,37 +48,13 @@ def keep_hourly_revenue(job: Job, headers: DataFrame) -> None:
     orders out of the totals and puts the new one in.
     """
     counted = layouts.COUNTED_ORDERS.at(job.store)
-    totals = layouts.HOURLY_REVENUE.at(job.store)
-    group = totals.layout.key
-
-    def contribution(orders: DataFrame, sign: int) -> DataFrame:
-        return orders.select(
-            *group, F.lit(sign).alias("order_count"), (sign * F.col("total_amount")).alias("order_amount")
-        )
-
-    def update(messages: DataFrame, batch: str) -> None:
-        arrived = counted.winners(clean_headers(messages))
-        with cached(counted.matching(arrived)) as before:
-            after = counted.winners(arrived.unionByName(before))
-            revised = (
-                contribution(after, 1)
-                .unionByName(contribution(before, -1))
-                .unionByName(totals.read(), allowMissingColumns=True)
-                .groupBy(*group)
-                .agg(
-                    F.sum("order_count").alias("order_count"),
-                    as_total(F.sum("order_amount")).alias("order_amount"),
-                    (or_zero(F.max("revision")) + 1).alias("revision"),
-                    F.bool_or(F.col("revision").isNull()).alias("touched"),
-                )
-            )
-            # Totals go first: if the job fails in between, the replay skips them and still updates the orders.
-            totals.upsert(revised.where("touched"), batch)
-            counted.upsert(arrived, batch)
-
-    job.start("hourly_revenue", headers, job.quarantine("hourly_revenue", "order_info"), update)
+
+    def upsert(messages: DataFrame, batch: str) -> None:
+        counted.upsert(clean_headers(messages), batch)
+
+    job.start("hourly_revenue", headers, job.quarantine("hourly_revenue", "order_info"), upsert)
 
 
 def hourly_revenue(store: Folder) -> DataFrame:
     """The totals that ``keep_hourly_revenue`` stored, without the groups that have lost all their orders."""
-    return layouts.HOURLY_REVENUE.at(store).read().where(F.col("order_count") > 0).drop("revision")
+    return layouts.COUNTED_ORDERS.at(store).tallies()

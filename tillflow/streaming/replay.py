@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +17,18 @@ from tillflow.sources.scratch import new_scratch_folder
 from tillflow.sources.topics import Topics
 from tillflow.streaming.job import Job
 
+_POLLING = "100 milliseconds"
+
 
 def _write_slices(data_dir: str, inputs: Sequence[str], wanted: int, folder: Folder) -> int:
-    """Copy the inputs to ``<name>/slice=<n>``, cut at the same times of arrival. Return the number of slices."""
+    """Copy the inputs to ``<name>/slice=<n>``, cut at the same times of arrival. Return the number of slices.
+
+    The change log arrives in the order of its positions, whatever its statement times.
+    """
     tables = {}
     for name in inputs:
         rows = read_input(folder.spark, data_dir, name)
-        tables[name] = rows.withColumn("at", arrival_ms() if "arrival_ts" in rows.columns else F.col("ts"))
+        tables[name] = rows.withColumn("at", arrival_ms() if "arrival_ts" in rows.columns else F.col("seq"))
     times = reduce(DataFrame.union, [rows.select("at") for rows in tables.values()])
     cuts = cut_points(times, "at", wanted) or [0]
     slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="at", outputCol="slice")
@@ -39,34 +44,42 @@ def replay(
     define: Callable[..., None],
     *inputs: str,
     topics: Topics | None = None,
+    within: Folder | None = None,
     **options: object,
 ) -> Folder:
     """Run ``define(job, *streams, **options)`` over whole input tables, and return the store that it filled.
 
     Stored rows are in no particular order. History that fits one micro-batch is read where it lies.
-    Longer history is delivered in slices by time of arrival, so that the job's state stays as small
-    as it would have been live.
+    Longer history is fed in slices, by time of arrival, to one running job, whose state thus stays as
+    small as it would have been live. A final run takes the last slice and closes all windows.
+    Everything is written ``within`` a folder, by default a new one in scratch space.
     """
-    scratch = new_scratch_folder(spark, define.__name__)
+    scratch = within or new_scratch_folder(spark, define.__name__)
     store, progress = scratch / "store", scratch / "progress"
     # Batches are sized by the cores, and stateful stages cannot merge surplus partitions at run time.
     partitions = min(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
-
-    def run(source: str, final: bool) -> None:
-        job = Job(spark, source, store.path, progress.path, final=final, topics=topics, partitions=partitions)
-        job.run(define, *inputs, **options)
+    new_job = partial(Job, spark, output=store.path, progress=progress.path, topics=topics, partitions=partitions)
 
     wanted = replay_batches(spark, sum(input_bytes(spark, data_dir, name) for name in inputs))
     if wanted <= 1:
-        run(data_dir, final=True)
+        new_job(data_dir, final=True).run(define, *inputs, **options)
         return store
 
-    slices = _write_slices(data_dir, inputs, wanted, scratch / "slices")
+    *earlier, last = range(_write_slices(data_dir, inputs, wanted, scratch / "slices"))
     inbox = scratch / "inbox"
-    for number in range(slices):
-        for name in inputs:
-            table = (inbox / f"{name}.parquet").create()
+    tables = {name: (inbox / f"{name}.parquet").create() for name in inputs}
+
+    def deliver(number: int) -> None:
+        for name, table in tables.items():
             if (files := scratch / f"slices/{name}/slice={number}").exists():
                 files.move_to(table / str(number))
-        run(inbox.path, final=number == slices - 1)
+
+    with new_job(inbox.path, interval=_POLLING) as job:
+        define(job, *map(job.stream, inputs), **options)
+        for number in earlier:
+            deliver(number)
+            job.catch_up()
+        job.stop()
+    deliver(last)
+    new_job(inbox.path, final=True).run(define, *inputs, **options)
     return store

@@ -1,8 +1,7 @@
 """The live sale-detail table."""
 
-from dataclasses import astuple
 from datetime import date
-from itertools import count
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,67 +11,80 @@ from tillflow.functions.times import arrival_ms
 from tillflow.operators.joins import lookup
 from tillflow.operators.orders import clean_headers, clean_lines
 from tillflow.operators.sales import header_part, line_part, message_version, with_buyer
-from tillflow.operators.screening import rejected
-from tillflow.session import cached
+from tillflow.operators.screening import accepted
+from tillflow.session import cached, side_by_side
 from tillflow.sources.files import Folder
-from tillflow.streaming.job import Job
-from tillflow.streaming.matching import Matching, match_in_state, match_in_tables
-from tillflow.streaming.orders import keep_users
+from tillflow.sources.ranges import Ranges
+from tillflow.sources.scratch import short_lived_scratch
+from tillflow.sources.tables import WRITE_NUMBER
+from tillflow.streaming.job import BatchWriter, Job
+from tillflow.streaming.matching import Matcher, Matching
 
-# With 5-second batches, stored sales catch up with changed accounts once an hour.
-_BATCHES_BETWEEN_REFRESHES = 720
 
+def _sent_on(topic: str, messages: DataFrame) -> DataFrame:
+    return messages.where(F.col(topic).isNotNull()).select(f"{topic}.*")
 
-def _headers(messages: DataFrame) -> DataFrame:
-    version = message_version(messages).alias("header_version")
-    return clean_headers(messages).select(*header_part(), version, arrival_ms().alias("arrival_ms"))
 
+def _for_matching(messages: DataFrame, part: list, version: str) -> DataFrame:
+    paced = [WRITE_NUMBER] if WRITE_NUMBER in messages.columns else []
+    return messages.select(*part, message_version(messages).alias(version), arrival_ms().alias("arrival_ms"), *paced)
 
-def _lines(messages: DataFrame) -> DataFrame:
-    version = message_version(messages).alias("line_version")
-    return clean_lines(messages).select(*line_part(), version, arrival_ms().alias("arrival_ms"))
 
+def _update_users(store: Folder, messages: DataFrame, batch: str) -> list[DataFrame]:
+    """Upsert a batch's accounts. Return their stored sales, if they have any; only the days that hold them are read."""
+    if "user_info" not in messages.columns:
+        return []
+    changed = accepted(_sent_on("user_info", messages), "user_info")
+    buyers, buyer_days = changed.select(F.col("id").alias("user_id")), layouts.BUYER_DAYS.at(store)
 
-def refresh_buyers(store: Folder, ages_on: date) -> None:
-    """Rewrite the stored sales whose buyer's account has changed, or appeared, since they were stored."""
-    sales, users = layouts.SALE_DETAILS.at(store), layouts.USERS.at(store)
-    if not sales.commits():
-        return
-    batch = f"users_{users.last_write()}"
-    current = users.read()
-    newest = current.select(F.col("id").alias("user_id"), message_version(current).alias("newest"))
-    stale = lookup(sales.read(), newest, ["user_id"]).where(~F.col("user_version").eqNullSafe(F.col("newest")))
-    with cached(with_buyer(stale, current, ages_on)) as refreshed:
-        sales.upsert(refreshed, batch)
+    def days_with_sales() -> Ranges | None:
+        return Ranges.around(buyer_days.matching(buyers), "dt", 0) if buyer_days.commits() else Ranges("dt", [])
+
+    _, days = side_by_side(store.spark, partial(layouts.USERS.at(store).upsert, changed, batch), days_with_sales)
+    if days and not days.bounds:
+        return []
+    return [lookup(layouts.SALE_DETAILS.at(store).versions(days), buyers.distinct(), ["user_id"], "left_semi")]
 
 
 def keep_sale_details(
     job: Job,
     headers: DataFrame,
     lines: DataFrame,
-    users: DataFrame,
+    users: DataFrame | None,
     ages_on: date,
     matching: Matching = Matching(),
 ) -> None:
-    """Keep one sale per order line that arrives near enough in time to its header, with the buyer.
+    """Keep one sale per order line that arrives near enough in time to its header, with the buyer and search tokens.
 
-    Of several versions, the newest line with its newest header wins. The user table is brought up to
-    date first, and stored sales follow later changes of an account at each start and then hourly.
+    Of several versions, the newest line with its newest header wins. All three topics go through one
+    stage. It first brings the user table up to date, and rewrites the stored sales of the accounts that
+    changed together with the new ones, so every batch leaves all buyers current.
     """
-    job.pin("matching", *astuple(matching))
+    job.pin("ages_on", ages_on)
+    matcher = Matcher(job, matching)
     sale_table, user_table = layouts.SALE_DETAILS.at(job.store), layouts.USERS.at(job.store)
-    batches = count(1)
-
-    def store(pairs: DataFrame, batch: str) -> None:
-        buyers = user_table.matching(pairs.select(F.col("user_id").alias("id")))
-        with cached(with_buyer(pairs, buyers, ages_on)) as sales:
-            sale_table.upsert(sales, batch)
-        if next(batches) % _BATCHES_BETWEEN_REFRESHES == 0:
-            refresh_buyers(job.store, ages_on)
-
-    job.start("invalid_headers", rejected(headers, "order_info"), job.quarantine("sale_details", "order_info"))
-    job.start("invalid_lines", rejected(lines, "order_detail"), job.quarantine("sale_details", "order_detail"))
-    keep_users(job, users)
-    refresh_buyers(job.store, ages_on)
-    match = match_in_tables if matching.in_tables else match_in_state
-    match(job, _headers(headers), _lines(lines), matching, store)
+
+    def update(messages: DataFrame, batch: str) -> None:
+        new_headers = _for_matching(clean_headers(_sent_on("order_info", messages)), header_part(), "header_version")
+        new_lines = _for_matching(clean_lines(_sent_on("order_detail", messages)), line_part(), "line_version")
+        with short_lived_scratch():
+            matched, outdated = side_by_side(
+                job.spark,
+                partial(matcher.matches, new_headers, new_lines),
+                partial(_update_users, job.store, messages, batch),
+            )
+            with cached(reduce(DataFrame.union, [rows.select(matched.columns) for rows in outdated], matched)) as sales:
+                buyers = user_table.matching(sales.select(F.col("user_id").alias("id")))
+                with cached(with_buyer(sales, buyers, ages_on)) as enriched:
+                    sale_table.upsert(enriched, batch)
+        # Last, so that a replay after a failure still finds every message that this batch lets expire.
+        matcher.let_wait(new_headers, new_lines, batch)
+
+    def quarantine(topic: str) -> BatchWriter:
+        write = job.quarantine("sale_details", topic)
+        return lambda messages, batch: write(_sent_on(topic, messages), batch)
+
+    topics = {"order_info": headers, "order_detail": lines} | ({} if users is None else {"user_info": users})
+    wrapped = [rows.select(F.struct("*").alias(topic)) for topic, rows in topics.items()]
+    together = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), wrapped)
+    job.start("sale_details", together, update, *map(quarantine, topics))
