@@ -90,7 +90,7 @@ def test_nearby_join_agrees_with_brute_force(timelines, distance):
     rows, entries, frames = timelines
     near = [(row, [v for k, at, v in entries if k == row[0] and abs(at - row[1]) <= distance]) for row in rows]
     expected = [(*row, max(values)) for row, values in near if values]
-    assert_rows(join_nearby(*frames, "key", "at", "value", distance, lanes=3), expected)
+    assert_rows(join_nearby(*frames, "key", "at", "value", distance), expected)
 
 
 @pytest.mark.parametrize("bulk_size", [2, 12])

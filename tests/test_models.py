@@ -3,6 +3,7 @@
 import re
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from tillflow.models import abuse, forecast, recommendations, returns
 from tillflow.models.quality import stored_quality
 from tillflow.models.segments import assign_segments, learn_segments
 from tillflow.operators.activity import dated_startups
-from tillflow.operators.vocabulary import learn_words, product_names
+from tillflow.operators.vocabulary import WordList, learn_words, product_names
 from tillflow.plans import predictions
 from tillflow.plans.common import active_in, sales_in
 from tillflow.plans.common_sql import SALES, STARTUPS
@@ -190,7 +191,8 @@ def test_segmentation_loses_no_han_character(spark, awkward):
 
 
 def test_long_words_are_learned_and_latin_words_stay_whole(spark, tmp_path):
-    names = [f"{brand}巴布亚新几内亚咖啡豆{size} Zorvu" for brand in ("山海", "晨光", "白鹭") for size in ("大袋", "小罐", "礼盒")]
+    parts = [("山海", "晨光", "白鹭"), ("巴布亚新几内亚咖啡豆", "绿茶", "蜂蜜"), ("大袋", "小罐", "礼盒"), (" Zorvu",)]
+    names = ["".join(words) for words in product(*parts)]
     folder = deliver(tmp_path, order_detail=[{"sku_name": name} for name in names], search_words=[{"word": "zorv"}])
     words = dict(sku_word_segmentation(spark, folder).select("sku_name", "words").collect())
     assert words[names[0]] == ["山海", "巴布亚新几内亚咖啡豆", "大袋", "zorvu"]

@@ -58,20 +58,23 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Breadth-first search from ``sources`` (node), where nodes of one group in (node, group) are neighbours.
 
     Gives each reachable node its ``hops`` and the smallest ``source`` at that distance. A step goes
-    from nodes to groups and back, so the members of a group are never paired with each other.
+    from nodes to groups and back, so the members of a group are never paired with each other. Each
+    group is entered once. Both halves of a step are stored, so while they are small no membership is shuffled.
     """
     start = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
     frontier, size = materialize_counted(start.distinct())
-    layers = [frontier]
+    layers, entered = [frontier], []
     for hops in count(1):
         if not size:
             return reduce(DataFrame.unionByName, layers)
         nearest = F.min("source").alias("source")
         groups = lookup(memberships, frontier, ["node"]).groupBy("group").agg(nearest)
+        # A group that was entered before led to this frontier, and a new one has no visited member outside it.
+        groups = materialize(groups.join(entered[0], "group", "left_anti") if entered else groups)
+        release(*entered)
+        entered = [groups]
         reached = lookup(memberships, groups, ["group"]).groupBy("node").agg(F.lit(hops).alias("hops"), nearest)
-        # A neighbour of the frontier that was visited before lies in one of the last two layers.
-        visited = reduce(DataFrame.unionByName, layers[-2:])
-        frontier, size = materialize_counted(reached.join(visited, "node", "left_anti"))
+        frontier, size = materialize_counted(reached.join(frontier, "node", "left_anti"))
         layers.append(frontier)
 
 
