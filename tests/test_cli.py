@@ -87,7 +87,7 @@ def test_a_query_is_saved(spark, tmp_path):
 
 
 DAY_OPTIONS = {
-    "--ages-on": ("sale-details", "relay-feeds"),
+    "--ages-on": ("sale-details", "relay-feeds", "buyer-products"),
     "--cutoff": ("coupon-abuse", "device-returns", "recommendations", "launch-forecast"),
 }
 
@@ -99,9 +99,10 @@ def _run_job(spark, command: str, *options: str) -> None:
 
 
 @pytest.mark.parametrize("name", [f"{group} {name}" for group, (_, jobs) in JOBS.items() for name in jobs])
-def test_every_batch_job_stores_a_table(spark, request, for_each_name, tmp_path, name):
+def test_every_batch_job_stores_a_table(spark, request, for_each_name, served, tmp_path, name):
     def check(name: str) -> None:
-        _run_job(spark, name, f"--input={data_dir('sf0.001')}", f"--output={tmp_path / name}")
+        source = [f"--store={served}"] if name.endswith("deleted-accounts") else []
+        _run_job(spark, name, f"--input={data_dir('sf0.001')}", f"--output={tmp_path / name}", *source)
         assert any((tmp_path / name).rglob("commit=*"))
 
     for_each_name(request.node, check)

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.messages import change, claim, header, line, log, message
-from tests.support import assert_rows, deliver, ms, table_of
+from tests.support import assert_rows, deliver, table_of
 from tillflow import layouts
 from tillflow.batch.erasure import PERSONAL_FIELDS, erase_accounts
 from tillflow.plans.catalog import QUERIES

@@ -16,6 +16,7 @@ from tillflow.session import side_by_side
 from tillflow.sources import tables
 from tillflow.sources.files import Folder
 from tillflow.sources.keyed_tables import KeyedLayout, Tally
+from tillflow.sources.ranges import Ranges
 from tillflow.sources.scratch import materialize, short_lived_scratch
 from tillflow.sources.tables import FamilyLayout, Layout
 
@@ -108,6 +109,13 @@ def test_reading_one_day_skips_the_others_even_after_a_key_moved(store, rows):
     assert "= 2024-01-01" in final_plan(monday).partition("PartitionFilters")[2].partition("PushedFilters")[0]
 
 
+def test_a_late_old_version_stays_hidden_when_its_commit_is_the_only_one_of_its_day(store, rows):
+    table = replace(KEYED, ranged=("day",)).at(store)
+    table.upsert(rows(("a", 2, TUESDAY)), "first")
+    table.upsert(rows(("a", 1, MONDAY)), "late")
+    assert table.read(Ranges("day", [(MONDAY, MONDAY)])).isEmpty()
+
+
 def test_an_interrupted_compaction_leaves_the_old_content(store, rows, monkeypatch):
     table = replace(KEYED, tally=None).at(store)
     table.load_increments(rows(("a", 1, MONDAY), ("a", 2, TUESDAY)).withColumn("part", F.col("version")), "part")

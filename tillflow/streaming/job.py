@@ -27,7 +27,13 @@ from tillflow.streaming.clock import DISORDER_SECONDS, ArrivalClock
 log = logging.getLogger(__name__)
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
-_COMPRESS_CACHE = "spark.sql.inMemoryColumnarStorage.compressed"
+# A batch is small and cached for seconds. Compressing it, keeping its empty partitions and writing out
+# every detail of its plans would each cost more than the work itself.
+_FOR_SMALL_BATCHES = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.ui.explainMode": "simple",
+}
 _STARTING = Lock()
 
 BatchWriter = Callable[[DataFrame, str], object]
@@ -152,8 +158,7 @@ class Job:
         # A new checkpoint numbers its batches from 0 again, so their names also say which checkpoint it is.
         identity = checkpoint.remember("writer", uuid4().hex[:12])
         # Spark turns adaptive execution off in a stateful query, but the writers' joins are batch work.
-        # And compressing a batch that is cached for seconds costs more than reading it.
-        for_writers = {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE), _COMPRESS_CACHE: "false"}
+        for_writers = {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE)} | _FOR_SMALL_BATCHES
 
         # Packing hides the state's partitioning from the batch. With it, Spark would not recognise the
         # cached batch where a plan uses it twice, and would run the stateful operators again.
@@ -198,18 +203,15 @@ class Job:
         try:
             waiting = [] if failure else list(self.stages.values())
             while waiting:
-                waiting = [query for query in waiting if not _has_ended(query, 1 if query is waiting[0] else 0)]
+                waiting[0].awaitTermination(1)
+                # Awaiting a stage that has failed raises its error.
+                waiting = [query for query in waiting if query.isActive or not query.awaitTermination(1)]
                 if self._interval and all(map(_is_idle, self.stages.values())):
                     self.clock.tick()
         finally:
             self.stop()
 
 
-def _has_ended(query: StreamingQuery, wait_seconds: int) -> bool:
-    """Whether a stage has ended, at the latest after the wait. A stage that failed raises its error."""
-    return query.awaitTermination(1) if wait_seconds or not query.isActive else False
-
-
 def _is_idle(query: StreamingQuery) -> bool:
     """Whether a stage found nothing new when it last looked. A stage with a backlog never does."""
     status = query.status

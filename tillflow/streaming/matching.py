@@ -5,6 +5,7 @@ times, by running maxima, so the work stays linear however many headers and line
 Both sides have ``order_id`` and ``arrival_ms``, and a ``header_version`` or a ``line_version``.
 """
 
+from concurrent.futures import Future
 from dataclasses import dataclass
 from functools import partial
 
@@ -46,7 +47,7 @@ class Matching:
 
 
 class Matcher:
-    """A job's waiting headers and lines. For each batch, store its ``matches`` and then call ``let_wait``."""
+    """A job's waiting headers and lines. For each batch, store its ``matches`` and call ``let_wait``."""
 
     def __init__(self, job: Job, matching: Matching):
         job.pin("matching", matching.wait_seconds, matching.any_order)
@@ -71,9 +72,10 @@ class Matcher:
         matched = join_nearby(lines, on_offer, "order_id", "arrival_ms", "header", wait_ms)
         return matched.select(*lines.columns, "header.*").drop("arrival_ms")
 
-    def let_wait(self, headers: DataFrame, lines: DataFrame, batch: str) -> None:
+    def let_wait(self, headers: DataFrame, lines: DataFrame, batch: str, matches_stored: Future) -> None:
         """Store the new messages, and forget those whose wait is over.
 
+        This takes effect only once the matches are stored, so that a replay still finds all that it needs.
         A message that comes out of order is still matched, but its counterpart may be gone. So it is also
         quarantined, as a sign that a repair is due.
         """
@@ -86,10 +88,11 @@ class Matcher:
                 oldest = reading.horizon - self._matching.wait_ms
             needed = Ranges("arrival_ms", [(oldest, END_OF_TIME_MS)])
             expired = [commit for commit in waiting.commits() if not commit.may_hold(needed)]
-            waiting.append(new.where(needed.condition()), batch, expired)
+            waiting.append(new.where(needed.condition()), batch, expired, complete=lambda files: matches_stored.result())
 
         side_by_side(
             self._job.spark,
+            matches_stored.result,
             partial(update, self._headers, headers, "sale_lines", lines),
             partial(update, self._lines, lines, "sale_headers", headers),
         )

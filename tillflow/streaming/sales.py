@@ -12,10 +12,10 @@ from tillflow.operators.joins import lookup
 from tillflow.operators.orders import clean_headers, clean_lines
 from tillflow.operators.sales import header_part, line_part, message_version, with_buyer
 from tillflow.operators.screening import accepted
-from tillflow.session import cached, side_by_side
+from tillflow.session import cached, in_background, side_by_side
 from tillflow.sources.files import Folder
 from tillflow.sources.ranges import Ranges
-from tillflow.sources.scratch import short_lived_scratch
+from tillflow.sources.scratch import materialize, short_lived_scratch
 from tillflow.sources.tables import WRITE_NUMBER
 from tillflow.streaming.job import BatchWriter, Job
 from tillflow.streaming.matching import Matcher, Matching
@@ -64,9 +64,7 @@ def keep_sale_details(
     matcher = Matcher(job, matching)
     sale_table, user_table = layouts.SALE_DETAILS.at(job.store), layouts.USERS.at(job.store)
 
-    def update(messages: DataFrame, batch: str) -> None:
-        new_headers = _for_matching(clean_headers(_sent_on("order_info", messages)), header_part(), "header_version")
-        new_lines = _for_matching(clean_lines(_sent_on("order_detail", messages)), line_part(), "line_version")
+    def store_sales(new_headers: DataFrame, new_lines: DataFrame, messages: DataFrame, batch: str) -> None:
         with short_lived_scratch():
             matched, outdated = side_by_side(
                 job.spark,
@@ -75,10 +73,15 @@ def keep_sale_details(
             )
             with cached(reduce(DataFrame.union, [rows.select(matched.columns) for rows in outdated], matched)) as sales:
                 buyers = user_table.matching(sales.select(F.col("user_id").alias("id")))
-                with cached(with_buyer(sales, buyers, ages_on)) as enriched:
-                    sale_table.upsert(enriched, batch)
-        # Last, so that a replay after a failure still finds every message that this batch lets expire.
-        matcher.let_wait(new_headers, new_lines, batch)
+                # The upsert uses these rows many times. Stored, they do not bring their whole plan along each time.
+                enriched = materialize(sale_table.winners(with_buyer(sales, buyers, ages_on)))
+            sale_table.upsert(enriched, batch)
+
+    def update(messages: DataFrame, batch: str) -> None:
+        new_headers = _for_matching(clean_headers(_sent_on("order_info", messages)), header_part(), "header_version")
+        new_lines = _for_matching(clean_lines(_sent_on("order_detail", messages)), line_part(), "line_version")
+        with in_background(job.spark, partial(store_sales, new_headers, new_lines, messages, batch)) as stored:
+            matcher.let_wait(new_headers, new_lines, batch, stored)
 
     def quarantine(topic: str) -> BatchWriter:
         write = job.quarantine("sale_details", topic)
