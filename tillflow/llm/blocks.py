@@ -7,23 +7,29 @@ that own them by hash, and the shards send the answers back. Keys and answers tr
 one row of compressed arrays for each pair of block and shard.
 
 No key is hot, because a block sends it once however often it holds it. With as many shards as
-blocks, every task handles about one block's worth of data, whatever the size of the corpus.
+blocks, every task handles about one block's worth of data, whatever the size of the corpus. In a
+very large one the parcels shrink to single keys. They are then handled in bulk and uncompressed,
+so the cost rises to that of one row per distinct key and no further.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillflow.sources.scratch import materialize_bucketed, release
+from tillflow.llm.text import offsets_of
+from tillflow.sources.scratch import bucket_count, materialize_bucketed, release
 
 BLOCK_BYTES = 4 * 2**20
 
 _STORED_LEVEL = 6
+# Parcels below this many bytes are not compressed, and compressed ones are padded to it.
+_SMALL_PARCEL = 512
 
 
 def rebatch(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
@@ -58,6 +64,10 @@ def _thaw(frozen: pa.Scalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(zstandard.decompress(frozen.as_buffer())).read_next_batch()
 
 
+def _numbered(made: pa.Table, stored: pa.Table) -> pa.Table:
+    return made.append_column("block", pa.repeat(stored["block"][0], len(made)))
+
+
 class Blocks:
     """Rows cut into numbered blocks of bounded size, in shared storage and bucketed by ``block``.
 
@@ -76,12 +86,14 @@ class Blocks:
                 yield pa.record_batch({"rows": [_freeze(prepare(block))]})
 
         numbered = rows.mapInArrow(cut, "rows binary").withColumn("block", F.monotonically_increasing_id())
+        self._buckets = bucket_count(rows.sparkSession)
         self._stored = materialize_bucketed(numbered, "block")
         self.count = self._stored.count()
 
     def _share(self, share: tuple[int, int]) -> DataFrame:
+        """Shares are made of whole buckets, so that the tasks of the other buckets have nothing to do."""
         index, shares = share
-        return self._stored.where(F.pmod(F.xxhash64("block"), shares) == index)
+        return self._stored.where(F.pmod(F.hash("block"), self._buckets) % shares == index)
 
     def map(
         self, function: Callable[[pa.RecordBatch], pa.Table], schema: str, share: tuple[int, int] = (0, 1)
@@ -91,13 +103,10 @@ class Blocks:
         ``share=(i, n)`` takes only the i-th of n disjoint sets of blocks.
         """
 
-        def each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for block, frozen in zip(batch["block"], batch["rows"], strict=True):
-                    made = function(_thaw(frozen))
-                    yield from made.append_column("block", pa.repeat(block, len(made))).to_batches()
+        def each_block(stored: pa.Table) -> pa.Table:
+            return _numbered(function(_thaw(stored["rows"][0])), stored)
 
-        return self._share(share).mapInArrow(each_block, f"{schema}, block long")
+        return self._share(share).groupBy("block").applyInArrow(each_block, f"{schema}, block long")
 
     def map_with(
         self,
@@ -109,8 +118,7 @@ class Blocks:
         """Like ``map``, but ``function`` also gets the rows of ``answers`` that name its ``block``."""
 
         def each_block(stored: pa.Table, received: pa.Table) -> pa.Table:
-            made = function(_thaw(stored["rows"][0]), received)
-            return made.append_column("block", pa.repeat(stored["block"][0], len(made)))
+            return _numbered(function(_thaw(stored["rows"][0]), received), stored)
 
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         together = self._share(share).groupBy("block").cogroup(answers.groupBy("block"))
@@ -122,36 +130,93 @@ class Blocks:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Compress numbers. Equal-ranking bytes go together, so that small or sorted numbers take little room."""
+    """Compress numbers.
+
+    Equal-ranking bytes of integers go together, so that small or sorted ones take little room. Floats are
+    left whole, since they repeat whole. Unsigned 64-bit numbers are hashes, on which little effort is spent.
+    """
+    if values.dtype.kind == "f":
+        return zstandard.compress(values.tobytes(), 1)
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
-    return zstandard.compress(planes.tobytes(), 1)
+    return zstandard.compress(np.ascontiguousarray(planes).tobytes(), -9 if values.dtype == np.uint64 else 1)
 
 
 def unpack(packed: pa.Scalar, dtype: type) -> np.ndarray:
     """The numbers that ``pack`` was given."""
-    planes = np.frombuffer(zstandard.decompress(packed.as_buffer()), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
-    return np.stack(planes, axis=1).view(dtype).ravel()
+    raw = np.frombuffer(zstandard.decompress(packed.as_buffer()), np.uint8)
+    if np.dtype(dtype).kind == "f":
+        return raw.view(dtype)
+    return np.stack(raw.reshape(np.dtype(dtype).itemsize, -1), axis=1).view(dtype).ravel()
+
+
+def _with_large_replaced(parcels: pa.Array, convert: Callable[[pa.Scalar], bytes]) -> pa.Array:
+    is_large = pc.binary_length(parcels).to_numpy() >= _SMALL_PARCEL
+    converted = pa.array([convert(parcels[at]) for at in np.flatnonzero(is_large)], pa.binary())
+    return converted if is_large.all() else pc.replace_with_mask(parcels, is_large, converted)
+
+
+def seal(raw: pa.Array, dtype: type) -> pa.Array:
+    """A column of parcels, from the raw bytes of their numbers."""
+    return _with_large_replaced(raw, lambda one: pack(np.frombuffer(one.as_buffer(), dtype)).ljust(_SMALL_PARCEL))
+
+
+def unseal(column: pa.ChunkedArray, dtype: type) -> pa.Array:
+    """The raw bytes that ``seal`` was given."""
+    return _with_large_replaced(column.combine_chunks(), lambda one: unpack(one, dtype).tobytes())
+
+
+def raw_runs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the values between each two consecutive bounds, without a copy."""
+    buffers = [(bounds * values.itemsize).astype(np.int32), np.ascontiguousarray(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *map(pa.py_buffer, buffers)])
+
+
+def packed_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A column of parcels, one for the values between each two consecutive bounds."""
+    return seal(raw_runs(values, bounds), values.dtype)
+
+
+def unpack_column(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds that ``packed_column`` was given."""
+    raw = unseal(column, dtype)
+    bounds = offsets_of(pc.binary_length(raw).to_numpy()) // np.dtype(dtype).itemsize
+    _, offsets, data = raw.buffers()
+    return np.frombuffer(data, dtype, bounds[-1], np.frombuffer(offsets, np.int32)[raw.offset]), bounds
 
 
 def unpack_all(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
     """The numbers in a column of parcels, one parcel after the other."""
-    return np.concatenate([np.empty(0, dtype), *(unpack(packed, dtype) for packed in column)])
+    return unpack_column(column, dtype)[0]
+
+
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned 64-bit hashes in ascending order, and where each came from.
+
+    Sorting values is several times faster than ``argsort``. So each position rides in the low bits of its
+    hash, and the few hashes that differ only there are put right afterwards.
+    """
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    order = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
+    ordered = hashes[order]
+    for high in np.unique(ordered[1:][ordered[1:] < ordered[:-1]] & ~low_bits):
+        alike = slice(np.searchsorted(ordered, high), np.searchsorted(ordered, high | low_bits, side="right"))
+        order[alike] = order[alike][np.argsort(ordered[alike], kind="stable")]
+        ordered[alike] = hashes[order[alike]]
+    return ordered, order
 
 
-def packed_column(arrays: Iterable[np.ndarray]) -> pa.Array:
-    """A column of parcels, one for each array."""
-    return pa.array([pack(values) for values in arrays], pa.binary())
+def starts_run(ordered: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    return np.concatenate([np.ones(min(len(ordered), 1), np.bool_), ordered[1:] != ordered[:-1]])
 
 
-def shard_ranges(shards: np.ndarray) -> tuple[np.ndarray, list[slice]]:
-    """The distinct values of ascending shard numbers, and the stretch that each of them covers."""
-    shards = shards.astype(np.int64, copy=False)
-    starts = np.flatnonzero(np.diff(shards, prepend=-1))
-    return shards[starts], list(map(slice, starts, [*starts[1:], len(shards)]))
+def shard_bounds(shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of ascending shard numbers, and the bounds of the stretches that they cover."""
+    starts = np.flatnonzero(starts_run(shards))
+    return shards[starts].astype(np.int64), np.append(starts, len(shards))
 
 
 def parcels(shards: np.ndarray, **columns: np.ndarray) -> pa.Table:
     """One row for each ``shard``, with its elements of every column. The elements must be ordered by shard."""
-    distinct, ranges = shard_ranges(shards)
-    packed = {name: packed_column(values[stretch] for stretch in ranges) for name, values in columns.items()}
-    return pa.table({"shard": distinct, **packed})
+    distinct, bounds = shard_bounds(shards)
+    return pa.table({"shard": distinct} | {name: packed_column(values, bounds) for name, values in columns.items()})

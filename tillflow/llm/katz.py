@@ -9,7 +9,7 @@ the vocabulary and one further token that stands for all unknown words.
 The model grows with the corpus and is never collected or broadcast; see ``blocks``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial, reduce
 
 import numpy as np
@@ -17,14 +17,32 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.blocks import BLOCK_BYTES, packed_column, parcels, unpack, unpack_all
-from tillflow.llm.ngrams import START, UNKNOWN, count_ngrams, ngram_keys, shard_width, suffix_key, token_blocks
+from tillflow.llm.blocks import (
+    BLOCK_BYTES,
+    Blocks,
+    packed_column,
+    parcels,
+    rebatch,
+    sort_hashes,
+    starts_run,
+    unpack_all,
+    unpack_column,
+)
+from tillflow.llm.ngrams import START, UNKNOWN, count_ngrams, ngram_keys, shard_of, suffix_key, token_blocks
+from tillflow.llm.text import offsets_of
+from tillflow.session import session_settings
 from tillflow.sources.scratch import bucket_count, materialize, materialize_bucketed, release, sparing_disk
 
 ORDER = 3
+RELIABLE_ABOVE = 5
+MIN_COUNT = 2
 PASSES = 4
 
-_MODEL_COLUMNS = ("order", "key", "count", "probability", "backoff")
+# Lets Spark join by hashing instead of sorting where it has measured every partition to be small.
+_HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+
+_VALUES = {"count": np.int64, "probability": np.float64, "backoff": np.float64}
+_ENTRIES = "shard long, keys binary, count binary, probability binary, backoff binary"
 _ANSWERS = "block long, shard long, listed binary, count binary, probability binary, backoff binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, log_counts double, score double"
 
@@ -100,11 +118,20 @@ def _estimate(counts: DataFrame, order: int, reliable_above: int) -> list[DataFr
     return [*tables, level]
 
 
+def _fit(blocks: Blocks, order: int, reliable_above: int, min_count: int, passes: int) -> DataFrame:
+    counts = [materialize(count_ngrams(blocks, order, min_count, (n, passes)), "order") for n in range(passes)]
+    with session_settings(counts[0].sparkSession, _HASH_JOINS):
+        *lower, highest = _estimate(reduce(DataFrame.unionByName, counts), order, reliable_above)
+    release(*counts)
+    tables = [*(table.drop("total") for table in lower), highest.withColumn("backoff", F.lit(1.0))]
+    return reduce(DataFrame.unionByName, tables)
+
+
 def fit_katz(
     docs: DataFrame,
     order: int = ORDER,
-    reliable_above: int = 5,
-    min_count: int = 2,
+    reliable_above: int = RELIABLE_ABOVE,
+    min_count: int = MIN_COUNT,
     passes: int = PASSES,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
@@ -117,46 +144,50 @@ def fit_katz(
     """
     with sparing_disk(docs.sparkSession):
         blocks = token_blocks(docs, block_bytes)
-        counts = [materialize(count_ngrams(blocks, order, min_count, (n, passes)), "order") for n in range(passes)]
+        model = _fit(blocks, order, reliable_above, min_count, passes)
         blocks.release()
-        tables = _estimate(reduce(DataFrame.unionByName, counts), order, reliable_above)
-        release(*counts)
-        complete = [*tables[:-1], tables[-1].withColumn("backoff", F.lit(1.0))]
-        model = materialize(reduce(DataFrame.union, (table.select(*_MODEL_COLUMNS) for table in complete)), "order")
-        release(*tables)
     return model
 
 
+def _sharded(model: DataFrame, shards: int) -> DataFrame:
+    """The model's entries as parcels, stored by the shard that owns their keys."""
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entries in rebatch(batches, 8 * BLOCK_BYTES):
+            keys, by_key = sort_hashes(entries["key"].to_numpy().view(np.uint64))
+            values = {name: entries[name].to_numpy()[by_key] for name in _VALUES}
+            yield from parcels(shard_of(keys, shards), keys=keys, **values).to_batches()
+
+    dealt = model.select("key", *_VALUES).mapInArrow(deal, _ENTRIES)
+    return materialize_bucketed(dealt.repartition(bucket_count(model.sparkSession), "shard"), "shard")
+
+
 def _ask(block: pa.RecordBatch, order: int, shards: int) -> pa.Table:
-    keys, _ = np.unique(ngram_keys(block, order)[0], return_counts=True)
-    return parcels((keys >> 2) // shard_width(shards), keys=keys)
+    ordered = np.sort(ngram_keys(block, order)[0], axis=None)
+    distinct = ordered[starts_run(ordered)]
+    return parcels(shard_of(distinct, shards), keys=distinct)
 
 
 def _answer(entries: pa.Table, asks: pa.Table) -> pa.Table:
     """For each parcel of keys, which of them the model lists, and their entries."""
-    keys = entries["key"].to_numpy().view(np.uint64)
-    by_key = np.argsort(keys)
-    keys = keys[by_key]
-    listed, rows = [], []
-    for parcel in asks["keys"]:
-        asked = unpack(parcel, np.uint64)
-        places = np.searchsorted(keys, asked)
-        is_listed = places < len(keys)
-        is_listed[is_listed] = keys[places[is_listed]] == asked[is_listed]
-        listed.append(is_listed)
-        rows.append(by_key[places[is_listed]])
-    columns = {name: entries[name].to_numpy() for name in ("count", "probability", "backoff")}
-    values = {name: packed_column(column[found] for found in rows) for name, column in columns.items()}
-    return pa.table({"block": asks["block"], "shard": asks["shard"], "listed": packed_column(listed), **values})
+    keys, by_key = sort_hashes(unpack_all(entries["keys"], np.uint64))
+    asked, bounds = unpack_column(asks["keys"], np.uint64)
+    places = np.searchsorted(keys, asked)
+    is_listed = keys.take(places, mode="clip") == asked if len(keys) else np.zeros(len(asked), np.bool_)
+    rows, row_bounds = by_key[places[is_listed]], offsets_of(is_listed)[bounds]
+    values = {name: packed_column(unpack_all(entries[name], kind)[rows], row_bounds) for name, kind in _VALUES.items()}
+    listed = packed_column(is_listed, bounds)
+    return pa.table({"block": asks["block"], "shard": asks["shard"], "listed": listed} | values)
 
 
 def _evaluate(block: pa.RecordBatch, answers: pa.Table, order: int, unknown: float) -> pa.Table:
     keys, starts = ngram_keys(block, order)
-    _, asked_as = np.unique(keys, return_inverse=True)
+    ordered, by_key = sort_hashes(keys.ravel())
     answers = answers.sort_by("shard")
     is_listed = unpack_all(answers["listed"], np.bool_)
     # Entry 0 stands for every n-gram that the model does not list.
-    entries = (np.cumsum(is_listed, dtype=np.int32) * is_listed)[asked_as]
+    entries = np.empty(keys.shape, np.int32)
+    entries.ravel()[by_key] = (np.cumsum(is_listed, dtype=np.int32) * is_listed)[np.cumsum(starts_run(ordered)) - 1]
     counts = np.append(0, unpack_all(answers["count"], np.int64))
     probabilities = np.append(0.0, unpack_all(answers["probability"], np.float64))
     backoffs = np.append(1.0, unpack_all(answers["backoff"], np.float64))
@@ -181,42 +212,27 @@ def _evaluate(block: pa.RecordBatch, answers: pa.Table, order: int, unknown: flo
     )
 
 
-def score_documents(
-    docs: DataFrame, model: DataFrame, passes: int = PASSES, block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
-    """Give each row of (doc_id, text) the model's log10 probability of its whole text, as ``score``.
-
-    With it come ``n_tokens``, the ``n_known`` among them, the model's ``train_tokens``, and as a yardstick the
-    ``base_score`` of an add-one unigram model. A null or empty text is the end mark alone. A model learned
-    from no rows knows nothing and scores 0. Repeated rows and null ids each get their row; other columns
-    are ignored. The documents are scored in ``passes``, to spare disk space.
-    """
-    spark = docs.sparkSession
-    is_token = (F.col("order") == 1) & ~F.col("key").isin(START, UNKNOWN)
-    order, entry_count, tokens, vocabulary, unknown = model.agg(
-        F.max("order"),
-        F.count("*"),
+def _score(blocks: Blocks, model: DataFrame, passes: int, block_bytes: int) -> DataFrame:
+    order, entry_count = model.agg(F.max("order"), F.count("*")).first()
+    is_token = ~F.col("key").isin(START, UNKNOWN)
+    summary = [
         F.sum(F.when(is_token, F.col("count")).otherwise(0)),
         F.count_if(is_token),
         F.max(F.when(F.col("key") == UNKNOWN, F.col("probability"))),
-    ).first()
-
-    with sparing_disk(spark):
-        blocks = token_blocks(docs, block_bytes)
-        # Enough shards to bound both a shard's entries and the keys that it is asked for in one pass.
-        shards = max(entry_count * 8 // block_bytes, blocks.count // passes) + 1
-        shard = F.expr(f"shiftrightunsigned(key, 2) div {shard_width(shards)}")
-        entries = model.drop("order").withColumn("shard", shard).repartition(bucket_count(spark), "shard")
-        entries = materialize_bucketed(entries, "shard")
-
-        def scored(share: tuple[int, int]) -> DataFrame:
-            asks = blocks.map(partial(_ask, order=order, shards=shards), "shard long, keys binary", share)
-            answers = entries.groupBy("shard").cogroup(asks.groupBy("shard")).applyInArrow(_answer, _ANSWERS)
-            return blocks.map_with(answers, partial(_evaluate, order=order, unknown=unknown), _SCORES, share)
-
-        scores = [materialize(scored((n, passes))) for n in range(passes)]
-        blocks.release()
-        release(entries)
+    ]
+    tokens, vocabulary, unknown = model.where(F.col("order") == 1).agg(*summary).first()
+    # Enough shards to bound both a shard's entries and the keys that it is asked for in one pass.
+    shards = max(entry_count * 8 // block_bytes, blocks.count // passes) + 1
+    entries = _sharded(model, shards)
+
+    def scored(share: tuple[int, int]) -> DataFrame:
+        asks = blocks.map(partial(_ask, order=order, shards=shards), "shard long, keys binary", share)
+        answers = entries.groupBy("shard").cogroup(asks.groupBy("shard")).applyInArrow(_answer, _ANSWERS)
+        return blocks.map_with(answers, partial(_evaluate, order=order, unknown=unknown), _SCORES, share)
+
+    scores = [materialize(scored((n, passes))) for n in range(passes)]
+    blocks.release()
+    release(entries)
     return reduce(DataFrame.unionByName, scores).select(
         "doc_id",
         "n_tokens",
@@ -225,3 +241,24 @@ def score_documents(
         (F.col("log_counts") - F.col("n_tokens") * F.log10(F.lit(tokens + vocabulary + 1))).alias("base_score"),
         "score",
     )
+
+
+def score_documents(
+    docs: DataFrame, model: DataFrame, passes: int = PASSES, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """Give each row of (doc_id, text) the model's log10 probability of its whole text, as ``score``.
+
+    With it come ``n_tokens``, the ``n_known`` among them, the model's ``train_tokens``, and as a yardstick the
+    ``base_score`` of an add-one unigram model. A null or empty text is the end mark alone. A model learned
+    from no rows knows nothing and scores 0. Repeated rows and null ids each get their row; other columns
+    are ignored. The documents are scored in ``passes``, to spare disk space.
+    """
+    with sparing_disk(docs.sparkSession):
+        return _score(token_blocks(docs, block_bytes), model, passes, block_bytes)
+
+
+def fit_and_score(docs: DataFrame, training: Column, order: int = ORDER, passes: int = PASSES) -> DataFrame:
+    """``score_documents`` by a model of those rows for which ``training`` is true. The texts are read only once."""
+    with sparing_disk(docs.sparkSession):
+        blocks = token_blocks(docs, BLOCK_BYTES, training)
+        return _score(blocks, _fit(blocks, order, RELIABLE_ABOVE, MIN_COUNT, passes), passes, BLOCK_BYTES)

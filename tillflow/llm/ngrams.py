@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.blocks import Blocks, pack, parcels, unpack, unpack_all
+from tillflow.llm.blocks import Blocks, pack, parcels, sort_hashes, starts_run, unpack, unpack_all
 from tillflow.llm.text import coded_words, hash_each, offsets_of, or_empty, split_words
 
 # No word holds a space, so no word is taken for one of these marks.
@@ -25,15 +25,15 @@ def _tokenise(docs: pa.RecordBatch) -> pa.RecordBatch:
     words, word_counts = split_words(pc.ascii_lower(docs["text"]))
     hashes, codes = coded_words(words)
     doc_ids = pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"])
-    return pa.record_batch(
-        {"doc_ids": doc_ids, "word_counts": [pack(word_counts)], "hashes": [pack(hashes)], "codes": [pack(codes)]}
-    )
+    counted = docs["counted"].to_numpy(zero_copy_only=False)
+    arrays = {"counted": counted, "word_counts": word_counts, "hashes": hashes, "codes": codes}
+    return pa.record_batch({"doc_ids": doc_ids} | {name: [pack(values)] for name, values in arrays.items()})
 
 
-def token_blocks(docs: DataFrame, block_bytes: int) -> Blocks:
-    """Documents (doc_id, text), tokenised once for all passes."""
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), or_empty("text").alias("text"))
-    return Blocks(rows, block_bytes, _tokenise)
+def token_blocks(docs: DataFrame, block_bytes: int, counted: Column | bool = True) -> Blocks:
+    """Documents (doc_id, text), tokenised once for all passes. Only those for which ``counted`` holds are counted."""
+    rows = docs.select(F.col("doc_id").cast("long"), or_empty("text"), F.lit(counted).eqNullSafe(True))
+    return Blocks(rows.toDF("doc_id", "text", "counted"), block_bytes, _tokenise)
 
 
 def ngram_keys(block: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -49,8 +49,8 @@ def ngram_keys(block: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarra
     tokens[tokens == NO_KEY] = unpack(block["hashes"][0], np.int64)[unpack(block["codes"][0], np.int32)]
     for length in range(1, order):
         contexts, suffixes = keys[length - 1, :-1], keys[length - 1, 1:]
-        keys[length, 1:] = ((contexts << length | contexts >> (64 - length)) ^ suffixes) * (contexts != NO_KEY)
-        keys[length, starts] = NO_KEY
+        keys[length, 1:] = (contexts << length | contexts >> (64 - length)) ^ suffixes
+        keys[length, np.minimum(starts + np.arange(length)[:, None], ends)] = NO_KEY
     return keys, starts
 
 
@@ -60,30 +60,31 @@ def suffix_key(key: Column, context: Column, order: int) -> Column:
     return key.bitwiseXOR(F.shiftleft(context, length).bitwiseOR(F.shiftrightunsigned(context, 64 - length)))
 
 
-def shard_width(shards: int) -> int:
-    """Shards own equal ranges of the keys' upper 62 bits, so sorted keys are also sorted by shard."""
-    return 2**62 // shards + 1
+def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    """Shards own equal ranges of the unsigned keys, so sorted keys are also sorted by shard."""
+    return (keys >> 32) * shards >> 32
 
 
 def _block_counts(block: pa.RecordBatch, order: int, share: tuple[int, int], shards: int) -> pa.Table:
-    keys, _ = ngram_keys(block, order)
+    keys, starts = ngram_keys(block, order)
+    is_counted = unpack(block["counted"][0], np.bool_).repeat(np.diff(starts, append=keys.shape[1]))
     index, shares = share
     tables = []
     for length, line in enumerate(keys):
-        at = np.flatnonzero((line.astype(np.uint16) % shares == index) & (line != NO_KEY))
-        at = at[np.argsort(line[at])]
-        firsts = np.flatnonzero(np.diff(line[at], prepend=np.uint64(NO_KEY)))
-        counts, at = np.diff(firsts, append=len(at)).astype(np.uint32), at[firsts]
-        contexts = keys[length - 1, at - 1] if length else np.zeros(len(at), np.uint64)
-        sent = parcels((line[at] >> 2) // shard_width(shards), keys=line[at], contexts=contexts, counts=counts)
+        at = np.flatnonzero((line.astype(np.uint16) * np.uint32(shares) >> 16 == index) & is_counted)
+        ordered, by_key = sort_hashes(line[at])
+        firsts = np.flatnonzero(starts_run(ordered) & (ordered != NO_KEY))
+        distinct, counts = ordered[firsts], np.diff(firsts, append=len(at)).astype(np.uint32)
+        contexts = keys[length - 1, at[by_key[firsts]] - 1] if length else np.zeros_like(distinct)
+        sent = parcels(shard_of(distinct, shards), keys=distinct, contexts=contexts, counts=counts)
         tables.append(sent.append_column("order", pa.repeat(length + 1, len(sent))))
     return pa.concat_tables(tables)
 
 
 def _shard_counts(sent: pa.Table, min_count: int) -> pa.Table:
     keys = unpack_all(sent["keys"], np.int64)
-    by_key = np.argsort(keys)
-    firsts = np.flatnonzero(np.diff(keys[by_key], prepend=NO_KEY))
+    ordered, by_key = sort_hashes(keys.view(np.uint64))
+    firsts = np.flatnonzero(starts_run(ordered))
     counts = np.add.reduceat(unpack_all(sent["counts"], np.uint32)[by_key], firsts, dtype=np.int64)
     is_listed = counts >= (min_count if sent["order"][0].as_py() > 1 else 1)
     listed = by_key[firsts[is_listed]]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.bin_packing import Pattern, plan_bins
-from tillflow.llm.blocks import BLOCK_BYTES, rebatch
+from tillflow.llm.blocks import BLOCK_BYTES, raw_runs, rebatch
 from tillflow.llm.text import offsets_of, or_empty, positions_within
 from tillflow.llm.token_ids import TextEncoder
 from tillflow.operators.ordered import rows_before, with_running
@@ -30,7 +30,7 @@ _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequ
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
-    """Tokenise rows (doc_id, text), add ``end_id``, and cut what is longer than ``capacity`` into full pieces and a rest.
+    """Tokenise rows (doc_id, text), add ``end_id``, and cut what exceeds ``capacity`` into full pieces and a rest.
 
     Returns doc_id, ``piece`` (from 0), its ``start`` in the document, its ``length``, and its ``ids`` as
     little-endian unsigned 32-bit numbers. A null or empty text is one piece that holds the end id alone.
@@ -47,8 +47,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
             piece_counts = sizes // capacity + 1
             owners, numbers = np.repeat(np.arange(len(block)), piece_counts), positions_within(piece_counts)
             lengths = np.minimum(sizes[owners] + 1 - numbers * capacity, capacity)
-            bounds = (offsets_of(lengths) * _ID_TYPE.itemsize).astype(np.int32)
-            as_bytes = pa.Array.from_buffers(pa.binary(), len(owners), [None, *map(pa.py_buffer, (bounds, ids))])
+            as_bytes = raw_runs(ids, offsets_of(lengths))
             columns = [block["doc_id"].take(owners), numbers.astype(np.int32), numbers * capacity, lengths, as_bytes]
             yield pa.record_batch(columns, names=["doc_id", "piece", "start", "length", "ids"])
 

@@ -58,7 +58,7 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under a trigram Katz model that is learned from all but a seventh of them."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 7)
-    scores = katz.score_documents(docs, katz.fit_katz(docs.where(~held_out)))
+    scores = katz.fit_and_score(docs, training=~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.drop("doc_id").columns)
 
 

@@ -10,13 +10,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 from sentencepiece import SentencePieceProcessor
 
-from tillflow.llm.blocks import BLOCK_BYTES, Blocks, packed_column, shard_ranges, unpack_all
+from tillflow.llm.blocks import BLOCK_BYTES, Blocks, packed_column, seal, shard_bounds, unpack_all, unseal
 from tillflow.llm.lattice import LONGEST_WORD, SPACE_MARK, Pieces, segment_words
 from tillflow.llm.text import hash_each, offsets_of, or_empty
 from tillflow.sources.scratch import bucket_count, materialize, materialize_bucketed, sparing_disk
@@ -25,6 +24,8 @@ from tillflow.sources.scratch import bucket_count, materialize, materialize_buck
 _SEPARATOR = b"\xff"
 _STRANGER = "\U0010fffd"
 
+_BYTEWISE, _BEYOND_BYTES = "ISO-8859-1", chr(256)
+
 
 def _byte_pairs(data: np.ndarray) -> np.ndarray:
     return data[:-1].astype(np.uint16) << 8 | data[1:]
@@ -38,8 +39,7 @@ def _safe_cuts(pieces: Pieces) -> np.ndarray:
 
 
 def _asked_words(asks: pa.Table) -> pa.ListArray:
-    joined = pa.array([zstandard.decompress(parcel.as_buffer()) for parcel in asks["words"]], pa.binary())
-    return pc.split_pattern(joined, _SEPARATOR).cast(pa.list_(pa.string()))
+    return pc.split_pattern(unseal(asks["words"], np.uint8), _SEPARATOR).cast(pa.list_(pa.string()))
 
 
 def _distinct_words(asks: pa.Table) -> pa.Table:
@@ -75,10 +75,9 @@ class _WordExchange:
         distinct = self._words(docs["text"])[0].dictionary.cast(pa.binary())
         shards = self._shards_of(distinct)
         order = np.argsort(shards, kind="stable")
-        shards, ranges = shard_ranges(shards[order])
-        ordered = distinct.take(order).to_numpy(zero_copy_only=False)
-        parcels = [zstandard.compress(_SEPARATOR.join(ordered[stretch])) for stretch in ranges]
-        return pa.table({"shard": shards, "words": pa.array(parcels, pa.binary())})
+        shards, bounds = shard_bounds(shards[order])
+        joined = pc.binary_join(pa.ListArray.from_arrays(bounds, distinct.take(order)), _SEPARATOR)
+        return pa.table({"shard": shards, "words": seal(joined, np.uint8)})
 
     def _encode_overlong(self, word: str) -> list[int]:
         """The model's own ids for a word, without the space that it puts before a text."""
@@ -92,13 +91,13 @@ class _WordExchange:
         overlong_ids = pa.array([self._encode_overlong(word.as_py()) for word in overlong], segmented["ids"].type)
         places = pc.index_in(words, pa.concat_arrays([*segmented["word"].chunks, overlong]))
         ids = pa.concat_arrays([*segmented["ids"].chunks, overlong_ids]).take(places)
-        replies = [parcel.values for parcel in pa.ListArray.from_arrays(asked.offsets, ids)]
+        bounds = asked.offsets.to_numpy()
         return pa.table(
             {
                 "block": asks["block"],
                 "shard": asks["shard"],
-                "ids": packed_column(reply.flatten().to_numpy() for reply in replies),
-                "counts": packed_column(reply.value_lengths().to_numpy() for reply in replies),
+                "ids": packed_column(ids.values.to_numpy(), ids.offsets.to_numpy()[bounds]),
+                "counts": packed_column(ids.value_lengths().to_numpy(), bounds),
             }
         )
 

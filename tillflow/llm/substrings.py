@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
-from tillflow.llm.blocks import BLOCK_BYTES, Blocks, packed_column, parcels, unpack, unpack_all
+from tillflow.llm.blocks import BLOCK_BYTES, Blocks, packed_column, parcels, unpack_all, unpack_column
 from tillflow.llm.text import coded_words, offsets_of, positions_within, split_words
 from tillflow.sources.scratch import materialize, sparing_disk
 
@@ -75,11 +75,9 @@ class _Sketch:
 
     def merge(self, sent: pa.Table) -> pa.Table:
         """Add up one shard of all blocks' sketches, and tell each block which of its counters reached two."""
-        cells = [unpack(parcel, np.uint32) for parcel in sent["cells"]]
-        merged = np.zeros(self.shard_cells, np.uint8)
-        for places, counts in zip(cells, sent["counts"], strict=True):
-            merged[places] = np.minimum(merged[places] + unpack(counts, np.uint8), 2)
-        reached = packed_column(merged[places] == 2 for places in cells)
+        cells, bounds = unpack_column(sent["cells"], np.uint32)
+        merged = np.bincount(cells, unpack_all(sent["counts"], np.uint8))
+        reached = packed_column(merged[cells] >= 2, bounds)
         return pa.table({"block": sent["block"], "shard": sent["shard"], "reached": reached})
 
     def suspects(self, docs: pa.RecordBatch, answers: pa.Table) -> pa.Table:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tillflow.llm.blocks import pack, unpack
+from tillflow.llm.blocks import pack, starts_run, unpack
 from tillflow.llm.ftrl import Example, Ftrl, logistic
 from tillflow.llm.text import or_empty
 from tillflow.sources.scratch import materialize, release, sparing_disk
@@ -36,7 +36,7 @@ _DEFAULT_LEARNER = Ftrl()
 
 def _buckets(hashes: np.ndarray) -> np.ndarray:
     ordered = np.sort((hashes >> (64 - _HASH_BITS)).astype(np.int32))
-    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+    return ordered[starts_run(ordered)]
 
 
 def text_features(text: str) -> tuple[np.ndarray, np.ndarray]:
