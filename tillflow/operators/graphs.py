@@ -8,18 +8,20 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.numbers import or_zero
 from tillflow.operators.joins import lookup
+from tillflow.session import piece_rows, shuffle_partitions
 from tillflow.sources.scratch import materialize, materialize_counted, materialize_measured, release
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, seed: int, tasks: int) -> DataFrame:
     """For each node, where three steps lead that each go to the neighbour that is first in a shuffled order."""
     a, b = (F.struct(F.xxhash64(end, F.lit(seed)).alias("draw"), F.col(end).alias("node")) for end in "ab")
     step = materialize(
         edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("first"))
         .groupBy("node")
         .agg(F.min("first")["node"].alias("leader"))
+        .coalesce(tasks)
     )
-    leaders = materialize(_relabel(_relabel(step, "leader", step), "leader", step))
+    leaders = materialize(_relabel(_relabel(step, "leader", step), "leader", step).coalesce(tasks))
     release(step)
     return leaders
 
@@ -38,16 +40,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     passes: list[DataFrame] = []
     spent: list[DataFrame] = []
+    tasks = shuffle_partitions(edges.sparkSession)
     while True:
         simple = edges.where(F.col("a") != F.col("b")).select(
             F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
         )
-        edges, remaining = materialize_counted(simple.distinct())
+        edges, remaining = materialize_counted(simple.distinct().coalesce(tasks))
+        # As the graph shrinks, so does the number of tasks and of the files that they write.
+        tasks = remaining // piece_rows(edges.sparkSession) + 1
         release(*spent)
         spent = [edges]
         if passes and not remaining:
             break
-        passes.append(_leaders(edges, seed=len(passes)))
+        passes.append(_leaders(edges, len(passes), tasks))
         edges = _relabel(_relabel(edges, "a", passes[-1]), "b", passes[-1])
     # Composed from the last and smallest pass backwards, so the large first one is joined only once.
     labels = reduce(lambda later, earlier: _relabel(earlier, "leader", later), reversed(passes))
