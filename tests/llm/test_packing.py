@@ -76,7 +76,7 @@ def test_remembering_words_does_not_change_the_ids(monkeypatch, name):
     monkeypatch.setattr(token_ids, "_REMEMBERED_WORDS", 40)
     tokenizer = Tokenizer.from_file(queries.tokenizer_file(name))
     encoder, rng = token_ids.TextEncoder(tokenizer.to_str()), random.Random(1)
-    fragments = [*"aB's` \n ́ΣİÅ中7.", "<|endoftext|>", "'ll", "the"]
+    fragments = [*"aB's` \n ́ΣİÅ中7.", "<|endoftext|>", "<|ENDOFTEXT|>", "?!", "Éß", "'ll", "the"]
     for batch in range(30):
         texts = ["".join(rng.choices(fragments[batch % 8 :], k=rng.randrange(30))) for _ in range(batch)]
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]

@@ -12,49 +12,67 @@ from tillflow.llm.text import offsets_of, split_words
 _ID_LISTS = pa.list_(pa.uint32())
 _REMEMBERED_WORDS = 500_000
 _WORDS_PER_CALL = 500
-_DIVIDER = "`"
-_PROBE = " It's  two\twords,\n3 of\r\nthem "
+
+# A run of Latin letters and a run of punctuation. Apostrophes and the brackets of special tokens are left out.
+_LETTERS, _MARKS = "[A-Za-zÀ-ÖØ-öø-ÿ]+", "[!-&(-/:;?]+"
+_PROBE, _PROBE_RUNS = " It's  TWO\tWords,\n3 of\r\nthém?! ", "It's two words , 3 of thém ?!"
+
+
+def _concatenated(lists: pa.ListArray, counts: np.ndarray) -> pa.ListArray:
+    """Join consecutive lists, so many at a time."""
+    return pa.ListArray.from_arrays(lists.offsets.take(offsets_of(counts)), lists.values)
 
 
 class TextEncoder:
     """Gives texts the tokenizer's ids, without special tokens around them.
 
-    If the tokenizer drops white space, a text's ids are those of its words in turn. Then each distinct
-    word is encoded once and a bounded number are remembered, which is several times faster.
+    Some tokenizers drop white space and case, encode letters and punctuation apart, and mark where each run
+    ends. A probe tells. For those, each distinct run is encoded once and a bounded number are remembered,
+    which is several times faster. Any other tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._divider = self._ids(_DIVIDER)
-        by_word = list(chain.from_iterable(map(self._ids, _PROBE.split())))
-        self._goes_by_word = len(self._divider) == 1 and self._ids(_PROBE) == by_word
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._goes_by_run = suffix and self._ids(_PROBE) == [*chain.from_iterable(map(self._ids, _PROBE_RUNS.split()))]
+        if self._goes_by_run:
+            tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+            self._ends_run = np.array([token.endswith(suffix) for token in tokens])
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
 
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each of the texts, none of which is null."""
+        if not self._goes_by_run:
+            return self._one_by_one(texts)
+        words, word_counts = split_words(texts)
+        coded = words.dictionary_encode()
+        is_plain = pc.match_substring_regex(coded.dictionary, f"^{_LETTERS}(?:{_MARKS})?$")
+        parted = pc.replace_substring_regex(pc.ascii_lower(coded.dictionary), f"{_MARKS}$", r" \0")
+        runs, run_counts = split_words(pc.if_else(is_plain, parted, coded.dictionary))
+        return _concatenated(_concatenated(self._remembering(runs), run_counts).take(coded.indices), word_counts)
+
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _each(self, texts: pa.Array) -> pa.ListArray:
+    def _one_by_one(self, texts: pa.Array) -> pa.ListArray:
         return pa.array([np.array(self._ids(text.as_py()), np.uint32) for text in texts], _ID_LISTS)
 
-    def _together(self, words: pa.Array) -> pa.ListArray:
-        """Encode words in one call, with a divider after each. If one holds the divider, they go one by one."""
-        ids = np.array(self._ids(f" {_DIVIDER} ".join([*words.to_numpy(zero_copy_only=False), ""])), np.uint32)
-        dividers = np.flatnonzero(ids == self._divider[0])
-        if len(dividers) != len(words):
-            return self._each(words)
-        return pa.ListArray.from_arrays(np.append(0, dividers - np.arange(len(words))), np.delete(ids, dividers))
+    def _together(self, runs: pa.Array) -> pa.ListArray:
+        """Encode single runs many to a call, and cut the ids where the tokenizer marks their ends."""
+        listed = runs.to_numpy(zero_copy_only=False)
+        calls = (" ".join(listed[start : start + _WORDS_PER_CALL]) for start in range(0, len(runs), _WORDS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(map(self._ids, calls)), np.uint32)
+        ends = np.flatnonzero(self._ends_run[ids]) + 1
+        return pa.ListArray.from_arrays(np.append(0, ends), ids) if len(ends) == len(runs) else self._one_by_one(runs)
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each of the texts, none of which is null."""
-        if not self._goes_by_word:
-            return self._each(texts)
-        words, word_counts = split_words(texts)
+    def _remembering(self, words: pa.Array) -> pa.ListArray:
         coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        calls = range(len(self._words), len(coded.dictionary), _WORDS_PER_CALL)
-        new_ids = (self._together(coded.dictionary[start : start + _WORDS_PER_CALL]) for start in calls)
-        word_ids = pa.concat_arrays([self._word_ids, *new_ids])
-        by_word = word_ids.take(coded.indices[len(self._words) :])
+        new = coded.dictionary[len(self._words) :]
+        is_run = pc.match_substring_regex(new, f"^(?:{_LETTERS}|{_MARKS})$").to_numpy(zero_copy_only=False)
+        encoded = pa.concat_arrays([self._one_by_one(new.filter(~is_run)), self._together(new.filter(is_run))])
+        word_ids = pa.concat_arrays([self._word_ids, encoded.take(np.argsort(np.argsort(is_run, kind="stable")))])
+        asked = coded.indices[len(self._words) :]
         self._words, self._word_ids = coded.dictionary[:_REMEMBERED_WORDS], word_ids[:_REMEMBERED_WORDS]
-        return pa.ListArray.from_arrays(by_word.offsets.take(offsets_of(word_counts)), by_word.values)
+        return word_ids.take(asked)
