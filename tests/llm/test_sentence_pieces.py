@@ -44,7 +44,7 @@ def test_the_fold_finds_the_likeliest_pieces_of_a_unigram_model(spark):
         return max((known[piece] + best(word[len(piece) :]) for piece in known if word.startswith(piece)), default=0)
 
     listed = {("".join(rng.choices("abc", k=rng.randint(1, 11))),) for _ in range(200)}
-    segmented = segment_words(table_of(spark, "word string", listed), Pieces(ids, scores, False, 0), 2).collect()
+    segmented = segment_words(table_of(spark, "word string", listed), Pieces(ids, scores, False, 0)).collect()
     assert len(segmented) == len(listed)
     for word, found in segmented:
         assert "".join(map(spelling.get, found)) == word
@@ -54,9 +54,9 @@ def test_the_fold_finds_the_likeliest_pieces_of_a_unigram_model(spark):
 def test_decoding_gives_odd_ids_a_defined_text(spark, model_path):
     hello = SentencePieceProcessor(model_file=model_path).encode("Hello")
     lone_lead_byte = 3 + 0xE4
-    lists = [None, [], [1, *hello, None, 2], [-1, 32_000], [lone_lead_byte]]
+    lists = [None, [], [1, *hello, 2], [-1, None, 32_000], [lone_lead_byte]]
     decoded = table_of(spark, "ids array<int>", zip(lists)).select(decode("ids", model_path)).collect()
-    assert [text for (text,) in decoded] == [None, "", "Hello", "��", "�"]
+    assert [text for (text,) in decoded] == [None, "", "Hello", "\ufffd" * 3, "\ufffd"]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])

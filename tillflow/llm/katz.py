@@ -75,8 +75,8 @@ def _unigrams(counts: DataFrame, discounted: Column) -> DataFrame:
     spent = F.coalesce(F.sum(discounted), F.lit(0.0))
     total, spent = counts.where(F.col("key") != START).agg(_total(F.zeroifnull(F.sum("count")), spent), spent).first()
     probability = F.when(F.col("key") != START, discounted / total).otherwise(0.0)
-    unknown = pa.table({"order": [1], "key": [UNKNOWN], "count": [0], "probability": [(total - spent) / total]})
-    return counts.select("order", "key", "count", probability.alias("probability")).unionByName(
+    unknown = pa.table({"key": [UNKNOWN], "count": [0], "probability": [(total - spent) / total]})
+    return counts.select("key", "count", probability.alias("probability")).unionByName(
         counts.sparkSession.createDataFrame(unknown)
     )
 
@@ -110,21 +110,23 @@ def _estimate(counts: DataFrame, order: int, reliable_above: int) -> list[DataFr
         tables.append(materialize(_as_contexts(level, grams, n)))
         release(level)
         probability = F.col("discounted") / F.col("total")
-        level = materialize(
-            grams.join(tables[-1].select(F.col("key").alias("context"), "total"), "context").select(
-                "order", "key", "count", probability.alias("probability")
-            )
-        )
+        totals = tables[-1].select(F.col("key").alias("context"), "total").dropna()
+        level = materialize(grams.join(totals, "context").select("key", "count", probability.alias("probability")))
     return [*tables, level]
 
 
-def _fit(blocks: Blocks, order: int, reliable_above: int, min_count: int, passes: int) -> DataFrame:
+def _fit(blocks: Blocks, order: int, reliable_above: int, min_count: int, passes: int) -> list[DataFrame]:
     counts = [materialize(count_ngrams(blocks, order, min_count, (n, passes)), "order") for n in range(passes)]
     with session_settings(counts[0].sparkSession, _HASH_JOINS):
-        *lower, highest = _estimate(reduce(DataFrame.unionByName, counts), order, reliable_above)
+        tables = _estimate(reduce(DataFrame.unionByName, counts), order, reliable_above)
     release(*counts)
-    tables = [*(table.drop("total") for table in lower), highest.withColumn("backoff", F.lit(1.0))]
-    return reduce(DataFrame.unionByName, tables)
+    return tables
+
+
+def _as_model(tables: list[DataFrame]) -> DataFrame:
+    *lower, highest = tables
+    complete = [*(table.drop("total") for table in lower), highest.withColumn("backoff", F.lit(1.0))]
+    return reduce(DataFrame.unionByName, [table.withColumn("order", F.lit(n)) for n, table in enumerate(complete, 1)])
 
 
 def fit_katz(
@@ -144,21 +146,23 @@ def fit_katz(
     """
     with sparing_disk(docs.sparkSession):
         blocks = token_blocks(docs, block_bytes)
-        model = _fit(blocks, order, reliable_above, min_count, passes)
+        tables = _fit(blocks, order, reliable_above, min_count, passes)
         blocks.release()
-    return model
+    return _as_model(tables)
 
 
 def _sharded(model: DataFrame, shards: int) -> DataFrame:
     """The model's entries as parcels, stored by the shard that owns their keys."""
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for entries in rebatch(batches, 8 * BLOCK_BYTES):
+        for entries in rebatch(batches, 4 * BLOCK_BYTES):
             keys, by_key = sort_hashes(entries["key"].to_numpy().view(np.uint64))
             values = {name: entries[name].to_numpy()[by_key] for name in _VALUES}
             yield from parcels(shard_of(keys, shards), keys=keys, **values).to_batches()
 
-    dealt = model.select("key", *_VALUES).mapInArrow(deal, _ENTRIES)
+    # Of the counts, scoring needs only those of single tokens.
+    needed = model.withColumn("count", F.when(F.col("order") == 1, F.col("count")).otherwise(0))
+    dealt = needed.select("key", *_VALUES).mapInArrow(deal, _ENTRIES)
     return materialize_bucketed(dealt.repartition(bucket_count(model.sparkSession), "shard"), "shard")
 
 
@@ -212,7 +216,8 @@ def _evaluate(block: pa.RecordBatch, answers: pa.Table, order: int, unknown: flo
     )
 
 
-def _score(blocks: Blocks, model: DataFrame, passes: int, block_bytes: int) -> DataFrame:
+def _score(blocks: Blocks, model: DataFrame, passes: int, block_bytes: int, *spent: DataFrame) -> DataFrame:
+    """The scores of the blocks' documents. The ``spent`` tables are removed as soon as the model is sharded."""
     order, entry_count = model.agg(F.max("order"), F.count("*")).first()
     is_token = ~F.col("key").isin(START, UNKNOWN)
     summary = [
@@ -224,6 +229,7 @@ def _score(blocks: Blocks, model: DataFrame, passes: int, block_bytes: int) -> D
     # Enough shards to bound both a shard's entries and the keys that it is asked for in one pass.
     shards = max(entry_count * 8 // block_bytes, blocks.count // passes) + 1
     entries = _sharded(model, shards)
+    release(*spent)
 
     def scored(share: tuple[int, int]) -> DataFrame:
         asks = blocks.map(partial(_ask, order=order, shards=shards), "shard long, keys binary", share)
@@ -261,4 +267,5 @@ def fit_and_score(docs: DataFrame, training: Column, order: int = ORDER, passes:
     """``score_documents`` by a model of those rows for which ``training`` is true. The texts are read only once."""
     with sparing_disk(docs.sparkSession):
         blocks = token_blocks(docs, BLOCK_BYTES, training)
-        return _score(blocks, _fit(blocks, order, RELIABLE_ABOVE, MIN_COUNT, passes), passes, BLOCK_BYTES)
+        tables = _fit(blocks, order, RELIABLE_ABOVE, MIN_COUNT, passes)
+        return _score(blocks, _as_model(tables), passes, BLOCK_BYTES, *tables)

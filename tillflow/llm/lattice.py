@@ -12,20 +12,31 @@ merge at every step, so its result is the lexicographically least path, and the
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from tillflow.functions.times import whole_div
+from tillflow.sources.scratch import materialize_measured
+
 SPACE_MARK = "▁"
 # A merge is one number: its rank, then where it ends and how long it is, in one byte each.
 LONGEST_WORD = 255
 _PER_END, _PER_RANK = 2**8, 2**16
-_NO_MORE_MERGES = 2**62
-
+# So is a step of a path: a mark above every merge, then end and length as before, and then the piece's id.
 MAX_PIECES = 2**20
+_STEP, _PER_PLACE, _NO_ID = 2**62, 2**22, 2**22 - 1
+
 _UNKNOWN_PENALTY = 10.0
+_TASK_CHARACTERS = 150_000
+
+
+def _loss(log_probability: float) -> int:
+    """Minus the log probability in fixed point, finer than the model's own 32-bit scores."""
+    return round(-log_probability * 2**32)
 
 
 @dataclass(frozen=True)
@@ -52,6 +63,11 @@ class Pieces:
         is_bpe = all(score.is_integer() for score in scores.values())
         return cls(ids, scores, is_bpe, first_byte if model.is_byte(first_byte) else None, model.unk_id())
 
+    @cached_property
+    def longest(self) -> int:
+        """The number of characters in the longest piece."""
+        return max(map(len, self.ids))
+
     def _merges(self, piece: str, ranks: Mapping[float, int]) -> list[int] | None:
         """The merges by which BPE builds a piece from its characters; None if it never does."""
         cuts, merges = list(range(len(piece) + 1)), []
@@ -73,22 +89,26 @@ class Pieces:
         if len(self.ids) > MAX_PIECES:
             raise ValueError(f"the piece table is broadcast, so it may hold at most {MAX_PIECES} pieces")
         ranks = {score: rank for rank, score in enumerate(sorted(set(self.scores.values()), reverse=True))}
-        costs = [self._merges(piece, ranks) if self.is_bpe else -self.scores[piece] for piece in self.ids]
-        cost = pa.array(costs, pa.list_(pa.int64()) if self.is_bpe else pa.float64())
+        costs = [self._merges(piece, ranks) if self.is_bpe else _loss(self.scores[piece]) for piece in self.ids]
+        cost = pa.array(costs, pa.list_(pa.int64()) if self.is_bpe else pa.int64())
         ids = pa.array(self.ids.values(), pa.int32())
         return pa.table({"piece": list(self.ids), "id": ids, "cost": cost}).drop_null()
 
 
 def _edges(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """Each word's ``edges``, by end and then length. An unknown character's id is minus its position."""
+    """Each word's ``edges`` (step, length, shift, cost), by end and then length."""
     table = words.sparkSession.createDataFrame(pieces.table())
-    longest = max(map(len, pieces.ids))
     end, length = F.col("end"), F.col("length")
-    unknown_cost = F.array() if pieces.is_bpe else F.lit(_UNKNOWN_PENALTY - min(pieces.scores.values()))
-    edge = F.struct(end, length, F.coalesce("id", -end).alias("id"), F.coalesce("cost", unknown_cost).alias("cost"))
+    unknown_cost = F.array() if pieces.is_bpe else F.lit(_loss(min(pieces.scores.values()) - _UNKNOWN_PENALTY))
+    edge = F.struct(
+        (_STEP + (end * _PER_END + length).cast("long") * _PER_PLACE + F.coalesce("id", F.lit(_NO_ID))).alias("step"),
+        length,
+        ((end - length) * _PER_END).cast("long").alias("shift"),
+        F.coalesce("cost", unknown_cost).alias("cost"),
+    )
     return (
         words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.least(end, F.lit(longest)))))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.least(end, F.lit(pieces.longest)))))
         .withColumn("piece", F.col("word").substr(end - length + 1, length))
         .join(F.broadcast(table), "piece", "left")
         .where(F.col("id").isNotNull() | (length == 1))
@@ -98,47 +118,49 @@ def _edges(words: DataFrame, pieces: Pieces) -> DataFrame:
 
 
 def _best_path(edges: Column, pieces: Pieces) -> Column:
-    """The ids along the cheapest path. The fold keeps the best paths to the latest positions, newest first."""
-    longest = max(map(len, pieces.ids))
+    """The cheapest path: its cost, which is one loss or the sorted merges, and then its steps.
 
-    def path(cost: Column, ids: Column) -> Column:
-        return F.struct(cost.alias("cost"), ids.alias("ids"))
+    The fold keeps the best paths to the latest positions, newest first. It is interpreted, and building
+    structs or concatenating there is slow. So a path is one list of numbers, which compares by its cost.
+    """
 
-    def extend(before: Column, edge: Column, has_merges: bool) -> Column:
-        cost = before["cost"]
+    def extended(path: Column, edge: Column, has_merges: bool) -> Column:
+        longer = F.array_append(path, edge["step"])
         if not pieces.is_bpe:
-            cost = cost + edge["cost"]
-        elif has_merges:
-            placed = F.transform(edge["cost"], lambda merge: merge + (edge["end"] - edge["length"]) * _PER_END)
-            cost = F.sort_array(F.concat(cost, placed))
-        return path(cost, F.array_append(before["ids"], edge["id"]))
+            return F.array_prepend(F.slice(longer, 2, LONGEST_WORD), path[0] + edge["cost"])
+        merged = F.aggregate(edge["cost"], longer, lambda so_far, merge: F.array_append(so_far, merge + edge["shift"]))
+        return F.sort_array(merged) if has_merges else longer
 
     def relax(paths: Column, edge: Column) -> Column:
         # Every position's first edge is its single character. The longer ones then compete with that.
-        opened = F.concat(F.array(extend(paths[0], edge, False)), paths)
-        best = F.least(paths[0], extend(paths[edge["length"]], edge, True))
-        return F.when(edge["length"] == 1, opened).otherwise(F.concat(F.array(best), F.slice(paths, 2, longest)))
+        opened = F.array_prepend(paths, extended(paths[0], edge, False))
+        best = F.least(paths[0], extended(paths[edge["length"]], edge, True))
+        improved = F.array_prepend(F.slice(paths, 2, pieces.longest), best)
+        return F.call_function("if", edge["length"] == 1, opened, improved)
 
-    start = path(F.array(F.lit(_NO_MORE_MERGES)) if pieces.is_bpe else F.lit(0.0), F.array().cast("array<int>"))
-    return F.aggregate(edges, F.array(start), relax, lambda paths: paths[0]["ids"])
+    start = F.array() if pieces.is_bpe else F.array(F.lit(0))
+    return F.aggregate(edges, F.array(start).cast("array<array<long>>"), relax, lambda paths: paths[0])
 
 
-def _spelled_out(path: Column, pieces: Pieces) -> Column:
-    def unknown(position: Column) -> Column:
-        if pieces.first_byte_id is None:
-            return F.array(F.lit(pieces.unknown_id))
-        digits = F.regexp_extract_all(F.hex(F.col("word").substr(position, F.lit(1))), F.lit(".."), 0)
-        return F.transform(digits, lambda byte: F.conv(byte, 16, 10).cast("int") + pieces.first_byte_id)
+def _ids_along(path: Column, pieces: Pieces) -> Column:
+    def spelled(step: Column) -> Column:
+        unknown = F.array(F.lit(pieces.unknown_id))
+        if pieces.first_byte_id is not None:
+            end = whole_div(step - _STEP, _PER_END * _PER_PLACE).cast("int")
+            digits = F.regexp_extract_all(F.hex(F.col("word").substr(end, F.lit(1))), F.lit(".."), 0)
+            unknown = F.transform(digits, lambda byte: F.conv(byte, 16, 10).cast("int") + pieces.first_byte_id)
+        piece_id = (step % _PER_PLACE).cast("int")
+        return F.when(piece_id == _NO_ID, unknown).otherwise(F.array_repeat(piece_id, 1))
 
-    return F.flatten(F.transform(path, lambda step: F.when(step >= 0, F.array(step)).otherwise(unknown(-step))))
+    return F.flatten(F.transform(F.filter(path, lambda number: number >= _STEP), spelled))
 
 
-def segment_words(words: DataFrame, pieces: Pieces, partitions: int) -> DataFrame:
+def segment_words(words: DataFrame, pieces: Pieces) -> DataFrame:
     """Add the piece ``ids`` to distinct rows whose ``word`` has 1 to ``LONGEST_WORD`` characters.
 
-    The words are dealt to their partitions first, so the far more numerous edges are never shuffled.
+    The words are first dealt to tasks by their size, so the far more numerous edges are neither shuffled nor spilled.
     """
-    # Led by a hash, the edges are grouped without comparing words that start alike.
-    dealt = words.select(F.xxhash64("word").alias("word_hash"), "*").repartition(partitions, "word_hash")
-    ids = _spelled_out(_best_path(F.col("edges"), pieces), pieces)
-    return _edges(dealt, pieces).select(*words.columns, ids.alias("ids"))
+    words, characters = materialize_measured(words, F.sum(F.length("word")))
+    tasks = max((characters or 0) // _TASK_CHARACTERS + 1, words.sparkSession.sparkContext.defaultParallelism)
+    ids = _ids_along(_best_path(F.col("edges"), pieces), pieces)
+    return _edges(words.repartition(tasks, "word"), pieces).select(*words.columns, ids.alias("ids"))

@@ -38,9 +38,9 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(definition.value)
-        for block in rebatch(batches, 2 * BLOCK_BYTES):
+        for block in rebatch(batches, BLOCK_BYTES):
             encoded = encoder.encode(block["text"])
             sizes = encoded.value_lengths().to_numpy().astype(np.int64)
             ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(sizes), end_id).astype(_ID_TYPE, copy=False)
@@ -51,6 +51,11 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
             columns = [block["doc_id"].take(owners), numbers.astype(np.int32), numbers * capacity, lengths, as_bytes]
             yield pa.record_batch(columns, names=["doc_id", "piece", "start", "length", "ids"])
 
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from pieces(batches)
+        # The worker lives on, and would keep the room of the remembered words through all later stages.
+        pa.default_memory_pool().release_unused()
+
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8(or_empty("text")).alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 

@@ -3,13 +3,12 @@
 Everything here is built from Spark's own functions.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.text import WORD, or_empty, words_of
+from tillflow.llm.text import WORD, let, or_empty, words_of
 from tillflow.operators.joins import lookup
 from tillflow.sources.scratch import materialize, release, sparing_disk
 
@@ -38,13 +37,8 @@ class QualityRules:
 DEFAULT_RULES = QualityRules()
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute a value once. Spark would recompute it for each element of an array function that uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _repeats(values: Column) -> Column:
-    return _let(values, lambda values: F.size(values) - F.size(F.array_distinct(values)))
+    return let(values, lambda values: F.size(values) - F.size(F.array_distinct(values)))
 
 
 def _repeated_words(words: Column, width: int) -> Column:
@@ -62,13 +56,13 @@ def _repeated_words(words: Column, width: int) -> Column:
 
     def count(windows: Column) -> Column:
         entries = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        return F.when(_repeats(windows) > 0, _let(_let(F.sort_array(entries), repeated_starts), covered))
+        return F.when(_repeats(windows) > 0, let(let(F.sort_array(entries), repeated_starts), covered))
 
     def windows_of(words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.size(words) - width + 1)
         return F.transform(starts, lambda start: F.array_join(F.slice(words, start, width), " "))
 
-    return F.coalesce(F.when(F.size(words) > width, _let(_let(words, windows_of), count)), F.lit(0))
+    return F.coalesce(F.when(F.size(words) > width, let(let(words, windows_of), count)), F.lit(0))
 
 
 def _with_measures(docs: DataFrame, rules: QualityRules) -> DataFrame:
@@ -95,7 +89,7 @@ def _boilerplate(docs: DataFrame, rules: QualityRules) -> DataFrame:
             "document",
             "host",
             F.struct("number", F.regexp_count("line", F.lit(WORD)).alias("words")).alias("place"),
-            _let(normalised, lambda terms: F.when(F.size(terms) > 0, F.xxhash64("host", terms))).alias("line"),
+            let(normalised, lambda terms: F.when(F.size(terms) > 0, F.xxhash64("host", terms))).alias("line"),
         )
     )
     hashed = lines.where(F.col("line").isNotNull())
@@ -155,5 +149,5 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", rules: QualityRul
         (~failed & ~depleted).alias("kept"),
         F.size(numbers).cast("long").alias("n_boilerplate_lines"),
         removed_words.alias("n_boilerplate_words"),
-        F.when(F.col("text").isNotNull(), _let(F.split("text", "\n"), cleaned)).alias("text"),
+        F.when(F.col("text").isNotNull(), let(F.split("text", "\n"), cleaned)).alias("text"),
     )

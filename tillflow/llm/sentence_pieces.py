@@ -6,6 +6,7 @@ ask for their words and put the answers back in order; see ``blocks``. The texts
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 from sentencepiece import SentencePieceProcessor
 
-from tillflow.llm.blocks import BLOCK_BYTES, Blocks, packed_column, seal, shard_bounds, unpack_all, unseal
+from tillflow.llm.blocks import BLOCK_BYTES, Blocks, pack, packed_column, seal, shard_bounds, unpack, unpack_all, unseal
 from tillflow.llm.lattice import LONGEST_WORD, SPACE_MARK, Pieces, segment_words
-from tillflow.llm.text import hash_each, offsets_of, or_empty
-from tillflow.sources.scratch import bucket_count, materialize, materialize_bucketed, sparing_disk
+from tillflow.llm.text import hash_each, let, offsets_of, or_empty
+from tillflow.sources.scratch import bucket_count, materialize_bucketed, release, sparing_disk
 
 # A byte that UTF-8 never uses, and a private character that no vocabulary knows.
 _SEPARATOR = b"\xff"
@@ -48,31 +49,42 @@ def _distinct_words(asks: pa.Table) -> pa.Table:
     return pa.table({"shard": pa.repeat(asks["shard"][0], len(words)), "word": words})
 
 
+def _as_one(values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
+def _cut_into_words(docs: pa.RecordBatch, model: SentencePieceProcessor, safe_cuts: np.ndarray) -> pa.RecordBatch:
+    """A block as its distinct ``words``, the ``codes`` of all words in order, and each text's first word."""
+    texts = [model.normalize(text.as_py()).replace(SPACE_MARK, " ").encode() for text in docs["text"]]
+    bounds, data = offsets_of(np.array([*map(len, texts)])), np.frombuffer(b"".join(texts), np.uint8)
+    is_cut = np.zeros(len(data) + 1, np.bool_)
+    is_cut[1:-1] = safe_cuts[_byte_pairs(data)]
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    coded = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+    return pa.record_batch(
+        {
+            "rows": _as_one(docs["row"]),
+            "words": _as_one(coded.dictionary),
+            "codes": [pack(coded.indices.to_numpy())],
+            "first_words": [pack(np.searchsorted(cuts, bounds))],
+        }
+    )
+
+
 @dataclass(frozen=True)
 class _WordExchange:
-    """What blocks and shards do to get from texts to distinct words, and from the words' ids back to texts."""
+    """What blocks and shards do to get a block's words encoded, and their ids put back in order."""
 
     model: SentencePieceProcessor
-    safe_cuts: np.ndarray
     shards: int
 
-    def _words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """All words of the texts, and the index of each text's first one."""
-        bounds = offsets_of(pc.binary_length(texts).to_numpy())
-        data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
-        is_cut = np.zeros(len(data) + 1, np.bool_)
-        is_cut[1:-1] = self.safe_cuts[_byte_pairs(data)]
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut).astype(np.int32)
-        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        return words.dictionary_encode(), np.searchsorted(cuts, bounds)
-
     def _shards_of(self, words: pa.Array) -> np.ndarray:
         return (hash_each(words) % self.shards).astype(np.min_scalar_type(self.shards))
 
-    def ask(self, docs: pa.RecordBatch) -> pa.Table:
+    def ask(self, block: pa.RecordBatch) -> pa.Table:
         """A block's distinct words, in one parcel for each shard."""
-        distinct = self._words(docs["text"])[0].dictionary.cast(pa.binary())
+        distinct = block["words"].flatten().cast(pa.binary())
         shards = self._shards_of(distinct)
         order = np.argsort(shards, kind="stable")
         shards, bounds = shard_bounds(shards[order])
@@ -101,15 +113,19 @@ class _WordExchange:
             }
         )
 
-    def assemble(self, docs: pa.RecordBatch, answers: pa.Table) -> pa.Table:
+    def assemble(self, block: pa.RecordBatch, answers: pa.Table) -> pa.Table:
         """The ids of each of a block's texts."""
-        words, first_words = self._words(docs["text"])
-        asked_as = np.argsort(np.argsort(self._shards_of(words.dictionary), kind="stable"))
+        codes, first_words = unpack(block["codes"][0], np.int32), unpack(block["first_words"][0], np.int64)
+        asked_as = np.argsort(np.argsort(self._shards_of(block["words"].flatten()), kind="stable"))
         answers = answers.sort_by("shard")
         counts, ids = (unpack_all(answers[name], np.int32) for name in ("counts", "ids"))
-        by_word = pa.ListArray.from_arrays(offsets_of(counts), ids).take(asked_as).take(words.indices)
+        by_word = pa.ListArray.from_arrays(offsets_of(counts), ids).take(asked_as).take(codes)
         by_text = pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
-        return pa.table({"row": docs["row"], "ids": by_text})
+        return pa.table({"row": block["rows"].flatten(), "ids": by_text})
+
+
+def _stored_by_shard(rows: DataFrame) -> DataFrame:
+    return materialize_bucketed(rows.repartition(bucket_count(rows.sparkSession), "shard"), "shard")
 
 
 def encode(docs: DataFrame, model_path: str, block_bytes: int = 2 * BLOCK_BYTES) -> DataFrame:
@@ -123,24 +139,20 @@ def encode(docs: DataFrame, model_path: str, block_bytes: int = 2 * BLOCK_BYTES)
     spark = docs.sparkSession
     model = SentencePieceProcessor(model_file=model_path)
     pieces = Pieces.of(model)
-
-    def normalise(block: pa.RecordBatch) -> pa.RecordBatch:
-        texts = [model.normalize(text.as_py()).replace(SPACE_MARK, " ") for text in block["text"]]
-        return pa.record_batch({"text": pa.array(texts, pa.string()), "row": block["row"]})
-
     rows = docs.drop("ids").select(
         F.make_valid_utf8(or_empty("text")).alias("text"), F.struct("*").dropFields("text").alias("row")
     )
     with sparing_disk(spark):
-        blocks = Blocks(rows, block_bytes, normalise)
-        exchange = _WordExchange(model, _safe_cuts(pieces), max(blocks.count, 1))
-        sent = blocks.map(exchange.ask, "shard long, words binary")
-        asks = materialize_bucketed(sent.repartition(bucket_count(spark), "shard"), "shard")
+        blocks = Blocks(rows, block_bytes, partial(_cut_into_words, model=model, safe_cuts=_safe_cuts(pieces)))
+        exchange = _WordExchange(model, max(blocks.count, 1))
+        asks = _stored_by_shard(blocks.map(exchange.ask, "shard long, words binary"))
         words = asks.groupBy("shard").applyInArrow(_distinct_words, "shard long, word string")
-        segmented = materialize(segment_words(words, pieces, max(blocks.count, bucket_count(spark))))
+        segmented = segment_words(words, pieces)
+        lexicon = _stored_by_shard(segmented)
+        release(segmented)
     answers = (
         asks.groupBy("shard")
-        .cogroup(segmented.groupBy("shard"))
+        .cogroup(lexicon.groupBy("shard"))
         .applyInArrow(
             lambda parcels, known: exchange.answer(parcels, known), "block long, shard long, ids binary, counts binary"
         )
@@ -161,20 +173,15 @@ def decode(ids: Column | str, model_path: str) -> Column:
     """The text that lists of ids stand for. It is what was encoded, as normalised by the model.
 
     As in SentencePiece itself, the space mark U+2581 comes back as a space. Null gives null. Control
-    ids and null elements give nothing; ids outside the vocabulary and stray bytes give U+FFFD.
+    ids give nothing; null elements, ids outside the vocabulary and stray bytes give U+FFFD.
     """
     model = SentencePieceProcessor(model_file=model_path)
-    size = model.vocab_size()
-    spellings = pa.array([*(_spelling(model, index) for index in range(size)), "�".encode()])
-    added_prefix = " " if model.normalize("a").startswith(SPACE_MARK) else ""
-
-    @F.arrow_udf("string")
-    def spell(lists: pa.Array) -> pa.Array:
-        def text_of(listed: pa.Array) -> str:
-            parts = spellings.take(np.minimum(listed.drop_null().to_numpy().astype(np.uint64), size))
-            joined = pc.binary_join(pa.ListArray.from_arrays([0, len(parts)], parts), b"")[0].as_py()
-            return joined.decode(errors="replace").removeprefix(added_prefix)
-
-        return pa.array([text_of(row.values) if row.is_valid else None for row in lists], pa.string())
-
-    return spell(ids)
+    # A piece may be part of a character. So pieces are joined with one character per byte, and decoded after.
+    listed = _BEYOND_BYTES.join(_spelling(model, index).decode(_BYTEWISE) for index in range(model.vocab_size()))
+    spellings = F.split(F.lit(listed), _BEYOND_BYTES)
+    unreadable = "\ufffd".encode().decode(_BYTEWISE)
+    joined = F.array_join(F.transform(ids, lambda index: F.get(spellings, index)), "", unreadable)
+    text = F.make_valid_utf8(F.encode(joined, _BYTEWISE).cast("string"))
+    if not model.normalize("a").startswith(SPACE_MARK):
+        return text
+    return let(text, lambda text: F.when(text.startswith(" "), F.substr(text, F.lit(2))).otherwise(text))

@@ -76,7 +76,8 @@ class _Sketch:
     def merge(self, sent: pa.Table) -> pa.Table:
         """Add up one shard of all blocks' sketches, and tell each block which of its counters reached two."""
         cells, bounds = unpack_column(sent["cells"], np.uint32)
-        merged = np.bincount(cells, unpack_all(sent["counts"], np.uint8))
+        merged = np.zeros(self.shard_cells, np.uint32)
+        np.add.at(merged, cells, unpack_all(sent["counts"], np.uint8).astype(np.uint32))
         reached = packed_column(merged[cells] >= 2, bounds)
         return pa.table({"block": sent["block"], "shard": sent["shard"], "reached": reached})
 

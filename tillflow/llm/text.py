@@ -24,6 +24,11 @@ def words_of(text: Column | str) -> Column:
     return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute a value once. Spark would recompute it for each use, and for each element of an array function."""
+    return F.transform(F.array(value), body)[0]
+
+
 def map_texts(function: Callable[[str], Any], text: Column | str, result: pa.DataType) -> Column:
     """Apply a Python function to every text, in Arrow batches. It sees null as empty, and only valid Unicode."""
 

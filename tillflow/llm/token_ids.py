@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from tillflow.llm.text import offsets_of, split_words
 
@@ -35,6 +36,9 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        if isinstance(self._tokenizer.model, BPE):
+            # The model's own cache outlives it, so a reused worker would grow with every task.
+            self._tokenizer.model._resize_cache(0)
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         self._goes_by_run = suffix and self._ids(_PROBE) == [*chain.from_iterable(map(self._ids, _PROBE_RUNS.split()))]
         if self._goes_by_run:
