@@ -19,7 +19,7 @@ from sentencepiece import SentencePieceProcessor
 from tillflow.llm.blocks import BLOCK_BYTES, Blocks, pack, packed_column, seal, shard_bounds, unpack, unpack_all, unseal
 from tillflow.llm.lattice import LONGEST_WORD, SPACE_MARK, Pieces, segment_words
 from tillflow.llm.text import hash_each, let, offsets_of, or_empty
-from tillflow.sources.scratch import bucket_count, materialize_bucketed, release, sparing_disk
+from tillflow.sources.scratch import bucket_count, materialize_bucketed, sparing_disk
 
 # A byte that UTF-8 never uses, and a private character that no vocabulary knows.
 _SEPARATOR = b"\xff"
@@ -147,9 +147,7 @@ def encode(docs: DataFrame, model_path: str, block_bytes: int = 2 * BLOCK_BYTES)
         exchange = _WordExchange(model, max(blocks.count, 1))
         asks = _stored_by_shard(blocks.map(exchange.ask, "shard long, words binary"))
         words = asks.groupBy("shard").applyInArrow(_distinct_words, "shard long, word string")
-        segmented = segment_words(words, pieces)
-        lexicon = _stored_by_shard(segmented)
-        release(segmented)
+        lexicon = _stored_by_shard(segment_words(words, pieces))
     answers = (
         asks.groupBy("shard")
         .cogroup(lexicon.groupBy("shard"))
