@@ -1,9 +1,11 @@
 """Models against their yardsticks on held-back data, and proof that this data does not reach them."""
 
+import math
+import random
 import re
 from collections import Counter, defaultdict
 from datetime import date
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
@@ -142,6 +144,42 @@ def test_recommendations_hit_more_often_than_best_sellers(spark, store):
     assert stored_quality(store, recommendations.MODEL) == pytest.approx(shares)
 
 
+def _lists_from_all_links(histories: list[list[str]]) -> list[tuple]:
+    links = defaultdict(Counter)
+    for one, other in (pair for history in histories for pair in pairwise(history) if pair[0] != pair[1]):
+        links[one][other] += 1
+        links[other][one] += 1
+    buyers = Counter(sku for history in histories for sku in set(history))
+    popular = sorted(buyers, key=lambda sku: (-buyers[sku], sku))
+    rows = []
+    for user, own in enumerate(map(set, histories)):
+        ranks = {sku: rank for rank, sku in enumerate(popular[: len(own) + 10])}
+        scores = Counter(dict.fromkeys(ranks, 0.0))
+        for sku in own:
+            damping = math.sqrt(links[sku].total())
+            scores.update({linked: count / damping for linked, count in links[sku].items()})
+        best = sorted((-round(scores[sku], 6), ranks.get(sku, math.inf), sku) for sku in scores.keys() - own)
+        rows += [(str(user), pos, sku, -score) for pos, (score, _, sku) in enumerate(best[:10], 1)]
+    return sorted(rows)
+
+
+def test_recommendations_equal_the_top_ten_over_all_links(spark, store):
+    rng = random.Random(1)
+    skus, shares = [f"sku{n}" for n in range(400)], [1 / n for n in range(1, 401)]
+    histories = [rng.choices(skus, shares, k=length) for length in [600, *[1, 2, 5, 12] * 100]]
+    # "weak" is the last link of both hubs, yet the best suggestion for whoever owns the two. Their other links all tie.
+    for hub in ("left", "right"):
+        histories += [[hub, f"{hub}{n}"] for n in range(200)] * 3 + [[hub, "weak"]] * 2
+    histories.append(["left", "right"])
+    lines = [(str(user), sku, at, f"{user}-{at}") for user, own in enumerate(histories) for at, sku in enumerate(own)]
+    sales = table_of(spark, "user_id string, sku_id string, create_ms long, order_detail_id string", lines)
+
+    found = sorted(map(tuple, recommendations.recommend(store, sales, date(2024, 1, 1)).collect()))
+    assert (str(len(histories) - 1), 1, "weak", round(4 / math.sqrt(603), 6)) in found
+    assert found == _lists_from_all_links(histories)
+    assert recommendations.recommend(store, sales.limit(0), date(2024, 1, 1)).isEmpty()
+
+
 def test_recommendations_from_a_small_catalogue_ignore_later_purchases(spark, store, awkward):
     cutoff = date(2024, 1, 2)
     sales = sales_in(spark, awkward)

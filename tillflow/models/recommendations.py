@@ -3,10 +3,14 @@
 Two products are linked each time they follow each other in a buyer's purchases. That is one link
 per purchase, so a reseller with a million purchases costs a million links and not their square. The
 model is all these links. A buyer's suggestions are where one step along them leads from all that
-the buyer owns, estimated by a fixed number of walks from each product.
+the buyer owns.
+
+Lists and scores are exact. So as not to pair every owner of a best seller with all its links, they are
+read strongest first, and further only for those buyers whose list an unread link could still change.
 """
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,43 +24,98 @@ from tillflow.operators.keyed import top_per_key
 from tillflow.operators.ordered import max_before, rows_before, with_running
 from tillflow.session import spread
 from tillflow.sources.files import Folder
-from tillflow.sources.scratch import materialize
+from tillflow.sources.scratch import materialize, release
 
 MODEL = "recommendations"
 
 _CHOICE = ["user_id", "sku_id"]
 
+# These decide only how the work is split into passes, not the result.
+_FIRST_DEPTH = 64
+_DEEPENING = 16
+
 
 def _links(purchases: DataFrame) -> DataFrame:
-    """Every link with its ``count``, and the ``total`` of its product's links."""
+    """Every link with its ``weight``, and its ``place`` among its product's ``degree`` links, the strongest at 0."""
     in_time = ["create_ms", "order_detail_id"]
     sequence = with_running(purchases, ["user_id"], in_time, previous=max_before(F.struct(*in_time, "sku_id")))
     ends = F.col("sku_id"), F.col("previous.sku_id")
     both_ways = F.array(*[F.struct(one.alias("sku_id"), other.alias("linked")) for one, other in (ends, ends[::-1])])
     links = sequence.where(ends[0] != ends[1]).select(F.inline(both_ways)).groupBy("sku_id", "linked").count()
-    totals = links.groupBy("sku_id").agg(F.sum("count").alias("total"))
-    return lookup(links, totals, ["sku_id"])
+    totals = links.groupBy("sku_id").agg(F.sum("count").alias("total"), F.count("*").alias("degree"))
+    # Owning a best seller says less about a buyer's taste, so its links are damped.
+    weighted = lookup(links, totals, ["sku_id"]).withColumns(
+        {"weight": F.col("count") / F.sqrt("total"), "rarity": -F.col("count")}
+    )
+    placed = with_running(weighted, ["sku_id"], ["rarity", "linked"], place=rows_before())
+    return placed.select("sku_id", "linked", "weight", "place", "degree")
+
+
+def _followed(starts: DataFrame, links: DataFrame, *on: str) -> DataFrame:
+    """Rows (user_id, sku_id, weight) for where the matching links lead."""
+    return lookup(starts.select("user_id", *on), links, on).select("user_id", F.col("linked").alias("sku_id"), "weight")
 
 
-def _walked(owned: DataFrame, links: DataFrame, walks: int) -> DataFrame:
-    """Rows (user_id, sku_id, weight) whose sums are unbiased estimates of the weights of all of a buyer's links.
+def _rescored(candidates: DataFrame, unfinished: DataFrame, unread: DataFrame) -> DataFrame:
+    """Add to the candidates' weights those of the ``unread`` links from their buyer's ``unfinished`` products.
 
-    A link with a share of at least one in ``walks`` is taken by every owner. One that is n times weaker is
-    taken by every n-th owner and counts n times. So a best seller with a million links costs no more than others.
+    Each product goes through the shorter of two lists, its unread links or its owner's candidates. So neither a
+    best seller's links nor a reseller's candidates are multiplied by much.
     """
-    period = F.pow(2, F.greatest(F.ceil(F.log2(F.col("total") / (walks * F.col("count")))), F.lit(0))).cast("long")
-    # Owning a best seller says less about a buyer's taste, so its links are damped.
-    weight = period * F.col("count") / F.sqrt("total")
-    turn = F.pmod(F.xxhash64("sku_id", "linked"), period)
-    steps = materialize(links.withColumns({"period": period, "turn": turn, "weight": weight}))
-    periods = steps.groupBy("sku_id").agg(F.collect_set("period").alias("periods"))
-    walkers = (
-        lookup(owned, periods, ["sku_id"])
-        .withColumn("period", F.explode("periods"))
-        .withColumn("turn", F.pmod(F.xxhash64(*_CHOICE), "period"))
+    sized = lookup(unfinished, candidates.groupBy("user_id").count(), ["user_id"])
+    has_few_links = F.col("degree") - F.col("place") <= F.col("count")
+    wanted = candidates.select("user_id", F.col("sku_id").alias("linked"))
+    asked = lookup(wanted, sized.where(~has_few_links).select(*_CHOICE), ["user_id"])
+    rest = _followed(sized.where(has_few_links), unread, "sku_id").union(_followed(asked, unread, "sku_id", "linked"))
+    return (
+        candidates.withColumn("is_candidate", F.lit(True))
+        .unionByName(rest, allowMissingColumns=True)
+        .groupBy(*_CHOICE)
+        .agg(F.sum("weight").alias("weight"), F.min("rank").alias("rank"), F.max("is_candidate").alias("is_candidate"))
+        .where("is_candidate")
+        .drop("is_candidate")
+    )
+
+
+def _leaders(owned: DataFrame, links: DataFrame, best_sellers: DataFrame, size: int, depth: int) -> DataFrame:
+    """Each buyer's first ``size``, by full score, of the best sellers and what the first ``depth`` links reach.
+
+    One more row competes, marked ``is_bound``: the best that any other product could be. To reach that score it
+    must tie with the first unread link of every owned product, so its id cannot come before any of theirs.
+    """
+    place = F.col("place")
+    candidates = materialize(
+        _followed(owned, links.where(place < depth), "sku_id")
+        .unionByName(best_sellers, allowMissingColumns=True)
+        .unionByName(owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
+        .groupBy(*_CHOICE)
+        .agg(or_zero(F.sum("weight")).alias("weight"), F.min("rank").alias("rank"), F.max("is_owned").alias("is_owned"))
+        .where(F.col("is_owned").isNull())
+        .drop("is_owned")
+    )
+    unfinished = lookup(owned, links.where(place == depth), ["sku_id"])
+    bounds = unfinished.groupBy("user_id").agg(F.max("linked").alias("sku_id"), F.sum("weight").alias("weight"))
+    scored = (
+        _rescored(candidates, unfinished, links.where(place >= depth))
+        .unionByName(bounds.withColumn("is_bound", F.lit(True)), allowMissingColumns=True)
+        .withColumn("score", F.round("weight", 6))
     )
-    reached = lookup(walkers, steps, ["sku_id", "period", "turn"])
-    return reached.select("user_id", F.col("linked").alias("sku_id"), "weight")
+    leaders = materialize(top_per_key(scored, ["user_id"], [F.desc("score"), F.asc_nulls_last("rank"), "sku_id"], size))
+    release(candidates)
+    return leaders
+
+
+def _suggestions(owned: DataFrame, links: DataFrame, best_sellers: DataFrame, size: int) -> DataFrame:
+    """Each buyer's first ``size`` products by the weights of all links. A list is final once its bound is not on it."""
+    settled, depth = [], _FIRST_DEPTH
+    while True:
+        leaders = _leaders(owned, links, best_sellers, size, depth)
+        unsettled = leaders.where("is_bound").select("user_id")
+        settled.append(leaders.join(unsettled, "user_id", "left_anti"))
+        if unsettled.isEmpty():
+            return reduce(DataFrame.unionByName, settled)
+        owned, best_sellers = (lookup(rows, unsettled, ["user_id"], "left_semi") for rows in (owned, best_sellers))
+        depth *= _DEEPENING
 
 
 def _most_bought_for(owned: DataFrame, size: int) -> DataFrame:
@@ -80,7 +139,7 @@ def _hit_shares(lists: dict[str, DataFrame], discoveries: DataFrame) -> DataFram
     )
 
 
-def recommend(store: Folder, sales: DataFrame, cutoff: date, size: int = 10, walks: int = 128) -> DataFrame:
+def recommend(store: Folder, sales: DataFrame, cutoff: date, size: int = 10) -> DataFrame:
     """Store and return ``size`` unbought products for everyone who bought before ``cutoff``.
 
     Lists that the links do not fill are topped up with the most-bought products, at score 0. Later
@@ -89,16 +148,10 @@ def recommend(store: Folder, sales: DataFrame, cutoff: date, size: int = 10, wal
     purchases = materialize(sales.select(*_CHOICE, "create_ms", "order_detail_id").dropna())
     in_training = F.col("create_ms") < day_start_ms(cutoff)
     owned = materialize(spread(purchases.where(in_training).select(*_CHOICE).distinct()))
-    best_sellers = _most_bought_for(owned, size)
-    candidates = (
-        _walked(owned, _links(purchases.where(in_training)), walks)
-        .unionByName(best_sellers, allowMissingColumns=True)
-        .groupBy(*_CHOICE)
-        .agg(F.round(or_zero(F.sum("weight")), 6).alias("score"), F.min("rank").alias("rank"))
-        .join(owned, _CHOICE, "left_anti")
-    )
+    best_sellers = materialize(_most_bought_for(owned, size))
+    links = materialize(_links(purchases.where(in_training)))
     table = layouts.RECOMMENDATIONS.at(store)
-    table.replace(top_per_key(candidates, ["user_id"], [F.desc("score"), F.asc_nulls_last("rank"), "sku_id"], size))
+    table.replace(_suggestions(owned, links, best_sellers, size))
 
     yardstick = top_per_key(best_sellers.join(owned, _CHOICE, "left_anti"), ["user_id"], ["rank"], size)
     later = purchases.where(~in_training).select(*_CHOICE).distinct().join(owned, _CHOICE, "left_anti")
