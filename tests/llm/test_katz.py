@@ -7,11 +7,12 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, ascii_lower, documents, prose, sample_rows, with_clashing_columns, words
 from tests.support import data_dir, rows_of
 from tillflow.llm import queries
-from tillflow.llm.katz import fit_katz, good_turing_discounts, score_documents
+from tillflow.llm.katz import fit_and_score, fit_katz, good_turing_discounts, score_documents
 
 START, END, UNKNOWN = "< s >", "< /s >", "< unknown >"
 
@@ -87,6 +88,14 @@ def test_scores_equal_those_of_a_normalised_textbook_model(spark, tmp_path, orde
     assert_scores(score_documents(docs, spark.read.parquet(str(tmp_path / "model")), 2, 4000), scored, textbook)
 
 
+def test_ngrams_seen_only_once_count_towards_the_score(spark):
+    rows = [(1, "red green blue"), (2, "blue green red")]
+    found = fit_and_score(documents(spark, rows), F.col("doc_id") == 1, passes=1)
+    seen, reordered = (row.score for row in found.orderBy("doc_id").collect())
+    assert seen > reordered + 1
+    assert_scores(found, rows, TextbookKatz([rows[0][1]], 3, 1))
+
+
 def test_empty_tables_train_and_score(spark):
     model = fit_katz(documents(spark, []), passes=1)
     assert_scores(score_documents(documents(spark, ODD_ROWS), model, passes=1), ODD_ROWS, TextbookKatz([], 3, 2))
@@ -96,7 +105,7 @@ def test_empty_tables_train_and_score(spark):
 def test_the_query_learns_from_all_but_the_held_out_seventh(spark):
     rows = sample_rows("documents", "doc_id", "text")
     held_out = {doc_id for doc_id, _ in rows if zlib.crc32(str(doc_id).encode()) % 7 == 2}
-    textbook = TextbookKatz([text for doc_id, text in rows if doc_id not in held_out], 3, 2)
+    textbook = TextbookKatz([text for doc_id, text in rows if doc_id not in held_out], 3, 1)
     found = queries.language_model_scores(spark, data_dir("sf0.001"))
     assert {row.doc_id for row in found.where("held_out").collect()} == held_out
     assert_scores(found.drop("held_out"), rows, textbook)

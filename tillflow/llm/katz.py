@@ -35,7 +35,7 @@ from tillflow.sources.scratch import bucket_count, materialize, materialize_buck
 
 ORDER = 3
 RELIABLE_ABOVE = 5
-MIN_COUNT = 2
+MIN_COUNT = 1
 PASSES = 4
 
 # Lets Spark join by hashing instead of sorting where it has measured every partition to be small.
@@ -139,10 +139,10 @@ def fit_katz(
 ) -> DataFrame:
     """Learn a model from all tokens of all rows (doc_id, text). A null text is empty, and repeated rows count again.
 
-    Counts over ``reliable_above`` are not discounted. N-grams of two or more tokens that are rarer than
-    ``min_count`` count towards discounts and contexts, but their probability is left to the backoff, as
-    Katz proposed for singletons; 1 lists them all. Counting is split into ``passes`` that run one after
-    another, which divides the disk space that shuffles take and does not change the model.
+    Counts over ``reliable_above`` are not discounted. By default every n-gram is listed. With a higher
+    ``min_count``, rarer n-grams of two or more tokens count towards discounts and contexts, but their
+    probability is left to the backoff. Counting is split into ``passes`` that run one after another,
+    which divides the disk space that shuffles take and does not change the model.
     """
     with sparing_disk(docs.sparkSession):
         blocks = token_blocks(docs, block_bytes)
