@@ -67,6 +67,17 @@ def test_a_line_must_also_be_in_a_large_enough_share_of_its_host(spark):
     assert apply_quality_rules(table_of(spark, SCHEMA, [])).collect() == []
 
 
+def test_the_same_documents_are_judged_alike_in_a_small_and_a_very_large_host(spark):
+    def notice(copies):
+        return f"this notice is all that {copies} documents of the host have to say"
+
+    texts = [notice(copies) for copies in (10, 11) for _ in range(copies)]
+    rows = [(n, host, text) for host in ("small", "large") for n, text in enumerate(texts)]
+    rows += [(n, "large", f"text {n}") for n in range(len(texts), 30_000)]
+    judged = apply_quality_rules(table_of(spark, SCHEMA, rows)).where(F.col("doc_id") < len(texts))
+    assert Counter((row.kept, row.text) for row in judged.collect()) == {(True, notice(10)): 20, (False, ""): 22}
+
+
 def test_the_query_equals_its_sql(spark):
     expected = duck(data_dir("sf0.01"), ["documents"]).sql(queries_sql.QUALITY_VERDICTS).fetchall()
     assert rows_of(queries.quality_verdicts(spark, data_dir("sf0.01"))) == rows_of(expected)

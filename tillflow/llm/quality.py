@@ -22,15 +22,16 @@ class QualityRules:
 
     A document needs ``min_words``, and at most ``max_repeat_percent`` of them may lie in windows of
     ``repeat_window`` words that it holds twice. A line is boilerplate if it is in more than
-    ``max_line_documents`` documents of a host, and in more than ``max_line_share`` of them. A document is
-    depleted if that leaves it fewer than ``min_words``, or less than ``min_kept_percent`` of its words.
+    ``max_line_documents`` documents of a host, whatever the host's size. Set ``max_line_share`` to spare
+    lines that are in no more than that share of them. A document is depleted if without its boilerplate it
+    has fewer than ``min_words``, or less than ``min_kept_percent`` of its words.
     """
 
     min_words: int = 10
     repeat_window: int = 5
     max_repeat_percent: int = 20
     max_line_documents: int = 10
-    max_line_share: float = 0.001
+    max_line_share: float = 0.0
     min_kept_percent: int = 25
 
 
@@ -93,15 +94,16 @@ def _boilerplate(docs: DataFrame, rules: QualityRules) -> DataFrame:
         )
     )
     hashed = lines.where(F.col("line").isNotNull())
-    host_sizes = hashed.groupBy("host").agg(F.count_distinct("document").alias("host_documents"))
-    common = (
+    frequent = (
         hashed.groupBy("line", "host")
         .agg(F.count_distinct("document").alias("documents"))
         .where(F.col("documents") > rules.max_line_documents)
     )
-    frequent = lookup(common, host_sizes, ["host"]).where(
-        F.col("documents") > rules.max_line_share * F.col("host_documents")
-    )
+    if rules.max_line_share:
+        host_sizes = hashed.groupBy("host").agg(F.count_distinct("document").alias("host_documents"))
+        frequent = lookup(frequent, host_sizes, ["host"]).where(
+            F.col("documents") > rules.max_line_share * F.col("host_documents")
+        )
     removed = lookup(hashed, frequent.select("line"), ["line"], "left_semi")
     found = materialize(removed.groupBy("document").agg(F.collect_set("place").alias("boilerplate")))
     release(lines)

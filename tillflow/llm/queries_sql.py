@@ -41,8 +41,7 @@ WITH {_WORDS}, {_windows(5)}, judged AS (
     FROM (SELECT doc_id, source, unnest(string_split(text, chr(10))) AS line FROM worded)
 ), boilerplate AS (
     FROM lines WHERE len(terms) > 0
-    QUALIFY count(DISTINCT doc_id) OVER (PARTITION BY source, terms)
-        > greatest(10, 0.001 * count(DISTINCT doc_id) OVER (PARTITION BY source))
+    QUALIFY count(DISTINCT doc_id) OVER (PARTITION BY source, terms) > 10
 ), measured AS (
     SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
         len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols,
