@@ -13,6 +13,8 @@ from tests.llm.corpora import ODD_ROWS, ascii_lower, documents, prose, sample_ro
 from tests.support import data_dir, rows_of
 from tillflow.llm import queries
 from tillflow.llm.katz import fit_and_score, fit_katz, good_turing_discounts, score_documents
+from tillflow.sources import scratch
+from tillflow.sources.files import Folder, TemporaryFolder
 
 START, END, UNKNOWN = "< s >", "< /s >", "< unknown >"
 
@@ -96,6 +98,35 @@ def test_ngrams_seen_only_once_count_towards_the_score(spark):
     assert_scores(found, rows, TextbookKatz([rows[0][1]], 3, 1))
 
 
+@pytest.mark.parametrize("order", [1, 4])
+def test_a_corpus_of_many_blocks_is_scored_by_the_textbook_model_of_its_own_texts(spark, order):
+    training = [*corpus(1, 200), *[(number, "always the same five words") for number in range(70)], *ODD_ROWS]
+    rows = [*training, *corpus(50, 30), (50_999, "Unknown W1 " * 2000)]
+    is_held_out = F.col("doc_id").between(50_000, 50_999).eqNullSafe(True)
+    found = fit_and_score(documents(spark, rows), ~is_held_out, order, passes=2, block_bytes=4000)
+    assert_scores(found, rows, TextbookKatz([text for _, text in training], order, 1))
+
+
+@pytest.mark.parametrize("rows", [[], ODD_ROWS])
+def test_a_corpus_without_training_texts_is_scored(spark, rows):
+    assert_scores(fit_and_score(documents(spark, rows), F.lit(False), passes=1), rows, TextbookKatz([], 3, 1))
+
+
+def test_scoring_a_corpus_by_its_own_model_stores_less_than_the_keys_of_its_ngrams(spark, tmp_path, monkeypatch):
+    rng, sizes, remove = random.Random(1), [], TemporaryFolder.remove
+    rows = [(number, " ".join(f"w{rng.randrange(3000)}" for _ in range(500))) for number in range(400)]
+    ngrams = {text[at : at + n] for text in (tokens(text) for _, text in rows) for n in (2, 3) for at in range(500)}
+
+    def measure_and_remove(folder):
+        sizes.append(sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")))
+        remove(folder)
+
+    monkeypatch.setattr(TemporaryFolder, "remove", measure_and_remove)
+    monkeypatch.setattr(scratch, "_shared_root", lambda session: Folder(session, tmp_path))
+    assert fit_and_score(documents(spark, rows), F.lit(True), passes=1).count() == len(rows)
+    assert 0 < max(sizes) < 8 * len(ngrams)
+
+
 def test_empty_tables_train_and_score(spark):
     model = fit_katz(documents(spark, []), passes=1)
     assert_scores(score_documents(documents(spark, ODD_ROWS), model, passes=1), ODD_ROWS, TextbookKatz([], 3, 2))

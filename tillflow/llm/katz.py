@@ -6,17 +6,20 @@ discounted count over that of its context. Any other has its context's ``backoff
 probability of its suffix. The weights make every context's probabilities sum to exactly one, over
 the vocabulary and one further token that stands for all unknown words.
 
-The model grows with the corpus and is never collected or broadcast; see ``blocks``.
+The model grows with the corpus and is never collected or broadcast; see ``blocks``. Where a corpus is scored
+by a model of its own texts, the same numbers are kept beside its blocks, without keys; see ``block_model``.
 """
 
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial, reduce
+from itertools import chain, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.llm import block_model
 from tillflow.llm.blocks import (
     BLOCK_BYTES,
     Blocks,
@@ -216,8 +219,19 @@ def _evaluate(block: pa.RecordBatch, answers: pa.Table, order: int, unknown: flo
     )
 
 
-def _score(blocks: Blocks, model: DataFrame, passes: int, block_bytes: int, *spent: DataFrame) -> DataFrame:
-    """The scores of the blocks' documents. The ``spent`` tables are removed as soon as the model is sharded."""
+def _with_base_score(scores: DataFrame, tokens: int, vocabulary: int) -> DataFrame:
+    return scores.select(
+        "doc_id",
+        "n_tokens",
+        "n_known",
+        F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("log_counts") - F.col("n_tokens") * F.log10(F.lit(tokens + vocabulary + 1))).alias("base_score"),
+        "score",
+    )
+
+
+def _score(blocks: Blocks, model: DataFrame, passes: int, block_bytes: int) -> DataFrame:
+    """The scores of the blocks' documents."""
     order, entry_count = model.agg(F.max("order"), F.count("*")).first()
     is_token = ~F.col("key").isin(START, UNKNOWN)
     summary = [
@@ -229,7 +243,6 @@ def _score(blocks: Blocks, model: DataFrame, passes: int, block_bytes: int, *spe
     # Enough shards to bound both a shard's entries and the keys that it is asked for in one pass.
     shards = max(entry_count * 8 // block_bytes, blocks.count // passes) + 1
     entries = _sharded(model, shards)
-    release(*spent)
 
     def scored(share: tuple[int, int]) -> DataFrame:
         asks = blocks.map(partial(_ask, order=order, shards=shards), "shard long, keys binary", share)
@@ -239,14 +252,7 @@ def _score(blocks: Blocks, model: DataFrame, passes: int, block_bytes: int, *spe
     scores = [materialize(scored((n, passes))) for n in range(passes)]
     blocks.release()
     release(entries)
-    return reduce(DataFrame.unionByName, scores).select(
-        "doc_id",
-        "n_tokens",
-        "n_known",
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("log_counts") - F.col("n_tokens") * F.log10(F.lit(tokens + vocabulary + 1))).alias("base_score"),
-        "score",
-    )
+    return _with_base_score(reduce(DataFrame.unionByName, scores), tokens, vocabulary)
 
 
 def score_documents(
@@ -263,9 +269,62 @@ def score_documents(
         return _score(token_blocks(docs, block_bytes), model, passes, block_bytes)
 
 
-def fit_and_score(docs: DataFrame, training: Column, order: int = ORDER, passes: int = PASSES) -> DataFrame:
-    """``score_documents`` by a model of those rows for which ``training`` is true. The texts are read only once."""
+def _together(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
+def _counted(asks: DataFrame) -> DataFrame:
+    """Add up what the blocks have counted, and store the answer to each."""
+    answers = asks.groupBy("order", "shard").applyInArrow(
+        lambda rows: block_model.answer_counts(rows, RELIABLE_ABOVE + 1), block_model.COUNTS
+    )
+    return materialize(answers)
+
+
+def _constants(counts: DataFrame, order: int) -> tuple[block_model.Constants, int, int]:
+    """The numbers that hold for the whole model, and then how many training tokens there are, in all and distinct."""
+    listed = counts.select("order", "occurrences", F.posexplode("tallies").alias("count", "tally"))
+    sums = listed.where(F.col("count") > 0).groupBy("order", "count").sum("tally", "occurrences").collect()
+    tallies = [{r: tally for of, r, tally, _ in sums if of == n} for n in range(1, order + 1)]
+    tokens = sum(occurrences for of, r, _, occurrences in sums if of == r == 1)
+    discounts = [good_turing_discounts(of_order, RELIABLE_ABOVE) for of_order in tallies]
+    freed = sum(tallies[0].get(r, 0) * r * (1 - factor) for r, factor in enumerate(discounts[0], 1))
+    total = tokens + (freed == 0)
+    return block_model.Constants(discounts, total, (total - tokens + freed) / total), tokens, sum(tallies[0].values())
+
+
+def fit_and_score(
+    docs: DataFrame, training: Column, order: int = ORDER, passes: int = PASSES, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """``score_documents`` by a model of those rows for which ``training`` is true.
+
+    The model is that of ``fit_katz``, with every n-gram. But the texts are read only once, and the model's keys
+    are never stored, so this takes a fraction of the disk space.
+    """
     with sparing_disk(docs.sparkSession):
-        blocks = token_blocks(docs, BLOCK_BYTES, training)
-        tables = _fit(blocks, order, RELIABLE_ABOVE, MIN_COUNT, passes)
-        return _score(blocks, _as_model(tables), passes, BLOCK_BYTES, *tables)
+        blocks = token_blocks(docs, block_bytes, training)
+        shards, shares = blocks.count // passes + 1, [(n, passes) for n in range(passes) if order > 1]
+        words = _counted(blocks.map(partial(block_model.ask_word_counts, shards=shards), block_model.COUNT_ASKS))
+        learned = {}
+        for share in shares:
+            ask = partial(block_model.ask_ngram_counts, order=order, share=share, shards=shards)
+            learned[share] = [_counted(blocks.map(ask, block_model.COUNT_ASKS))]
+        counts = _together(chain([words], *learned.values()))
+        constants, tokens, vocabulary = _constants(counts, order)
+
+        def weighed(n: int, of_shares: list[tuple[int, int]], known: DataFrame) -> DataFrame:
+            ask = partial(block_model.ask_contexts, order=n, shares=of_shares, shards=shards, constants=constants)
+            is_in_shares = (F.col("order") == 1) | F.col("share").isin([index for index, _ in of_shares])
+            asks = blocks.map_with(known.where(is_in_shares & (F.col("order") <= n)), ask, block_model.CONTEXT_ASKS)
+            return materialize(asks.groupBy("shard").applyInArrow(block_model.answer_contexts, block_model.CONTEXTS))
+
+        # The contexts of bigrams are single tokens, which are few enough for one pass.
+        common = [words, weighed(2, shares, counts)] if shares else [words]
+        for share, n in product(shares, range(3, order + 1)):
+            learned[share].append(weighed(n, [share], _together([*common, *learned[share]])))
+        model = [*common, *chain(*learned.values())]
+        evaluate = partial(block_model.evaluate, order=order, shares=passes, constants=constants)
+        scores = materialize(blocks.map_with(_together(model), evaluate, _SCORES))
+        blocks.release()
+        release(*model)
+    return _with_base_score(scores, tokens, vocabulary)
