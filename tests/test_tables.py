@@ -11,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, final_plan, table_of
+from tests.support import assert_rows, final_plan, session_with, table_of
 from tillflow.session import side_by_side
 from tillflow.sources import tables
 from tillflow.sources.files import Folder
@@ -100,6 +100,25 @@ def test_upserts_in_any_order_agree_with_a_dictionary_while_commits_are_merged(s
     assert_rows(table.tallies(), per_day)
 
 
+def _shuffled_rows(plan) -> int:
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return _shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return _shuffled_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(_shuffled_rows(plan.children().apply(n)) for n in range(plan.children().size()))
+
+
+def test_finding_scattered_keys_does_not_shuffle_the_stored_table(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    table = KEYED.at(Folder(session, tmp_path))
+    stored = [(str(n), 1, MONDAY) for n in range(10_000, 30_000)]
+    table.upsert(table_of(session, SCHEMA, stored), "all")
+    found = table.matching(table_of(session, SCHEMA, [*stored[::100], (None, 1, MONDAY), ("new", 1, MONDAY)]))
+    assert_rows(found.collect(), stored[::100])
+    assert 0 < _shuffled_rows(found._jdf.queryExecution().executedPlan()) < len(stored) / 10
+
+
 def test_reading_one_day_skips_the_others_even_after_a_key_moved(store, rows):
     table = KEYED.at(store)
     table.upsert(rows(("a", 1, MONDAY), ("b", 2, MONDAY)), "first")

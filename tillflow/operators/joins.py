@@ -1,6 +1,7 @@
 """Joins that stay spread out when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,10 @@ from pyspark.sql import functions as F
 from tillflow.functions.times import floor_div
 from tillflow.operators.ordered import max_after, max_before, with_running
 
+# A Bloom filter has at most 2^19 words of 64 bits, and a key sets four bits in one of them.
+_FILTER_WORD_BITS = 19
+_MARKS_PER_KEY = 4
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, whose keys may be skewed, to a table with few rows per key.
@@ -21,6 +26,23 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return rows.withColumn("_route", route).join(table.withColumn("_route", route), [*on, "_route"], how).drop("_route")
 
 
+def having_keys(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose key occurs in ``wanted``. A null key matches nothing.
+
+    A plain semi-join shuffles the whole table, and a stream would pay that again for every batch. Here a
+    broadcast Bloom filter of bounded size first drops nearly all other rows where they lie. The join that
+    follows is exact, however many keys are wanted.
+    """
+    keys = wanted.select(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
+    digest, one = F.xxhash64(*on), F.lit(1).cast("long")
+    word = F.shiftrightunsigned(digest, 64 - _FILTER_WORD_BITS)
+    places = [F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(_MARKS_PER_KEY)]
+    marks = reduce(lambda some, more: some.bitwiseOR(more), [F.call_function("shiftleft", one, at) for at in places])
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(marks).alias("_marks"))
+    is_marked = (word == F.col("_word")) & (marks.bitwiseAND(F.col("_marks")) == marks)
+    return lookup(rows.join(F.broadcast(words), is_marked, "left_semi"), keys.distinct(), on, "left_semi")
+
+
 def join_as_of(rows: DataFrame, history: DataFrame, on: str, at: str, value: str) -> DataFrame:
     """Give each row the largest ``value`` among its key's history entries at or before its time.
 

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillflow.operators.joins import having_keys
 from tillflow.operators.keyed import latest_per_key
-from tillflow.session import in_background, side_by_side
+from tillflow.session import cached, in_background, side_by_side
 from tillflow.sources.commits import Commit, Manifest
 from tillflow.sources.files import Folder, TemporaryFolder
 from tillflow.sources.ranges import Ranges
@@ -97,22 +98,25 @@ class KeyedTable(Table):
     def matching(self, rows: DataFrame) -> DataFrame:
         """The current rows that agree with one of ``rows`` in the first key column, and in any others that it has.
 
-        Only commits and parts of files near the wanted keys are read.
+        Only commits and parts of files near the wanted keys are read, and hardly any other rows are shuffled.
         """
         commits, key = self.commits(), [name for name in self.layout.key if name in rows.columns]
         if not commits:
             return _unmarked(self._scan(commits))
         nearby = self._scan(commits, Ranges.around(rows, key[0]))
-        return _unmarked(self._merged(nearby.join(rows.select(*key).distinct(), key, "left_semi")))
+        return _unmarked(self._merged(having_keys(nearby, rows, key)))
 
     def tallies(self) -> DataFrame:
         """The sums of the layout's ``tally``, without reading any of the table's rows."""
         return self.layout.tally.total(self._changes_to_tally(self.commits()))
 
-    def upsert(self, rows: DataFrame, batch: str) -> int:
-        """Merge in a named batch and return how many rows that wrote. A repeated batch writes none."""
+    def upsert(self, rows: DataFrame, batch: str, are_winners: bool = False) -> int:
+        """Merge in a named batch and return how many rows that wrote. A repeated batch writes none.
+
+        Set ``are_winners`` for rows that come from ``winners``, so that they are not reduced a second time.
+        """
         others = [partial(follower.upsert, derive(rows), batch) for follower, derive in self._followers]
-        return side_by_side(self.spark, partial(self._upsert_own, rows, batch), *others)[0]
+        return side_by_side(self.spark, partial(self._upsert_own, rows, batch, are_winners), *others)[0]
 
     def load_increments(self, rows: DataFrame, increment: str) -> None:
         """Fill an empty table as if by one upsert for each value of a column, but in a single write."""
@@ -132,20 +136,30 @@ class KeyedTable(Table):
         own = [name for name in self._file_schema.names if name != _MOVED and name not in layout.computed]
         return layout.pick(rows.select(*own, *within), [*layout.key, *within], layout.version)
 
-    def _upsert_own(self, rows: DataFrame, batch: str) -> int:
+    def _upsert_own(self, rows: DataFrame, batch: str, are_winners: bool) -> int:
         layout, manifest = self.layout, Manifest.of(self.folder)
         if batch in manifest.batches:
             return 0
-        changes = after = self.winners(rows)
-        before = self.matching(rows) if manifest.commits and (layout.day_can_change or layout.tally) else None
-        if before is not None:
-            rivals = rows.unionByName(before, allowMissingColumns=True)
-            after = self.winners(rivals)
-            if layout.day_can_change:
-                changes = changes.unionByName(self._move_markers(rivals), allowMissingColumns=True)
-        if not layout.tally:
+        changes = rows if are_winners else self.winners(rows)
+        if not (manifest.commits and (layout.day_can_change or layout.tally)):
+            return self._append_tallied(changes, batch, changes)
+        with cached(self.matching(rows)) as before:
+            if not before.count():
+                return self._append_tallied(changes, batch, changes)
+            # Only the keys that are already stored have to be weighed against another version.
+            contested = self.winners(having_keys(rows, before, layout.key))
+            with cached(contested.union(before.select(contested.columns))) as rivals:
+                after = changes.unionByName(self.winners(rivals))
+                if layout.day_can_change:
+                    changes = changes.unionByName(self._move_markers(rivals), allowMissingColumns=True)
+                return self._append_tallied(changes, batch, after, rivals)
+
+    def _append_tallied(self, changes: DataFrame, batch: str, added: DataFrame, gone: DataFrame | None = None) -> int:
+        """Append a batch that puts the rows ``added`` into the tally, if there is one, and takes those ``gone`` out."""
+        tally = self.layout.tally
+        if not tally:
             return self.append(changes, batch)
-        change = layout.tally.total(layout.tally.of(after), None if before is None else layout.tally.of(before))
+        change = tally.total(tally.of(added), None if gone is None else tally.of(gone))
         with (
             TemporaryFolder(self.folder, "_staging") as draft,
             in_background(self.spark, partial(_write_tally, change, draft)) as written,

@@ -157,8 +157,8 @@ class Table:
 
     def _conformed(self, rows: DataFrame, *extra: str) -> DataFrame:
         declared = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._file_schema]
-        computed = {name: compute() for name, compute in self.layout.computed.items()}
-        return (rows.withColumns(computed) if computed else rows).selectExpr(*declared, *extra)
+        blank = {name: F.lit(None) for name in self.layout.computed}
+        return (rows.withColumns(blank) if blank else rows).selectExpr(*declared, *extra)
 
     def _file_order(self) -> Sequence[str]:
         return ()
@@ -197,6 +197,9 @@ class Table:
             arranged = arranged.hint("rebalance", *folders)
         if order := [*folders, *self._file_order()]:
             arranged = arranged.sortWithinPartitions(*order)
+        # Computed columns are filled in last, so that they are neither shuffled nor sorted.
+        for name, compute in self.layout.computed.items():
+            arranged = arranged.withColumn(name, compute().cast(self._file_schema[name].dataType))
         written, ranged = Observation(), self.layout.ranged
         measures = [F.count("*").alias("_rows"), *(extremes(self._file_schema[name]).alias(name) for name in ranged)]
         with TemporaryFolder(self.folder, "_staging") as staging:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillflow import layouts
 from tillflow.functions.times import arrival_ms
-from tillflow.operators.joins import lookup
+from tillflow.operators.joins import having_keys
 from tillflow.operators.orders import clean_headers, clean_lines
 from tillflow.operators.sales import header_part, line_part, message_version, with_buyer
 from tillflow.operators.screening import accepted
@@ -43,7 +43,7 @@ def _update_users(store: Folder, messages: DataFrame, batch: str) -> list[DataFr
     _, days = side_by_side(store.spark, partial(layouts.USERS.at(store).upsert, changed, batch), days_with_sales)
     if days and not days.bounds:
         return []
-    return [lookup(layouts.SALE_DETAILS.at(store).versions(days), buyers.distinct(), ["user_id"], "left_semi")]
+    return [having_keys(layouts.SALE_DETAILS.at(store).versions(days), buyers, ["user_id"])]
 
 
 def keep_sale_details(
@@ -75,7 +75,7 @@ def keep_sale_details(
                 buyers = user_table.matching(sales.select(F.col("user_id").alias("id")))
                 # The upsert uses these rows many times. Stored, they do not bring their whole plan along each time.
                 enriched = materialize(sale_table.winners(with_buyer(sales, buyers, ages_on)))
-            sale_table.upsert(enriched, batch)
+            sale_table.upsert(enriched, batch, are_winners=True)
 
     def update(messages: DataFrame, batch: str) -> None:
         new_headers = _for_matching(clean_headers(_sent_on("order_info", messages)), header_part(), "header_version")
