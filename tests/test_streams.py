@@ -8,10 +8,11 @@ from threading import Thread
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.messages import change, claim, header, line, log, message
-from tests.support import START_MS, assert_rows, deliver, frame, ms
+from tests.support import START_MS, assert_rows, deliver, frame, ms, session_with
 from tillflow import layouts
 from tillflow.batch.answers import daily_totals
 from tillflow.batch.backfill import backfill_dashboard_tables
@@ -19,7 +20,7 @@ from tillflow.batch.repair import merge_startups
 from tillflow.operators.coupons import CouponRule
 from tillflow.plans.common import AGES_ON, SALE_INPUTS
 from tillflow.plans.sales import expired_orders_stream, sale_detail_stream
-from tillflow.session import RECOMMENDED_SETTINGS, session_settings
+from tillflow.session import RECOMMENDED_SETTINGS, REPLAY_MIN_BATCHES, session_settings
 from tillflow.sources.files import Folder
 from tillflow.sources.topics import FolderTopics
 from tillflow.streaming.activity import keep_daily_active, keep_device_registry, keep_sessions
@@ -30,6 +31,7 @@ from tillflow.streaming.flows import changes_to_sale_details
 from tillflow.streaming.job import Job
 from tillflow.streaming.orders import hourly_revenue, keep_hourly_revenue, keep_orders, keep_users
 from tillflow.streaming.payments import keep_payment_timeouts, stored_timeouts
+from tillflow.streaming.replay import replay
 from tillflow.streaming.sales import keep_sale_details
 
 
@@ -339,3 +341,18 @@ def test_state_is_updated_once_however_often_the_writers_use_a_batch(new_job, tm
         counts = job.stream("user_info").groupBy("id").count()
         job.start("counts", counts, lambda rows, _: rows.union(rows).collect(), mode="update")
     assert job.stages["counts"].recentProgress[0].stateOperators[0].numRowsUpdated == 2
+
+
+def test_every_replayed_batch_is_shared_among_tasks_even_in_a_burst(spark, tmp_path):
+    lines = [line(str(n), "1", min(n, 400)) for n in range(1000)]
+    batches = []
+
+    def note_tasks(rows, batch):
+        batches.append([count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()])
+
+    def define(job, messages):
+        job.start("lines", messages, note_tasks)
+
+    replay(session_with(spark, {REPLAY_MIN_BATCHES: 2}), deliver(tmp_path, order_detail=lines), define, "order_detail")
+    assert len(batches) == 2 and sum(map(sum, batches)) == len(lines)
+    assert all(max(tasks) < 0.7 * sum(tasks) for tasks in batches)

@@ -20,10 +20,11 @@ from tillflow.streaming.job import Job
 _POLLING = "100 milliseconds"
 
 
-def _write_slices(data_dir: str, inputs: Sequence[str], wanted: int, folder: Folder) -> int:
+def _write_slices(data_dir: str, inputs: Sequence[str], wanted: int, files: int, folder: Folder) -> int:
     """Copy the inputs to ``<name>/slice=<n>``, cut at the same times of arrival. Return the number of slices.
 
-    The change log arrives in the order of its positions, whatever its statement times.
+    The change log arrives in the order of its positions, whatever its statement times. A slice is written
+    as about so many ``files`` of equal size, since each file will be unpacked and worked off by a single task.
     """
     tables = {}
     for name in inputs:
@@ -33,8 +34,10 @@ def _write_slices(data_dir: str, inputs: Sequence[str], wanted: int, folder: Fol
     cuts = cut_points(times, "at", wanted) or [0]
     slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="at", outputCol="slice")
     for name, rows in tables.items():
-        sliced = slicer.transform(rows).drop("at").withColumn("slice", F.col("slice").cast("int"))
-        sliced.hint("rebalance", "slice").write.partitionBy("slice").parquet((folder / name).path)
+        # The first column is the message's id. It spreads a burst that arrived in one instant.
+        dealt = rows.repartitionByRange(wanted * files, "at", rows.columns[0])
+        sliced = slicer.transform(dealt).drop("at").withColumn("slice", F.col("slice").cast("int"))
+        sliced.write.partitionBy("slice").parquet((folder / name).path, compression="zstd")
     return len(cuts) + 1
 
 
@@ -65,7 +68,7 @@ def replay(
         new_job(data_dir, final=True).run(define, *inputs, **options)
         return store
 
-    *earlier, last = range(_write_slices(data_dir, inputs, wanted, scratch / "slices"))
+    *earlier, last = range(_write_slices(data_dir, inputs, wanted, partitions, scratch / "slices"))
     inbox = scratch / "inbox"
     tables = {name: (inbox / f"{name}.parquet").create() for name in inputs}
 
