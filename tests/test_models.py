@@ -180,6 +180,34 @@ def test_recommendations_equal_the_top_ten_over_all_links(spark, store):
     assert recommendations.recommend(store, sales.limit(0), date(2024, 1, 1)).isEmpty()
 
 
+def _sales_of(spark, histories: list[list[str]]):
+    lines = [(str(user), sku, at, f"{user}-{at}") for user, own in enumerate(histories) for at, sku in enumerate(own)]
+    return table_of(spark, "user_id string, sku_id string, create_ms long, order_detail_id string", lines)
+
+
+def test_recommendations_rescore_only_products_that_can_reach_a_list(spark, store, monkeypatch):
+    histories = [["hub", f"sku{n}"] for n in range(100) for _ in range(max(20 - n, 1))]
+    counts, rescored = [], recommendations._rescored
+
+    def counting(candidates, *others):
+        counts.append(candidates.count())
+        return rescored(candidates, *others)
+
+    monkeypatch.setattr(recommendations, "_rescored", counting)
+    found = recommendations.recommend(store, _sales_of(spark, histories), date(2024, 1, 1))
+    assert sorted(map(tuple, found.collect())) == _lists_from_all_links(histories)
+    assert sum(counts) == 10 * len(histories)
+
+
+def test_recommendations_stay_exact_when_a_reseller_is_spread_over_tasks(spark, store, monkeypatch):
+    rng = random.Random(2)
+    skus, shares = [f"sku{n}" for n in range(300)], [n**-0.7 for n in range(1, 301)]
+    histories = [rng.choices(skus, shares, k=length) for length in [400, *[2, 6, 20] * 200]]
+    monkeypatch.setattr(recommendations, "piece_rows", lambda session: 500)
+    found = recommendations.recommend(store, _sales_of(spark, histories), date(2024, 1, 1))
+    assert sorted(map(tuple, found.collect())) == _lists_from_all_links(histories)
+
+
 def test_recommendations_from_a_small_catalogue_ignore_later_purchases(spark, store, awkward):
     cutoff = date(2024, 1, 2)
     sales = sales_in(spark, awkward)

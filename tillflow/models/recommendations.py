@@ -7,12 +7,13 @@ the buyer owns.
 
 Lists and scores are exact. So as not to pair every owner of a best seller with all its links, they are
 read strongest first, and further only for those buyers whose list an unread link could still change.
+Likewise, only those products are scored in full that the unread links could still lift onto a list.
 """
 
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow import layouts
@@ -22,17 +23,19 @@ from tillflow.models.quality import report_quality
 from tillflow.operators.joins import lookup
 from tillflow.operators.keyed import top_per_key
 from tillflow.operators.ordered import max_before, rows_before, with_running
-from tillflow.session import spread
+from tillflow.session import piece_rows, shuffle_partitions, spread
 from tillflow.sources.files import Folder
-from tillflow.sources.scratch import materialize, release
+from tillflow.sources.scratch import materialize, materialize_measured, release
 
 MODEL = "recommendations"
 
 _CHOICE = ["user_id", "sku_id"]
+_DIGITS = 6
 
 # These decide only how the work is split into passes, not the result.
 _FIRST_DEPTH = 64
 _DEEPENING = 16
+_STEPS_PER_TASK = 1_000_000
 
 
 def _links(purchases: DataFrame) -> DataFrame:
@@ -77,31 +80,77 @@ def _rescored(candidates: DataFrame, unfinished: DataFrame, unread: DataFrame) -
     )
 
 
+def _best_first() -> list[Column | str]:
+    return [F.desc("score"), F.asc_nulls_last("rank"), "sku_id"]
+
+
+def _contenders(steps: DataFrame, size: int, tasks: int) -> DataFrame:
+    """Add up the ``steps`` to each unbought product, and keep those that could still be among a buyer's first ``size``.
+
+    Weights only rise as more links are read, so the weight that is now last on a list is a bar for the final one. A
+    product can gain at most the buyer's ``unread`` weight, less what is ``spent`` of it by the owned products that
+    have already led there. A reseller's steps are spread over ``lanes``, each of which sets its own bar.
+    """
+    lane = ["user_id", "lane"]
+    sums = (
+        steps.withColumn("lane", F.pmod(F.xxhash64("sku_id"), F.col("lanes")))
+        .repartition(tasks, *lane)
+        .groupBy(*lane, "sku_id")
+        .agg(
+            or_zero(F.sum("weight")).alias("weight"),
+            (F.max("unread") - or_zero(F.sum("spent"))).alias("gain"),
+            F.min("rank").alias("rank"),
+            F.max("is_owned").alias("is_owned"),
+        )
+        .where(F.col("is_owned").isNull())
+        .withColumn("score", F.round("weight", _DIGITS))
+    )
+    so_far = Window.partitionBy(*lane).orderBy(*_best_first()).rowsBetween(Window.unboundedPreceding, 0)
+    # Weights that differ in the last digit may still round to the same score.
+    may_catch_up = F.col("weight") + F.col("gain") >= F.col("bar") - 2 * 10**-_DIGITS
+    return (
+        sums.withColumns({"pos": F.row_number().over(so_far), "bar": F.nth_value("weight", max(size, 1)).over(so_far)})
+        .where((F.col("pos") <= size) | may_catch_up)
+        .select(*_CHOICE, "weight", "rank")
+    )
+
+
 def _leaders(owned: DataFrame, links: DataFrame, best_sellers: DataFrame, size: int, depth: int) -> DataFrame:
     """Each buyer's first ``size``, by full score, of the best sellers and what the first ``depth`` links reach.
 
     One more row competes, marked ``is_bound``: the best that any other product could be. To reach that score it
     must tie with the first unread link of every owned product, so its id cannot come before any of theirs.
     """
-    place = F.col("place")
-    candidates = materialize(
-        _followed(owned, links.where(place < depth), "sku_id")
-        .unionByName(best_sellers, allowMissingColumns=True)
-        .unionByName(owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
-        .groupBy(*_CHOICE)
-        .agg(or_zero(F.sum("weight")).alias("weight"), F.min("rank").alias("rank"), F.max("is_owned").alias("is_owned"))
-        .where(F.col("is_owned").isNull())
-        .drop("is_owned")
+    spark, place = owned.sparkSession, F.col("place")
+    # Reading a product's links stops at its first unread one, or else at its last.
+    stops = links.where(place == F.least(F.lit(depth), F.col("degree") - 1))
+    starts = materialize(lookup(owned, stops, ["sku_id"], "left"))
+    unread = F.when(place == depth, F.col("weight"))
+    buyers, step_count = materialize_measured(
+        starts.groupBy("user_id").agg(
+            (F.sum(or_zero(place) + 1) + size).alias("steps"),
+            F.sum(unread).alias("unread"),
+            F.max(F.when(place == depth, F.col("linked"))).alias("sku_id"),
+        ),
+        or_zero(F.sum("steps")),
+    )
+    sized = buyers.select("user_id", "unread", F.ceil(F.col("steps") / piece_rows(spark)).alias("lanes"))
+    origins = lookup(starts.select(*_CHOICE, unread.alias("spent")), sized, ["user_id"])
+    others = best_sellers.unionByName(owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
+    steps = (
+        lookup(origins, links.where(place < depth), ["sku_id"])
+        .withColumn("sku_id", F.col("linked"))
+        .unionByName(lookup(others, sized, ["user_id"]), allowMissingColumns=True)
     )
-    unfinished = lookup(owned, links.where(place == depth), ["sku_id"])
-    bounds = unfinished.groupBy("user_id").agg(F.max("linked").alias("sku_id"), F.sum("weight").alias("weight"))
+    candidates = materialize(_contenders(steps, size, max(shuffle_partitions(spark), step_count // _STEPS_PER_TASK)))
+    bounds = buyers.select(*_CHOICE, F.col("unread").alias("weight"), F.lit(True).alias("is_bound")).dropna()
     scored = (
-        _rescored(candidates, unfinished, links.where(place >= depth))
-        .unionByName(bounds.withColumn("is_bound", F.lit(True)), allowMissingColumns=True)
-        .withColumn("score", F.round("weight", 6))
+        _rescored(candidates, starts.where(place == depth), links.where(place >= depth))
+        .unionByName(bounds, allowMissingColumns=True)
+        .withColumn("score", F.round("weight", _DIGITS))
     )
-    leaders = materialize(top_per_key(scored, ["user_id"], [F.desc("score"), F.asc_nulls_last("rank"), "sku_id"], size))
-    release(candidates)
+    leaders = materialize(top_per_key(scored, ["user_id"], _best_first(), size))
+    release(starts, buyers, candidates)
     return leaders
 
 
