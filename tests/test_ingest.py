@@ -175,3 +175,17 @@ def test_the_relay_gives_every_job_all_messages_of_its_topics(spark):
         *[("sale_details", topic, forwarded(topic), sales) for topic in ("order_info", "order_detail", "user_info")],
     ]
     assert_rows(live_topic_relay(spark, folder), expected)
+
+
+def test_a_topic_backlog_is_read_by_as_many_tasks_as_the_job_has_partitions(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.files.openCostInBytes": 1})
+    partitions, tasks = 2 * spark.sparkContext.defaultParallelism, []
+
+    def note_tasks(rows, batch):
+        tasks.extend(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+
+    with Job(session, None, str(tmp_path / "store"), str(tmp_path / "progress"), partitions=partitions) as job:
+        backlog = table_of(session, MESSAGE, [("events", n, 0, n, "{}") for n in range(2000)])
+        job.topics.publish(backlog.coalesce(1), "backlog")
+        job.start("events", job.listen("events"), note_tasks)
+    assert sum(tasks) == 2000 and len(tasks) >= partitions

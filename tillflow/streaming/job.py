@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from functools import partial
 from threading import Lock
 from urllib.parse import quote
@@ -34,6 +35,7 @@ _FOR_SMALL_BATCHES = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.ui.explainMode": "simple",
 }
+_READING_TASKS = "spark.sql.files.minPartitionNum"
 _STARTING = Lock()
 
 BatchWriter = Callable[[DataFrame, str], object]
@@ -55,6 +57,7 @@ class Job:
 
     ``topics`` default to folders in the output. ``partitions`` replaces the session's number of
     shuffle partitions; Spark keeps the number of a job's first run for as long as its checkpoints live.
+    A large batch of any one feed or topic is also read by that many tasks.
     """
 
     def __init__(
@@ -81,6 +84,9 @@ class Job:
         self._interval = interval
         self.files_per_batch = files_per_batch
         self._settings = {SHUFFLE_PARTITIONS: str(partitions)} if partitions else {}
+        # A file stream takes this from the session that defined it, at every batch, and not from its query's copy.
+        self._while_open = {_READING_TASKS: str(partitions)} if partitions else {}
+        self._opened = ExitStack()
         self.stages: dict[str, StreamingQuery] = {}
         self.clock = ArrivalClock(self._progress / "clock", disorder_seconds)
         if final:
@@ -197,6 +203,7 @@ class Job:
             query.stop()
 
     def __enter__(self) -> Job:
+        self._opened.enter_context(session_settings(self.spark, self._while_open))
         return self
 
     def __exit__(self, failure: type[BaseException] | None, *details: object) -> None:
@@ -209,7 +216,8 @@ class Job:
                 if self._interval and all(map(_is_idle, self.stages.values())):
                     self.clock.tick()
         finally:
-            self.stop()
+            with self._opened:
+                self.stop()
 
 
 def _is_idle(query: StreamingQuery) -> bool:
